@@ -1,0 +1,339 @@
+"""The array arithmetic inside one task of a tiled sparse product (see ``tiles``).
+
+A tile arrives as Arrow rows that hold entries of the left and of the right matrix as parallel lists,
+in columns prefixed ``left_`` and ``right_``. A kernel multiplies the entries that agree in their key,
+sums the products per cell of the result, and reduces the cells before anything leaves the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastemill.functions.ratings import MAX_RATING, MIN_RATING, RANK_UNITS
+
+# A slab is a run of rows with about this many products, few enough for the processor's cache.
+SLAB_PRODUCTS = 1 << 16
+# Cells in the scratch table through which the products of a slab find their sums.
+SLAB_CELLS = 1 << 22
+# No score's rank key is further from zero than this.
+KEY_REACH = 1 << 33
+
+Columns = dict[str, np.ndarray | pa.Array]
+
+
+def rank_key(scores: np.ndarray) -> np.ndarray:
+    """Scores in whole billionths, halves away from zero."""
+    return (scores * RANK_UNITS + np.copysign(0.5, scores)).astype(np.int64)
+
+
+def _ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The concatenation of ``range(start, start + length)`` for each start and length."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _factorize(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and each id's place among them."""
+    encoded = pc.dictionary_encode(pa.array(ids))
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
+def _flatten(table: pa.Table, prefix: str) -> dict[str, np.ndarray]:
+    names = [name for name in table.column_names if name.startswith(prefix)]
+    return {name.removeprefix(prefix): pc.list_flatten(table[name]).to_numpy() for name in names}
+
+
+def _key_codes(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """For either side, small numbers that are equal where the keys are, and ordered like them."""
+    codes = _factorize(np.concatenate((left["key"], right["key"])))[1]
+    if "key_kind" in left:
+        codes = 2 * codes + np.concatenate((left["key_kind"], right["key_kind"]))
+    return np.split(codes, [len(left["key"])])
+
+
+def _stable_order(codes: np.ndarray) -> np.ndarray:
+    """A stable argsort of small numbers, by way of NumPy's much faster plain sort."""
+    return np.sort((codes << 32) | np.arange(len(codes))) & 0xFFFFFFFF
+
+
+class Tile:
+    """The entries that one task multiplies. ``left`` is sorted by row and key, ``right`` by key.
+
+    ``roster`` holds the caller's record for each row, in the order of ``row_ids``.
+    """
+
+    def __init__(self, table: pa.Table):
+        self.scope, self.shard, self.n_shards = (table[name][0].as_py() for name in ("scope", "shard", "n_shards"))
+        left, right = _flatten(table, "left_"), _flatten(table, "right_")
+        left_keys, right_keys = _key_codes(left, right)
+
+        order = _stable_order(right_keys)
+        self.right = {name: values[order] for name, values in right.items()}
+        self.col_ids, self.col_of = _factorize(self.right["id"])
+
+        roster = table.select([name for name in table.column_names if name.startswith("roster_")])
+        roster = roster.filter(pc.is_valid(roster["roster_id"]))
+        self.row_ids, row_of = _factorize(np.concatenate((left["id"], roster["roster_id"].to_numpy())))
+        roster = roster.take(pc.index_in(self.row_ids, roster["roster_id"]))
+        self.roster = {name.removeprefix("roster_"): roster[name] for name in roster.column_names}
+
+        # Summing in key order gives a cell the same value, to the last bit, in whichever tile it lies.
+        order = _stable_order(left_keys)
+        order = order[_stable_order(row_of[order])]
+        self.left, self.row_of = {name: values[order] for name, values in left.items()}, row_of[order]
+        self.row_starts = np.searchsorted(self.row_of, np.arange(len(self.row_ids) + 1))
+
+        lengths = np.bincount(right_keys, minlength=left_keys.max(initial=0) + 1)
+        self.n_partners = lengths[left_keys[order]]
+        self.first_partner = (np.cumsum(lengths) - lengths)[left_keys[order]]
+
+    def add_columns(self, ids: np.ndarray) -> None:
+        """Give columns without any entry a place among the tile's columns."""
+        widened = np.union1d(self.col_ids, ids)
+        self.col_ids, self.col_of = widened, np.searchsorted(widened, self.col_ids)[self.col_of]
+
+    def partners(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of the given left entries beside each right entry of the same key."""
+        counts = self.n_partners[entries]
+        return np.repeat(entries, counts), _ranges(self.first_partner[entries], counts)
+
+    def slabs(self, only: np.ndarray | None = None) -> Iterator[Slab]:
+        """The product, a run of rows at a time. ``only`` marks the left entries that take part."""
+        n_cols = max(len(self.col_ids), 1)
+        max_rows = max(SLAB_CELLS // n_cols, 1)
+        scratch = np.zeros(max_rows * n_cols, np.int32)
+        products_before = np.concatenate(([0], np.cumsum(self.n_partners)))[self.row_starts]
+        first = 0
+        while first < len(self.row_ids):
+            stop = np.searchsorted(products_before, products_before[first] + SLAB_PRODUCTS, "right") - 1
+            stop = min(max(stop, first + 1), first + max_rows)
+            yield Slab(self, first, stop, only, scratch)
+            first = stop
+
+
+class Slab:
+    """The cells of the product in which a run of rows has at least one term.
+
+    Per term, ``left`` and ``right`` index the two entries multiplied and ``cell_of`` its cell. Per cell,
+    ``row`` and ``col`` give its place, and ``any_left`` and ``any_right`` the entries of one of its terms.
+    """
+
+    def __init__(self, tile: Tile, first: int, stop: int, only: np.ndarray | None, scratch: np.ndarray):
+        self.rows, self.row_ids = slice(first, stop), tile.row_ids[first:stop]
+        self.entries = np.arange(tile.row_starts[first], tile.row_starts[stop])
+        self.left, self.right = tile.partners(self.entries if only is None else self.entries[only[self.entries]])
+        self._scratch, self._n_cols = scratch, max(len(tile.col_ids), 1)
+
+        # Every term writes its number into its cell; the one that stays there speaks for the cell.
+        addresses = (tile.row_of[self.left] - first) * self._n_cols + tile.col_of[self.right]
+        numbers = np.arange(len(addresses), dtype=np.int32)
+        scratch[addresses] = numbers
+        speakers = np.flatnonzero(scratch[addresses] == numbers)
+        self._addresses = addresses[speakers]
+        scratch[self._addresses] = numbers[: len(speakers)]
+        self.cell_of = scratch[addresses].astype(np.intp)
+        self.any_left, self.any_right = self.left[speakers], self.right[speakers]
+        self.row, self.col = tile.row_of[self.any_left] - first, tile.col_of[self.any_right]
+
+    def total(self, terms: np.ndarray | None = None) -> np.ndarray:
+        """Per cell, the sum of its terms' values, or else their number."""
+        return np.bincount(self.cell_of, terms, len(self.row))
+
+    def find(self, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+        """The cell at each row and column, or -1 where the product has no term."""
+        addresses = row * self._n_cols + col
+        cells = np.minimum(self._scratch[addresses], len(self._addresses))
+        return np.where(np.append(self._addresses, -1)[cells] == addresses, cells, -1)
+
+    def leading(self, row: np.ndarray, quota: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each row's first ``quota`` candidates stand once sorted by row, and how many they are."""
+        counts = np.bincount(row, minlength=len(self.row_ids))
+        kept = np.minimum(counts, quota)
+        return _ranges(np.cumsum(counts) - counts, kept), kept
+
+    def best(
+        self, row: np.ndarray, col: np.ndarray, keys: np.ndarray, quota: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row and column of each row's best candidates, in order, and their number per row."""
+        # One integer per candidate sorts by row, then highest key, then lowest column.
+        codes = np.sort((row * 2 * KEY_REACH + KEY_REACH - keys) * self._n_cols + col)
+        places, kept = self.leading(row, quota)
+        return np.repeat(np.arange(len(kept)), kept), codes[places] % self._n_cols, kept
+
+    def lists(self, lengths: np.ndarray, **values: np.ndarray) -> Columns:
+        """One output row per row of the slab that has values, with these values as lists."""
+        filled = lengths > 0
+        offsets = np.concatenate(([0], np.cumsum(lengths[filled]))).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in values.items()}
+        return {"id": self.row_ids[filled], **lists}
+
+
+def _carried(tile: Tile, slab: Slab) -> Iterator[np.ndarray]:
+    """Per crowded key that the entries carry along: each cell's term, NaN unless both sides have it."""
+    for name in tile.right:
+        if name.startswith("crowd_"):
+            yield tile.left[name][slab.any_left] * tile.right[name][slab.any_right]
+
+
+def _dot(tile: Tile, slab: Slab) -> np.ndarray:
+    listed = slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right])
+    return listed + sum(np.nan_to_num(terms) for terms in _carried(tile, slab))
+
+
+def _n_common(tile: Tile, slab: Slab) -> np.ndarray:
+    listed = slab.total(tile.left["counts"][slab.left] if "counts" in tile.left else None)
+    return listed + sum(~np.isnan(terms) for terms in _carried(tile, slab))
+
+
+def _similarity(tile: Tile, slab: Slab, measure: str) -> np.ndarray:
+    if measure == "cosine":
+        return np.clip(_dot(tile, slab), -1.0, 1.0)
+    n_common = _n_common(tile, slab)
+    return n_common / (tile.left["size"][slab.any_left] + tile.right["size"][slab.any_right] - n_common)
+
+
+def _predict(slab: Slab, sims: np.ndarray, devs: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Per cell, the user's mean shifted by the similarity-weighted mean of the terms' deviations."""
+    dev = slab.total(sims * devs) / slab.total(np.abs(sims))
+    return means + dev * np.where(dev > 0, MAX_RATING - means, means - MIN_RATING)
+
+
+def overlaps(tile: Tile, ascending_only: bool) -> Iterator[Columns]:
+    """Dot product and number of common keys of the vectors that share a key."""
+    for slab in tile.slabs():
+        cells = {
+            "scope": np.full(len(slab.row), tile.scope, np.int32),
+            "id": slab.row_ids[slab.row],
+            "other_id": tile.col_ids[slab.col],
+            "size": tile.left["size"][slab.any_left],
+            "other_size": tile.right["size"][slab.any_right],
+            "n_common": _n_common(tile, slab),
+            "dot": _dot(tile, slab),
+        }
+        wanted = cells["id"] < cells["other_id"] if ascending_only else slice(None)
+        yield {name: values[wanted] for name, values in cells.items()}
+
+
+def nearest(tile: Tile, k: int, measure: str, positive_only: bool, min_common: int) -> Iterator[Columns]:
+    """Per left vector, the ``k`` most similar other vectors on the right."""
+    for slab in tile.slabs():
+        sims = _similarity(tile, slab, measure)
+        # Jaccard similarities are quotients of counts, free of rounding noise, and compare exactly.
+        keys = rank_key(sims) if measure == "cosine" else np.searchsorted(np.unique(sims), sims, "right")
+        admitted = (keys > 0 if positive_only else keys != 0) & (slab.row_ids[slab.row] != tile.col_ids[slab.col])
+        figures = {"scores": sims}
+        if min_common > 1:
+            figures["n_commons"] = _n_common(tile, slab)
+            admitted &= figures["n_commons"] >= min_common
+        row, col, lengths = slab.best(slab.row[admitted], slab.col[admitted], keys[admitted], k)
+        cells = slab.find(row, col)
+        yield slab.lists(lengths, other_ids=tile.col_ids[col], **{name: values[cells] for name, values in figures.items()})
+
+
+def pair_overlaps(tile: Tile) -> Iterator[Columns]:
+    """Per asked pair of vectors, their dot product and number of common keys within this shard.
+
+    The left entries pair an ``id`` with a ``key`` that names the other vector, and with itself.
+    """
+    is_own = tile.left["id"] == tile.left["key"]
+    for slab in tile.slabs():
+        weights, own = tile.right["weight"][slab.right], is_own[slab.left]
+        pair = np.repeat(np.arange(len(slab.entries)), tile.n_partners[slab.entries])
+        yield {
+            "id": tile.left["id"][slab.entries],
+            "other_id": tile.left["key"][slab.entries],
+            "n_common": np.bincount(pair, slab.total(own)[slab.cell_of], len(slab.entries)),
+            "dot": np.bincount(pair, weights * slab.total(weights * own)[slab.cell_of], len(slab.entries)),
+        }
+
+
+def rater_votes(tile: Tile, measures: tuple[str, ...]) -> Iterator[Columns]:
+    """Per asked user and movie, the similarity-weighted deviations of all its raters, summed."""
+    for slab in tile.slabs(only=~tile.left["asked"]):
+        asked = slab.entries[tile.left["asked"][slab.entries]]
+        question, rater = tile.partners(asked)
+        cells = slab.find(tile.row_of[question] - slab.rows.start, tile.col_of[rater])
+        answer = np.repeat(np.arange(len(asked)), tile.n_partners[asked])
+        sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
+        for measure in measures:
+            sims = _similarity(tile, slab, measure)
+            if measure == "cosine":
+                sims[rank_key(sims) == 0] = 0.0
+            weights = np.append(sims, 0.0)[cells]
+            sums[f"{measure}_pull"] = np.bincount(answer, weights * tile.right["dev"][rater], len(asked))
+            sums[f"{measure}_weight"] = np.bincount(answer, np.abs(weights), len(asked))
+        yield sums
+
+
+def neighbor_votes(tile: Tile) -> Iterator[Columns]:
+    """Per asked user and movie, each rater who is in the user's neighbour list on the roster."""
+    lengths = pc.list_value_length(tile.roster["neighbor_ids"]).fill_null(0).to_numpy().astype(np.int64)
+    starts = np.concatenate(([0], np.cumsum(lengths)))
+    owner, sims = np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(tile.roster["sims"]).to_numpy()
+    col = pc.index_in(pc.list_flatten(tile.roster["neighbor_ids"]), pa.array(tile.col_ids)).fill_null(-1).to_numpy()
+    for slab in tile.slabs():
+        listed = np.arange(starts[slab.rows.start], starts[slab.rows.stop])
+        listed = listed[col[listed] >= 0]
+        listing_of_cell = np.full(len(slab.row) + 1, -1)
+        listing_of_cell[slab.find(owner[listed] - slab.rows.start, col[listed])] = listed
+        terms = np.flatnonzero(listing_of_cell[slab.cell_of] >= 0)
+        listing, question, opinion = listing_of_cell[slab.cell_of[terms]], slab.left[terms], slab.right[terms]
+        yield {
+            "user_id": tile.left["id"][question],
+            "item_id": tile.left["key"][question],
+            "other_id": tile.right["id"][opinion],
+            "neighbor_rank": listing - starts[owner[listing]] + 1,
+            "sim": sims[listing],
+            "rating": tile.right["rating"][opinion],
+            "dev": tile.right["dev"][opinion],
+        }
+
+
+def best_movies(tile: Tile, catalogue_size: int, by_rating: bool) -> Iterator[Columns]:
+    """Per user, the best catalogue positions of this shard, whether or not a neighbour rated them.
+
+    The score is the predicted rating, or else the summed weight of the neighbours who rated the
+    movie. A NaN weight, which users give themselves, rules out every movie that it touches.
+    """
+    quotas, defaults = tile.roster["quota"].to_numpy(), tile.roster["default"].to_numpy()
+    # No user touches more columns than the tile has, so this many hold enough untouched ones.
+    n_spare = len(tile.col_ids) + int(quotas.max(initial=0))
+    spare = np.arange(tile.shard, min(catalogue_size, n_spare * tile.n_shards), tile.n_shards)
+    tile.add_columns(spare)
+    for slab in tile.slabs():
+        quota, default = quotas[slab.rows], defaults[slab.rows]
+        sims = tile.left["weight"][slab.left]
+        if by_rating:
+            scores = _predict(slab, sims, tile.right["dev"][slab.right], default[slab.row])
+        else:
+            scores = slab.total(sims)
+        allowed = ~np.isnan(scores)
+
+        reach = np.minimum(quota + np.bincount(slab.row, minlength=len(quota)), len(spare))
+        spare_row, spare_col = np.repeat(np.arange(len(quota)), reach), _ranges(0, reach)
+        untouched = np.flatnonzero(slab.find(spare_row, spare_col) < 0)
+        untouched = untouched[slab.leading(spare_row[untouched], quota)[0]]
+
+        row, col, lengths = slab.best(
+            np.concatenate((slab.row[allowed], spare_row[untouched])),
+            np.concatenate((slab.col[allowed], spare_col[untouched])),
+            rank_key(np.concatenate((scores[allowed], default[spare_row[untouched]]))),
+            quota,
+        )
+        cells = slab.find(row, col)
+        listed = np.where(cells < 0, default[row], np.append(scores, np.nan)[cells])
+        yield slab.lists(lengths, other_ids=tile.col_ids[col], scores=listed)
+
+
+def best_viewers(tile: Tile, n: int) -> Iterator[Columns]:
+    """Per movie, the ``n`` users with the highest prediction. A NaN weight rules a user out."""
+    for slab in tile.slabs():
+        means = tile.right["user_avg"][slab.any_right]
+        scores = _predict(slab, tile.right["weight"][slab.right], tile.left["dev"][slab.left], means)
+        allowed = ~np.isnan(scores)
+        row, col, lengths = slab.best(slab.row[allowed], slab.col[allowed], rank_key(scores[allowed]), n)
+        yield slab.lists(lengths, other_ids=tile.col_ids[col], scores=scores[slab.find(row, col)])
