@@ -63,7 +63,7 @@ def number_rows(
 def count_up(frame: DataFrame, stop: str, name: str) -> DataFrame:
     """One row for each number from 0 to below the row's ``stop``. Long counts are split over tasks."""
     runs = frame.where(f"{stop} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {stop} - 1L, {RUN_LENGTH}L)) AS run_start"
+        "*", f"explode(sequence(0L, greatest({stop}, 1) - 1L, {RUN_LENGTH}L)) AS run_start"
     )
     return runs.repartition(*runs.columns).selectExpr(
         *frame.columns, f"explode(sequence(run_start, least(run_start + {RUN_LENGTH}, {stop}) - 1)) AS {name}"

@@ -72,7 +72,7 @@ def recommend(
     seen = profiles.entries if exclude_rated else None
     picks = _pick(model.lists, profiles.entries, _roster(known, n), catalogue, n, seen=seen)
     if users is not None:
-        picks = _fill_quotas(users.withColumn("quota", F.lit(min(n, catalogue.size))), picks, profiles.global_avg)
+        picks = union_all([picks, _picks_for_strangers(users.selectExpr("*", f"{min(n, catalogue.size)} AS quota"), profiles)])
     return catalogue.describe(picks).withColumnRenamed("score", "prediction").select(*LIST_COLUMNS)
 
 
@@ -91,7 +91,8 @@ def answer_requests(requests: DataFrame, profiles: Profiles, catalogue: Catalogu
     roster = _roster(profiles.users.join(longest, "user_id"), "quota")
     lists = KnnModel.fit(profiles, k, users=wishes).lists
     picks = _pick(lists, profiles.entries, roster, catalogue, wishes.agg(F.max("quota")).collect()[0][0] or 1)
-    answers = catalogue.describe(_fill_quotas(wishes, picks, profiles.global_avg))
+    slots = count_up(wishes, "quota", "slot").selectExpr("*", "int(slot + 1) AS rec_rank")
+    answers = catalogue.describe(union_all([lookup(slots, picks, ["user_id", "rec_rank"], "inner"), _picks_for_strangers(wishes, profiles)]))
     return answers.withColumnRenamed("score", "prediction").select("request_id", *LIST_COLUMNS)
 
 
@@ -138,11 +139,10 @@ def _roster(users: DataFrame, quota: int | str, default: str = "user_avg") -> Da
     return users.selectExpr("user_id AS id", f"bigint({quota}) AS quota", f"{default} AS default")
 
 
-def _fill_quotas(wishes: DataFrame, picks: DataFrame, global_avg: float) -> DataFrame:
-    """``quota`` picks per wish. All movies score the overall mean for an unknown user, so the first ones win."""
-    slots = count_up(wishes, "quota", "slot").selectExpr("*", "int(slot + 1) AS rec_rank")
-    filled = lookup(slots, picks, ["user_id", "rec_rank"])
-    return filled.withColumns({"position": F.coalesce("position", "slot"), "score": F.coalesce("score", F.lit(global_avg))})
+def _picks_for_strangers(wishes: DataFrame, profiles: Profiles) -> DataFrame:
+    """``quota`` picks per wish of an unknown user. All movies score the overall mean, so the first ones win."""
+    slots = count_up(lookup(wishes, profiles.users.select("user_id"), "user_id", "anti"), "quota", "position")
+    return slots.withColumns({"rec_rank": F.expr("int(position + 1)"), "score": F.lit(profiles.global_avg)})
 
 
 def _pick(
