@@ -251,22 +251,59 @@ def pair_overlaps(tile: Tile) -> Iterator[Columns]:
         }
 
 
-def rater_votes(tile: Tile, measures: tuple[str, ...]) -> Iterator[Columns]:
-    """Per asked user and movie, the similarity-weighted deviations of all its raters, summed."""
+def _vote_weights(
+    tile: Tile, measure: str, question: np.ndarray, rater: np.ndarray, dot: np.ndarray | float, n_common: np.ndarray | int
+) -> np.ndarray:
+    """What right entries weigh in the answer to left entries, given their overlap in the listed keys."""
+    if "crowd_weight" in tile.right:
+        carried = tile.left["crowd_weight"][question] * tile.right["crowd_weight"][rater]
+        dot, n_common = dot + np.nan_to_num(carried), n_common + ~np.isnan(carried)
+    if measure == "cosine":
+        sims = np.where(rank_key(dot) == 0, 0.0, dot)
+    else:
+        sims = n_common / (tile.left["size"][question] + tile.right["size"][rater] - n_common)
+    return sims * tile.right["n_voters"][rater] if "n_voters" in tile.right else sims
+
+
+def rater_votes(tile: Tile, measures: tuple[str, ...], crowded_key: int | None) -> Iterator[Columns]:
+    """Per asked user and movie, the similarity-weighted deviations of all its raters, summed.
+
+    The raters of ``crowded_key`` come pooled, as if they shared no other movie with the user. For
+    those who do, the difference is added.
+    """
     for slab in tile.slabs(only=~tile.left["asked"]):
+        dot = np.append(slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right]), 0.0)
+        n_common = np.append(slab.total(), 0)
         asked = slab.entries[tile.left["asked"][slab.entries]]
         question, rater = tile.partners(asked)
         cells = slab.find(tile.row_of[question] - slab.rows.start, tile.col_of[rater])
+        cells[tile.left["key"][question] == crowded_key] = -1
         answer = np.repeat(np.arange(len(asked)), tile.n_partners[asked])
         sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
         for measure in measures:
-            sims = _similarity(tile, slab, measure)
-            if measure == "cosine":
-                sims[rank_key(sims) == 0] = 0.0
-            weights = np.append(sims, 0.0)[cells]
-            sums[f"{measure}_pull"] = np.bincount(answer, weights * tile.right["dev"][rater], len(asked))
+            weights = _vote_weights(tile, measure, question, rater, dot[cells], n_common[cells])
+            devs = tile.right.get(f"{measure}_dev", tile.right["dev"])[rater]
+            sums[f"{measure}_pull"] = np.bincount(answer, weights * devs, len(asked))
             sums[f"{measure}_weight"] = np.bincount(answer, np.abs(weights), len(asked))
         yield sums
+        if crowded_key is not None:
+            yield _pool_corrections(tile, slab, asked[tile.left["key"][asked] == crowded_key], measures, dot, n_common)
+
+
+def _pool_corrections(
+    tile: Tile, slab: Slab, asked: np.ndarray, measures: tuple[str, ...], dot: np.ndarray, n_common: np.ndarray
+) -> Columns:
+    answer_of_row = np.full(len(slab.row_ids), -1)
+    answer_of_row[tile.row_of[asked] - slab.rows.start] = np.arange(len(asked))
+    cells = np.flatnonzero((answer_of_row[slab.row] >= 0) & ~np.isnan(tile.right["crowd_dev"][slab.any_right]))
+    answer, rater = answer_of_row[slab.row[cells]], slab.any_right[cells]
+    sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
+    for measure in measures:
+        true = _vote_weights(tile, measure, asked[answer], rater, dot[cells], n_common[cells])
+        pooled = _vote_weights(tile, measure, asked[answer], rater, 0.0, 0)
+        sums[f"{measure}_pull"] = np.bincount(answer, (true - pooled) * tile.right["crowd_dev"][rater], len(asked))
+        sums[f"{measure}_weight"] = np.bincount(answer, np.abs(true) - np.abs(pooled), len(asked))
+    return sums
 
 
 def neighbor_votes(tile: Tile) -> Iterator[Columns]:

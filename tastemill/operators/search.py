@@ -55,6 +55,10 @@ class Comparison:
         """The size of the longest query that still fits one block."""
         return BLOCK_ENTRIES.of(self.index.sparkSession)
 
+    @property
+    def is_crowded(self) -> bool:
+        return self.largest_key > CROWD_SIZE.of(self.index.sparkSession)
+
     @property
     def has_long_queries(self) -> bool:
         return self.longest_query > self.block_limit
@@ -131,7 +135,7 @@ class _Search:
     def run(self) -> DataFrame:
         queries, index = self.comparison.short_queries(), self.comparison.index
         crowded = []
-        if self.comparison.largest_key > CROWD_SIZE.of(index.sparkSession):
+        if self.comparison.is_crowded:
             index = materialize(thin_copies(index, self.k), "thinned")
             crowded = keys_to_prune(index)
         lists = self._deepen(queries, index, crowded) if crowded else self._scan(queries, index, self.comparison.sizes)
