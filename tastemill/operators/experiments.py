@@ -5,9 +5,10 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemill.functions.dates import utc_date
@@ -24,7 +25,8 @@ from tastemill.operators.predictors import BUILT_IN, Predictor
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR, valid_ratings
 from tastemill.operators.refine import recall
-from tastemill.operators.rules import JACCARD
+from tastemill.operators.rules import COSINE, JACCARD
+from tastemill.session import concurrently
 from tastemill.sources.scratch import materialize
 
 # The neighbourhood sizes and the numbers of bins per user that the sweeps try by default.
@@ -35,11 +37,17 @@ SWEEP_REPLICATIONS = (1, 2, 3, 4, 6, 8)
 def compare_predictors(train: DataFrame, test: DataFrame) -> DataFrame:
     """The size and spread of the test errors of all seven exact predictors, which share their fits."""
     test, profiles = valid_ratings(test), Profiles.of(train)
+    simple, by_all_raters, by_neighbors = concurrently(
+        train.sparkSession,
+        lambda: BaselineModel.fit(train).score(test),
+        lambda: score_from_all_raters(profiles, test),
+        lambda: KnnModel.fit(profiles).predict(test),
+    )
     return union_all(
         [
-            summarize_errors(BaselineModel.fit(train).score(test), SIMPLE_PREDICTIONS),
-            summarize_errors(score_from_all_raters(profiles, test), {"cosine": "pred_cosine", "jaccard": "pred_jaccard"}),
-            summarize_errors(KnnModel.fit(profiles).predict(test), {"knn": "prediction"}),
+            summarize_errors(simple, SIMPLE_PREDICTIONS),
+            summarize_errors(by_all_raters, {"cosine": "pred_cosine", "jaccard": "pred_jaccard"}),
+            summarize_errors(by_neighbors, {"knn": "prediction"}),
         ]
     )
 
@@ -56,11 +64,12 @@ def sweep_sizes(model: KnnModel, test: DataFrame, sizes: Sequence[int] = SWEEP_S
 
 def compare_rules(profiles: Profiles, test: DataFrame, sizes: Sequence[int] = (DEFAULT_K, WIDE_K)) -> DataFrame:
     """:func:`sweep_sizes` for each ``neighbor_rule``: any non-zero cosine, positive cosine, and Jaccard."""
-    cosine = KnnModel.fit(profiles, max(sizes))
+    fits = (partial(KnnModel.fit, profiles, max(sizes), rule) for rule in (COSINE, JACCARD))
+    cosine, jaccard = concurrently(test.sparkSession, *fits)
     models = {
         "cosine": cosine,
         "positive_cosine": replace(cosine, lists=positive_prefixes(cosine.lists)),
-        "jaccard": KnnModel.fit(profiles, max(sizes), JACCARD),
+        "jaccard": jaccard,
     }
     return union_all(
         sweep_sizes(model, test, sizes).selectExpr(f"'{rule}' AS neighbor_rule", "*") for rule, model in models.items()
@@ -71,19 +80,21 @@ def sweep_replication(
     profiles: Profiles, test: DataFrame, replications: Sequence[int] = SWEEP_REPLICATIONS, n_bins: int = 10, k: int = DEFAULT_K
 ) -> DataFrame:
     """Per ``replication`` of the binned search: the memberships it costs, its recall and its ``mae``."""
-    test, exact, n_users = valid_ratings(test), KnnModel.fit(profiles, k), profiles.users.count()
-
-    def outcome(replication: int) -> DataFrame:
-        binning = Binning(n_bins, replication)
-        model = exact if binning.is_exact else KnnModel.fit(profiles, k, binning=binning)
-        return overall_error(model.predict(test)).select(
-            F.lit(replication).alias("replication"),
-            F.lit(binning.bins_per_user * n_users).cast("long").alias("n_memberships"),
-            recall(model.lists, exact.lists).scalar().alias("recall"),
-            "mae",
-        )
-
-    return union_all(map(outcome, replications))
+    spark, test = test.sparkSession, valid_ratings(test)
+    binnings = [Binning(n_bins, replication) for replication in replications]
+    searches = [None, *(binning for binning in binnings if not binning.is_exact)]
+    models = concurrently(spark, *(partial(KnnModel.fit, profiles, k, binning=binning) for binning in searches))
+
+    def judge(model: KnnModel) -> Row:
+        found = recall(model.lists, models[0].lists).scalar()
+        return overall_error(model.predict(test)).select(found, "mae").collect()[0]
+
+    verdicts = dict(zip(searches, concurrently(spark, *(partial(judge, model) for model in models))))
+    rows = [
+        (binning.replication, binning.bins_per_user * profiles.n_users, *verdicts.get(binning, verdicts[None]))
+        for binning in binnings
+    ]
+    return spark.createDataFrame(rows, "replication INT, n_memberships BIGINT, recall DOUBLE, mae DOUBLE")
 
 
 def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:

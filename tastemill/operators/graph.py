@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup, union_all
+from tastemill.operators.joins import lookup, materialize_if_large, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.linear import solve
 from tastemill.operators.neighbors import neighbor_rows
@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, merges = materialize(links, "links"), []
     for draw in count():
         choices = links.selectExpr("node", "explode(array(node, peer)) AS choice")
-        merge = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({draw}, choice)) AS label")), "merge")
+        merge = materialize_if_large(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({draw}, choice)) AS label")), "merge")
         merges.append(merge)
         half_merged = lookup(links, merge, "node").selectExpr("peer AS node", "label AS peer")
         merged = lookup(half_merged, merge, "node", skewed_like=links).selectExpr("label AS node", "peer")
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         relabelled = lookup(merge, labels.toDF("label", "final"), "label")
-        labels = materialize(relabelled.selectExpr("node", "coalesce(final, label) AS label"), "labels")
+        labels = relabelled.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 

@@ -26,6 +26,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def materialize_if_large(frame: DataFrame, label: str) -> DataFrame:
+    """For a frame that is read a few times: a scratch table, unless computing it again is cheaper."""
+    return frame if fits_broadcast(frame) else materialize(frame, label)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Put a small input on all cores ahead of costly work. A large one is left as it is split."""
     if estimated_bytes(frame) > SMALL_INPUT_BYTES.of(frame.sparkSession):
@@ -33,11 +38,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(core_count(frame.sparkSession), *keys)
 
 
-def large_groups(frame: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """A table of the values of ``key`` that have more than ``limit`` rows, or None if there are none."""
-    large = frame.groupBy(key).count().where(f"count > {limit}").select(key)
-    table = materialize(large, "large_groups")
-    return None if table.isEmpty() else table
+def large_groups(frame: DataFrame, key: str, limit: int) -> DataFrame:
+    """A table of the values of ``key`` that have more than ``limit`` rows."""
+    return materialize(frame.groupBy(key).count().where(f"count > {limit}").select(key), "large_groups")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

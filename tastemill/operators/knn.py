@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import denoise, has_ids, or_zero, ratio
-from tastemill.operators import kernels
+from tastemill.kernels.votes import neighbor_votes
 from tastemill.operators.bins import Binning
-from tastemill.operators.joins import count_rows, fits_broadcast, large_groups, lookup, spread
+from tastemill.operators.joins import fits_broadcast, large_groups, lookup, spread
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
@@ -57,9 +57,9 @@ class KnnModel:
         opinions = self.profiles.entries.selectExpr("user_id AS other_id", "item_id", "rating", "dev")
         if self.k <= SHORT_LIST:
             return self._ask_neighbors(asked, opinions)
-        popular = large_groups(opinions, "item_id", RATERS_PER_NEIGHBOR * self.k)
-        if popular is None:
+        if self.profiles.extent.largest_key <= RATERS_PER_NEIGHBOR * self.k:
             return self._match_raters(asked, opinions)
+        popular = large_groups(opinions, "item_id", RATERS_PER_NEIGHBOR * self.k)
         niche_sides, popular_sides = (
             [lookup(side, popular, "item_id", how) for side in (asked, opinions)] for how in ("anti", "semi")
         )
@@ -74,15 +74,14 @@ class KnnModel:
 
     def _match_raters(self, asked: DataFrame, opinions: DataFrame) -> DataFrame:
         """Intersect the user's list with the movie's few raters: no row but for an actual vote."""
-        n_asked, n_lists, n_opinions = count_rows(asked, self.lists, opinions)
         tiles = cut_into_tiles(
             asked.selectExpr("user_id AS id", "item_id AS key"),
             opinions.selectExpr("other_id AS id", "item_id AS key", "rating", "dev"),
             roster=self.lists.withColumnRenamed("user_id", "id"),
-            sizes=(n_asked, n_opinions),
-            roster_entries=n_lists * self.k,
+            roster_entries=self.profiles.n_users * self.k,
+            at_most=max(asked.count(), self.profiles.extent.n_entries),
         )
-        return tiles.apply(kernels.neighbor_votes, VOTE_SCHEMA)
+        return tiles.apply(neighbor_votes, VOTE_SCHEMA)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``n_neighbors`` who voted, ``total_weight``, ``weighted_dev`` and ``prediction``."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.crowds import fingerprints
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.profiles import Profiles
-from tastemill.operators.search import overlaps
+from tastemill.operators.search import Comparison, overlaps
 from tastemill.operators.similarity import compare_users
 from tastemill.sources.scratch import materialize
 
@@ -28,12 +28,12 @@ def lookalikes(profiles: Profiles, min_sim: float = 0.8, min_items: int = 5) ->
     if not 0 < min_sim < 1:
         raise ValueError(f"min_sim must lie between 0 and 1, not {min_sim}")
     vectors = profiles.vectors().where(f"size >= {min_items}")
-    prints = materialize(fingerprints(vectors, "key"), "prints")
+    prints = materialize_if_large(fingerprints(vectors, "key"), "prints")
     leaders = prints.groupBy("print_a", "print_b").agg(F.expr("min(id) AS leader"))
     members = materialize(lookup(prints, leaders, ["print_a", "print_b"]).select("leader", "id"), "members")
 
     distinct_sets = lookup(vectors, members.where("id = leader").select("id"), "id", "semi")
-    colliding = overlaps(_band_keys(distinct_sets, min_sim)).selectExpr("id AS user_id", "other_id")
+    colliding = overlaps(Comparison.within(_band_keys(distinct_sets, min_sim))).selectExpr("id AS user_id", "other_id")
     copied = members.where("id != leader").selectExpr("leader AS user_id", "leader AS other_id").distinct()
     verified = compare_users(materialize(colliding.union(copied), "suspects"), profiles).where(f"jaccard >= {min_sim}D")
     return _with_all_copies(materialize(verified, "verified"), members)

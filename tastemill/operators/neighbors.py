@@ -6,15 +6,17 @@ number of neighbours bounds its size, and it joins and stores far more cheaply t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import rank_key
 from tastemill.operators.bins import Binning
-from tastemill.operators.joins import count_rows, lookup
+from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.rules import COSINE, Rule
-from tastemill.operators.search import nearest
+from tastemill.operators.search import Comparison, nearest
 from tastemill.operators.tiles import keep_best, pack_lists
 from tastemill.sources.scratch import materialize
 
@@ -38,17 +40,22 @@ def find_neighbors(
 
     With ``binning``, neighbours are sought inside each bin and the bins' lists are merged.
     """
-    index, queries, n_scopes = profiles.vectors(), None if users is None else profiles.vectors(users), 1
+    comparison = profiles.comparison(users)
     if binning is not None and not binning.is_exact:
-        scopes = materialize(binning.memberships(profiles.users).toDF("id", "scope"), "bins")
-        index, n_scopes = lookup(index, scopes, "id", "inner"), binning.n_bins
-        queries = None if queries is None else lookup(queries, scopes, "id", "inner")
-    return nearest(index, k, rule, queries, n_scopes).toDF(*LIST_COLUMNS)
+        comparison = _inside_bins(comparison, profiles.users, binning)
+    return neighbor_lists(comparison, k, rule)
+
+
+def _inside_bins(comparison: Comparison, users: DataFrame, binning: Binning) -> Comparison:
+    scopes = materialize_if_large(binning.memberships(users).toDF("id", "scope"), "bins")
+    queries, index = (lookup(side, scopes, "id", "inner") for side in (comparison.queries, comparison.index))
+    extent = replace(comparison.extent, n_entries=comparison.extent.n_entries * binning.bins_per_user)
+    return Comparison(queries, index, extent, binning.n_bins)
 
 
-def neighbors_among(queries: DataFrame, index: DataFrame, k: int = DEFAULT_K, rule: Rule = COSINE) -> DataFrame:
+def neighbor_lists(comparison: Comparison, k: int = DEFAULT_K, rule: Rule = COSINE) -> DataFrame:
     """Neighbour lists for one set of user vectors, drawn from another."""
-    return nearest(index, k, rule, queries).toDF(*LIST_COLUMNS)
+    return nearest(comparison, k, rule).toDF(*LIST_COLUMNS)
 
 
 def neighbor_rows(lists: DataFrame) -> DataFrame:
@@ -76,12 +83,12 @@ def update_neighbors(old_rows: DataFrame, profiles: Profiles, changed: DataFrame
     Similarities between two other users still hold, so those users are compared with the changed ones only.
     If that leaves a once-full list ending worse than before, someone unlisted may move up, and it is redone.
     """
-    changed = materialize(changed.select("user_id").distinct(), "changed")
-    n_changed, n_users = count_rows(changed, profiles.users)
-    if n_changed >= MAX_CHANGED_SHARE * n_users:
+    changed = materialize_if_large(changed.select("user_id").distinct(), "changed")
+    if changed.count() >= MAX_CHANGED_SHARE * profiles.n_users:
         return find_neighbors(profiles, k)
 
-    challengers = neighbors_among(lookup(profiles.vectors(), changed.toDF("id"), "id", "anti"), profiles.vectors(changed), k)
+    unchanged = lookup(profiles.vectors(), changed.toDF("id"), "id", "anti")
+    challengers = neighbor_lists(Comparison(unchanged, profiles.vectors(changed), profiles.extent), k)
     standing = old_rows.join(changed, "user_id", "anti")
     survivors = lookup(standing, changed.toDF("other_id"), "other_id", "anti")
     merged = materialize(best_neighbors(survivors.unionByName(neighbor_rows(challengers)), k), "merged")

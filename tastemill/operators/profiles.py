@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import ColumnOrName, apply_deviation, deviation, exact_mean, ratio
-from tastemill.operators.joins import fits_broadcast, large_groups, lookup
+from tastemill.operators.joins import fits_broadcast, large_groups, lookup, materialize_if_large
 from tastemill.operators.ratings import PAIR, latest_ratings, valid_ratings
+from tastemill.operators.search import Comparison, Extent
 from tastemill.session import GROUP_ROWS, core_count
 from tastemill.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ class Profiles:
         """From a rating log. Of a pair's valid rows, the latest by ``recency`` counts, then the highest."""
         stored = materialize(_profile_rows(valid_ratings(ratings), recency), "profiles")
         users = stored.where("is_first").select(*USER_COLUMNS)
-        return cls.from_tables(users if fits_broadcast(users) else materialize(users, "users"), stored.drop("is_first"))
+        return cls.from_tables(materialize_if_large(users, "users"), stored.drop("is_first"))
 
     @classmethod
     def from_tables(cls, users: DataFrame, ratings: DataFrame) -> Profiles:
@@ -53,9 +54,40 @@ class Profiles:
         return cls.of(logged.unionByName(entered, allowMissingColumns=True), ["on_sheet", *sheet_order, "rated_at"])
 
     @cached_property
+    def _summary(self) -> Row:
+        """The figures that later steps are planned by, from one pass over the entries."""
+        items = self.entries.groupBy("item_id").agg(
+            F.expr("count(*) AS n_raters"),
+            F.expr("sum(rating) AS stars"),
+            F.expr("max(n_items) AS longest"),
+            F.expr("sum(1 / n_items) AS user_shares"),
+        )
+        totals = items.selectExpr(
+            "sum(n_raters) AS n_entries",
+            "max(longest) AS longest",
+            "max(n_raters) AS most_raters",
+            "sum(user_shares) AS n_users",
+            "sum(stars) / sum(n_raters) AS global_avg",
+        )
+        return totals.fillna(0).collect()[0]
+
+    @property
     def global_avg(self) -> float:
         """The mean of all current ratings, 0 without any."""
-        return self.users.select(ratio(F.expr("sum(n_items * user_avg)"), F.sum("n_items"))).collect()[0][0]
+        return self._summary.global_avg
+
+    @property
+    def n_users(self) -> int:
+        return round(self._summary.n_users)
+
+    @property
+    def extent(self) -> Extent:
+        """Bounds for :meth:`vectors` and any part of them."""
+        return Extent(self._summary.n_entries, self._summary.longest, self._summary.most_raters)
+
+    def comparison(self, users: DataFrame | None = None) -> Comparison:
+        """All users, or those in ``users``, against all users."""
+        return Comparison(self.vectors(users), self.vectors(), self.extent)
 
     def vectors(self, users: DataFrame | None = None) -> DataFrame:
         """The unit vectors of all users, or of those in ``users``, in the form that searches take."""
@@ -64,6 +96,10 @@ class Profiles:
             entries = lookup(entries, users.select("user_id").distinct(), "user_id", "semi")
         return entries.selectExpr("user_id AS id", "item_id AS key", "unit_dev AS weight", "n_items AS size")
 
+    def rater_counts(self) -> DataFrame:
+        """``n_raters`` per rated movie."""
+        return self.entries.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
+
     def with_user_avg(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``user_avg``, which is null for an unknown user."""
         return lookup(pairs, self.users.select("user_id", "user_avg"), "user_id")
@@ -77,7 +113,7 @@ def _profile_rows(ratings: DataFrame, recency: Sequence[str]) -> DataFrame:
     """Current ratings beside their user's statistics, with one row per user marked ``is_first``."""
     limit = GROUP_ROWS.of(ratings.sparkSession)
     prolific = None if fits_broadcast(ratings) else large_groups(ratings, "user_id", limit)
-    if prolific is None:
+    if prolific is None or prolific.isEmpty():
         return _profiles_by_window(ratings, recency)
     ordinary = _profiles_by_window(lookup(ratings, prolific, "user_id", "anti"), recency)
     return ordinary.unionByName(_profiles_by_join(lookup(ratings, prolific, "user_id", "semi"), recency))

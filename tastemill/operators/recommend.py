@@ -13,14 +13,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators import kernels
-from tastemill.operators.joins import lookup, union_all
+from tastemill.kernels.picks import best_movies, best_viewers
+from tastemill.operators.joins import lookup, materialize_if_large, union_all
 from tastemill.operators.knn import KnnModel
-from tastemill.operators.neighbors import WIDE_K, neighbor_rows, neighbors_among
+from tastemill.operators.neighbors import neighbor_lists, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ranking import count_up, number_rows
 from tastemill.operators.rules import JACCARD
+from tastemill.operators.search import Comparison
 from tastemill.operators.tiles import cut_into_tiles
+from tastemill.session import concurrently
 from tastemill.sources.scratch import materialize
 
 DEFAULT_TOP_N = 3
@@ -65,35 +67,32 @@ def recommend(
     exclude_rated: bool = True,
 ) -> DataFrame:
     """The ``n`` movies with the highest prediction for every known user, or for those in ``users``."""
-    profiles, known = model.profiles, model.profiles.users
-    if users is not None:
-        users = users.select("user_id").distinct()
-        known = known.join(users, "user_id", "semi")
-    seen = profiles.entries if exclude_rated else None
-    picks = _pick(model.lists, profiles.entries, _roster(known, n), catalogue, n, seen=seen)
-    if users is not None:
-        picks = union_all([picks, _picks_for_strangers(users.selectExpr("*", f"{min(n, catalogue.size)} AS quota"), profiles)])
-    return catalogue.describe(picks).withColumnRenamed("score", "prediction").select(*LIST_COLUMNS)
+    profiles, known = model.profiles, model.profiles.users.withColumn("quota", F.lit(n))
+    if users is None:
+        picks = _pick(model, known, catalogue, n, seen=profiles if exclude_rated else None)
+    else:
+        wishes = users.select("user_id").distinct().withColumn("quota", F.lit(min(n, catalogue.size)))
+        picks = _pick(model, known.join(wishes, "user_id", "semi"), catalogue, n, seen=profiles if exclude_rated else None)
+        picks = union_all([picks, _picks_for_strangers(wishes, profiles)])
+    return catalogue.describe(picks).select(*LIST_COLUMNS)
 
 
 def recommend_to_guests(guests: Profiles, community: Profiles, catalogue: Catalogue, k: int, n: int = DEFAULT_TOP_N) -> DataFrame:
     """``n`` unseen movies for each guest, from their ``k`` neighbours in a community that they don't join."""
-    lists = neighbors_among(guests.vectors(), community.vectors(), k)
-    picks = _pick(lists, community.entries, _roster(guests.users, n), catalogue, n, seen=guests.entries)
-    return catalogue.describe(picks).withColumnRenamed("score", "prediction").select(*LIST_COLUMNS)
+    lists = neighbor_lists(Comparison(guests.vectors(), community.vectors(), guests.extent | community.extent), k)
+    picks = _pick(KnnModel(community, lists, k), guests.users.withColumn("quota", F.lit(n)), catalogue, n, seen=guests)
+    return catalogue.describe(picks).select(*LIST_COLUMNS)
 
 
-def answer_requests(requests: DataFrame, profiles: Profiles, catalogue: Catalogue, k: int = WIDE_K) -> DataFrame:
+def answer_requests(requests: DataFrame, model: KnnModel, catalogue: Catalogue) -> DataFrame:
     """Per ``request_id``, the user's ``top_n`` best movies, seen or not. A retried request is answered once."""
     quota = f"least(coalesce(top_n, {DEFAULT_TOP_N}), {catalogue.size}L) AS quota"
-    wishes = materialize(requests.selectExpr("request_id", "user_id", quota).where("quota > 0").distinct(), "wishes")
-    longest = wishes.groupBy("user_id").agg(F.max("quota").alias("quota"))
-    roster = _roster(profiles.users.join(longest, "user_id"), "quota")
-    lists = KnnModel.fit(profiles, k, users=wishes).lists
-    picks = _pick(lists, profiles.entries, roster, catalogue, wishes.agg(F.max("quota")).collect()[0][0] or 1)
+    wishes = materialize_if_large(requests.selectExpr("request_id", "user_id", quota).where("quota > 0").distinct(), "wishes")
+    askers = model.profiles.users.join(wishes.groupBy("user_id").agg(F.max("quota").alias("quota")), "user_id")
+    picks = _pick(model, askers, catalogue, max_quota=wishes.agg(F.max("quota")).collect()[0][0] or 1)
     slots = count_up(wishes, "quota", "slot").selectExpr("*", "int(slot + 1) AS rec_rank")
-    answers = catalogue.describe(union_all([lookup(slots, picks, ["user_id", "rec_rank"], "inner"), _picks_for_strangers(wishes, profiles)]))
-    return answers.withColumnRenamed("score", "prediction").select("request_id", *LIST_COLUMNS)
+    answers = [lookup(slots, picks, ["user_id", "rec_rank"], "inner"), _picks_for_strangers(wishes, model.profiles)]
+    return catalogue.describe(union_all(answers)).select("request_id", *LIST_COLUMNS)
 
 
 def next_watches(profiles: Profiles, movies: DataFrame, n: int = 10, k: int = 50) -> DataFrame:
@@ -102,11 +101,13 @@ def next_watches(profiles: Profiles, movies: DataFrame, n: int = 10, k: int = 50
     A movie's ``score`` is the summed Jaccard similarity of those among the user's ``k`` closest viewers
     who watched it. Ties, and users whom nobody resembles, go by popularity.
     """
-    audience = profiles.entries.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
-    catalogue = Catalogue.of(movies.join(audience, "item_id"), [F.desc("n_raters"), "item_id"])
-    lists, roster = KnnModel.fit(profiles, k, JACCARD).lists, _roster(profiles.users, n, default="0D")
-    picks = _pick(lists, profiles.entries, roster, catalogue, n, seen=profiles.entries, by_rating=False)
-    return catalogue.describe(picks).select("user_id", "rec_rank", "item_id", "score")
+    model, catalogue = concurrently(
+        movies.sparkSession,
+        lambda: KnnModel.fit(profiles, k, JACCARD),
+        lambda: Catalogue.of(movies.join(profiles.rater_counts(), "item_id"), [F.desc("n_raters"), "item_id"]),
+    )
+    picks = _pick(model, profiles.users.withColumn("quota", F.lit(n)), catalogue, n, seen=profiles, by_rating=False)
+    return catalogue.describe(picks).selectExpr("user_id", "rec_rank", "item_id", "prediction AS score")
 
 
 def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:
@@ -119,51 +120,56 @@ def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:
             model.lists.selectExpr("user_id AS id", "user_id AS key", f"{RULES_OUT} AS weight", "0D AS user_avg"),
         ]
     )
-    tiles = cut_into_tiles(opinions.selectExpr("item_id AS id", "user_id AS key", "dev"), listeners)
-    best = tiles.best_rows(partial(kernels.best_viewers, n=n), n)
+    at_most = max(model.profiles.extent.n_entries, model.profiles.n_users * (model.k + 1))
+    tiles = cut_into_tiles(opinions.selectExpr("item_id AS id", "user_id AS key", "dev"), listeners, at_most=at_most)
+    best = tiles.best_rows(partial(best_viewers, n=n), n)
     return best.selectExpr("id AS item_id", "place AS audience_rank", "other_id AS user_id", "score AS prediction")
 
 
 def exposure(lists: DataFrame, profiles: Profiles, movies: DataFrame) -> DataFrame:
     """Per titled movie: its raters, the lists that hold it, those it heads, and its mean prediction there."""
-    raters = profiles.entries.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
     shown = lists.groupBy("item_id").agg(
         F.expr("count(*) AS n_lists"), F.expr("count_if(rec_rank = 1) AS n_first"), F.expr("avg(prediction) AS avg_prediction")
     )
-    figures = titled(movies).select("item_id").join(raters, "item_id", "left").join(shown, "item_id", "left")
+    figures = titled(movies).select("item_id").join(profiles.rater_counts(), "item_id", "left").join(shown, "item_id", "left")
     return figures.fillna(0, ["n_raters", "n_lists", "n_first"])
 
 
-def _roster(users: DataFrame, quota: int | str, default: str = "user_avg") -> DataFrame:
-    """Per user, the length of their list and the score of a movie that no neighbour rated."""
-    return users.selectExpr("user_id AS id", f"bigint({quota}) AS quota", f"{default} AS default")
-
-
 def _picks_for_strangers(wishes: DataFrame, profiles: Profiles) -> DataFrame:
     """``quota`` picks per wish of an unknown user. All movies score the overall mean, so the first ones win."""
     slots = count_up(lookup(wishes, profiles.users.select("user_id"), "user_id", "anti"), "quota", "position")
-    return slots.withColumns({"rec_rank": F.expr("int(position + 1)"), "score": F.lit(profiles.global_avg)})
+    return slots.withColumns({"rec_rank": F.expr("int(position + 1)"), "prediction": F.lit(profiles.global_avg)})
 
 
 def _pick(
-    lists: DataFrame,
-    opinions: DataFrame,
-    roster: DataFrame,
+    model: KnnModel,
+    targets: DataFrame,
     catalogue: Catalogue,
     max_quota: int,
     *,
-    seen: DataFrame | None = None,
+    seen: Profiles | None = None,
     by_rating: bool = True,
 ) -> DataFrame:
-    """Multiply neighbour weights with the neighbours' opinions: ``user_id, rec_rank, position, score``."""
-    lists = lists.join(roster.selectExpr("id AS user_id"), "user_id", "semi")
-    weights = [neighbor_rows(lists).selectExpr("user_id AS id", "false AS key_kind", "other_id AS key", "sim AS weight")]
-    histories = [catalogue.positions_of(opinions).selectExpr("position AS id", "false AS key_kind", "user_id AS key", "dev")]
+    """``rec_rank, position, prediction`` for the ``targets``, who come with ``user_avg`` and a ``quota``.
+
+    Users are made their own neighbour, with a weight that rules out what they rated in ``seen``.
+    """
+
+    def histories(profiles: Profiles, key_kind: bool) -> DataFrame:
+        entries = catalogue.positions_of(profiles.entries)
+        return entries.selectExpr("position AS id", f"{key_kind} AS key_kind", "user_id AS key", "dev")
+
+    roster = targets.selectExpr("user_id AS id", "bigint(quota) AS quota", "user_avg")
+    neighbors = neighbor_rows(model.lists.join(targets, "user_id", "semi"))
+    weights = neighbors.selectExpr("user_id AS id", "false AS key_kind", "other_id AS key", "sim AS weight")
+    opinions, n_opinions = histories(model.profiles, False), model.profiles.extent.n_entries
     if seen is not None:
-        apart = seen is not opinions
-        weights.append(roster.selectExpr("id", f"{apart} AS key_kind", "id AS key", f"{RULES_OUT} AS weight"))
+        apart = seen is not model.profiles
+        weights = weights.union(roster.selectExpr("id", str(apart), "id", RULES_OUT))
         if apart:
-            histories.append(catalogue.positions_of(seen).selectExpr("position AS id", "true AS key_kind", "user_id AS key", "dev"))
-    tiles = cut_into_tiles(union_all(weights), union_all(histories), roster=roster, shard_by="id")
-    best = tiles.best_rows(partial(kernels.best_movies, catalogue_size=catalogue.size, by_rating=by_rating), max_quota)
-    return materialize(best.selectExpr("id AS user_id", "place AS rec_rank", "other_id AS position", "score"), "picks")
+            opinions, n_opinions = opinions.union(histories(seen, True)), n_opinions + seen.extent.n_entries
+
+    n_weights = (seen or model.profiles).n_users * (model.k + 1)
+    tiles = cut_into_tiles(weights, opinions, roster=roster, at_most=max(n_weights, n_opinions), shard_by="id")
+    best = tiles.best_rows(partial(best_movies, catalogue_size=catalogue.size, by_rating=by_rating), max_quota)
+    return materialize(best.selectExpr("id AS user_id", "place AS rec_rank", "other_id AS position", "score AS prediction"), "picks")

@@ -7,16 +7,16 @@ Vectors come as one row per entry: ``id``, ``key``, ``weight`` (of unit length p
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import clip, jaccard_index
-from tastemill.operators import kernels
+from tastemill.kernels import matches
 from tastemill.operators.crowds import CrowdedIndex, keys_to_prune, thin_copies
-from tastemill.operators.joins import lookup, union_all
+from tastemill.operators.joins import lookup, materialize_if_large, union_all
 from tastemill.operators.rules import Rule
 from tastemill.operators.tiles import LIST_SCHEMA, cut_into_tiles, keep_best, pack_lists, unpack_lists
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES
@@ -29,26 +29,37 @@ FIRST_DEPTH = 200
 DEEPENING = 16
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Upper bounds for a set of vectors: all its entries, those of one vector, and those of one key."""
+
+    n_entries: int
+    longest_vector: int
+    largest_key: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> Extent:
+        keys = vectors.groupBy("key").agg(F.expr("count(*) AS degree"), F.expr("max(size) AS size"))
+        return cls(*(value or 0 for value in keys.selectExpr("sum(degree)", "max(size)", "max(degree)").collect()[0]))
+
+    def __or__(self, other: Extent) -> Extent:
+        """Bounds that hold for either set."""
+        return Extent(*map(max, astuple(self), astuple(other)))
+
+
 @dataclass(frozen=True)
 class Comparison:
-    """Query vectors and the index they are compared with, measured in one pass."""
+    """Query vectors, the index that they are compared with, and an ``extent`` that bounds each of the two."""
 
     queries: DataFrame
     index: DataFrame
-    n_scopes: int
-    sizes: tuple[int, int]
-    longest_query: int
-    largest_key: int
+    extent: Extent
+    n_scopes: int = 1
 
     @classmethod
-    def of(cls, queries: DataFrame, index: DataFrame, n_scopes: int = 1) -> Comparison:
-        entries = queries.selectExpr("key", "size", "1 AS asked", f"{int(queries is index)} AS indexed")
-        if queries is not index:
-            entries = entries.union(index.selectExpr("key", "0", "0", "1"))
-        keys = entries.groupBy("key").agg(F.sum("asked"), F.sum("indexed"), F.max("size"))
-        totals = keys.toDF("key", "asked", "indexed", "size").selectExpr("sum(asked)", "sum(indexed)", "max(size)", "max(indexed)")
-        n_asked, n_indexed, longest_query, largest_key = (value or 0 for value in totals.collect()[0])
-        return cls(queries, index, n_scopes, (n_asked, n_indexed), longest_query, largest_key)
+    def within(cls, vectors: DataFrame, extent: Extent | None = None) -> Comparison:
+        """Every vector against all others."""
+        return cls(vectors, vectors, extent or Extent.of(vectors))
 
     @property
     def block_limit(self) -> int:
@@ -57,23 +68,23 @@ class Comparison:
 
     @property
     def is_crowded(self) -> bool:
-        return self.largest_key > CROWD_SIZE.of(self.index.sparkSession)
+        return self.extent.largest_key > CROWD_SIZE.of(self.index.sparkSession)
 
     @property
     def has_long_queries(self) -> bool:
-        return self.longest_query > self.block_limit
+        return self.extent.longest_vector > self.block_limit
 
     def short_queries(self) -> DataFrame:
         return self.queries.where(f"size <= {self.block_limit}") if self.has_long_queries else self.queries
 
     def long_overlaps(self, ascending_only: bool = False) -> DataFrame:
         """The overlaps of queries too long for a block, summed over slices of the keys."""
-        n_slices = math.ceil(self.longest_query / self.block_limit)
+        n_slices = math.ceil(self.extent.longest_vector / self.block_limit)
         scope = "scope" if "scope" in self.index.columns else "0"
         sliced = ("id", "key", "weight", "size", f"{scope} * {n_slices} + pmod(hash(key), {n_slices}) AS scope")
         queries = self.queries.where(f"size > {self.block_limit}")
         tiles = cut_into_tiles(queries.selectExpr(*sliced), self.index.selectExpr(*sliced), n_scopes=self.n_scopes * n_slices)
-        parts = tiles.apply(partial(kernels.overlaps, ascending_only=ascending_only), OVERLAP_SCHEMA)
+        parts = tiles.apply(partial(matches.overlaps, ascending_only=ascending_only), OVERLAP_SCHEMA)
         pairs = parts.groupBy(F.expr(f"int(scope DIV {n_slices}) AS scope"), "id", "other_id", "size", "other_size")
         return pairs.agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
 
@@ -83,11 +94,10 @@ def overlap_similarity(measure: str) -> Column:
     return clip("dot", -1.0, 1.0) if measure == "cosine" else jaccard_index("n_common", "size", "other_size")
 
 
-def overlaps(vectors: DataFrame) -> DataFrame:
+def overlaps(comparison: Comparison) -> DataFrame:
     """``n_common``, ``dot`` and both sizes for every two vectors ``id < other_id`` that share a key."""
-    comparison = Comparison.of(vectors, vectors)
-    tiles = cut_into_tiles(comparison.short_queries(), vectors, sizes=comparison.sizes)
-    pairs = tiles.apply(partial(kernels.overlaps, ascending_only=True), OVERLAP_SCHEMA)
+    tiles = cut_into_tiles(comparison.short_queries(), comparison.index, at_most=comparison.extent.n_entries)
+    pairs = tiles.apply(partial(matches.overlaps, ascending_only=True), OVERLAP_SCHEMA)
     if comparison.has_long_queries:
         pairs = pairs.unionByName(comparison.long_overlaps(ascending_only=True))
     return pairs.drop("scope")
@@ -99,15 +109,15 @@ def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     A pair costs as much as its ``other_id`` has keys, so that should name the shorter vector.
     """
     asked = pairs.selectExpr("id", "explode(array(id, other_id)) AS key").distinct()
-    tiles = cut_into_tiles(materialize(asked, "pairs"), vectors.selectExpr("key AS id", "id AS key", "weight"))
-    parts = tiles.apply(kernels.pair_overlaps, "id BIGINT, other_id BIGINT, n_common BIGINT, dot DOUBLE").where("n_common > 0")
+    tiles = cut_into_tiles(materialize_if_large(asked, "pairs"), vectors.selectExpr("key AS id", "id AS key", "weight"))
+    parts = tiles.apply(matches.pair_overlaps, "id BIGINT, other_id BIGINT, n_common BIGINT, dot DOUBLE").where("n_common > 0")
     if tiles.max_shards == 1:
         return parts
     return parts.groupBy("id", "other_id").agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
 
 
-def nearest(index: DataFrame, k: int, rule: Rule, queries: DataFrame | None = None, n_scopes: int = 1) -> DataFrame:
-    """Per query, by default every vector of ``index``, its ``k`` best matches there other than itself.
+def nearest(comparison: Comparison, k: int, rule: Rule) -> DataFrame:
+    """Per query, its ``k`` best matches in the index other than itself.
 
     Returns ``id`` with the parallel lists ``other_ids`` and ``scores``, and ``n_commons`` if the rule
     counts common keys: best first, ties to the lower id. A query without any match has no row. The result
@@ -115,9 +125,8 @@ def nearest(index: DataFrame, k: int, rule: Rule, queries: DataFrame | None = No
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    index = _entries_that_count(index, rule)
-    queries = index if queries is None else _entries_that_count(queries, rule)
-    return materialize(_Search(Comparison.of(queries, index, n_scopes), k, rule).run(), "nearest")
+    queries, index = (_entries_that_count(side, rule) for side in (comparison.queries, comparison.index))
+    return materialize(_Search(replace(comparison, queries=queries, index=index), k, rule).run(), "nearest")
 
 
 def _entries_that_count(vectors: DataFrame, rule: Rule) -> DataFrame:
@@ -138,16 +147,16 @@ class _Search:
         if self.comparison.is_crowded:
             index = materialize(thin_copies(index, self.k), "thinned")
             crowded = keys_to_prune(index)
-        lists = self._deepen(queries, index, crowded) if crowded else self._scan(queries, index, self.comparison.sizes)
+        lists = self._deepen(queries, index, crowded) if crowded else self._scan(queries, index)
         return lists.unionByName(self._rank_long_queries()) if self.comparison.has_long_queries else lists
 
-    def _scan(self, queries: DataFrame, index: DataFrame, sizes: tuple[int, int] | None = None) -> DataFrame:
+    def _scan(self, queries: DataFrame, index: DataFrame) -> DataFrame:
         """Compare each query with every vector that the index lists under one of its keys."""
         unused = "size" if self.rule.measure == "cosine" else "weight"
-        n_scopes = self.comparison.n_scopes
-        tiles = cut_into_tiles(queries.drop(unused), index.drop(unused), sizes=sizes, n_scopes=n_scopes)
+        n_scopes, n_entries = self.comparison.n_scopes, self.comparison.extent.n_entries
+        tiles = cut_into_tiles(queries.drop(unused), index.drop(unused), at_most=n_entries, n_scopes=n_scopes)
         schema = LIST_SCHEMA + (", n_commons ARRAY<BIGINT>" if self.rule.min_common > 1 else "")
-        lists = tiles.apply(partial(kernels.nearest, k=self.k, **vars(self.rule)), schema)
+        lists = tiles.apply(partial(matches.nearest, k=self.k, **vars(self.rule)), schema)
         return lists if tiles.max_shards == n_scopes == 1 else self._merge(unpack_lists(lists), tiles.max_shards)
 
     def _deepen(self, queries: DataFrame, index: DataFrame, crowded: list[int]) -> DataFrame:
@@ -166,7 +175,7 @@ class _Search:
         scored = self.comparison.long_overlaps().withColumn("score", overlap_similarity(self.rule.measure))
         sim = self.rule.compared("score")
         admitted = scored.where(sim > 0 if self.rule.positive_only else sim != 0)
-        n_tiles = self.comparison.sizes[1] // SHARD_ENTRIES.of(scored.sparkSession)
+        n_tiles = self.comparison.extent.n_entries // SHARD_ENTRIES.of(scored.sparkSession)
         return self._merge(admitted.where(f"id != other_id AND n_common >= {self.rule.min_common}"), n_tiles)
 
     def _merge(self, candidates: DataFrame, n_sources: int) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemill import kernels
 from tastemill.functions.ratings import rank_key
-from tastemill.operators import kernels
+from tastemill.kernels.product import Columns, Tile
 from tastemill.operators.joins import count_rows, lookup, union_all
 from tastemill.operators.ranking import top_per_group
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES, core_count
@@ -41,7 +42,7 @@ MERGE_FAN_IN = 256
 LAYOUT_COLUMNS = ("scope", "block", "piece", "shard", "n_shards")
 LIST_SCHEMA = "id BIGINT, other_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
-Kernel = Callable[[kernels.Tile], Iterator[kernels.Columns]]
+Kernel = Callable[[Tile], Iterator[Columns]]
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class Tiles:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for columns in kernel(kernels.Tile(pa.Table.from_batches(batches))):
+            for columns in kernel(Tile(pa.Table.from_batches(batches))):
                 yield pa.record_batch(columns).cast(arrow_schema)
 
         return self.rows.groupBy("block", "shard").applyInArrow(run, schema)
@@ -97,7 +98,7 @@ def cut_into_tiles(
     *,
     roster: DataFrame | None = None,
     roster_entries: int = 0,
-    sizes: tuple[int, int] | None = None,
+    at_most: int | None = None,
     n_scopes: int = 1,
     shard_by: str = "xxhash64(id)",
 ) -> Tiles:
@@ -105,11 +106,12 @@ def cut_into_tiles(
 
     In a product without scopes, ``roster`` can hold one record per ``id`` of the left matrix. It reaches
     every shard of that row's block, even where the row has no term. If the records hold lists,
-    ``roster_entries`` bounds their total length. ``sizes`` bound the entries of the two matrices, for
-    callers who have counted them. A column's shard is ``shard_by`` modulo the number of shards.
+    ``roster_entries`` bounds their total length. A small ``at_most``, a known bound for the entries of
+    either matrix, spares counting them. A column's shard is ``shard_by`` modulo the number of shards.
     """
     spark = left.sparkSession
-    n_left, n_right = sizes or count_rows(left, right)
+    one_shard = SHARD_ENTRIES.of(spark) * n_scopes
+    n_left, n_right = (at_most, at_most) if at_most is not None and at_most <= one_shard else count_rows(left, right)
     n_blocks = max(
         min(core_count(spark), n_left // MIN_BLOCK_ENTRIES),
         n_left // BLOCK_ENTRIES.of(spark) + 1,
@@ -122,7 +124,7 @@ def cut_into_tiles(
     roster = left.select("id").limit(0) if roster is None else roster
     records = (f"{name} AS roster_{name}" for name in roster.columns)
     roster = roster.selectExpr("0 AS scope", f"pmod(hash(id), {per_scope}) AS block", *records)
-    if max(n_left, n_right) <= SHARD_ENTRIES.of(spark) * n_scopes:
+    if max(n_left, n_right) <= one_shard:
         return _unsharded(left, right, roster, n_scopes, per_scope)
     return _sharded(left, right, roster, per_scope, shard_by)
 
