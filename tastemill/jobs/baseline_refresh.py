@@ -13,7 +13,9 @@ from tastemill.sources.store import Snapshot, Store, Table, summed
 
 HISTORY = Table("history", "user_id BIGINT, item_id BIGINT, rating DOUBLE, n BIGINT", summed(*PAIR, "rating"))
 TOTALS = Table(
-    "totals", "kind STRING, entity_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE, sum_dev DOUBLE", summed("kind", "entity_id")
+    "totals",
+    "kind STRING, entity_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE, sum_dev DOUBLE",
+    summed("kind", "entity_id"),
 )
 
 
@@ -38,7 +40,9 @@ def model_rows(store: Snapshot) -> DataFrame:
     even_if_empty = store.spark.sql("SELECT 'global', 0L, 0L, 0D, 0D, 0L")
     totals = TOTALS.fold(store.read_unfolded(TOTALS).selectExpr("*", "0L AS version").union(even_if_empty))
     avg_dev = F.when(F.col("kind") == "item", denoise(ratio("sum_dev", "n_ratings")))
-    return totals.select("kind", "entity_id", "n_ratings", ratio("sum_rating", "n_ratings").alias("avg_rating"), avg_dev.alias("avg_dev"))
+    return totals.select(
+        "kind", "entity_id", "n_ratings", ratio("sum_rating", "n_ratings").alias("avg_rating"), avg_dev.alias("avg_dev")
+    )
 
 
 def load_baseline(store: Snapshot) -> BaselineModel:

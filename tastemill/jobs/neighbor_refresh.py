@@ -11,7 +11,9 @@ from tastemill.operators.profiles import Profiles
 from tastemill.sources.store import Snapshot, Store, Table, newest
 
 # A row without a rank deletes its pair.
-NEIGHBORS = Table("neighbors", "user_id BIGINT, other_id BIGINT, neighbor_rank INT, sim DOUBLE", newest("user_id", "other_id"))
+NEIGHBORS = Table(
+    "neighbors", "user_id BIGINT, other_id BIGINT, neighbor_rank INT, sim DOUBLE", newest("user_id", "other_id")
+)
 
 
 def stored_neighbors(store: Snapshot) -> DataFrame:
@@ -31,8 +33,12 @@ def refresh_neighbors(ratings: DataFrame, store: Store, k: int = DEFAULT_K) -> D
         change.properties["k"] = k
         arrived = upsert_current(change, ratings)
         profiles = Profiles.of(change.read_unfolded(CURRENT))
-        lists = update_neighbors(before, profiles, arrived, k) if "k" in store.properties else find_neighbors(profiles, k)
-        edits = _side_by_side(before, neighbor_rows(lists)).where(f"NOT old_rank <=> new_rank OR abs(old_sim - new_sim) > {NOISE}")
+        lists = (
+            update_neighbors(before, profiles, arrived, k) if "k" in store.properties else find_neighbors(profiles, k)
+        )
+        edits = _side_by_side(before, neighbor_rows(lists)).where(
+            f"NOT old_rank <=> new_rank OR abs(old_sim - new_sim) > {NOISE}"
+        )
         change.append(NEIGHBORS, edits.selectExpr("user_id", "other_id", "new_rank AS neighbor_rank", "new_sim AS sim"))
     return _side_by_side(before, stored_neighbors(store))
 

@@ -62,7 +62,9 @@ def nearest(tile: Tile, k: int, measure: str, positive_only: bool, min_common: i
             admitted &= figures["n_commons"] >= min_common
         row, col, lengths = slab.best(slab.row[admitted], slab.col[admitted], keys[admitted], k)
         cells = slab.find(row, col)
-        yield slab.lists(lengths, other_ids=tile.col_ids[col], **{name: values[cells] for name, values in figures.items()})
+        yield slab.lists(
+            lengths, other_ids=tile.col_ids[col], **{name: values[cells] for name, values in figures.items()}
+        )
 
 
 def pair_overlaps(tile: Tile) -> Iterator[Columns]:

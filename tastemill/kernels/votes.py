@@ -61,7 +61,12 @@ def rater_votes(tile: Tile, measures: tuple[str, ...], crowded_key: int | None)
 
 
 def _vote_weights(
-    tile: Tile, measure: str, question: np.ndarray, rater: np.ndarray, dot: np.ndarray | float, n_common: np.ndarray | int
+    tile: Tile,
+    measure: str,
+    question: np.ndarray,
+    rater: np.ndarray,
+    dot: np.ndarray | float,
+    n_common: np.ndarray | int,
 ) -> np.ndarray:
     """What right entries weigh in the answer to left entries, given their overlap in the listed keys."""
     if "crowd_weight" in tile.right:

@@ -42,7 +42,9 @@ def user_averages(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def item_averages(ratings: DataFrame) -> DataFrame:
     """Per movie: ``n_ratings`` and ``avg_rating``."""
-    return valid_ratings(ratings).groupBy("item_id").agg(F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS avg_rating"))
+    return valid_ratings(ratings).groupBy("item_id").agg(
+        F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS avg_rating")
+    )
 
 
 def per_entity(ratings: DataFrame) -> GroupedData:

@@ -72,7 +72,9 @@ class CrowdedIndex:
 
         self._entries = materialize(self.carry(index), "carrying")
         strength = "abs(weight)" if rule.measure == "cosine" else "-size"
-        crowd = self._entries.where(self._is_crowded).selectExpr("*", "int(sign(weight)) AS side", f"{strength} AS strength")
+        crowd = self._entries.where(self._is_crowded).selectExpr(
+            "*", "int(sign(weight)) AS side", f"{strength} AS strength"
+        )
         self._ranked = number_rows(crowd, [F.round("strength", 12).desc(), "id"], "depth", by=self._lists)
 
     def carry(self, vectors: DataFrame) -> DataFrame:
@@ -84,7 +86,9 @@ class CrowdedIndex:
     def as_queries(self, carrying: DataFrame) -> DataFrame:
         """Let the entries of crowded keys only introduce pairs, as their terms are carried."""
         return carrying.selectExpr(
-            "* EXCEPT (weight)", f"if({self._is_crowded}, 0D, weight) AS weight", f"double(NOT {self._is_crowded}) AS counts"
+            "* EXCEPT (weight)",
+            f"if({self._is_crowded}, 0D, weight) AS weight",
+            f"double(NOT {self._is_crowded}) AS counts",
         )
 
     def read_to(self, depth: int) -> DataFrame:

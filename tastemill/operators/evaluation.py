@@ -56,11 +56,15 @@ def error_percentiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILE
     """Estimated percentiles of the absolute error, from one mergeable summary. No rows without errors."""
     estimates = F.percentile_approx(absolute_error(), [pct / 100 for pct in percentiles], PERCENTILE_ACCURACY)
     summary = scored.agg(F.count("*").alias("n_rows"), estimates.alias("abs_error")).where("n_rows > 0")
-    zipped = summary.withColumn("pct", F.lit(list(percentiles))).selectExpr("n_rows", "inline(arrays_zip(pct, abs_error))")
+    zipped = summary.withColumn("pct", F.lit(list(percentiles))).selectExpr(
+        "n_rows", "inline(arrays_zip(pct, abs_error))"
+    )
     return zipped.select("pct", "n_rows", "abs_error")
 
 
-def sampled_error(predictor: Predictor, train: DataFrame, test: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def sampled_error(
+    predictor: Predictor, train: DataFrame, test: DataFrame, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
     """A costly predictor's ``mae`` on a random share of the test rows, with its standard error."""
     test = valid_ratings(test)
     drawn = materialize(test.sample(fraction=fraction, seed=seed), "sample")
@@ -95,7 +99,9 @@ def errors_per_user(**scored: DataFrame) -> DataFrame:
 def errors_by_activity(per_user: DataFrame, users: DataFrame) -> DataFrame:
     """The result of :func:`errors_per_user` by ``activity_band``: ``n_items`` rounded down to a power of two."""
     band = F.expr("coalesce(shiftleft(1L, length(bin(n_items)) - 1), 0) AS activity_band")
-    means = (F.expr(f"sum({name} * n_rows) / sum(n_rows) AS {name}") for name in per_user.columns if name.startswith("mae_"))
+    means = (
+        F.expr(f"sum({name} * n_rows) / sum(n_rows) AS {name}") for name in per_user.columns if name.startswith("mae_")
+    )
     active = per_user.join(users.select("user_id", "n_items"), "user_id", "left")
     return active.groupBy(band).agg(F.expr("count(*) AS n_users"), F.expr("sum(n_rows) AS n_rows"), *means)
 

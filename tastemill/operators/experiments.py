@@ -77,7 +77,11 @@ def compare_rules(profiles: Profiles, test: DataFrame, sizes: Sequence[int] = (D
 
 
 def sweep_replication(
-    profiles: Profiles, test: DataFrame, replications: Sequence[int] = SWEEP_REPLICATIONS, n_bins: int = 10, k: int = DEFAULT_K
+    profiles: Profiles,
+    test: DataFrame,
+    replications: Sequence[int] = SWEEP_REPLICATIONS,
+    n_bins: int = 10,
+    k: int = DEFAULT_K,
 ) -> DataFrame:
     """Per ``replication`` of the binned search: the memberships it costs, its recall and its ``mae``."""
     spark, test = test.sparkSession, valid_ratings(test)
@@ -106,7 +110,9 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
     rows = spread(valid_ratings(ratings), *PAIR).selectExpr(*PAIR, "rating", f"{own_fold} AS own_fold")
     train = rows.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fold").where("fold != own_fold")
     scored = BaselineModel.fit(train, ["fold"]).materialized().score(rows.withColumnRenamed("own_fold", "fold"))
-    errors = (mean_absolute_error(column).alias(column.replace("pred", "mae")) for column in SIMPLE_PREDICTIONS.values())
+    errors = (
+        mean_absolute_error(column).alias(column.replace("pred", "mae")) for column in SIMPLE_PREDICTIONS.values()
+    )
     return scored.groupBy("fold").agg(F.count("*").alias("n_rows"), *errors)
 
 
@@ -120,8 +126,14 @@ def backtest(ratings: DataFrame, period: str = "quarter") -> DataFrame:
     starts = rows.select(F.collect_set("own_start")).scalar()
     train = rows.withColumn("starts", starts).selectExpr("* EXCEPT (starts)", f"explode(starts) AS {start}")
     model = BaselineModel.fit(train.where(f"own_start < {start}"), [start]).materialized()
-    errors = model.score(rows.withColumnRenamed("own_start", start)).groupBy(start).agg(
-        F.expr("count(*) AS n_test"), F.expr("count_if(NOT known_user) AS n_cold"), mean_absolute_error("pred_baseline").alias("mae")
+    errors = (
+        model.score(rows.withColumnRenamed("own_start", start))
+        .groupBy(start)
+        .agg(
+            F.expr("count(*) AS n_test"),
+            F.expr("count_if(NOT known_user) AS n_cold"),
+            mean_absolute_error("pred_baseline").alias("mae"),
+        )
     )
     return model.overall().select(start, "n_train").join(errors, start)
 
@@ -131,9 +143,16 @@ def blend(train: DataFrame, recent: DataFrame, test: DataFrame) -> DataFrame:
 
     Where several weightings fit equally well, the one with the smallest sum of squares is taken.
     """
-    terms = {"intercept": "1D", "w_user": "pred_user", "w_item": "pred_item", "w_baseline": "pred_baseline", "w_knn": "prediction"}
+    terms = {
+        "intercept": "1D",
+        "w_user": "pred_user",
+        "w_item": "pred_item",
+        "w_baseline": "pred_baseline",
+        "w_knn": "prediction",
+    }
     rows = union_all(
-        valid_ratings(table).selectExpr(*PAIR, "rating", f"{is_test} AS is_test") for is_test, table in ((False, recent), (True, test))
+        valid_ratings(table).selectExpr(*PAIR, "rating", f"{is_test} AS is_test")
+        for is_test, table in ((False, recent), (True, test))
     )
     simple = materialize(BaselineModel.fit(train).score(rows), "simple")
     scored = materialize(KnnModel.fit(Profiles.of(train)).predict(simple), "scored")
@@ -147,7 +166,9 @@ def blend(train: DataFrame, recent: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def compare_costs(train: DataFrame, test: DataFrame, predictors: Mapping[str, Predictor] = BUILT_IN, runs: int = 2) -> DataFrame:
+def compare_costs(
+    train: DataFrame, test: DataFrame, predictors: Mapping[str, Predictor] = BUILT_IN, runs: int = 2
+) -> DataFrame:
     """Per ``predictor``: its ``mae``, and the mean and spread of the seconds that a fit and evaluation take.
 
     Every run starts from the input tables. The predictors take turns, so that warm-up and a busy
@@ -161,7 +182,9 @@ def compare_costs(train: DataFrame, test: DataFrame, predictors: Mapping[str, Pr
             started = time.perf_counter()
             n_rows, mae = overall_error(predictor(train, valid_ratings(test))).collect()[0]
             measurements.append((name, n_rows, mae, time.perf_counter() - started))
-    timings = train.sparkSession.createDataFrame(measurements, "predictor STRING, n_rows BIGINT, mae DOUBLE, seconds DOUBLE")
+    timings = train.sparkSession.createDataFrame(
+        measurements, "predictor STRING, n_rows BIGINT, mae DOUBLE, seconds DOUBLE"
+    )
     return timings.groupBy("predictor", "n_rows").agg(
         F.expr("avg(mae) AS mae"),
         F.expr("count(*) AS n_runs"),

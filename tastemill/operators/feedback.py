@@ -24,8 +24,12 @@ def first_feedback(requests: DataFrame, ratings: DataFrame, days: int = FEEDBACK
     given = given.select(*PAIR, utc_date("rated_at").alias("day"), F.struct("rated_at", "rating").alias("feedback"))
     # A day's first rating also closes the timelines of the days before it.
     firsts = given.groupBy(*PAIR, "day").agg(F.min("feedback").alias("feedback"))
-    closers = firsts.selectExpr(*PAIR, f"explode(transform(sequence(1, {days}), back -> day - back)) AS day", "feedback")
-    asked = requests.where(has_ids()).select(*PAIR, "requested_at").distinct().withColumn("day", utc_date("requested_at"))
+    closers = firsts.selectExpr(
+        *PAIR, f"explode(transform(sequence(1, {days}), back -> day - back)) AS day", "feedback"
+    )
+    asked = (
+        requests.where(has_ids()).select(*PAIR, "requested_at").distinct().withColumn("day", utc_date("requested_at"))
+    )
 
     backwards = Window.partitionBy(*PAIR, "day").orderBy(F.coalesce("requested_at", "feedback.rated_at").desc())
     timeline = union_all([given, closers, asked]).withColumn("feedback", F.min("feedback").over(backwards))

@@ -19,8 +19,12 @@ DAMPING = 0.85
 
 def _ties(rows: DataFrame) -> DataFrame:
     """Per ``user_id`` and ``other_id`` of whom one lists the other: who ``follows`` and who is ``followed``."""
-    both_ways = rows.selectExpr("stack(2, user_id, other_id, true, other_id, user_id, false) AS (user_id, other_id, own)")
-    return both_ways.groupBy("user_id", "other_id").agg(F.expr("any(own) AS follows"), F.expr("any(NOT own) AS followed"))
+    both_ways = rows.selectExpr(
+        "stack(2, user_id, other_id, true, other_id, user_id, false) AS (user_id, other_id, own)"
+    )
+    return both_ways.groupBy("user_id", "other_id").agg(
+        F.expr("any(own) AS follows"), F.expr("any(NOT own) AS followed")
+    )
 
 
 def hubs(model: KnnModel) -> DataFrame:
@@ -37,7 +41,9 @@ def communities(model: KnnModel) -> DataFrame:
     """Per user, the lowest id and the size of the group linked to them by mutual, like-minded neighbours."""
     links = _ties(neighbor_rows(model.lists).where("sim > 0")).where("follows AND followed")
     labels = connected_components(links.selectExpr("user_id AS node", "other_id AS peer")).toDF("user_id", "label")
-    members = model.profiles.users.join(labels, "user_id", "left").selectExpr("user_id", "coalesce(label, user_id) AS label")
+    members = model.profiles.users.join(labels, "user_id", "left").selectExpr(
+        "user_id", "coalesce(label, user_id) AS label"
+    )
     members = materialize(members, "members")
     groups = members.groupBy("label").agg(F.expr("min(user_id) AS community_id"), F.expr("count(*) AS community_size"))
     return lookup(members, groups, "label").drop("label")
@@ -52,7 +58,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, merges = materialize(links, "links"), []
     for draw in count():
         choices = links.selectExpr("node", "explode(array(node, peer)) AS choice")
-        merge = materialize_if_large(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({draw}, choice)) AS label")), "merge")
+        merge = materialize_if_large(
+            choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({draw}, choice)) AS label")), "merge"
+        )
         merges.append(merge)
         half_merged = lookup(links, merge, "node").selectExpr("peer AS node", "label AS peer")
         merged = lookup(half_merged, merge, "node", skewed_like=links).selectExpr("label AS node", "peer")
@@ -73,7 +81,9 @@ def influence(model: KnnModel) -> DataFrame:
     share is left out of the system and restored at the end.
     """
     totals = model.lists.selectExpr("*", "aggregate(sims, 0D, (total, sim) -> total + greatest(sim, 0)) AS total")
-    links = neighbor_rows(totals).where("sim > 0").selectExpr("user_id", "other_id AS to_user_id", f"{DAMPING}D * sim / total AS weight")
+    links = neighbor_rows(totals).where("sim > 0").selectExpr(
+        "user_id", "other_id AS to_user_id", f"{DAMPING}D * sim / total AS weight"
+    )
     ranks = solve(model.profiles.users.selectExpr("user_id", "1 AS constant"), links, ["user_id"])
     scaled = F.col("value") / ranks.select(F.avg("value")).scalar()
     return ranks.select("user_id", F.greatest(scaled, F.lit(1 - DAMPING)).alias("influence"))

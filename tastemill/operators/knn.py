@@ -24,7 +24,9 @@ from tastemill.sources.scratch import materialize
 SHORT_LIST = 32
 RATERS_PER_NEIGHBOR = 16
 
-VOTE_SCHEMA = "user_id BIGINT, item_id BIGINT, other_id BIGINT, neighbor_rank INT, sim DOUBLE, rating DOUBLE, dev DOUBLE"
+VOTE_SCHEMA = (
+    "user_id BIGINT, item_id BIGINT, other_id BIGINT, neighbor_rank INT, sim DOUBLE, rating DOUBLE, dev DOUBLE"
+)
 
 
 @dataclass(frozen=True)

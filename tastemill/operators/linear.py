@@ -57,7 +57,9 @@ def solve(constants: DataFrame, links: DataFrame, key: Sequence[str], tolerance:
         stalled = stalled or _squared_residual(gram, mix) > 0.9 * gram[0, 0]
         mix = np.ones(STEPS_PER_CYCLE) if stalled else mix
         state = state.selectExpr(
-            *key, f"value + {weighted_sum(mix, steps[:-1])} AS value", f"step_0 - ({weighted_sum(mix, reliefs)}) AS step_0"
+            *key,
+            f"value + {weighted_sum(mix, steps[:-1])} AS value",
+            f"step_0 - ({weighted_sum(mix, reliefs)}) AS step_0",
         )
         if _squared_residual(gram, mix) <= goal and gram_matrix(state, ["step_0"])[0, 0] <= goal:
             return state.drop("step_0")

@@ -129,7 +129,9 @@ def _profiles_by_window(ratings: DataFrame, recency: Sequence[str]) -> DataFrame
         "rating",
         (F.col("item_id") == F.min("item_id").over(user)).alias("is_first"),
         F.count("*").over(user).alias("n_items"),
-        exact_mean(F.avg("rating").over(user), F.min("rating").over(user), F.max("rating").over(user)).alias("user_avg"),
+        exact_mean(
+            F.avg("rating").over(user), F.min("rating").over(user), F.max("rating").over(user)
+        ).alias("user_avg"),
     )
     return means.withColumn("user_norm", F.sqrt(F.sum(deviation("rating", "user_avg") ** 2).over(user)))
 

@@ -74,7 +74,9 @@ def audit(tables: Mapping[str, DataFrame], movies: DataFrame) -> DataFrame:
             "count_if(has_ids AND n_on_scale > 0) AS n_pairs",
         ),
         per_table(users, "count(*) AS n_users", "max(user_id) AS max_user_id", "max(n_rows) AS top_user_rows"),
-        per_table(items, "count(*) AS n_items", "count_if(titled IS NULL) AS n_untitled", "max(item_id) AS max_item_id"),
+        per_table(
+            items, "count(*) AS n_items", "count_if(titled IS NULL) AS n_untitled", "max(item_id) AS max_item_id"
+        ),
     ):
         names = names.join(figures, "table_name", "left")
     counts = ["n_rows", "n_null_id", "n_bad_rating", "n_valid", "n_pairs", "n_users", "n_items", "n_untitled"]

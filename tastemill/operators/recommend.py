@@ -72,12 +72,16 @@ def recommend(
         picks = _pick(model, known, catalogue, n, seen=profiles if exclude_rated else None)
     else:
         wishes = users.select("user_id").distinct().withColumn("quota", F.lit(min(n, catalogue.size)))
-        picks = _pick(model, known.join(wishes, "user_id", "semi"), catalogue, n, seen=profiles if exclude_rated else None)
+        picks = _pick(
+            model, known.join(wishes, "user_id", "semi"), catalogue, n, seen=profiles if exclude_rated else None
+        )
         picks = union_all([picks, _picks_for_strangers(wishes, profiles)])
     return catalogue.describe(picks).select(*LIST_COLUMNS)
 
 
-def recommend_to_guests(guests: Profiles, community: Profiles, catalogue: Catalogue, k: int, n: int = DEFAULT_TOP_N) -> DataFrame:
+def recommend_to_guests(
+    guests: Profiles, community: Profiles, catalogue: Catalogue, k: int, n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """``n`` unseen movies for each guest, from their ``k`` neighbours in a community that they don't join."""
     lists = neighbor_lists(Comparison(guests.vectors(), community.vectors(), guests.extent | community.extent), k)
     picks = _pick(KnnModel(community, lists, k), guests.users.withColumn("quota", F.lit(n)), catalogue, n, seen=guests)
@@ -87,7 +91,9 @@ def recommend_to_guests(guests: Profiles, community: Profiles, catalogue: Catalo
 def answer_requests(requests: DataFrame, model: KnnModel, catalogue: Catalogue) -> DataFrame:
     """Per ``request_id``, the user's ``top_n`` best movies, seen or not. A retried request is answered once."""
     quota = f"least(coalesce(top_n, {DEFAULT_TOP_N}), {catalogue.size}L) AS quota"
-    wishes = materialize_if_large(requests.selectExpr("request_id", "user_id", quota).where("quota > 0").distinct(), "wishes")
+    wishes = materialize_if_large(
+        requests.selectExpr("request_id", "user_id", quota).where("quota > 0").distinct(), "wishes"
+    )
     askers = model.profiles.users.join(wishes.groupBy("user_id").agg(F.max("quota").alias("quota")), "user_id")
     picks = _pick(model, askers, catalogue, max_quota=wishes.agg(F.max("quota")).collect()[0][0] or 1)
     slots = count_up(wishes, "quota", "slot").selectExpr("*", "int(slot + 1) AS rec_rank")
@@ -129,9 +135,13 @@ def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:
 def exposure(lists: DataFrame, profiles: Profiles, movies: DataFrame) -> DataFrame:
     """Per titled movie: its raters, the lists that hold it, those it heads, and its mean prediction there."""
     shown = lists.groupBy("item_id").agg(
-        F.expr("count(*) AS n_lists"), F.expr("count_if(rec_rank = 1) AS n_first"), F.expr("avg(prediction) AS avg_prediction")
+        F.expr("count(*) AS n_lists"),
+        F.expr("count_if(rec_rank = 1) AS n_first"),
+        F.expr("avg(prediction) AS avg_prediction"),
+    )
+    figures = (
+        titled(movies).select("item_id").join(profiles.rater_counts(), "item_id", "left").join(shown, "item_id", "left")
     )
-    figures = titled(movies).select("item_id").join(profiles.rater_counts(), "item_id", "left").join(shown, "item_id", "left")
     return figures.fillna(0, ["n_raters", "n_lists", "n_first"])
 
 
@@ -172,4 +182,6 @@ def _pick(
     n_weights = (seen or model.profiles).n_users * (model.k + 1)
     tiles = cut_into_tiles(weights, opinions, roster=roster, at_most=max(n_weights, n_opinions), shard_by="id")
     best = tiles.best_rows(partial(best_movies, catalogue_size=catalogue.size, by_rating=by_rating), max_quota)
-    return materialize(best.selectExpr("id AS user_id", "place AS rec_rank", "other_id AS position", "score AS prediction"), "picks")
+    return materialize(
+        best.selectExpr("id AS user_id", "place AS rec_rank", "other_id AS position", "score AS prediction"), "picks"
+    )

@@ -83,7 +83,9 @@ class Comparison:
         scope = "scope" if "scope" in self.index.columns else "0"
         sliced = ("id", "key", "weight", "size", f"{scope} * {n_slices} + pmod(hash(key), {n_slices}) AS scope")
         queries = self.queries.where(f"size > {self.block_limit}")
-        tiles = cut_into_tiles(queries.selectExpr(*sliced), self.index.selectExpr(*sliced), n_scopes=self.n_scopes * n_slices)
+        tiles = cut_into_tiles(
+            queries.selectExpr(*sliced), self.index.selectExpr(*sliced), n_scopes=self.n_scopes * n_slices
+        )
         parts = tiles.apply(partial(matches.overlaps, ascending_only=ascending_only), OVERLAP_SCHEMA)
         pairs = parts.groupBy(F.expr(f"int(scope DIV {n_slices}) AS scope"), "id", "other_id", "size", "other_size")
         return pairs.agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
@@ -110,7 +112,9 @@ def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     asked = pairs.selectExpr("id", "explode(array(id, other_id)) AS key").distinct()
     tiles = cut_into_tiles(materialize_if_large(asked, "pairs"), vectors.selectExpr("key AS id", "id AS key", "weight"))
-    parts = tiles.apply(matches.pair_overlaps, "id BIGINT, other_id BIGINT, n_common BIGINT, dot DOUBLE").where("n_common > 0")
+    parts = tiles.apply(
+        matches.pair_overlaps, "id BIGINT, other_id BIGINT, n_common BIGINT, dot DOUBLE"
+    ).where("n_common > 0")
     if tiles.max_shards == 1:
         return parts
     return parts.groupBy("id", "other_id").agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
@@ -182,4 +186,6 @@ class _Search:
         figures = ["score", "n_common"] if self.rule.min_common > 1 else ["score"]
         if self.comparison.n_scopes > 1:
             candidates = candidates.groupBy("id", "other_id").agg(*(F.max(name).alias(name) for name in figures))
-        return pack_lists(keep_best(candidates.select("id", "other_id", *figures), self.k, n_sources, self.rule.compared))
+        return pack_lists(
+            keep_best(candidates.select("id", "other_id", *figures), self.k, n_sources, self.rule.compared)
+        )

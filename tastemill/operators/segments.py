@@ -34,7 +34,9 @@ def taste_segments(profiles: Profiles, n_bins: int = 10, seed: int = 0) -> DataF
     else:
         kmeans = KMeans(k=n_bins, maxIter=KMEANS_ITERATIONS, seed=seed, predictionCol="cluster")
         clustered = kmeans.fit(points).transform(points).drop("features")
-    return _balanced(materialize(profiles.users.select("user_id").join(clustered, "user_id", "left"), "clusters"), n_bins, seed)
+    return _balanced(
+        materialize(profiles.users.select("user_id").join(clustered, "user_id", "left"), "clusters"), n_bins, seed
+    )
 
 
 def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
@@ -45,7 +47,9 @@ def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
     entries = profiles.entries.where("unit_dev != 0").select("user_id", "item_id", "unit_dev")
 
     def gather(rows: DataFrame, key: str) -> DataFrame:
-        return materialize(rows.groupBy(key).agg(*(F.expr(f"sum(unit_dev * {axis}) AS {axis}") for axis in AXES)), "embedding")
+        return materialize(
+            rows.groupBy(key).agg(*(F.expr(f"sum(unit_dev * {axis}) AS {axis}") for axis in AXES)), "embedding"
+        )
 
     signs = (f"sign(xxhash64({seed}, '{axis}', item_id)) AS {axis}" for axis in AXES)
     users = gather(entries.selectExpr("*", *signs), "user_id")
@@ -63,8 +67,12 @@ def _whitened(users: DataFrame, centred: bool = False) -> DataFrame:
     spreads, directions = np.linalg.eigh(moments[1:, 1:] - np.outer(centre, centre))
     turn = directions / np.sqrt(np.maximum(spreads, 1e-9 * spreads.max(initial=1e-9)))
     shifted = [f"{axis} - ({offset:.17e})" for axis, offset in zip(AXES, centre)]
-    turned = users.selectExpr("user_id", *(f"{weighted_sum(column, shifted)} AS {axis}" for axis, column in zip(AXES, turn.T)))
-    measured = turned.selectExpr("*", f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in AXES)}), 1e-12) AS length")
+    turned = users.selectExpr(
+        "user_id", *(f"{weighted_sum(column, shifted)} AS {axis}" for axis, column in zip(AXES, turn.T))
+    )
+    measured = turned.selectExpr(
+        "*", f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in AXES)}), 1e-12) AS length"
+    )
     return measured.selectExpr("user_id", *(f"{axis} / length AS {axis}" for axis in AXES))
 
 
@@ -79,6 +87,9 @@ def _balanced(clusters: DataFrame, n_bins: int, seed: int) -> DataFrame:
     def lot(purpose: str) -> str:
         return f"pmod(xxhash64({seed}, '{purpose}', user_id), 1000000) / 1e6"
 
-    stays = " ".join(f"WHEN cluster = {cluster} AND {lot('stay')} < {share:.17e} THEN cluster" for cluster, share in enumerate(staying))
+    stays = " ".join(
+        f"WHEN cluster = {cluster} AND {lot('stay')} < {share:.17e} THEN cluster"
+        for cluster, share in enumerate(staying)
+    )
     dealt = " + ".join(f"int({lot('deal')} >= {border:.17e})" for border in room[:-1] / room[-1])
     return clusters.selectExpr("user_id", f"CASE {stays} ELSE {dealt} END AS bin_id")

@@ -72,7 +72,9 @@ def unpack_lists(lists: DataFrame) -> DataFrame:
     """Parallel lists, such as ``other_ids`` and ``scores``, as rows ``id, place, other_id, score``."""
     plurals = [name for name in lists.columns if name not in ("id", "other_ids")]
     entries = lists.selectExpr("id", *plurals, "posexplode(other_ids) AS (index, other_id)")
-    return entries.selectExpr("id", "index + 1 AS place", "other_id", *(f"{name}[index] AS {name[:-1]}" for name in plurals))
+    return entries.selectExpr(
+        "id", "index + 1 AS place", "other_id", *(f"{name}[index] AS {name[:-1]}" for name in plurals)
+    )
 
 
 def pack_lists(rows: DataFrame) -> DataFrame:
@@ -155,7 +157,9 @@ def _sharded(left: DataFrame, right: DataFrame, roster: DataFrame, per_scope: in
     blocks_by_shards = dict(grid.groupBy("n_shards").count().collect()) or {1: 1}
 
     cut = right.withColumn("n_shards", F.explode(F.lit(sorted(blocks_by_shards))))
-    shards = _pack(cut.selectExpr("*", f"int(pmod({shard_by}, n_shards)) AS shard"), [*keys, "n_shards", "shard"], "right_")
+    shards = _pack(
+        cut.selectExpr("*", f"int(pmod({shard_by}, n_shards)) AS shard"), [*keys, "n_shards", "shard"], "right_"
+    )
 
     # The blocks and shards of a crowded key meet on a square of reducers rather than on one.
     crowd = CROWD_SIZE.of(spark)
@@ -167,7 +171,9 @@ def _sharded(left: DataFrame, right: DataFrame, roster: DataFrame, per_scope: in
         every_lane = f"explode(sequence(0, least(lanes, {n_others}) - 1)) AS {other}_lane"
         return laned.selectExpr("* EXCEPT (lanes)", own, every_lane)
 
-    left_lists = in_lanes(lookup(blocks, grid, "block"), blocks, f"block % {per_scope} % lanes AS block_lane", "shard", "n_shards")
+    left_lists = in_lanes(
+        lookup(blocks, grid, "block"), blocks, f"block % {per_scope} % lanes AS block_lane", "shard", "n_shards"
+    )
     right_lists = in_lanes(shards, right, "shard % lanes AS shard_lane", "block", per_scope)
     rows = left_lists.join(right_lists.hint("merge"), [*keys, "n_shards", "block_lane", "shard_lane"])
     roster = lookup(roster, grid, "block").fillna({"n_shards": 1})

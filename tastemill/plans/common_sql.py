@@ -10,6 +10,7 @@ DEVIATION = """CASE WHEN rating > user_avg THEN (rating - user_avg) / (5 - user_
                     WHEN rating < user_avg THEN (rating - user_avg) / (user_avg - 1) ELSE 0 END"""
 MEAN_RATING = "CASE WHEN min(rating) = max(rating) THEN min(rating) ELSE avg(rating) END"
 MAE = "coalesce(avg(abs(rating - prediction)), 0)"
+OLD_AND_NEW_RATINGS = "(FROM ratings UNION ALL SELECT * EXCLUDE (received_at) FROM new_ratings)"
 TITLED = "SELECT item_id, title FROM movies WHERE title IS NOT NULL"
 
 # Per neighbour rule: the similarity, what is compared, and who qualifies.
@@ -140,7 +141,8 @@ def unpadded(field: str) -> str:
 
 
 def typed(field: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({unpadded(field)}, '{pattern}') THEN TRY_CAST({unpadded(field)} AS {sql_type}) END"
+    text = unpadded(field)
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
 
 
 def as_id(field: str) -> str:
@@ -159,8 +161,9 @@ def parsed_lines(table: str = "rating_lines", separator: str = "chr(9)") -> str:
                        WHEN item_id IS NULL THEN 'bad_item' WHEN rating IS NULL THEN 'bad_rating'
                        WHEN rating NOT BETWEEN 1 AND 5 THEN 'off_scale' END AS reason
            FROM typed_lines""",
-        split_lines=f"""SELECT *, CASE WHEN {separator} = '' THEN [raw_line] ELSE string_split(raw_line, {separator}) END
-                                  AS fields FROM {table}""",
+        split_lines=f"""SELECT *, CASE WHEN {separator} = '' THEN [raw_line]
+                                       ELSE string_split(raw_line, {separator}) END AS fields
+                        FROM {table}""",
         typed_lines=f"""SELECT *, {as_id("fields[1]")} AS user_id, {as_id("fields[2]")} AS item_id,
                                {as_decimal("fields[3]")} AS rating,
                                to_timestamp({typed("fields[4]", "[0-9]{1,10}", "BIGINT")}) AS rated_at

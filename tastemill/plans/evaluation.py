@@ -33,7 +33,9 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_predictors(*_inputs(spark, data_dir))
 
 
-def mae_custom_predictor(spark: SparkSession, data_dir: str, predictor: predictors.Predictor = _midpoint_of_means) -> DataFrame:
+def mae_custom_predictor(
+    spark: SparkSession, data_dir: str, predictor: predictors.Predictor = _midpoint_of_means
+) -> DataFrame:
     """The test error of a caller's predictor; by default, the midpoint of the user's and the movie's mean."""
     return evaluation.evaluate(predictor, *_inputs(spark, data_dir))
 

@@ -38,7 +38,8 @@ ERROR_SUMMARY = sql.statement(
 )
 
 MIDPOINT_ERROR = sql.statement(
-    "SELECT count(*) AS n_rows, coalesce(avg(abs(rating - (pred_user + pred_item) / 2)), 0) AS mae FROM simple", **_STEPS
+    "SELECT count(*) AS n_rows, coalesce(avg(abs(rating - (pred_user + pred_item) / 2)), 0) AS mae FROM simple",
+    **_STEPS,
 )
 
 COLD_START_ERRORS = sql.statement(
@@ -73,7 +74,11 @@ REACH_BY_SIZE = sql.statement(sql.union_all(*map(_reach, (10, 30, 50, 100, 200,
 
 REACH_BY_RULE = sql.statement(
     sql.union_all(
-        *(f"SELECT '{rule}' AS neighbor_rule, * FROM ({_reach(k, rule)})" for rule in sql.NEIGHBOR_RULES for k in (10, 300))
+        *(
+            f"SELECT '{rule}' AS neighbor_rule, * FROM ({_reach(k, rule)})"
+            for rule in sql.NEIGHBOR_RULES
+            for k in (10, 300)
+        )
     ),
     **_STEPS,
 )
@@ -113,7 +118,8 @@ RANKING_QUALITY = sql.statement(
        FROM placed GROUP BY user_id HAVING n_items > 1""",
     **sql.profiles(),
     held_out=sql.latest("test_ratings"),
-    placed=f"""SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, item_id) AS predicted,
+    placed=f"""SELECT *,
+                      row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, item_id) AS predicted,
                       row_number() OVER (PARTITION BY user_id ORDER BY rating DESC) AS ideal
                FROM ({sql.weighted_scores("held_out", sql.neighbors(300))})""",
 )

@@ -29,16 +29,18 @@ def _audit(table: str) -> str:
         f"""SELECT '{table}' AS table_name, n_rows, n_null_id, n_rows - n_null_id - n_valid AS n_bad_rating, good.*
             FROM every_row, good""",
         usable=sql.valid(table),
-        every_row=f"SELECT count(*) AS n_rows, count(*) FILTER (user_id IS NULL OR item_id IS NULL) AS n_null_id FROM {table}",
+        every_row=f"""SELECT count(*) AS n_rows, count(*) FILTER (user_id IS NULL OR item_id IS NULL) AS n_null_id
+                      FROM {table}""",
         good="""SELECT count(*) AS n_valid, count(DISTINCT (user_id, item_id)) AS n_pairs,
                        count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
                        count(DISTINCT item_id) FILTER (title IS NULL) AS n_untitled,
                        max(user_id) AS max_user_id, max(item_id) AS max_item_id,
-                       (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM usable GROUP BY user_id)) AS top_user_rows
+                       (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM usable GROUP BY user_id))
+                           AS top_user_rows
                 FROM usable LEFT JOIN movies USING (item_id)""",
     )
 
 
 RATINGS_AUDIT = sql.union_all(*map(_audit, ("ratings", "test_ratings", "new_ratings")))
 
-MERGED_RATINGS = sql.latest("(FROM ratings UNION ALL SELECT * EXCLUDE (received_at) FROM new_ratings)")
+MERGED_RATINGS = sql.latest(sql.OLD_AND_NEW_RATINGS)

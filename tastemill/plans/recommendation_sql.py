@@ -7,7 +7,8 @@ LIST_COLUMNS = "user_id, rec_rank, item_id, title, prediction"
 
 def unseen(owners: str = "users", seen: str = "entries") -> str:
     """Every owner with every titled movie that they haven't rated."""
-    return f"SELECT user_id, item_id, title FROM {owners} CROSS JOIN ({sql.TITLED}) ANTI JOIN {seen} USING (user_id, item_id)"
+    return f"""SELECT user_id, item_id, title FROM {owners} CROSS JOIN ({sql.TITLED})
+               ANTI JOIN {seen} USING (user_id, item_id)"""
 
 
 def lists(scored: str, n: int) -> str:
@@ -33,7 +34,8 @@ BASELINE_LISTS = sql.statement(lists(_BY_BASELINE, 3), **_STEPS)
 
 NEW_USER_LISTS = sql.statement(
     lists(sql.weighted_scores("candidates", sql.neighbors(300)), 3),
-    combined="SELECT *, false AS on_sheet FROM ratings UNION ALL BY NAME SELECT *, true AS on_sheet FROM personal_ratings",
+    combined="""SELECT *, false AS on_sheet FROM ratings
+                UNION ALL BY NAME SELECT *, true AS on_sheet FROM personal_ratings""",
     **sql.profiles(sql.latest("combined", "on_sheet DESC, rated_at DESC NULLS LAST")),
     owners=f"SELECT DISTINCT user_id FROM ({sql.valid('personal_ratings')})",
     candidates=unseen("owners"),
@@ -58,7 +60,8 @@ EXPOSURE = sql.statement(
 
 
 def _hits(recommender: str, scored: str) -> str:
-    return f"""SELECT '{recommender}' AS recommender, count(*) AS n_users, CAST(coalesce(sum(hits), 0) AS BIGINT) AS n_hits,
+    return f"""SELECT '{recommender}' AS recommender, count(*) AS n_users,
+                      CAST(coalesce(sum(hits), 0) AS BIGINT) AS n_hits,
                       coalesce(avg(hits / 10), 0) AS precision_at_10, coalesce(avg(hits / n_liked), 0) AS recall_at_10
                FROM (SELECT count(rec_rank) AS hits, count(*) AS n_liked
                      FROM liked LEFT JOIN ({lists(scored, 10)}) USING (user_id, item_id) GROUP BY user_id)"""
@@ -67,5 +70,6 @@ def _hits(recommender: str, scored: str) -> str:
 HIT_RATES = sql.statement(
     sql.union_all(_hits("knn", _BY_KNN), _hits("baseline", _BY_BASELINE), _hits("popular", _BY_POPULARITY)),
     **_STEPS,
-    liked=f"SELECT DISTINCT user_id, item_id FROM ({sql.valid('test_ratings')}) JOIN users USING (user_id) WHERE rating >= 4",
+    liked=f"""SELECT DISTINCT user_id, item_id FROM ({sql.valid("test_ratings")}) JOIN users USING (user_id)
+              WHERE rating >= 4""",
 )

@@ -5,7 +5,10 @@ from tastemill.plans import common_sql as sql
 
 def _metrics(source: str, **values: str) -> str:
     """One row per named SELECT of a single value, over the ``train`` and ``test`` datasets of ``source``."""
-    rows = (f"SELECT '{name}' AS metric, CAST(coalesce(({value}), 0) AS DOUBLE) AS metric_value" for name, value in values.items())
+    rows = (
+        f"SELECT '{name}' AS metric, CAST(coalesce(({value}), 0) AS DOUBLE) AS metric_value"
+        for name, value in values.items()
+    )
     return sql.statement(
         sql.union_all(*rows),
         loaded=source,

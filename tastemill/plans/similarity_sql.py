@@ -31,7 +31,7 @@ NEIGHBOR_CHANGES = sql.statement(
               a.sim AS old_sim, b.sim AS new_sim
        FROM earlier a FULL JOIN later b USING (user_id, other_id)""",
     earlier=COSINE_NEIGHBORS,
-    later=sql.statement(sql.neighbors(10), **sql.profiles(sql.latest("(FROM ratings UNION ALL BY NAME FROM new_ratings)"))),
+    later=sql.statement(sql.neighbors(10), **sql.profiles(sql.latest(sql.OLD_AND_NEW_RATINGS))),
 )
 
 SIMILAR_MOVIES = sql.statement(

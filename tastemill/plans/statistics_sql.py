@@ -23,8 +23,10 @@ UNIT_DEVIATIONS = f"SELECT user_id, item_id, dev, user_norm, unit_dev FROM ({sql
 TOP_RATED_MOVIES = sql.statement(
     """SELECT CAST(row_number() OVER (ORDER BY round(avg_dev, 9) DESC, item_id) AS INT) AS chart_rank, *
        FROM figures WHERE n_raters >= 20 QUALIFY chart_rank <= 100""",
-    figures=f"""SELECT item_id, title, count(*) AS n_raters, avg(rating) AS avg_rating, {sql.denoised("avg(dev)")} AS avg_dev
-                FROM ({sql.deviations(sql.latest("ratings"))}) JOIN ({sql.TITLED}) USING (item_id) GROUP BY item_id, title""",
+    figures=f"""SELECT item_id, title, count(*) AS n_raters, avg(rating) AS avg_rating,
+                       {sql.denoised("avg(dev)")} AS avg_dev
+                FROM ({sql.deviations(sql.latest("ratings"))}) JOIN ({sql.TITLED}) USING (item_id)
+                GROUP BY item_id, title""",
 )
 
 REFRESHED_BASELINE = sql.statement(
@@ -34,5 +36,5 @@ REFRESHED_BASELINE = sql.statement(
         "SELECT 'user', user_id, count(*), avg(rating), NULL FROM fitted GROUP BY user_id",
         f"SELECT 'item', item_id, count(*), avg(rating), {sql.denoised('avg(dev)')} FROM fitted GROUP BY item_id",
     ),
-    fitted=sql.deviations(sql.valid("(FROM ratings UNION ALL BY NAME FROM new_ratings)")),
+    fitted=sql.deviations(sql.valid(sql.OLD_AND_NEW_RATINGS)),
 )

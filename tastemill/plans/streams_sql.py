@@ -28,7 +28,8 @@ LIVE_ITEM_DEVIATIONS = f"""
     SELECT item_id, count(*) AS n_ratings, count(*) FILTER (user_avg IS NULL) AS n_unknown,
            {sql.denoised(f"avg({sql.DEVIATION})")} AS avg_dev
     FROM ({_FEED})
-    LEFT JOIN (SELECT user_id, {sql.MEAN_RATING} AS user_avg FROM ({sql.valid("ratings")}) GROUP BY user_id) USING (user_id)
+    LEFT JOIN (SELECT user_id, {sql.MEAN_RATING} AS user_avg FROM ({sql.valid("ratings")}) GROUP BY user_id)
+    USING (user_id)
     GROUP BY item_id"""
 
 DAILY_ERRORS = sql.statement(

@@ -36,7 +36,9 @@ class IdSpace:
 
 def parse_rating_lines(lines: DataFrame, separator: str | Column = TAB, id_space: IdSpace | None = None) -> DataFrame:
     """``lines`` with the ``FIELDS`` of each ``raw_line``, and the first ``reason`` not to accept it."""
-    split = spread(lines, "raw_line").withColumn("fields", split_fields(F.col("raw_line"), F.lit(separator), len(FIELDS)))
+    split = spread(lines, "raw_line").withColumn(
+        "fields", split_fields(F.col("raw_line"), F.lit(separator), len(FIELDS))
+    )
     parsers = (as_id, as_id, as_decimal, as_epoch_time)
     values = (parse(F.get("fields", place)).alias(name) for place, (name, parse) in enumerate(zip(FIELDS, parsers)))
     # A generator keeps later filters from being pushed below it, where each would parse the line again.

@@ -14,13 +14,17 @@ from tastemill.streaming.runner import StreamJob
 
 
 def _latest_and_first_seen(rows: DataFrame) -> DataFrame:
-    return latest_ratings(rows, F.expr("min(first_received_at) AS first_received_at"), F.expr("max(version) AS version"))
+    return latest_ratings(
+        rows, F.expr("min(first_received_at) AS first_received_at"), F.expr("max(version) AS version")
+    )
 
 
 INGESTED = Table("ratings", f"line_id BIGINT, file_name STRING, {RATING_SCHEMA}")
 QUARANTINE = Table("quarantine", "line_id BIGINT, file_name STRING, raw_line STRING, reason STRING")
 LATEST = Table("latest", f"{RATING_SCHEMA}, first_received_at TIMESTAMP", _latest_and_first_seen)
-AVERAGES = Table("averages", "kind STRING, entity_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE", newest("kind", "entity_id"))
+AVERAGES = Table(
+    "averages", "kind STRING, entity_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE", newest("kind", "entity_id")
+)
 
 
 def ingest_lines(lines: DataFrame) -> StreamJob:

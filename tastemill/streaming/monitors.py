@@ -26,8 +26,12 @@ def _earliest_feedback(rows: DataFrame) -> DataFrame:
 
 
 RECEPTION = Table("reception", "item_id BIGINT, n_ratings BIGINT, n_unknown BIGINT, sum_dev DOUBLE", summed("item_id"))
-DAILY_ERRORS = Table("daily_errors", "rated_day DATE, n_rows BIGINT, n_cold BIGINT, sum_error DOUBLE", summed("rated_day"))
-ACTIVITY = Table("activity", "day DATE, user_id BIGINT, item_id BIGINT, n BIGINT, sum_rating DOUBLE", summed("day", *PAIR))
+DAILY_ERRORS = Table(
+    "daily_errors", "rated_day DATE, n_rows BIGINT, n_cold BIGINT, sum_error DOUBLE", summed("rated_day")
+)
+ACTIVITY = Table(
+    "activity", "day DATE, user_id BIGINT, item_id BIGINT, n BIGINT, sum_rating DOUBLE", summed("day", *PAIR)
+)
 TRENDS = Table(
     "trends",
     "window_start DATE, chart_rank INT, item_id BIGINT, n_raters BIGINT, avg_rating DOUBLE",
@@ -46,8 +50,14 @@ def track_reception(feed: DataFrame, means: DataFrame) -> StreamJob:
     """Add up, per movie, how live ratings deviate from the fixed ``user_avg`` of their users in ``means``."""
 
     def handle(batch: DataFrame, change: Change) -> None:
-        sums = with_deviations(batch, means).groupBy("item_id").agg(
-            F.expr("count(*) AS n_ratings"), F.expr("count_if(user_avg IS NULL) AS n_unknown"), F.expr("sum(dev) AS sum_dev")
+        sums = (
+            with_deviations(batch, means)
+            .groupBy("item_id")
+            .agg(
+                F.expr("count(*) AS n_ratings"),
+                F.expr("count_if(user_avg IS NULL) AS n_unknown"),
+                F.expr("sum(dev) AS sum_dev"),
+            )
         )
         change.append(RECEPTION, sums)
 
@@ -97,11 +107,15 @@ def track_trends(feed: DataFrame, n: int = 10, days: int = TREND_DAYS) -> Stream
         first, last = map(F.lit, arrived.select(F.min("day"), F.max("day")).collect()[0])
         first_start, last_day = F.date_sub(first, days - 1), F.date_add(last, days - 1)
         nearby = spread(change.read_unfolded(ACTIVITY).where(F.col("day").between(first_start, last_day)), "item_id")
-        windowed = nearby.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").withColumn("window_start", F.expr("day - age"))
-        figures = windowed.where(F.col("window_start").between(first_start, last)).groupBy("window_start", "item_id").agg(
-            F.expr("count(DISTINCT user_id) AS n_raters"), F.expr("sum(sum_rating) / sum(n) AS avg_rating")
+        windowed = nearby.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").withColumn(
+            "window_start", F.expr("day - age")
+        )
+        figures = windowed.where(F.col("window_start").between(first_start, last)).groupBy(
+            "window_start", "item_id"
+        ).agg(F.expr("count(DISTINCT user_id) AS n_raters"), F.expr("sum(sum_rating) / sum(n) AS avg_rating"))
+        change.append(
+            TRENDS, top_per_group(figures, ["window_start"], [F.desc("n_raters"), "item_id"], n, "chart_rank")
         )
-        change.append(TRENDS, top_per_group(figures, ["window_start"], [F.desc("n_raters"), "item_id"], n, "chart_rank"))
 
     return StreamJob(_timely(feed), handle)
 
@@ -124,7 +138,9 @@ def track_feedback(requests: DataFrame, feed: DataFrame, model: BaselineModel, d
         first, last = arrived.selectExpr(f"min(micros) - {reach}", f"max(micros) + {reach}").collect()[0]
         nearby = change.read(EVENTS).where(F.col("micros").between(first, last))
         related = lookup(nearby, arrived.select(*PAIR).distinct(), PAIR, "semi")
-        asked = related.where("request_id IS NOT NULL").selectExpr("request_id", *PAIR, "timestamp_micros(micros) AS requested_at")
+        asked = related.where("request_id IS NOT NULL").selectExpr(
+            "request_id", *PAIR, "timestamp_micros(micros) AS requested_at"
+        )
         given = related.selectExpr(*PAIR, "rating", "timestamp_micros(micros) AS rated_at")
         change.append(FEEDBACK, model.predict(first_feedback(asked, given, days)))
 

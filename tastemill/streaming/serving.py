@@ -23,7 +23,9 @@ from tastemill.streaming.runner import StreamJob
 PREDICTIONS = Table("predictions", "request_id BIGINT, user_id BIGINT, item_id BIGINT, prediction DOUBLE")
 SHEET_ENTRIES = Table("entries", "user_id BIGINT, item_id BIGINT, rating DOUBLE")
 SHEET_LISTS = Table(
-    "lists", "user_id BIGINT, picks ARRAY<STRUCT<rec_rank INT, item_id BIGINT, title STRING, prediction DOUBLE>>", newest("user_id")
+    "lists",
+    "user_id BIGINT, picks ARRAY<STRUCT<rec_rank INT, item_id BIGINT, title STRING, prediction DOUBLE>>",
+    newest("user_id"),
 )
 
 
@@ -41,7 +43,9 @@ def recommend_live(
         owners = change.append(SHEET_ENTRIES, batch).select("user_id").distinct()
         guests = Profiles.of(lookup(change.read(SHEET_ENTRIES), owners, "user_id", "semi"), recency=())
         picks = recommend_to_guests(guests, community, catalogue, k, n)
-        lists = picks.groupBy("user_id").agg(F.expr("collect_list(struct(rec_rank, item_id, title, prediction)) AS picks"))
+        lists = picks.groupBy("user_id").agg(
+            F.expr("collect_list(struct(rec_rank, item_id, title, prediction)) AS picks")
+        )
         change.append(SHEET_LISTS, owners.join(lists, "user_id", "left"))
 
     return StreamJob(valid_ratings(entries), handle)

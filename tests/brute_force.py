@@ -37,7 +37,9 @@ class Dense:
         rows = []
         for own, compared in enumerate(sims.round(9)):
             ranked = [other for other in np.argsort(-compared, kind="stable") if other != own and compared[other] != 0]
-            rows += [(self.users[own], self.users[other], rank, sims[own, other]) for rank, other in enumerate(ranked[:k], 1)]
+            rows += [
+                (self.users[own], self.users[other], rank, sims[own, other]) for rank, other in enumerate(ranked[:k], 1)
+            ]
         return rows
 
     def sharing_a_bin(self, memberships: list[tuple]) -> np.ndarray:

@@ -119,13 +119,27 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         odd = [line and line.replace("\t", separator) for line in ODD_RATING_LINES]
         return [separator.join(map(str, values)) for values in fields] + odd
 
-    copies = [(copy, movie, stars, None) for copy in range(100, 114) for movie, stars in ((1, 5), (2, 1), (3, 4), (4, 2), (5, 3))]
+    copies = [
+        (copy, movie, stars, None)
+        for copy in range(100, 114)
+        for movie, stars in ((1, 5), (2, 1), (3, 4), (4, 2), (5, 3))
+    ]
     unvarying = [(who, movie, stars, None) for who, stars in ((200, 5), (201, 1), (202, 3.3)) for movie in (1, 2, 9)]
     loners = [(203, 1, 4, None), (300, 70, 5, None), (300, 71, 1, None), (301, 70, 1, None), (301, 71, 4, None)]
     before_1970 = [(3, 4, 2.0, datetime(1969, 12, 31, 23, 59, 59, 5, UTC))]
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=7), timedelta(days=7, microseconds=1), timedelta(days=-30)]
-    feed = [(*row, (row[3] or NEW_YEAR) + rng.choice(delays)) for row in ratings(400, -5, 60) + [(500, 80, 4.0, NEW_YEAR)]]
-    sheet = [f"{movie},Film {movie},{rng.choice(['', '0', '1', '3.5', '5'])}" for movie in range(1, 30)] + ODD_SHEET_LINES
+    delays = [
+        timedelta(0),
+        timedelta(days=1),
+        timedelta(days=7),
+        timedelta(days=7, microseconds=1),
+        timedelta(days=-30),
+    ]
+    feed = [
+        (*row, (row[3] or NEW_YEAR) + rng.choice(delays)) for row in ratings(400, -5, 60) + [(500, 80, 4.0, NEW_YEAR)]
+    ]
+    sheet = (
+        [f"{movie},Film {movie},{rng.choice(['', '0', '1', '3.5', '5'])}" for movie in range(1, 30)] + ODD_SHEET_LINES
+    )
     dumps = {"a.csv": ",", "b c%20=.dat": "::", "B.tsv": "\t", "b.tsv": "|", "déjà/vu": ".*", "": ""}
     datasets = {"train": 700, "test": 150, "extra": 30}
 
@@ -140,11 +154,18 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "personal_ratings": [(rng.choice([2, GUEST, 600, 601, 602, None]), *row[1:3]) for row in ratings(70, 0, 0)]
         + [(603, 1, 3.0), (604, 80, 5.0), (605, 2, 0.0)]
         + [(606, movie, rng.choice(STARS)) for movie in (*ITEMS, 70, 90, 91)],
-        "movies": [(movie, None if movie % 11 == 3 else f"Film {movie % 20}") for movie in (*ITEMS[:-8], *ITEMS[-4:], 70, 90, 91)],
-        "score_requests": numbered([(asker(), item(), NEW_YEAR + timedelta(hours=12 * rng.randint(0, 100))) for _ in range(400)]),
+        "movies": [
+            (movie, None if movie % 11 == 3 else f"Film {movie % 20}")
+            for movie in (*ITEMS[:-8], *ITEMS[-4:], 70, 90, 91)
+        ],
+        "score_requests": numbered(
+            [(asker(), item(), NEW_YEAR + timedelta(hours=12 * rng.randint(0, 100))) for _ in range(400)]
+        ),
         "pair_requests": numbered([(asker(), asker()) for _ in range(200)] + [(200, 200), (100, 101)]),
         "recommend_requests": wishes + wishes[:5],
         "rating_lines": numbered([(name, line) for name, n in datasets.items() for line in lines(n, "\t")]),
-        "dump_lines": numbered([(name, separator, line) for name, separator in dumps.items() for line in lines(20, separator)]),
+        "dump_lines": numbered(
+            [(name, separator, line) for name, separator in dumps.items() for line in lines(20, separator)]
+        ),
         "personal_lines": numbered([(line,) for line in sheet]),
     }

@@ -68,7 +68,9 @@ def test_no_segment_swallows_a_crowd_of_copies(ratings_of):
     copies = [(user, movie, 1 + movie) for user in range(300) for movie in range(4)]
     unvarying = [(user, 1, 3) for user in range(300, 500)]
     others = [(user, movie, rng.randint(1, 5)) for user in range(500, 600) for movie in rng.sample(range(30), 8)]
-    sizes = Counter(bin_id for _, bin_id in rows_of(taste_segments(Profiles.of(ratings_of(copies + unvarying + others)))))
+    sizes = Counter(
+        bin_id for _, bin_id in rows_of(taste_segments(Profiles.of(ratings_of(copies + unvarying + others))))
+    )
     assert sum(sizes.values()) == 600 and max(sizes.values()) <= 0.25 * 600
 
 
@@ -83,7 +85,9 @@ def test_vectors_still_predict_when_long_histories_are_split(spark, small_dir):
 
 def test_folding_in_solves_the_ridge_regression(spark, ratings_of):
     traits = np.array([[1.0, 0.5], [-1.0, 2.0], [0.0, 1.0]])
-    items = spark.createDataFrame([(item, 0.25, vector) for item, vector in enumerate(traits.tolist())], ["item_id", "item_bias", "item_factors"])
+    items = spark.createDataFrame(
+        [(item, 0.25, vector) for item, vector in enumerate(traits.tolist())], ["item_id", "item_bias", "item_factors"]
+    )
     model = FactorModel(users=None, items=items, global_avg=3.0, rank=2)
     [(user, mean, taste)] = rows_of(model.fold_in_users(ratings_of([(2**40, 0, 5), (2**40, 1, 1), (2**40, 2, 3)])))
     expected = np.linalg.solve(traits.T @ traits + 3 * VECTOR_PENALTY * np.eye(2), traits.T @ [1.75, -2.25, -0.25])

@@ -46,13 +46,28 @@ def test_a_report_holds_parameters_and_metrics_and_a_rerun_replaces_it(spark, ru
     assert written["metrics"]["mae_baseline"] == pytest.approx(1.390023, abs=SIX_DECIMALS)
     assert written["lines_set_aside"] == {"bad_item": 1, "not_data": 2, "off_scale": 1}
 
-    run("distributed-baseline-report", "--train", test, "--test", test, "--separator", "::", "--report", report, "--measurements", 2)
+    run(
+        "distributed-baseline-report",
+        "--train",
+        test,
+        "--test",
+        test,
+        "--separator",
+        "::",
+        "--report",
+        report,
+        "--measurements",
+        2,
+    )
     assert json.loads(report.read_text())["job"] == "distributed_baseline"
     assert read_published(spark, f"{report}.rejected").count() == 2
 
 
 def test_one_bin_is_exact_and_ids_beyond_the_declared_space_are_set_aside(run, tmp_path):
-    train, test = write_ratings(tmp_path / "train", [*TRAIN, (10, 1, 5), (1, 8, 1)]), write_ratings(tmp_path / "test", TEST)
+    train, test = (
+        write_ratings(tmp_path / "train", [*TRAIN, (10, 1, 5), (1, 8, 1)]),
+        write_ratings(tmp_path / "test", TEST),
+    )
     report = tmp_path / "report.json"
     options = ("--train", train, "--test", test, "--report", report, "--k", 2, "--users", 9, "--movies", 7)
     metrics = run("approximate-knn-report", *options, "--bins", 1, "--replication", 1)
@@ -65,7 +80,17 @@ def test_one_bin_is_exact_and_ids_beyond_the_declared_space_are_set_aside(run, t
 def test_an_unrated_sheet_gets_its_first_titles_at_the_overall_mean(run, tmp_path):
     sheet, report = tmp_path / "sheet.csv", tmp_path / "report.json"
     sheet.write_text('id,title,rating\n9,Last,\n3,"Third, The",0\n2,Second\n2,Renamed\n')
-    run("personal-recommender", "--data", write_ratings(tmp_path / "data", TRAIN), "--sheet", sheet, "--report", report, "--top", 2)
+    run(
+        "personal-recommender",
+        "--data",
+        write_ratings(tmp_path / "data", TRAIN),
+        "--sheet",
+        sheet,
+        "--report",
+        report,
+        "--top",
+        2,
+    )
     picks = json.loads(report.read_text())["picks"]
     assert [pick["title"] for pick in picks] == [None, "Renamed", "Third, The"]
     assert picks[1]["prediction"] == pytest.approx(3.214286, abs=SIX_DECIMALS)
@@ -73,10 +98,15 @@ def test_an_unrated_sheet_gets_its_first_titles_at_the_overall_mean(run, tmp_pat
 
 def test_importing_a_file_again_replaces_its_rows(spark, run, tmp_path):
     # The damaged line is made up for this test.
-    first, second = write_ratings(tmp_path / "a.csv", [(1, 1, 5), (1, 2, "?")], ","), write_ratings(tmp_path / "b.tsv", [(2, 2, 2)])
+    first, second = (
+        write_ratings(tmp_path / "a.csv", [(1, 1, 5), (1, 2, "?")], ","),
+        write_ratings(tmp_path / "b.tsv", [(2, 2, 2)]),
+    )
     folder = tmp_path / "store"
     run("import-dumps", "--files", ",", first, "--files", r"\t", second, "--store", folder)
-    assert_same_rows(imports.imported(Store(spark, str(folder)), imports.QUARANTINE), [("a.csv", "1,2,?", "bad_rating")])
+    assert_same_rows(
+        imports.imported(Store(spark, str(folder)), imports.QUARANTINE), [("a.csv", "1,2,?", "bad_rating")]
+    )
 
     run("import-dumps", "--files", ",", write_ratings(first, [(1, 2, 4)], ","), "--store", folder)
     store = Store(spark, str(folder))
@@ -91,7 +121,9 @@ def test_merges_can_repeat_and_come_in_any_order(spark, ratings_of, tmp_path):
     store = Store(spark, str(tmp_path))
     for ratings in (newer, older, older):
         current_ratings.merge_ratings(ratings, store)
-    assert_same_rows(store.read(current_ratings.CURRENT), [(1, 1, 2.0, later), (1, 2, 4.0, NEW_YEAR), (2, 1, 1.0, None)])
+    assert_same_rows(
+        store.read(current_ratings.CURRENT), [(1, 1, 2.0, later), (1, 2, 4.0, NEW_YEAR), (2, 1, 1.0, None)]
+    )
     assert_same_rows(store.read(current_ratings.INVALID), [(None, 1, 3.0, later, "null_id")])
 
 

@@ -20,13 +20,17 @@ generators = st.integers(0, 2**32).map(np.random.default_rng)
 
 @pytest.fixture(scope="module", autouse=True)
 def tiny_limits():
-    with mock.patch.multiple(product, SLAB_PRODUCTS=40, SLAB_CELLS=60), mock.patch.multiple(picks, LONG_LIST=2, MAX_CHARTS=4):
+    with mock.patch.multiple(product, SLAB_PRODUCTS=40, SLAB_CELLS=60), mock.patch.multiple(
+        picks, LONG_LIST=2, MAX_CHARTS=4
+    ):
         yield
 
 
 def sparse(rng: np.random.Generator, n_rows: int, n_cols: int, values=(-0.25, -0.125, 0.0, 0.125, 0.25)) -> np.ndarray:
     """A matrix with NaN where it has no entry."""
-    return np.where(rng.random((n_rows, n_cols)) < rng.random((n_rows, 1)), rng.choice(values, (n_rows, n_cols)), np.nan)
+    return np.where(
+        rng.random((n_rows, n_cols)) < rng.random((n_rows, 1)), rng.choice(values, (n_rows, n_cols)), np.nan
+    )
 
 
 def entries(matrix: np.ndarray, name: str = "weight") -> dict[str, np.ndarray]:
@@ -51,7 +55,11 @@ def output(kernel) -> list[tuple]:
 
 
 def listed(kernel) -> list[tuple]:
-    return [(row, place, *entry) for row, cols, scores, *_ in output(kernel) for place, entry in enumerate(zip(cols, scores))]
+    return [
+        (row, place, *entry)
+        for row, cols, scores, *_ in output(kernel)
+        for place, entry in enumerate(zip(cols, scores))
+    ]
 
 
 def best_cells(scores: np.ndarray, allowed: np.ndarray, quotas) -> list[tuple]:
@@ -72,7 +80,10 @@ def similarities(matrix: np.ndarray) -> dict[str, np.ndarray]:
 def neighborhood(rng: np.random.Generator):
     """Weights, deviations and means of random users, with each cell's summed weight and prediction."""
     n_users, n_items = rng.integers(1, 14, 2)
-    sims, devs = sparse(rng, n_users, n_users, (-0.5, 0.25, 0.5)), sparse(rng, n_users, n_items, (-1.0, -0.5, 0.0, 0.5, 1.0))
+    sims, devs = (
+        sparse(rng, n_users, n_users, (-0.5, 0.25, 0.5)),
+        sparse(rng, n_users, n_items, (-1.0, -0.5, 0.0, 0.5, 1.0)),
+    )
     np.fill_diagonal(sims, np.nan)
     means = rng.choice([1.5, 3.0, 4.5], n_users)
     weight = np.abs(np.nan_to_num(sims)) @ ~np.isnan(devs)
@@ -88,7 +99,9 @@ def test_nearest(rng, k, measure, positive_only, min_common):
     matrix = sparse(rng, *rng.integers(1, 14, 2))
     dense = similarities(matrix)
     sims = dense[measure]
-    allowed = (sims > 0 if positive_only else sims != 0) & (dense["n_common"] >= min_common) & ~np.eye(len(sims), dtype=bool)
+    allowed = (
+        (sims > 0 if positive_only else sims != 0) & (dense["n_common"] >= min_common) & ~np.eye(len(sims), dtype=bool)
+    )
     found = matches.nearest(tile_of(entries(matrix), entries(matrix)), k, measure, positive_only, min_common)
     assert_same_rows(listed(found), best_cells(sims, allowed, k))
 
@@ -99,7 +112,9 @@ def test_pair_overlaps(rng):
     matrix = sparse(rng, *rng.integers(1, 14, 2))
     dense, asked = similarities(matrix), sparse(rng, len(matrix), len(matrix))
     np.fill_diagonal(asked, 0)
-    expected = [(a, b, dense["n_common"][a, b] * 1.0, dense["cosine"][a, b]) for a, b in np.argwhere(~np.isnan(asked)).tolist()]
+    expected = [
+        (a, b, dense["n_common"][a, b] * 1.0, dense["cosine"][a, b]) for a, b in np.argwhere(~np.isnan(asked)).tolist()
+    ]
     found = output(matches.pair_overlaps(tile_of(entries(asked), entries(matrix.T))))
     assert_same_rows([(a, b, float(n_common), float(dot)) for a, b, n_common, dot in found], expected)
 

@@ -34,7 +34,9 @@ def crowded_ratings() -> list[tuple]:
     for user in rng.sample(range(1000), 300):
         movies = [1] * (rng.random() < 0.95) + [2] * (rng.random() < 0.5) + rng.sample(range(3, 200), rng.randint(0, 3))
         rows += [(user, movie, rng.randint(1, 5)) for movie in movies]
-    return rows + [(copy, movie, stars) for copy in range(1000, 1100) for movie, stars in ((1, 5), (7, 1), (8, 4), (9, 2))]
+    return (
+        rows + [(copy, movie, stars) for copy in range(1000, 1100) for movie, stars in ((1, 5), (7, 1), (8, 4), (9, 2))]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -80,16 +82,27 @@ def test_pruned_searches_are_exact(spark, crowded_dir, profiles, monkeypatch):
 def test_a_blockbuster_is_read_only_at_its_head(ratings_of, rule):
     # With one other movie each, raters tie in droves, which the bound has to see through.
     rng = random.Random(2)
-    profiles = Profiles.of(ratings_of([(user, movie, rng.randint(1, 5)) for user in range(2000) for movie in (-1, user)]))
-    vectors = profiles.vectors().where("weight != 0") if rule is COSINE else profiles.vectors().withColumn("weight", F.lit(1.0))
+    profiles = Profiles.of(
+        ratings_of([(user, movie, rng.randint(1, 5)) for user in range(2000) for movie in (-1, user)])
+    )
+    vectors = (
+        profiles.vectors().where("weight != 0")
+        if rule is COSINE
+        else profiles.vectors().withColumn("weight", F.lit(1.0))
+    )
     crowd = CrowdedIndex(vectors, [-1], rule)
-    assert crowd.unsettled(crowd.carry(vectors), search.nearest(profiles.comparison(), 3, rule), depth=10, k=3).isEmpty()
+    assert crowd.unsettled(
+        crowd.carry(vectors), search.nearest(profiles.comparison(), 3, rule), depth=10, k=3
+    ).isEmpty()
 
 
 @pytest.mark.parametrize("settings", [SMALL_CROWDS, AS_IF_HUGE])
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(prediction.pred_cosine, prediction_sql.COSINE_PREDICTIONS), (prediction.pred_jaccard, prediction_sql.JACCARD_PREDICTIONS)],
+    [
+        (prediction.pred_cosine, prediction_sql.COSINE_PREDICTIONS),
+        (prediction.pred_jaccard, prediction_sql.JACCARD_PREDICTIONS),
+    ],
     ids=["cosine", "jaccard"],
 )
 def test_pooled_raters_predict_exactly(spark, crowded_dir, settings, query, statement):
@@ -100,7 +113,9 @@ def test_pooled_raters_predict_exactly(spark, crowded_dir, settings, query, stat
 def test_similar_movies_are_exact_with_a_guest_who_rates_everything(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search, "FIRST_DEPTH", 1)
     rng = random.Random(3)
-    ratings = [(user, movie, rng.randint(1, 5)) for movie in range(150) for user in (0, 1, *rng.sample(range(2, 60), 4))]
+    ratings = [
+        (user, movie, rng.randint(1, 5)) for movie in range(150) for user in (0, 1, *rng.sample(range(2, 60), 4))
+    ]
     data_dir = write_tables(tmp_path, ratings=ratings)
     with configured(spark, SMALL_CROWDS):
         assert_matches_sql(similarity.similar_movies(spark, data_dir), similarity_sql.SIMILAR_MOVIES, data_dir)
@@ -108,7 +123,9 @@ def test_similar_movies_are_exact_with_a_guest_who_rates_everything(spark, tmp_p
 
 def test_no_tile_outgrows_its_limits(spark, profiles, as_if_huge):
     rows = tiles.cut_into_tiles(profiles.vectors(), profiles.vectors()).rows
-    loads = rows.groupBy("block", "shard").agg(F.expr("sum(size(left_id)) AS n_left"), F.expr("sum(size(right_id)) AS n_right"))
+    loads = rows.groupBy("block", "shard").agg(
+        F.expr("sum(size(left_id)) AS n_left"), F.expr("sum(size(right_id)) AS n_right")
+    )
     n_left, n_right = loads.agg(F.max("n_left"), F.max("n_right")).first()
     assert n_left <= 2 * session.BLOCK_ENTRIES.of(spark) and n_right <= 1.25 * session.SHARD_ENTRIES.of(spark)
 
@@ -130,7 +147,9 @@ def test_a_hot_key_is_dealt_over_all_reducers(spark, as_if_huge, hot_key):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
-    facts = spark.range(300).selectExpr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 99 WHEN 2 THEN id END AS key", "id % 5 AS tag")
+    facts = spark.range(300).selectExpr(
+        "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 99 WHEN 2 THEN id END AS key", "id % 5 AS tag"
+    )
     table = spark.range(40).selectExpr("nullif(id % 20, 0) AS key", "id AS value")
     assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
 

@@ -16,7 +16,13 @@ from tastemill.operators.rules import POSITIVE_COSINE, Rule
 from tastemill.operators.similarity import cosine_similarities, jaccard_similarities
 from tests.comparing import assert_same_rows, rows_of
 
-STARS_BY_USER = {1: {1: 5, 2: 3, 3: 4}, 2: {1: 4, 2: 2, 4: 5}, 3: {1: 1, 3: 5, 4: 3}, 4: {2: 4, 3: 2, 4: 1}, 5: {1: 3, 4: 3}}
+STARS_BY_USER = {
+    1: {1: 5, 2: 3, 3: 4},
+    2: {1: 4, 2: 2, 4: 5},
+    3: {1: 1, 3: 5, 4: 3},
+    4: {2: 4, 3: 2, 4: 1},
+    5: {1: 3, 4: 3},
+}
 TRAIN = [(user, item, stars) for user, rated in STARS_BY_USER.items() for item, stars in rated.items()]
 # User 9 and movie 7 are unknown.
 TEST = [(1, 4, 2), (2, 3, 3), (3, 2, 4), (4, 1, 5), (5, 2, 4), (9, 1, 4), (1, 7, 3)]
@@ -41,13 +47,22 @@ def profiles(train):
 def test_averages_and_deviations(train):
     assert_same_rows(baseline.global_average(train), [(14, 3.214286)], SIX_DECIMALS)
     model = baseline.BaselineModel.fit(train)
-    assert_same_rows(model.users, [(1, 3, 4.0), (2, 3, 3.666667), (3, 3, 3.0), (4, 3, 2.333333), (5, 2, 3.0)], SIX_DECIMALS)
+    assert_same_rows(
+        model.users, [(1, 3, 4.0), (2, 3, 3.666667), (3, 3, 3.0), (4, 3, 2.333333), (5, 2, 3.0)], SIX_DECIMALS
+    )
     items = [(1, 4, 3.25, 0.0625), (2, 3, 3.0, -0.111111), (3, 3, 3.666667, 0.25), (4, 4, 3.0, 0.0)]
     assert_same_rows(model.items, items, SIX_DECIMALS)
 
 
 def test_similarities(profiles):
-    cosines = [(1, 2, 0.360704), (1, 3, -0.67082), (1, 4, -0.163956), (2, 3, -0.146647), (2, 4, -0.956989), (3, 4, -0.146647)]
+    cosines = [
+        (1, 2, 0.360704),
+        (1, 3, -0.67082),
+        (1, 4, -0.163956),
+        (2, 3, -0.146647),
+        (2, 4, -0.956989),
+        (3, 4, -0.146647),
+    ]
     assert_same_rows(cosine_similarities(profiles).drop("n_common"), cosines, SIX_DECIMALS)
     with_user_5 = jaccard_similarities(profiles).where("other_id = 5").select("user_id", "sim")
     assert_same_rows(with_user_5, [(1, 0.25), (2, 2 / 3), (3, 2 / 3), (4, 0.25)])
@@ -80,14 +95,21 @@ def test_predictions(train, held_out, predictor, expected):
 
 
 @pytest.mark.parametrize(
-    ("predictor", "mae"), [(predictors.global_mean, 0.826531), (predictors.user_mean, 1.302721), (predictors.item_mean, 0.911565)]
+    ("predictor", "mae"),
+    [(predictors.global_mean, 0.826531), (predictors.user_mean, 1.302721), (predictors.item_mean, 0.911565)],
 )
 def test_errors(train, held_out, predictor, mae):
     assert_same_rows(evaluate(predictor, train, held_out), [(7, mae)], SIX_DECIMALS)
 
 
 @pytest.mark.parametrize(
-    "prediction", ["if(user_id = 9, NULL, 3D)", "double('NaN')", "explode(array(1D, 2D))", "explode(array_repeat(3D, int(user_id < 9)))"]
+    "prediction",
+    [
+        "if(user_id = 9, NULL, 3D)",
+        "double('NaN')",
+        "explode(array(1D, 2D))",
+        "explode(array_repeat(3D, int(user_id < 9)))",
+    ],
 )
 def test_a_predictor_must_answer_every_row_once(train, held_out, prediction):
     with pytest.raises(PySparkException, match="no single prediction"):
@@ -101,10 +123,17 @@ def test_contributions_add_up_to_the_weighted_deviation(profiles, held_out):
 
 
 def test_replication_beyond_the_bins_means_all_bins(profiles):
-    assert_same_rows(Binning(3, 7).memberships(profiles.users), [(user, bin_id) for user in STARS_BY_USER for bin_id in range(3)])
+    assert_same_rows(
+        Binning(3, 7).memberships(profiles.users), [(user, bin_id) for user in STARS_BY_USER for bin_id in range(3)]
+    )
 
 
 def test_senseless_parameters_are_refused(profiles):
-    for attempt in (lambda: Binning(0, 1), lambda: Binning(4, 0), lambda: Rule("euclid"), lambda: find_neighbors(profiles, 0)):
+    for attempt in (
+        lambda: Binning(0, 1),
+        lambda: Binning(4, 0),
+        lambda: Rule("euclid"),
+        lambda: find_neighbors(profiles, 0),
+    ):
         with pytest.raises(ValueError):
             attempt()
