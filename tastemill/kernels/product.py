@@ -42,8 +42,12 @@ def _factorize(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _flatten(table: pa.Table, prefix: str) -> dict[str, np.ndarray]:
+    """One side's entries. A row whose entries all have the same key may state it just once."""
     names = [name for name in table.column_names if name.startswith(prefix)]
-    return {name.removeprefix(prefix): pc.list_flatten(table[name]).to_numpy() for name in names}
+    entries = {name.removeprefix(prefix): pc.list_flatten(table[name]) for name in names}
+    for name in {"key", "key_kind"}.intersection(table.column_names):
+        entries[name] = table[name].take(pc.list_parent_indices(table[f"{prefix}id"]))
+    return {name: values.to_numpy() for name, values in entries.items()}
 
 
 def _key_codes(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> list[np.ndarray]:

@@ -76,12 +76,17 @@ class KnnModel:
 
     def _match_raters(self, asked: DataFrame, opinions: DataFrame) -> DataFrame:
         """Intersect the user's list with the movie's few raters: no row but for an actual vote."""
+        n_asked, lists = asked.count(), self.lists
+        if n_asked < self.profiles.n_users:
+            lists = lists.join(asked.select("user_id").distinct(), "user_id", "semi")
+        # Votes aren't summed per user and rater, so shards can go by movie and split the longest history.
         tiles = cut_into_tiles(
             asked.selectExpr("user_id AS id", "item_id AS key"),
             opinions.selectExpr("other_id AS id", "item_id AS key", "rating", "dev"),
-            roster=self.lists.withColumnRenamed("user_id", "id"),
-            roster_entries=self.profiles.n_users * self.k,
-            at_most=max(asked.count(), self.profiles.extent.n_entries),
+            roster=lists.withColumnRenamed("user_id", "id"),
+            roster_entries=min(n_asked, self.profiles.n_users) * self.k,
+            at_most=max(n_asked, self.profiles.extent.n_entries),
+            shard_by="xxhash64(key)",
         )
         return tiles.apply(neighbor_votes, VOTE_SCHEMA)
 

@@ -33,13 +33,13 @@ from tastemill.sources.scratch import materialize
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# A block with fewer entries than this isn't worth a task of its own.
+# To use idle cores, blocks are made smaller than they must be: down to this size, up to this number.
 MIN_BLOCK_ENTRIES = 2_000
+MAX_SMALL_BLOCKS = 64
 MAX_TASKS = 200_000
 # The most partial lists of one row that are merged in a single step.
 MERGE_FAN_IN = 256
 
-LAYOUT_COLUMNS = ("scope", "block", "piece", "shard", "n_shards")
 LIST_SCHEMA = "id BIGINT, other_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 Kernel = Callable[[Tile], Iterator[Columns]]
@@ -114,26 +114,28 @@ def cut_into_tiles(
     spark = left.sparkSession
     one_shard = SHARD_ENTRIES.of(spark) * n_scopes
     n_left, n_right = (at_most, at_most) if at_most is not None and at_most <= one_shard else count_rows(left, right)
+    is_small = n_right <= one_shard and n_left <= 2 * one_shard
     n_blocks = max(
-        min(core_count(spark), n_left // MIN_BLOCK_ENTRIES),
-        n_left // BLOCK_ENTRIES.of(spark) + 1,
-        roster_entries // SHARD_ENTRIES.of(spark) + 1,
+        min(core_count(spark), n_left // MIN_BLOCK_ENTRIES, MAX_SMALL_BLOCKS),
+        (roster_entries + n_left) // SHARD_ENTRIES.of(spark) + 1,
+        1 if is_small else n_left // BLOCK_ENTRIES.of(spark) + 1,
     )
     per_scope = math.ceil(n_blocks / n_scopes)
+
     if "scope" not in left.columns:
         left, right = left.selectExpr("*", "0 AS scope"), right.selectExpr("*", "0 AS scope")
     left = left.selectExpr("*", f"scope * {per_scope} + pmod(hash(id), {per_scope}) AS block")
     roster = left.select("id").limit(0) if roster is None else roster
     records = (f"{name} AS roster_{name}" for name in roster.columns)
     roster = roster.selectExpr("0 AS scope", f"pmod(hash(id), {per_scope}) AS block", *records)
-    if max(n_left, n_right) <= one_shard:
+    if is_small:
         return _unsharded(left, right, roster, n_scopes, per_scope)
     return _sharded(left, right, roster, per_scope, shard_by)
 
 
 def _pack(entries: DataFrame, by: list[str], prefix: str) -> DataFrame:
     """The entries of each group as parallel lists. Blocks and shards bound the groups."""
-    values = [name for name in entries.columns if name not in LAYOUT_COLUMNS]
+    values = [name for name in entries.columns if name not in by]
     return entries.groupBy(*by).agg(*(F.expr(f"collect_list({name}) AS {prefix}{name}") for name in values))
 
 
@@ -157,31 +159,30 @@ def _sharded(left: DataFrame, right: DataFrame, roster: DataFrame, per_scope: in
     blocks_by_shards = dict(grid.groupBy("n_shards").count().collect()) or {1: 1}
 
     cut = right.withColumn("n_shards", F.explode(F.lit(sorted(blocks_by_shards))))
-    shards = _pack(
-        cut.selectExpr("*", f"int(pmod({shard_by}, n_shards)) AS shard"), [*keys, "n_shards", "shard"], "right_"
-    )
+    cut = cut.selectExpr("*", f"int(pmod({shard_by}, n_shards)) AS shard")
+    shards = _pack(cut, [*keys, "n_shards", "shard"], "right_")
 
-    # The blocks and shards of a crowded key meet on a square of reducers rather than on one.
+    # The blocks and shards of a crowded key meet on a square of reducers, so many lanes wide, not on one.
     crowd = CROWD_SIZE.of(spark)
     lanes = degrees.where(f"degree > {crowd}").selectExpr(*keys, f"int(ceil(degree / {crowd})) AS lanes")
     lanes = materialize(lanes, "lanes")
-
-    def in_lanes(lists: DataFrame, witness: DataFrame, own: str, other: str, n_others: str | int) -> DataFrame:
-        laned = lookup(lists, lanes, keys, skewed_like=witness).fillna({"lanes": 1})
-        every_lane = f"explode(sequence(0, least(lanes, {n_others}) - 1)) AS {other}_lane"
-        return laned.selectExpr("* EXCEPT (lanes)", own, every_lane)
-
-    left_lists = in_lanes(
-        lookup(blocks, grid, "block"), blocks, f"block % {per_scope} % lanes AS block_lane", "shard", "n_shards"
+    left_lists = lookup(lookup(blocks, grid, "block"), lanes, keys, skewed_like=blocks).selectExpr(
+        "* EXCEPT (lanes)",
+        f"block % {per_scope} % coalesce(lanes, 1) AS block_lane",
+        "explode(sequence(0, least(coalesce(lanes, 1), n_shards) - 1)) AS shard_lane",
     )
-    right_lists = in_lanes(shards, right, "shard % lanes AS shard_lane", "block", per_scope)
-    rows = left_lists.join(right_lists.hint("merge"), [*keys, "n_shards", "block_lane", "shard_lane"])
-    roster = lookup(roster, grid, "block").fillna({"n_shards": 1})
-    rows = union_all([rows, roster.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")])
+    right_lists = lookup(shards, lanes, keys, skewed_like=right).selectExpr(
+        "* EXCEPT (lanes)",
+        "shard % coalesce(lanes, 1) AS shard_lane",
+        f"explode(sequence(0, least(coalesce(lanes, 1), {per_scope}) - 1)) AS block_lane",
+    )
+    met = left_lists.join(right_lists.hint("merge"), [*keys, "n_shards", "block_lane", "shard_lane"])
 
+    roster = lookup(roster, grid, "block").fillna({"n_shards": 1})
+    roster = roster.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+    rows = union_all([met.drop("block_lane", "shard_lane"), roster])
     n_tiles = sum(n_shards * count for n_shards, count in blocks_by_shards.items())
-    rows = rows.drop(*keys[1:], "block_lane", "shard_lane").repartition(min(n_tiles, MAX_TASKS), "block", "shard")
-    return Tiles(rows, max(blocks_by_shards))
+    return Tiles(rows.repartition(min(n_tiles, MAX_TASKS), "block", "shard"), max(blocks_by_shards))
 
 
 def _shard_counts(blocks: DataFrame, degrees: DataFrame, keys: list[str]) -> DataFrame:

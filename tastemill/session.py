@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,7 +30,7 @@ SHARD_ENTRIES = Setting("spark.tastemill.shardEntries", 5_000_000)
 CROWD_SIZE = Setting("spark.tastemill.crowdSize", 10_000)
 # Rows from which a join key is salted.
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 2_000)
-# The most rows of one user that a single task sorts. Longer histories are split over tasks.
+# The most rows of one group, such as a user's history, that a single task takes. Larger ones are split.
 GROUP_ROWS = Setting("spark.tastemill.groupRows", 200_000)
 # Up to this size an input is a few Parquet row groups, too few to keep all cores busy by itself.
 SMALL_INPUT_BYTES = Setting("spark.tastemill.smallInputBytes", 64 * 2**20)
@@ -44,6 +45,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # A job here has more stages than the default cache of generated classes holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
@@ -63,5 +66,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, whose Spark jobs are submitted at once to fill each other's idle cores."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,10 +55,23 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         return path
 
-    def make_temporary_folder(self, parent: str, name: str) -> str:
+    def folder_until_exit(self, parent: str, name: str) -> str:
         """Make a new folder that is removed when this application exits."""
-        folder = f"{parent.rstrip('/')}/{name}"
-        if self.exists(folder) or not self._fs.mkdirs(self._path(folder)):
-            raise FileExistsError(f"could not make a new folder {folder}")
+        folder = self._new_folder(parent, name)
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, name: str) -> Iterator[str]:
+        """Make a new folder that is removed at the end of the ``with`` block."""
+        folder = self._new_folder(parent, name)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str, name: str) -> str:
+        folder = f"{parent.rstrip('/')}/{name}"
+        if self.exists(folder):
+            raise FileExistsError(f"{folder} exists already")
+        return self.make_folder(folder)

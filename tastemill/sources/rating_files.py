@@ -70,10 +70,9 @@ def parsed_once(parsed: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")), "parsed")
 
 
-def set_aside(parsed: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Publish the lines that give no rating at ``quarantine_path``. Returns the ratings and those lines."""
-    parsed = parsed_once(parsed)
-    return accepted(parsed), publish(rejected(parsed), quarantine_path)
+def set_aside(parsed: DataFrame, quarantine_path: str) -> DataFrame:
+    """Publish the parsed lines that give no rating at ``quarantine_path``, and return them as written."""
+    return publish(rejected(parsed), quarantine_path)
 
 
 def matrix_cells(ratings: DataFrame) -> DataFrame:

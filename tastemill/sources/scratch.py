@@ -7,13 +7,19 @@ its true size. Each application works in a folder of its own making, which goes
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.sources.files import FileSystem
 
 _run_folders: dict[tuple[str, str], str] = {}
+_setting_up = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,14 +33,31 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    with _setting_up:
+        shared = _shared_folder(spark)
+        run = (spark.sparkContext.applicationId, shared)
+        if run not in _run_folders:
+            name = f"tastemill-{uuid.uuid4().hex}"
+            _run_folders[run] = FileSystem(spark, shared).folder_until_exit(shared, name)
+        return _run_folders[run]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's scratch folder."""
-    shared = _shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        name = f"tastemill-{uuid.uuid4().hex}"
-        _run_folders[run] = FileSystem(spark, shared).make_temporary_folder(shared, name)
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables made inside the ``with`` block go at its end, as a long-running job must."""
+    parent = _run_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, f"scope-{uuid.uuid4().hex}") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

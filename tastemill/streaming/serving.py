@@ -1,23 +1,17 @@
-"""Streams that answer requests and keep models and recommendations current."""
+"""Streams that answer requests and keep recommendations current."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.jobs.current_ratings import CURRENT, upsert_current
-from tastemill.jobs.saved_models import ITEM_VECTORS, USER_VECTORS, load_factor_model, save_factor_model
-from tastemill.operators.factors import FactorModel
 from tastemill.operators.joins import lookup
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.neighbors import DEFAULT_K
 from tastemill.operators.profiles import Profiles
-from tastemill.operators.ratings import latest_ratings, valid_ratings
+from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.recommend import DEFAULT_TOP_N, Catalogue, recommend_to_guests
-from tastemill.sources.scratch import materialize
-from tastemill.sources.store import Change, Snapshot, Store, Table, newest
+from tastemill.sources.store import Change, Snapshot, Table, newest
 from tastemill.streaming.runner import StreamJob
 
 PREDICTIONS = Table("predictions", "request_id BIGINT, user_id BIGINT, item_id BIGINT, prediction DOUBLE")
@@ -54,28 +48,3 @@ def recommend_live(
 def sheet_recommendations(store: Snapshot) -> DataFrame:
     """Every owner's current list, one row per movie."""
     return store.read(SHEET_LISTS).selectExpr("user_id", "inline(picks)")
-
-
-def seed_factor_store(ratings: DataFrame, store: Store) -> None:
-    """Store the current ratings and a factor model fitted on them, for :func:`update_factors_live` to carry on."""
-    with store.change() as change:
-        upsert_current(change, ratings)
-        save_factor_model(FactorModel.fit(Profiles.of(change.read_unfolded(CURRENT))), change)
-
-
-def update_factors_live(feed: DataFrame) -> StreamJob:
-    """Solve the vectors of a batch's users afresh, newcomers too, and then those of its movies. All others stay."""
-
-    def handle(batch: DataFrame, change: Change) -> None:
-        arrived = upsert_current(change, batch)
-
-        def ratings_sharing(key: str) -> DataFrame:
-            related = lookup(change.read_unfolded(CURRENT), arrived.select(key).distinct(), key, "semi")
-            return materialize(latest_ratings(related), "related")
-
-        model = load_factor_model(change)
-        change.append(USER_VECTORS, model.fold_in_users(ratings_sharing("user_id")))
-        model = replace(model, users=change.read(USER_VECTORS))
-        change.append(ITEM_VECTORS, model.fold_in_items(ratings_sharing("item_id")))
-
-    return StreamJob(feed, handle)

@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tastemill.operators import linear, refine
+from tastemill.operators import fold_in, linear, refine
 from tastemill.operators.experiments import blend
 from tastemill.operators.factors import VECTOR_PENALTY, FactorModel
 from tastemill.operators.graph import connected_components
+from tastemill.operators.joins import union_all
 from tastemill.operators.neighbors import neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.segments import taste_segments
@@ -34,9 +35,11 @@ def test_movies_that_tie_only_after_rounding_are_ordered_by_id(spark, tmp_path):
     assert_matches_sql(lists, recommendation_sql.BASELINE_LISTS, data_dir)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("rows_per_task", [0, 200, 10_000])
+def test_a_long_chain_is_one_component(spark, rows_per_task):
     chain = spark.range(3000).where("id != 1000").selectExpr("stack(2, id, id + 1, id + 1, id) AS (node, peer)")
-    label_of = dict(rows_of(connected_components(chain)))
+    with configured(spark, {GROUP_ROWS.key: rows_per_task}):
+        label_of = dict(rows_of(connected_components(chain)))
     assert Counter(label_of.values()) == {label_of[0]: 1001, label_of[3000]: 2000}
 
 
@@ -83,12 +86,14 @@ def test_vectors_still_predict_when_long_histories_are_split(spark, small_dir):
     assert error <= 0.85 * sum(abs(stars - dense.predict(user, item, [])) for user, item, stars in test)
 
 
-def test_folding_in_solves_the_ridge_regression(spark, ratings_of):
+def test_folding_in_batch_by_batch_solves_the_ridge_regression(spark, ratings_of):
     traits = np.array([[1.0, 0.5], [-1.0, 2.0], [0.0, 1.0]])
     items = spark.createDataFrame(
         [(item, 0.25, vector) for item, vector in enumerate(traits.tolist())], ["item_id", "item_bias", "item_factors"]
     )
     model = FactorModel(users=None, items=items, global_avg=3.0, rank=2)
-    [(user, mean, taste)] = rows_of(model.fold_in_users(ratings_of([(2**40, 0, 5), (2**40, 1, 1), (2**40, 2, 3)])))
+    batches = [[(2**40, 0, 5), (2**40, 1, 1)], [(2**40, 2, 3)]]
+    evidence = union_all(fold_in.user_evidence(model, ratings_of(batch)) for batch in batches)
+    [(user, mean, taste)] = rows_of(fold_in.solve_users(evidence.groupBy("user_id").agg(fold_in.total_evidence()), 2))
     expected = np.linalg.solve(traits.T @ traits + 3 * VECTOR_PENALTY * np.eye(2), traits.T @ [1.75, -2.25, -0.25])
     assert (user, mean) == (2**40, 3.0) and taste == pytest.approx(expected)

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tastemill.session import concurrently
 from tastemill.sources import store as store_module
-from tastemill.sources.scratch import materialize, scratch_path
+from tastemill.sources.files import FileSystem
+from tastemill.sources.scratch import materialize, scratch_path, scratch_scope
 from tastemill.sources.store import Store, Table, newest, publish, read_published, summed
 from tests.comparing import assert_same_rows
 
@@ -71,6 +73,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        [passing] = concurrently(spark, lambda: materialize(spark.range(3), "numbers"))
+        assert passing.count() == 3
+    name = passing.inputFiles()[0]
+    assert not FileSystem(spark, name).exists(name) and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
