@@ -21,7 +21,7 @@ from tastemill.operators.joins import spread, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.linear import gram_matrix, weighted_sum
 from tastemill.operators.neighbors import DEFAULT_K, WIDE_K, positive_prefixes
-from tastemill.operators.predictors import BUILT_IN, Predictor
+from tastemill.operators.predictors import COMPARED, Predictor
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR, valid_ratings
 from tastemill.operators.refine import recall
@@ -167,7 +167,7 @@ def blend(train: DataFrame, recent: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def compare_costs(
-    train: DataFrame, test: DataFrame, predictors: Mapping[str, Predictor] = BUILT_IN, runs: int = 2
+    train: DataFrame, test: DataFrame, predictors: Mapping[str, Predictor] = COMPARED, runs: int = 2
 ) -> DataFrame:
     """Per ``predictor``: its ``mae``, and the mean and spread of the seconds that a fit and evaluation take.
 

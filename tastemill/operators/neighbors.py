@@ -42,15 +42,21 @@ def find_neighbors(
     """
     comparison = profiles.comparison(users)
     if binning is not None and not binning.is_exact:
-        comparison = _inside_bins(comparison, profiles.users, binning)
+        memberships = binning.memberships(profiles.users)
+        comparison = _inside_bins(comparison, memberships, binning.n_bins, binning.bins_per_user)
     return neighbor_lists(comparison, k, rule)
 
 
-def _inside_bins(comparison: Comparison, users: DataFrame, binning: Binning) -> Comparison:
-    scopes = materialize_if_large(binning.memberships(users).toDF("id", "scope"), "bins")
+def find_neighbors_in_segments(profiles: Profiles, segments: DataFrame, n_bins: int, k: int = DEFAULT_K) -> DataFrame:
+    """Every user's ``k`` nearest neighbours inside the one ``bin_id`` that ``segments`` gives them."""
+    return neighbor_lists(_inside_bins(profiles.comparison(), segments, n_bins, 1), k)
+
+
+def _inside_bins(comparison: Comparison, memberships: DataFrame, n_bins: int, bins_per_user: int) -> Comparison:
+    scopes = materialize_if_large(memberships.selectExpr("user_id AS id", "bin_id AS scope"), "bins")
     queries, index = (lookup(side, scopes, "id", "inner") for side in (comparison.queries, comparison.index))
-    extent = replace(comparison.extent, n_entries=comparison.extent.n_entries * binning.bins_per_user)
-    return Comparison(queries, index, extent, binning.n_bins)
+    extent = replace(comparison.extent, n_entries=comparison.extent.n_entries * bins_per_user)
+    return Comparison(queries, index, extent, n_bins)
 
 
 def neighbor_lists(comparison: Comparison, k: int = DEFAULT_K, rule: Rule = COSINE) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.baseline import BaselineModel, global_average, item_averages, user_averages
 from tastemill.operators.bins import Binning
+from tastemill.operators.item_knn import predict_from_similar_movies
 from tastemill.operators.joins import lookup
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.neighbors import DEFAULT_K
@@ -62,6 +63,11 @@ def jaccard(train: DataFrame, pairs: DataFrame) -> DataFrame:
     return predict_from_all_raters(Profiles.of(train), pairs, "jaccard")
 
 
+def item_knn(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The user's mean, shifted by their own deviations on the most similar movies."""
+    return predict_from_similar_movies(Profiles.of(train), pairs)
+
+
 def knn(k: int = DEFAULT_K, rule: Rule = COSINE, binning: Binning | None = None) -> Predictor:
     """The predictor that asks only the ``k`` nearest neighbours, or with ``binning`` the nearest bin-mates."""
 
@@ -71,7 +77,8 @@ def knn(k: int = DEFAULT_K, rule: Rule = COSINE, binning: Binning | None = None)
     return predict
 
 
-BUILT_IN: dict[str, Predictor] = {
+# The predictors that the cost comparison times by default.
+COMPARED: dict[str, Predictor] = {
     "global": global_mean,
     "user_avg": user_mean,
     "item_avg": item_mean,

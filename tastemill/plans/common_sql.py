@@ -115,6 +115,21 @@ def all_raters(rule: str) -> str:
     return f"SELECT user_id, other_id, {sim} AS sim FROM sims WHERE {compared} {qualifies}"
 
 
+def similar_movies(k: int) -> str:
+    return statement(
+        f"""SELECT item_id, other_item_id,
+                   CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(sim, 9) DESC, other_item_id) AS INT)
+                       AS neighbor_rank,
+                   n_common, sim
+            FROM movie_sims WHERE n_common >= 3 AND round(sim, 9) > 0 QUALIFY neighbor_rank <= {k}""",
+        vectors="SELECT *, sqrt(sum(dev * dev) OVER (PARTITION BY item_id)) AS norm FROM entries QUALIFY norm > 0",
+        movie_sims="""SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_common,
+                             sum(a.dev / a.norm * b.dev / b.norm) AS sim
+                      FROM vectors a JOIN vectors b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+                      GROUP BY a.item_id, b.item_id""",
+    )
+
+
 def weighted_scores(pairs: str, weights: str) -> str:
     """The table ``pairs`` with the prediction, and its evidence, from the neighbours that ``weights`` selects."""
     return statement(

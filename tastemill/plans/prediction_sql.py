@@ -27,6 +27,16 @@ WEIGHTED_DEVIATIONS = _weighted(
     sql.neighbors(300), f"n_neighbors, total_weight, {sql.denoised('weighted_dev')} AS weighted_dev"
 )
 
+ITEM_KNN_PREDICTIONS = sql.statement(
+    f"""SELECT {_REQUEST},
+               coalesce({sql.shifted("coalesce(dev, 0)")}, (SELECT avg(rating) FROM entries), 0) AS prediction
+        FROM score_requests LEFT JOIN users USING (user_id) LEFT JOIN votes USING (request_id)""",
+    **sql.profiles(),
+    votes=f"""SELECT request_id, sum(sim * dev) / sum(sim) AS dev
+              FROM score_requests q JOIN ({sql.similar_movies(30)}) s ON s.item_id = q.item_id
+              JOIN entries e ON e.user_id = q.user_id AND e.item_id = other_item_id GROUP BY request_id""",
+)
+
 NEIGHBOR_CONTRIBUTIONS = sql.statement(
     """SELECT request_id, other_id, sim, rating AS neighbor_rating,
               sim * dev / sum(abs(sim)) OVER (PARTITION BY request_id) AS contribution

@@ -9,11 +9,18 @@ from tastemill.operators import graph, similarity
 from tastemill.operators.bins import Binning
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.lookalikes import lookalikes
-from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, look_up_neighbors, neighbor_rows
+from tastemill.operators.neighbors import (
+    DEFAULT_K,
+    find_neighbors,
+    find_neighbors_in_segments,
+    look_up_neighbors,
+    neighbor_rows,
+)
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.refine import refine_neighbors
 from tastemill.operators.rules import JACCARD
+from tastemill.operators.segments import taste_segments
 from tastemill.sources.scratch import scratch_path
 from tastemill.sources.store import Store
 from tastemill.sources.tables import read_table
@@ -65,6 +72,12 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_rows(lists).selectExpr("* EXCEPT (bins)", "bins[0] AS bin_a", "bins[1] AS bin_b")
 
 
+def knn_in_taste_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Every user's ten nearest neighbours inside their learned segment, which holds more of them than a random bin."""
+    profiles = _profiles(spark, data_dir)
+    return neighbor_rows(find_neighbors_in_segments(profiles, taste_segments(profiles, n_bins), n_bins))
+
+
 def knn_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly exact lists of ten neighbours, improved pass by pass from cheap guesses."""
     return neighbor_rows(refine_neighbors(_profiles(spark, data_dir)))

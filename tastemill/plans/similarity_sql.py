@@ -34,19 +34,7 @@ NEIGHBOR_CHANGES = sql.statement(
     later=sql.statement(sql.neighbors(10), **sql.profiles(sql.latest(sql.OLD_AND_NEW_RATINGS))),
 )
 
-SIMILAR_MOVIES = sql.statement(
-    """SELECT item_id, other_item_id,
-              CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(sim, 9) DESC, other_item_id) AS INT)
-                  AS neighbor_rank,
-              n_common, sim
-       FROM movie_sims WHERE n_common >= 3 AND round(sim, 9) > 0 QUALIFY neighbor_rank <= 10""",
-    vectors=f"""SELECT *, sqrt(sum(dev * dev) OVER (PARTITION BY item_id)) AS norm
-                FROM ({sql.deviations(sql.latest("ratings"))}) QUALIFY norm > 0""",
-    movie_sims="""SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_common,
-                         sum(a.dev / a.norm * b.dev / b.norm) AS sim
-                  FROM vectors a JOIN vectors b ON a.user_id = b.user_id AND a.item_id <> b.item_id
-                  GROUP BY a.item_id, b.item_id""",
-)
+SIMILAR_MOVIES = sql.statement(sql.similar_movies(10), **sql.profiles())
 
 _MUTUAL = "SELECT a.* FROM lists a JOIN lists b ON a.user_id = b.other_id AND a.other_id = b.user_id"
 
