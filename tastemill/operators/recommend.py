@@ -119,11 +119,11 @@ def next_watches(profiles: Profiles, movies: DataFrame, n: int = 10, k: int = 50
 def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:
     """Per titled movie, the ``n`` best predictions among users who haven't rated it but have a neighbour who has."""
     opinions = lookup(model.profiles.entries, titled(movies).select("item_id"), "item_id", "semi")
-    followers = neighbor_rows(model.lists.join(model.profiles.users.select("user_id", "user_avg"), "user_id"))
+    lists = model.lists.join(model.profiles.users.select("user_id", "user_avg"), "user_id")
     listeners = union_all(
         [
-            followers.selectExpr("user_id AS id", "other_id AS key", "sim AS weight", "user_avg"),
-            model.lists.selectExpr("user_id AS id", "user_id AS key", f"{RULES_OUT} AS weight", "0D AS user_avg"),
+            neighbor_rows(lists).selectExpr("user_id AS id", "other_id AS key", "sim AS weight", "user_avg"),
+            lists.selectExpr("user_id AS id", "user_id AS key", f"{RULES_OUT} AS weight", "user_avg"),
         ]
     )
     at_most = max(model.profiles.extent.n_entries, model.profiles.n_users * (model.k + 1))

@@ -34,7 +34,7 @@ NEIGHBOR_CHANGES = sql.statement(
     later=sql.statement(sql.neighbors(10), **sql.profiles(sql.latest(sql.OLD_AND_NEW_RATINGS))),
 )
 
-SIMILAR_MOVIES = sql.statement(sql.similar_movies(10), **sql.profiles())
+SIMILAR_MOVIES = sql.statement(f"FROM ({sql.similar_movies(10)})", **sql.profiles())
 
 _MUTUAL = "SELECT a.* FROM lists a JOIN lists b ON a.user_id = b.other_id AND a.other_id = b.user_id"
 
