@@ -33,12 +33,12 @@ def refresh_neighbors(ratings: DataFrame, store: Store, k: int = DEFAULT_K) -> D
         change.properties["k"] = k
         arrived = upsert_current(change, ratings)
         profiles = Profiles.of(change.read_unfolded(CURRENT))
-        lists = (
-            update_neighbors(before, profiles, arrived, k) if "k" in store.properties else find_neighbors(profiles, k)
-        )
-        edits = _side_by_side(before, neighbor_rows(lists)).where(
-            f"NOT old_rank <=> new_rank OR abs(old_sim - new_sim) > {NOISE}"
-        )
+        if "k" in store.properties:
+            lists = update_neighbors(before, profiles, arrived, k)
+        else:
+            lists = find_neighbors(profiles, k)
+        compared = _side_by_side(before, neighbor_rows(lists))
+        edits = compared.where(f"NOT old_rank <=> new_rank OR abs(old_sim - new_sim) > {NOISE}")
         change.append(NEIGHBORS, edits.selectExpr("user_id", "other_id", "new_rank AS neighbor_rank", "new_sim AS sim"))
     return _side_by_side(before, stored_neighbors(store))
 

@@ -27,9 +27,7 @@ def first_feedback(requests: DataFrame, ratings: DataFrame, days: int = FEEDBACK
     closers = firsts.selectExpr(
         *PAIR, f"explode(transform(sequence(1, {days}), back -> day - back)) AS day", "feedback"
     )
-    asked = (
-        requests.where(has_ids()).select(*PAIR, "requested_at").distinct().withColumn("day", utc_date("requested_at"))
-    )
+    asked = requests.where(has_ids()).select(*PAIR, "requested_at", utc_date("requested_at").alias("day")).distinct()
 
     backwards = Window.partitionBy(*PAIR, "day").orderBy(F.coalesce("requested_at", "feedback.rated_at").desc())
     timeline = union_all([given, closers, asked]).withColumn("feedback", F.min("feedback").over(backwards))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 from tastemill.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, core_count, shuffle_partitions
 from tastemill.sources.scratch import materialize
@@ -38,6 +39,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(core_count(frame.sparkSession), *keys)
 
 
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of the row by which a retried task sends it to the same reducer as before.
+
+    It leaves out fractions and lists, whose last bits and order can depend on how a shuffle arrived.
+    """
+    exact = (IntegralType, StringType, DateType, TimestampType)
+    return F.hash(F.lit(0), *(f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, exact)))
+
+
 def large_groups(frame: DataFrame, key: str, limit: int) -> DataFrame:
     """A table of the values of ``key`` that have more than ``limit`` rows."""
     return materialize(frame.groupBy(key).count().where(f"count > {limit}").select(key), "large_groups")
@@ -77,6 +87,11 @@ def lookup(
     return salted_join(facts, table, keys, how, hot_keys(witness, keys))
 
 
+def split_by(frame: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` whose key is among ``keys``, and the others."""
+    return lookup(frame, keys, on, "semi"), lookup(frame, keys, on, "anti")
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys. A frame small enough to broadcast has none that matter."""
     if fits_broadcast(frame):
@@ -91,9 +106,11 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """The shuffle join behind :func:`lookup`, for callers that reuse one answer of :func:`hot_keys`."""
     if not hot:
         return facts.join(table, list(keys), how)
-    n_salts = shuffle_partitions(facts.sparkSession)
-    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})"
-    # The partition number separates identical rows. Like the row's values, it is the same on a retry.
-    salted = facts.selectExpr("*", f"if({is_hot}, pmod(hash(spark_partition_id(), *), {n_salts}), 0) AS salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS salt")
+    n_salts, types = shuffle_partitions(facts.sparkSession), dict(facts.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
+    # The partition number separates identical rows, and is also the same on a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), row_hash(facts)), F.lit(n_salts))
+    salted = facts.withColumn("salt", F.when(is_hot, salt).otherwise(0))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

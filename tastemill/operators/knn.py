@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import denoise, has_ids, or_zero, ratio
 from tastemill.kernels.votes import neighbor_votes
 from tastemill.operators.bins import Binning
-from tastemill.operators.joins import fits_broadcast, large_groups, lookup, spread
+from tastemill.operators.joins import fits_broadcast, large_groups, lookup, split_by, spread
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
@@ -62,10 +62,9 @@ class KnnModel:
         if self.profiles.extent.largest_key <= RATERS_PER_NEIGHBOR * self.k:
             return self._match_raters(asked, opinions)
         popular = large_groups(opinions, "item_id", RATERS_PER_NEIGHBOR * self.k)
-        niche_sides, popular_sides = (
-            [lookup(side, popular, "item_id", how) for side in (asked, opinions)] for how in ("anti", "semi")
-        )
-        return self._match_raters(*niche_sides).unionByName(self._ask_neighbors(*popular_sides))
+        asked_popular, asked_niche = split_by(asked, popular, "item_id")
+        on_popular, on_niche = split_by(opinions, popular, "item_id")
+        return self._match_raters(asked_niche, on_niche).unionByName(self._ask_neighbors(asked_popular, on_popular))
 
     def _ask_neighbors(self, asked: DataFrame, opinions: DataFrame) -> DataFrame:
         """Look up every neighbour's opinion: ``k`` rows per pair, however many raters the movie has."""

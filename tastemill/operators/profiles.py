@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import ColumnOrName, apply_deviation, deviation, exact_mean, ratio
-from tastemill.operators.joins import fits_broadcast, large_groups, lookup, materialize_if_large
+from tastemill.operators.joins import fits_broadcast, large_groups, lookup, materialize_if_large, split_by
 from tastemill.operators.ratings import PAIR, latest_ratings, valid_ratings
 from tastemill.operators.search import Comparison, Extent
 from tastemill.session import GROUP_ROWS, core_count
@@ -115,8 +115,8 @@ def _profile_rows(ratings: DataFrame, recency: Sequence[str]) -> DataFrame:
     prolific = None if fits_broadcast(ratings) else large_groups(ratings, "user_id", limit)
     if prolific is None or prolific.isEmpty():
         return _profiles_by_window(ratings, recency)
-    ordinary = _profiles_by_window(lookup(ratings, prolific, "user_id", "anti"), recency)
-    return ordinary.unionByName(_profiles_by_join(lookup(ratings, prolific, "user_id", "semi"), recency))
+    long_histories, others = split_by(ratings, prolific, "user_id")
+    return _profiles_by_window(others, recency).unionByName(_profiles_by_join(long_histories, recency))
 
 
 def _profiles_by_window(ratings: DataFrame, recency: Sequence[str]) -> DataFrame:
@@ -124,14 +124,13 @@ def _profiles_by_window(ratings: DataFrame, recency: Sequence[str]) -> DataFrame
     tasks = [core_count(ratings.sparkSession)] if fits_broadcast(ratings) else []
     current = latest_ratings(ratings.repartition(*tasks, "user_id"), recency=recency)
     user = Window.partitionBy("user_id")
+    mean = exact_mean(F.avg("rating").over(user), F.min("rating").over(user), F.max("rating").over(user))
     means = current.select(
         *PAIR,
         "rating",
         (F.col("item_id") == F.min("item_id").over(user)).alias("is_first"),
         F.count("*").over(user).alias("n_items"),
-        exact_mean(
-            F.avg("rating").over(user), F.min("rating").over(user), F.max("rating").over(user)
-        ).alias("user_avg"),
+        mean.alias("user_avg"),
     )
     return means.withColumn("user_norm", F.sqrt(F.sum(deviation("rating", "user_avg") ** 2).over(user)))
 

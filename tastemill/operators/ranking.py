@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import rank_key
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, row_hash
 from tastemill.sources.scratch import materialize
 
 # Lanes over which a group is dealt when Spark won't trim it ahead of the shuffle.
@@ -36,7 +36,7 @@ def top_per_group(
         return rows.withColumn(rank, place).where(f"{rank} <= {n}")
 
     if n > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        frame = first_rows(frame, *by, F.pmod(F.hash(*frame.columns), F.lit(RANK_LANES)))
+        frame = first_rows(frame, *by, F.pmod(row_hash(frame), F.lit(RANK_LANES)))
     return first_rows(frame, *by)
 
 
@@ -65,6 +65,6 @@ def count_up(frame: DataFrame, stop: str, name: str) -> DataFrame:
     runs = frame.where(f"{stop} > 0").selectExpr(
         "*", f"explode(sequence(0L, greatest({stop}, 1) - 1L, {RUN_LENGTH}L)) AS run_start"
     )
-    return runs.repartition(*runs.columns).selectExpr(
+    return runs.repartition(row_hash(runs)).selectExpr(
         *frame.columns, f"explode(sequence(run_start, least(run_start + {RUN_LENGTH}, {stop}) - 1)) AS {name}"
     )

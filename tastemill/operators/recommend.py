@@ -139,10 +139,8 @@ def exposure(lists: DataFrame, profiles: Profiles, movies: DataFrame) -> DataFra
         F.expr("count_if(rec_rank = 1) AS n_first"),
         F.expr("avg(prediction) AS avg_prediction"),
     )
-    figures = (
-        titled(movies).select("item_id").join(profiles.rater_counts(), "item_id", "left").join(shown, "item_id", "left")
-    )
-    return figures.fillna(0, ["n_raters", "n_lists", "n_first"])
+    rated = titled(movies).select("item_id").join(profiles.rater_counts(), "item_id", "left")
+    return rated.join(shown, "item_id", "left").fillna(0, ["n_raters", "n_lists", "n_first"])
 
 
 def _picks_for_strangers(wishes: DataFrame, profiles: Profiles) -> DataFrame:

@@ -23,6 +23,7 @@ from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES
 from tastemill.sources.scratch import materialize
 
 OVERLAP_SCHEMA = "scope INT, id BIGINT, other_id BIGINT, size BIGINT, other_size BIGINT, n_common BIGINT, dot DOUBLE"
+PAIR_OVERLAP_SCHEMA = "id BIGINT, other_id BIGINT, n_common BIGINT, dot DOUBLE"
 
 # A crowded list is first read this far past k entries, and this many times deeper in each further pass.
 FIRST_DEPTH = 200
@@ -112,9 +113,7 @@ def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     asked = pairs.selectExpr("id", "explode(array(id, other_id)) AS key").distinct()
     tiles = cut_into_tiles(materialize_if_large(asked, "pairs"), vectors.selectExpr("key AS id", "id AS key", "weight"))
-    parts = tiles.apply(
-        matches.pair_overlaps, "id BIGINT, other_id BIGINT, n_common BIGINT, dot DOUBLE"
-    ).where("n_common > 0")
+    parts = tiles.apply(matches.pair_overlaps, PAIR_OVERLAP_SCHEMA).where("n_common > 0")
     if tiles.max_shards == 1:
         return parts
     return parts.groupBy("id", "other_id").agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
@@ -141,6 +140,8 @@ def _entries_that_count(vectors: DataFrame, rule: Rule) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
+    """One run of :func:`nearest`: a plain scan, with detours for crowded keys and for very long queries."""
+
     comparison: Comparison
     k: int
     rule: Rule
@@ -166,14 +167,17 @@ class _Search:
     def _deepen(self, queries: DataFrame, index: DataFrame, crowded: list[int]) -> DataFrame:
         """Read the crowded lists only as deep as each query needs for a list that is provably final."""
         crowd = CrowdedIndex(index, crowded, self.rule)
-        queries, depth, finished = crowd.carry(queries), self.k + FIRST_DEPTH, []
+        queries = crowd.carry(queries)
+        depth = self.k + FIRST_DEPTH
+        finished = []
         while True:
             lists = materialize(self._scan(crowd.as_queries(queries), crowd.read_to(depth)), "lists")
             unsettled = materialize(crowd.unsettled(queries, lists, depth, self.k), "unsettled")
             if unsettled.isEmpty():
                 return union_all([*finished, lists])
             finished.append(lists.join(unsettled, "id", "anti"))
-            queries, depth = materialize(lookup(queries, unsettled, "id", "semi"), "queries"), depth * DEEPENING
+            queries = materialize(lookup(queries, unsettled, "id", "semi"), "queries")
+            depth *= DEEPENING
 
     def _rank_long_queries(self) -> DataFrame:
         scored = self.comparison.long_overlaps().withColumn("score", overlap_similarity(self.rule.measure))
@@ -186,6 +190,5 @@ class _Search:
         figures = ["score", "n_common"] if self.rule.min_common > 1 else ["score"]
         if self.comparison.n_scopes > 1:
             candidates = candidates.groupBy("id", "other_id").agg(*(F.max(name).alias(name) for name in figures))
-        return pack_lists(
-            keep_best(candidates.select("id", "other_id", *figures), self.k, n_sources, self.rule.compared)
-        )
+        best = keep_best(candidates.select("id", "other_id", *figures), self.k, n_sources, self.rule.compared)
+        return pack_lists(best)

@@ -122,17 +122,23 @@ def cut_into_tiles(
     )
     per_scope = math.ceil(n_blocks / n_scopes)
 
-    if "scope" not in left.columns:
-        left, right = left.selectExpr("*", "0 AS scope"), right.selectExpr("*", "0 AS scope")
+    left, right = _standardized(left), _standardized(right)
     left = left.selectExpr("*", f"scope * {per_scope} + pmod(hash(id), {per_scope}) AS block")
     roster = left.select("id").limit(0) if roster is None else roster
     records = (f"{name} AS roster_{name}" for name in roster.columns)
-    roster = roster.selectExpr("0 AS scope", f"pmod(hash(id), {per_scope}) AS block", *records)
+    roster = roster.selectExpr("0 AS scope", f"pmod(hash(bigint(id)), {per_scope}) AS block", *records)
     if is_small:
         return _unsharded(left, right, roster, n_scopes, per_scope)
     return _sharded(left, right, roster, per_scope, shard_by)
 
 
+def _standardized(matrix: DataFrame) -> DataFrame:
+    """The matrix with a ``scope``, and with ids and keys of one width, so that equal ones hash alike."""
+    others = [name for name in matrix.columns if name not in ("id", "key", "scope")]
+    scope = "scope" if "scope" in matrix.columns else "0 AS scope"
+    return matrix.selectExpr("bigint(id) AS id", "bigint(key) AS key", scope, *others)
+
+
 def _pack(entries: DataFrame, by: list[str], prefix: str) -> DataFrame:
     """The entries of each group as parallel lists. Blocks and shards bound the groups."""
     values = [name for name in entries.columns if name not in by]

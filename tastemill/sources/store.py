@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.sources.files import FileSystem
 
@@ -38,6 +39,10 @@ class Table:
     schema: str
     fold: Fold | None = None
 
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, version BIGINT").toNullable()
+
 
 def newest(*key: str) -> Fold:
     """The fold under which a later row replaces an earlier one with the same key."""
@@ -95,8 +100,10 @@ class Snapshot:
         return table.fold(rows).select(*rows.columns) if table.fold and len(parts) > 1 else rows
 
     def _scan(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
+        if not parts:
+            return self.spark.range(0).select().to(table.stored_schema)
         folders = (f"{self.path}/{table.name}/{part['folder']}" for part in parts)
-        return self.spark.read.schema(f"{table.schema}, version BIGINT").parquet(*folders)
+        return self.spark.read.schema(table.stored_schema).parquet(*folders)
 
 
 class Change(Snapshot):
@@ -120,7 +127,8 @@ class Change(Snapshot):
     def _write(self, table: Table, rows: DataFrame, generation: int) -> dict[str, Any]:
         folder = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
         stamped = rows if generation else rows.selectExpr("*", f"{self.version}L AS version")
-        stamped.to(self._scan(table, []).schema).write.parquet(f"{self.path}/{table.name}/{folder}")
+        schema = table.stored_schema
+        stamped.select(*schema.names).to(schema).write.parquet(f"{self.path}/{table.name}/{folder}")
         return {"folder": folder, "generation": generation}
 
 
@@ -161,7 +169,7 @@ class Store(Snapshot):
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the result kept at ``path`` with ``rows``, and return them as written."""
-    table = Table("rows", rows.schema.toDDL().replace(" NOT NULL", ""))
+    table = Table("rows", rows.schema.toDDL())
     with Store(rows.sparkSession, path).change() as change:
         change.properties["schema"] = table.schema
         return change.replace(table, rows)

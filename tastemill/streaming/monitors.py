@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.dates import MICROS_PER_DAY, at_most_days_after, utc_date
@@ -104,22 +104,25 @@ def track_trends(feed: DataFrame, n: int = 10, days: int = TREND_DAYS) -> Stream
     def handle(batch: DataFrame, change: Change) -> None:
         daily = batch.groupBy(utc_date("rated_at").alias("day"), *PAIR)
         arrived = change.append(ACTIVITY, daily.agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS sum_rating")))
-        first, last = map(F.lit, arrived.select(F.min("day"), F.max("day")).collect()[0])
-        first_start, last_day = F.date_sub(first, days - 1), F.date_add(last, days - 1)
-        nearby = spread(change.read_unfolded(ACTIVITY).where(F.col("day").between(first_start, last_day)), "item_id")
-        windowed = nearby.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").withColumn(
-            "window_start", F.expr("day - age")
-        )
-        figures = windowed.where(F.col("window_start").between(first_start, last)).groupBy(
-            "window_start", "item_id"
-        ).agg(F.expr("count(DISTINCT user_id) AS n_raters"), F.expr("sum(sum_rating) / sum(n) AS avg_rating"))
-        change.append(
-            TRENDS, top_per_group(figures, ["window_start"], [F.desc("n_raters"), "item_id"], n, "chart_rank")
-        )
+        first_day, last_day = map(F.lit, arrived.select(F.min("day"), F.max("day")).collect()[0])
+        figures = _window_figures(change.read_unfolded(ACTIVITY), F.date_sub(first_day, days - 1), last_day, days)
+        charts = top_per_group(figures, ["window_start"], [F.desc("n_raters"), "item_id"], n, "chart_rank")
+        change.append(TRENDS, charts)
 
     return StreamJob(_timely(feed), handle)
 
 
+def _window_figures(activity: DataFrame, first_start: Column, last_start: Column, days: int) -> DataFrame:
+    """``n_raters`` and ``avg_rating`` per movie in each window that starts between the two dates."""
+    nearby = activity.where(F.col("day").between(first_start, F.date_add(last_start, days - 1)))
+    aged = spread(nearby, "item_id").selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
+    windowed = aged.withColumn("window_start", F.expr("day - age"))
+    touched = windowed.where(F.col("window_start").between(first_start, last_start))
+    return touched.groupBy("window_start", "item_id").agg(
+        F.expr("count(DISTINCT user_id) AS n_raters"), F.expr("sum(sum_rating) / sum(n) AS avg_rating")
+    )
+
+
 def track_feedback(requests: DataFrame, feed: DataFrame, model: BaselineModel, days: int = FEEDBACK_DAYS) -> StreamJob:
     """Keep in ``FEEDBACK`` each request's prediction beside the first rating of its pair within ``days``.
 

@@ -34,9 +34,8 @@ def crowded_ratings() -> list[tuple]:
     for user in rng.sample(range(1000), 300):
         movies = [1] * (rng.random() < 0.95) + [2] * (rng.random() < 0.5) + rng.sample(range(3, 200), rng.randint(0, 3))
         rows += [(user, movie, rng.randint(1, 5)) for movie in movies]
-    return (
-        rows + [(copy, movie, stars) for copy in range(1000, 1100) for movie, stars in ((1, 5), (7, 1), (8, 4), (9, 2))]
-    )
+    copied = ((1, 5), (7, 1), (8, 4), (9, 2))
+    return rows + [(copy, movie, stars) for copy in range(1000, 1100) for movie, stars in copied]
 
 
 @pytest.fixture(scope="module")
@@ -91,9 +90,8 @@ def test_a_blockbuster_is_read_only_at_its_head(ratings_of, rule):
         else profiles.vectors().withColumn("weight", F.lit(1.0))
     )
     crowd = CrowdedIndex(vectors, [-1], rule)
-    assert crowd.unsettled(
-        crowd.carry(vectors), search.nearest(profiles.comparison(), 3, rule), depth=10, k=3
-    ).isEmpty()
+    lists = search.nearest(profiles.comparison(), 3, rule)
+    assert crowd.unsettled(crowd.carry(vectors), lists, depth=10, k=3).isEmpty()
 
 
 @pytest.mark.parametrize("settings", [SMALL_CROWDS, AS_IF_HUGE])
@@ -150,7 +148,7 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     facts = spark.range(300).selectExpr(
         "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 99 WHEN 2 THEN id END AS key", "id % 5 AS tag"
     )
-    table = spark.range(40).selectExpr("nullif(id % 20, 0) AS key", "id AS value")
+    table = spark.range(40).selectExpr("int(nullif(id % 20, 0)) AS key", "id AS value")
     assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
 
 

@@ -116,6 +116,13 @@ def test_a_predictor_must_answer_every_row_once(train, held_out, prediction):
         evaluate(lambda _, pairs: pairs.withColumn("prediction", F.expr(prediction)), train, held_out).collect()
 
 
+def test_narrower_number_types_give_the_same_predictions(train, held_out):
+    narrow_train, narrow_test = (
+        rows.selectExpr("int(user_id)", "smallint(item_id)", "int(rating)", "rated_at") for rows in (train, held_out)
+    )
+    assert_same_rows(predictors.knn(100)(narrow_train, narrow_test), predictors.knn(100)(train, held_out))
+
+
 def test_contributions_add_up_to_the_weighted_deviation(profiles, held_out):
     model = KnnModel.fit(profiles, 3)
     sums = model.explain(held_out).groupBy("user_id", "item_id").sum("contribution")
