@@ -18,7 +18,7 @@ def _carried(tile: Tile, slab: Slab) -> Iterator[np.ndarray]:
 
 def _dot(tile: Tile, slab: Slab) -> np.ndarray:
     listed = slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right])
-    return listed + sum(np.nan_to_num(terms) for terms in _carried(tile, slab))
+    return listed + sum(np.where(np.isnan(terms), 0.0, terms) for terms in _carried(tile, slab))
 
 
 def _n_common(tile: Tile, slab: Slab) -> np.ndarray:

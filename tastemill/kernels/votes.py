@@ -71,7 +71,8 @@ def _vote_weights(
     """What right entries weigh in the answer to left entries, given their overlap in the listed keys."""
     if "crowd_weight" in tile.right:
         carried = tile.left["crowd_weight"][question] * tile.right["crowd_weight"][rater]
-        dot, n_common = dot + np.nan_to_num(carried), n_common + ~np.isnan(carried)
+        shared = ~np.isnan(carried)
+        dot, n_common = dot + np.where(shared, carried, 0.0), n_common + shared
     if measure == "cosine":
         sims = np.where(rank_key(dot) == 0, 0.0, dot)
     else:

@@ -1,7 +1,6 @@
 """Rating averages, normalised deviations, and the four predictors that need nothing else.
 
-Every valid row counts here, repeats included. ``by`` names columns that split the rows into data
-sets of their own, such as the folds of a cross-validation, which are all handled in the same pass.
+Every valid row counts here, repeats included.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ def global_average(ratings: DataFrame) -> DataFrame:
     return valid_ratings(ratings).selectExpr("count(*) AS n_ratings", "coalesce(avg(rating), 0) AS avg_rating")
 
 
-def user_averages(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def user_averages(ratings: DataFrame) -> DataFrame:
     """Per user: ``n_ratings``, ``avg_rating`` and the population standard deviation ``std_rating``."""
-    return valid_ratings(ratings).groupBy(*by, "user_id").agg(
+    return valid_ratings(ratings).groupBy("user_id").agg(
         F.expr("count(*) AS n_ratings"),
         exact_mean(F.avg("rating"), F.min("rating"), F.max("rating")).alias("avg_rating"),
         F.expr("stddev_pop(rating) AS std_rating"),
@@ -53,15 +52,14 @@ def per_entity(ratings: DataFrame) -> GroupedData:
     return ratings.selectExpr("*", entities).groupBy("kind", "entity_id")
 
 
-def user_means(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def user_means(ratings: DataFrame) -> DataFrame:
     """A scratch table of every user's ``n_ratings`` and ``user_avg``."""
-    means = user_averages(ratings, by).selectExpr(*by, "user_id", "n_ratings", "avg_rating AS user_avg")
-    return materialize(means, "user_means")
+    return materialize(user_averages(ratings).selectExpr("user_id", "n_ratings", "avg_rating AS user_avg"), "means")
 
 
-def with_deviations(ratings: DataFrame, means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_deviations(ratings: DataFrame, means: DataFrame) -> DataFrame:
     """The valid rows with ``user_avg`` from ``means``, and ``dev``, which is 0 for a user without a mean."""
-    rated = lookup(valid_ratings(ratings), means.select(*by, "user_id", "user_avg"), [*by, "user_id"])
+    rated = lookup(valid_ratings(ratings), means.select("user_id", "user_avg"), "user_id")
     return rated.withColumn("dev", deviation("rating", "user_avg"))
 
 
@@ -74,16 +72,43 @@ def item_deviations(deviations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class BaselineModel:
-    """Each user's mean rating, and each movie's mean rating and mean deviation."""
+    """Each user's mean rating, and each movie's mean rating and mean deviation.
+
+    The tables can hold several models, told apart by the columns ``by``, which pairs to score then need too.
+    """
 
     users: DataFrame
     items: DataFrame
     by: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, ratings: DataFrame, by: Sequence[str] = ()) -> BaselineModel:
-        users = user_means(ratings, by)
-        return cls(users, item_deviations(with_deviations(ratings, users, by), by), tuple(by))
+    def fit(cls, ratings: DataFrame) -> BaselineModel:
+        users = user_means(ratings)
+        return cls(users, item_deviations(with_deviations(ratings, users)))
+
+    @classmethod
+    def fit_many(cls, ratings: DataFrame, name: str, models: Column, learns_from: Column) -> BaselineModel:
+        """Several models at once, each fitted on some of the parts into which the column ``part`` divides the rows.
+
+        There is one for each value in the array ``models``, kept in the column ``name``. ``learns_from`` is
+        a condition on that column and ``part``. However many models learn from a row, it is joined only once.
+        """
+        ratings = valid_ratings(ratings)
+        totals = ratings.groupBy("user_id", "part").agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(rating) AS stars"),
+            F.expr("min(rating) AS lowest"),
+            F.expr("max(rating) AS highest"),
+        )
+        learned = totals.withColumn("models", models).selectExpr("*", f"explode(models) AS {name}").where(learns_from)
+        mean = exact_mean(F.expr("sum(stars) / sum(n)"), F.min("lowest"), F.max("highest"))
+        users = learned.groupBy(name, "user_id").agg(F.expr("sum(n) AS n_ratings"), mean.alias("user_avg"))
+        users = materialize(users, "means")
+
+        means = users.groupBy("user_id").agg(F.expr(f"collect_list(struct({name}, user_avg)) AS means"))
+        rated = lookup(ratings, means, "user_id").selectExpr("*", "inline(means)").where(learns_from)
+        items = item_deviations(rated.withColumn("dev", deviation("rating", "user_avg")), [name])
+        return cls(users, materialize(items, "item_means"), (name,))
 
     def materialized(self) -> BaselineModel:
         """The same model, ready to score many batches without reading the ratings again."""

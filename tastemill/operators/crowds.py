@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.ratings import NOISE
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import number_rows, top_per_group
 from tastemill.operators.rules import Rule
@@ -24,22 +25,38 @@ from tastemill.sources.scratch import materialize
 MAX_PRUNED_KEYS = 16
 # A key is worth pruning if it alone costs this share of what all smaller keys cost together.
 WORTHWHILE_SHARE = 0.25
+# Copies of one vector are worth removing from this share of a crowd on.
+COPIES_SHARE = 0.1
+
+PRINT = ["print_a", "print_b"]
 
 
 def fingerprints(vectors: DataFrame, *content: str) -> DataFrame:
-    """Per ``id``, 128 bits in ``print_a`` and ``print_b`` that are equal where the entries' content is."""
+    """Per ``id``, 128 bits in the ``PRINT`` columns that are equal where the entries' content is."""
     values = ", ".join(content)
     return vectors.groupBy(*_scope(vectors), "id").agg(
         F.expr(f"bit_xor(xxhash64(1, {values})) AS print_a"), F.expr(f"bit_xor(xxhash64(2, {values})) AS print_b")
     )
 
 
+def mass_copies(vectors: DataFrame, *content: str) -> DataFrame | None:
+    """The fingerprints of the vectors that have enough copies to make a crowd, or None if there are none."""
+    group = [*_scope(vectors), *PRINT]
+    prints = materialize(fingerprints(vectors, *content), "prints")
+    min_copies = COPIES_SHARE * CROWD_SIZE.of(vectors.sparkSession)
+    frequent = prints.groupBy(*group).count().where(f"count > {min_copies}").select(*group)
+    return None if frequent.isEmpty() else lookup(prints, frequent, group, "semi")
+
+
 def thin_copies(index: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k + 1`` lowest ids of equal vectors. Ties go to the lower id, so no list holds a later one."""
+    """Keep the ``k + 1`` lowest ids of many equal vectors. Ties go to the lower id, so no list holds a later one."""
+    copies = mass_copies(index, "key", f"bigint(weight * {1 / NOISE}D)")
+    if copies is None:
+        return index
     scope = _scope(index)
-    prints = fingerprints(index, "key", "round(weight, 12)")
-    earliest = top_per_group(prints, [*scope, "print_a", "print_b"], ["id"], k + 1, "copy")
-    return lookup(index, materialize(earliest.select(*scope, "id"), "originals"), [*scope, "id"], "semi")
+    earliest = top_per_group(copies, [*scope, *PRINT], ["id"], k + 1, "copy")
+    surplus = materialize(copies.join(earliest, [*scope, "id"], "anti").select(*scope, "id"), "surplus")
+    return materialize(lookup(index, surplus, [*scope, "id"], "anti"), "thinned")
 
 
 def keys_to_prune(index: DataFrame) -> list[int]:

@@ -106,34 +106,27 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
 
     A row's fold is the sum of its ids modulo ``n_folds``, so repeats of a pair never straddle folds.
     """
-    own_fold = f"int((pmod(user_id, {n_folds}) + pmod(item_id, {n_folds})) % {n_folds})"
-    rows = spread(valid_ratings(ratings), *PAIR).selectExpr(*PAIR, "rating", f"{own_fold} AS own_fold")
-    train = rows.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fold").where("fold != own_fold")
-    scored = BaselineModel.fit(train, ["fold"]).materialized().score(rows.withColumnRenamed("own_fold", "fold"))
-    errors = (
-        mean_absolute_error(column).alias(column.replace("pred", "mae")) for column in SIMPLE_PREDICTIONS.values()
+    fold = f"int((pmod(user_id, {n_folds}) + pmod(item_id, {n_folds})) % {n_folds})"
+    rows = spread(valid_ratings(ratings), "item_id").selectExpr(*PAIR, "rating", f"{fold} AS part")
+    model = BaselineModel.fit_many(rows, "fold", F.lit(list(range(n_folds))), F.expr("part != fold"))
+    return model.score(rows.withColumnRenamed("part", "fold")).groupBy("fold").agg(
+        F.count("*").alias("n_rows"),
+        *(mean_absolute_error(column).alias(column.replace("pred", "mae")) for column in SIMPLE_PREDICTIONS.values()),
     )
-    return scored.groupBy("fold").agg(F.count("*").alias("n_rows"), *errors)
 
 
 def backtest(ratings: DataFrame, period: str = "quarter") -> DataFrame:
     """Per UTC calendar ``period`` but the first, the error of a baseline fitted on everything before it."""
     start = f"{period}_start"
-    dated = valid_ratings(ratings).where("rated_at IS NOT NULL")
-    rows = dated.select(*PAIR, "rating", F.trunc(utc_date("rated_at"), period).alias("own_start"))
-    rows = materialize(spread(rows, *PAIR), "dated")
-    # The calendar bounds the number of periods, so their list can sit beside every row.
-    starts = rows.select(F.collect_set("own_start")).scalar()
-    train = rows.withColumn("starts", starts).selectExpr("* EXCEPT (starts)", f"explode(starts) AS {start}")
-    model = BaselineModel.fit(train.where(f"own_start < {start}"), [start]).materialized()
-    errors = (
-        model.score(rows.withColumnRenamed("own_start", start))
-        .groupBy(start)
-        .agg(
-            F.expr("count(*) AS n_test"),
-            F.expr("count_if(NOT known_user) AS n_cold"),
-            mean_absolute_error("pred_baseline").alias("mae"),
-        )
+    dated = spread(valid_ratings(ratings).where("rated_at IS NOT NULL"), "item_id")
+    rows = materialize(dated.select(*PAIR, "rating", F.trunc(utc_date("rated_at"), period).alias("part")), "dated")
+    # The calendar bounds the number of periods, so their list fits one value.
+    starts = rows.select(F.collect_set("part")).scalar()
+    model = BaselineModel.fit_many(rows, start, starts, F.col("part") < F.col(start))
+    errors = model.score(rows.withColumnRenamed("part", start)).groupBy(start).agg(
+        F.expr("count(*) AS n_test"),
+        F.expr("count_if(NOT known_user) AS n_cold"),
+        mean_absolute_error("pred_baseline").alias("mae"),
     )
     return model.overall().select(start, "n_train").join(errors, start)
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.crowds import fingerprints
+from tastemill.operators.crowds import PRINT, fingerprints
 from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.search import Comparison, overlaps
@@ -29,8 +29,8 @@ def lookalikes(profiles: Profiles, min_sim: float = 0.8, min_items: int = 5) ->
         raise ValueError(f"min_sim must lie between 0 and 1, not {min_sim}")
     vectors = profiles.vectors().where(f"size >= {min_items}")
     prints = materialize_if_large(fingerprints(vectors, "key"), "prints")
-    leaders = prints.groupBy("print_a", "print_b").agg(F.expr("min(id) AS leader"))
-    members = materialize(lookup(prints, leaders, ["print_a", "print_b"]).select("leader", "id"), "members")
+    leaders = prints.groupBy(*PRINT).agg(F.expr("min(id) AS leader"))
+    members = materialize(lookup(prints, leaders, PRINT).select("leader", "id"), "members")
 
     distinct_sets = lookup(vectors, members.where("id = leader").select("id"), "id", "semi")
     colliding = overlaps(Comparison.within(_band_keys(distinct_sets, min_sim))).selectExpr("id AS user_id", "other_id")

@@ -150,7 +150,7 @@ class _Search:
         queries, index = self.comparison.short_queries(), self.comparison.index
         crowded = []
         if self.comparison.is_crowded:
-            index = materialize(thin_copies(index, self.k), "thinned")
+            index = thin_copies(index, self.k)
             crowded = keys_to_prune(index)
         lists = self._deepen(queries, index, crowded) if crowded else self._scan(queries, index)
         return lists.unionByName(self._rank_long_queries()) if self.comparison.has_long_queries else lists
