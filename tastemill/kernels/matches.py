@@ -70,14 +70,14 @@ def nearest(tile: Tile, k: int, measure: str, positive_only: bool, min_common: i
 def pair_overlaps(tile: Tile) -> Iterator[Columns]:
     """Per asked pair of vectors, their dot product and number of common keys within this shard.
 
-    The left entries pair an ``id`` with a ``key`` that names the other vector, and with itself.
+    The entries of a left row pair one ``owner`` with each ``key`` that names another vector, and with itself.
     """
-    is_own = tile.left["id"] == tile.left["key"]
+    is_own = tile.left["owner"] == tile.left["key"]
     for slab in tile.slabs():
         weights, own = tile.right["weight"][slab.right], is_own[slab.left]
         pair = np.repeat(np.arange(len(slab.entries)), tile.n_partners[slab.entries])
         yield {
-            "id": tile.left["id"][slab.entries],
+            "id": tile.left["owner"][slab.entries],
             "other_id": tile.left["key"][slab.entries],
             "n_common": np.bincount(pair, slab.total(own)[slab.cell_of], len(slab.entries)),
             "dot": np.bincount(pair, weights * slab.total(weights * own)[slab.cell_of], len(slab.entries)),

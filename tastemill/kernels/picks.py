@@ -26,10 +26,12 @@ class Factors(NamedTuple):
 
     @classmethod
     def of_similarities(cls, sims: np.ndarray) -> Factors:
+        """A similarity pulls with its sign and weighs by its size."""
         return cls(sims, np.abs(sims))
 
     @classmethod
     def of_deviations(cls, devs: np.ndarray) -> Factors:
+        """A deviation pulls by its value, and weighs the same even if it is 0."""
         return cls(devs, np.ones(len(devs)))
 
     def scattered(self, entries: np.ndarray, places: np.ndarray, size: int) -> Factors:

@@ -83,6 +83,7 @@ class BaselineModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> BaselineModel:
+        """One model from all valid rows."""
         users = user_means(ratings)
         return cls(users, item_deviations(with_deviations(ratings, users)))
 

@@ -25,6 +25,7 @@ class Binning:
 
     @property
     def bins_per_user(self) -> int:
+        """The number of bins that a user really joins."""
         return min(self.replication, self.n_bins)
 
     @property

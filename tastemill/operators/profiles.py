@@ -78,6 +78,7 @@ class Profiles:
 
     @property
     def n_users(self) -> int:
+        """The number of users with a current rating."""
         return round(self._summary.n_users)
 
     @property

@@ -45,6 +45,7 @@ class Catalogue:
 
     @classmethod
     def of(cls, movies: DataFrame, order: Sequence[Column | str] = ("item_id",)) -> Catalogue:
+        """The titled movies, placed in ``order``."""
         numbered = number_rows(movies.where("title IS NOT NULL"), order, "position")
         stored = materialize(numbered.select("position", "item_id", "title"), "catalogue")
         return cls(stored, stored.count())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import clip, jaccard_index
 from tastemill.kernels import matches
 from tastemill.operators.crowds import CrowdedIndex, keys_to_prune, thin_copies
-from tastemill.operators.joins import lookup, materialize_if_large, union_all
+from tastemill.operators.joins import fits_broadcast, lookup, materialize_if_large, union_all
 from tastemill.operators.rules import Rule
 from tastemill.operators.tiles import LIST_SCHEMA, cut_into_tiles, keep_best, pack_lists, unpack_lists
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES
@@ -40,6 +40,7 @@ class Extent:
 
     @classmethod
     def of(cls, vectors: DataFrame) -> Extent:
+        """Measure ``vectors`` in one pass."""
         keys = vectors.groupBy("key").agg(F.expr("count(*) AS degree"), F.expr("max(size) AS size"))
         return cls(*(value or 0 for value in keys.selectExpr("sum(degree)", "max(size)", "max(degree)").collect()[0]))
 
@@ -69,13 +70,16 @@ class Comparison:
 
     @property
     def is_crowded(self) -> bool:
+        """Whether some key may have too many entries to compare them all with each other."""
         return self.extent.largest_key > CROWD_SIZE.of(self.index.sparkSession)
 
     @property
     def has_long_queries(self) -> bool:
+        """Whether some query may be too long for a block."""
         return self.extent.longest_vector > self.block_limit
 
     def short_queries(self) -> DataFrame:
+        """The queries that fit a block. :meth:`long_overlaps` handles the others."""
         return self.queries.where(f"size <= {self.block_limit}") if self.has_long_queries else self.queries
 
     def long_overlaps(self, ascending_only: bool = False) -> DataFrame:
@@ -107,18 +111,29 @@ def overlaps(comparison: Comparison) -> DataFrame:
 
 
 def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``n_common`` and ``dot`` for the distinct pairs ``id, other_id`` that share a key, and each ``id`` with itself.
+    """``n_common`` and ``dot`` for the distinct pairs of two different vectors ``id, other_id`` that share a key.
 
     A pair costs as much as its ``other_id`` has keys, so that should name the shorter vector.
     """
-    asked = pairs.selectExpr("id", "explode(array(id, other_id)) AS key").distinct()
+    rows = _in_bounded_rows(pairs.where("id != other_id"))
+    asked = rows.selectExpr("row AS id", "id AS owner", "explode(array(id, other_id)) AS key").distinct()
     tiles = cut_into_tiles(materialize_if_large(asked, "pairs"), vectors.selectExpr("key AS id", "id AS key", "weight"))
-    parts = tiles.apply(matches.pair_overlaps, PAIR_OVERLAP_SCHEMA).where("n_common > 0")
+    parts = tiles.apply(matches.pair_overlaps, PAIR_OVERLAP_SCHEMA).where("n_common > 0 AND id != other_id")
     if tiles.max_shards == 1:
         return parts
     return parts.groupBy("id", "other_id").agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
 
 
+def _in_bounded_rows(pairs: DataFrame) -> DataFrame:
+    """Pairs with the matrix ``row`` that holds them: their ``id``, unless it has more pairs than fit a block."""
+    if fits_broadcast(pairs):
+        return pairs.withColumn("row", F.col("id"))
+    n_rows = F.expr(f"int(ceil(count(*) / {BLOCK_ENTRIES.of(pairs.sparkSession)})) AS n_rows")
+    busy = materialize(pairs.groupBy("id").agg(n_rows).where("n_rows > 1"), "busy")
+    row = F.expr("if(n_rows IS NULL, id, xxhash64(id, pmod(hash(other_id), n_rows)))")
+    return lookup(pairs, busy, "id").withColumn("row", row)
+
+
 def nearest(comparison: Comparison, k: int, rule: Rule) -> DataFrame:
     """Per query, its ``k`` best matches in the index other than itself.
 
@@ -147,6 +162,7 @@ class _Search:
     rule: Rule
 
     def run(self) -> DataFrame:
+        """The lists of all queries."""
         queries, index = self.comparison.short_queries(), self.comparison.index
         crowded = []
         if self.comparison.is_crowded:

@@ -34,9 +34,8 @@ def taste_segments(profiles: Profiles, n_bins: int = 10, seed: int = 0) -> DataF
     else:
         kmeans = KMeans(k=n_bins, maxIter=KMEANS_ITERATIONS, seed=seed, predictionCol="cluster")
         clustered = kmeans.fit(points).transform(points).drop("features")
-    return _balanced(
-        materialize(profiles.users.select("user_id").join(clustered, "user_id", "left"), "clusters"), n_bins, seed
-    )
+    everyone = materialize(profiles.users.select("user_id").join(clustered, "user_id", "left"), "clusters")
+    return _balanced(everyone, n_bins, seed)
 
 
 def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
@@ -47,9 +46,8 @@ def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
     entries = profiles.entries.where("unit_dev != 0").select("user_id", "item_id", "unit_dev")
 
     def gather(rows: DataFrame, key: str) -> DataFrame:
-        return materialize(
-            rows.groupBy(key).agg(*(F.expr(f"sum(unit_dev * {axis}) AS {axis}") for axis in AXES)), "embedding"
-        )
+        sums = (F.expr(f"sum(unit_dev * {axis}) AS {axis}") for axis in AXES)
+        return materialize(rows.groupBy(key).agg(*sums), "embedding")
 
     signs = (f"sign(xxhash64({seed}, '{axis}', item_id)) AS {axis}" for axis in AXES)
     users = gather(entries.selectExpr("*", *signs), "user_id")
@@ -70,9 +68,8 @@ def _whitened(users: DataFrame, centred: bool = False) -> DataFrame:
     turned = users.selectExpr(
         "user_id", *(f"{weighted_sum(column, shifted)} AS {axis}" for axis, column in zip(AXES, turn.T))
     )
-    measured = turned.selectExpr(
-        "*", f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in AXES)}), 1e-12) AS length"
-    )
+    squares = " + ".join(f"{axis} * {axis}" for axis in AXES)
+    measured = turned.selectExpr("*", f"greatest(sqrt({squares}), 1e-12) AS length")
     return measured.selectExpr("user_id", *(f"{axis} / length AS {axis}" for axis in AXES))
 
 

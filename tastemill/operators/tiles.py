@@ -27,7 +27,7 @@ from tastemill.functions.ratings import rank_key
 from tastemill.kernels.product import Columns, Tile
 from tastemill.operators.joins import count_rows, lookup, union_all
 from tastemill.operators.ranking import top_per_group
-from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES, core_count
+from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES, core_count, shuffle_partitions
 from tastemill.sources.scratch import materialize
 
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
@@ -36,7 +36,8 @@ cloudpickle.register_pickle_by_value(kernels)
 # To use idle cores, blocks are made smaller than they must be: down to this size, up to this number.
 MIN_BLOCK_ENTRIES = 2_000
 MAX_SMALL_BLOCKS = 64
-MAX_TASKS = 200_000
+# Tiles beyond this many per shuffle partition share tasks, which take them one after another.
+TASKS_PER_PARTITION = 4
 # The most partial lists of one row that are merged in a single step.
 MERGE_FAN_IN = 256
 
@@ -159,40 +160,55 @@ def _sharded(left: DataFrame, right: DataFrame, roster: DataFrame, per_scope: in
     """The general layout: a block gets the lists of its own keys, in as many shards as they need."""
     spark = left.sparkSession
     keys = [name for name in ("scope", "key_kind", "key") if name in left.columns]
-    degrees = materialize(right.groupBy(*keys).agg(F.expr("count(*) AS degree")), "degrees")
     blocks = materialize(_pack(left, [*keys, "block"], "left_"), "blocks")
+    degrees = _degrees(blocks, right, keys)
     grid = _shard_counts(blocks, degrees, keys)
     blocks_by_shards = dict(grid.groupBy("n_shards").count().collect()) or {1: 1}
 
     cut = right.withColumn("n_shards", F.explode(F.lit(sorted(blocks_by_shards))))
     cut = cut.selectExpr("*", f"int(pmod({shard_by}, n_shards)) AS shard")
     shards = _pack(cut, [*keys, "n_shards", "shard"], "right_")
+    met = _meet(lookup(blocks, grid, "block"), shards, degrees, keys, per_scope)
 
-    # The blocks and shards of a crowded key meet on a square of reducers, so many lanes wide, not on one.
-    crowd = CROWD_SIZE.of(spark)
-    lanes = degrees.where(f"degree > {crowd}").selectExpr(*keys, f"int(ceil(degree / {crowd})) AS lanes")
-    lanes = materialize(lanes, "lanes")
-    left_lists = lookup(lookup(blocks, grid, "block"), lanes, keys, skewed_like=blocks).selectExpr(
+    roster = lookup(roster, grid, "block").fillna({"n_shards": 1})
+    roster = roster.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+    rows = union_all([met, roster])
+    n_tiles = sum(n_shards * count for n_shards, count in blocks_by_shards.items())
+    n_tasks = min(n_tiles, TASKS_PER_PARTITION * max(shuffle_partitions(spark), core_count(spark)))
+    return Tiles(rows.repartition(n_tasks, "block", "shard"), max(blocks_by_shards))
+
+
+def _meet(blocks: DataFrame, shards: DataFrame, degrees: DataFrame, keys: list[str], n_blocks: int) -> DataFrame:
+    """Each block's list beside each shard's list of the same key.
+
+    The lists of a crowded key meet on a square of reducers, so many *lanes* wide, rather than on one.
+    """
+    crowd = CROWD_SIZE.of(blocks.sparkSession)
+    lanes = degrees.selectExpr(*keys, f"int(ceil(greatest(n_left, n_right) / {crowd})) AS lanes")
+    lanes = materialize(lanes.where("lanes > 1"), "lanes")
+    left = lookup(blocks, lanes, keys).selectExpr(
         "* EXCEPT (lanes)",
-        f"block % {per_scope} % coalesce(lanes, 1) AS block_lane",
+        f"block % {n_blocks} % coalesce(lanes, 1) AS block_lane",
         "explode(sequence(0, least(coalesce(lanes, 1), n_shards) - 1)) AS shard_lane",
     )
-    right_lists = lookup(shards, lanes, keys, skewed_like=right).selectExpr(
+    right = lookup(shards, lanes, keys).selectExpr(
         "* EXCEPT (lanes)",
         "shard % coalesce(lanes, 1) AS shard_lane",
-        f"explode(sequence(0, least(coalesce(lanes, 1), {per_scope}) - 1)) AS block_lane",
+        f"explode(sequence(0, least(coalesce(lanes, 1), {n_blocks}) - 1)) AS block_lane",
     )
-    met = left_lists.join(right_lists.hint("merge"), [*keys, "n_shards", "block_lane", "shard_lane"])
+    met = left.join(right.hint("merge"), [*keys, "n_shards", "block_lane", "shard_lane"])
+    return met.drop("block_lane", "shard_lane")
 
-    roster = lookup(roster, grid, "block").fillna({"n_shards": 1})
-    roster = roster.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
-    rows = union_all([met.drop("block_lane", "shard_lane"), roster])
-    n_tiles = sum(n_shards * count for n_shards, count in blocks_by_shards.items())
-    return Tiles(rows.repartition(min(n_tiles, MAX_TASKS), "block", "shard"), max(blocks_by_shards))
+
+def _degrees(blocks: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, its numbers of entries ``n_left`` and ``n_right``."""
+    sides = union_all([blocks.selectExpr(*keys, "size(left_id) AS n_left"), right.selectExpr(*keys, "1 AS n_right")])
+    totals = sides.groupBy(*keys).agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
+    return materialize(totals, "degrees")
 
 
 def _shard_counts(blocks: DataFrame, degrees: DataFrame, keys: list[str]) -> DataFrame:
     """``n_shards`` per block: a power of two, so that the right matrix is packed for only a few counts."""
-    loads = lookup(blocks.select(*keys, "block"), degrees, keys).groupBy("block").agg(F.expr("sum(degree) AS load"))
+    loads = lookup(blocks.select(*keys, "block"), degrees, keys).groupBy("block").agg(F.expr("sum(n_right) AS load"))
     needed = f"greatest(load / {SHARD_ENTRIES.of(blocks.sparkSession)}, 1)"
     return materialize(loads.selectExpr("block", f"shiftleft(1, int(ceil(log2({needed})))) AS n_shards"), "grid")

@@ -27,6 +27,7 @@ def statement(select: str, /, **steps: str) -> str:
 
 
 def union_all(*selects: str) -> str:
+    """The rows of all the SELECTs."""
     return "\nUNION ALL\n".join(f"SELECT * FROM ({select})" for select in selects)
 
 
@@ -36,6 +37,7 @@ def shifted(dev: str) -> str:
 
 
 def denoised(value: str) -> str:
+    """``value`` with floating-point residue around zero turned into 0."""
     return f"CASE WHEN abs({value}) < 1e-12 THEN 0 ELSE {value} END"
 
 
@@ -45,10 +47,12 @@ def utc(instant: str) -> str:
 
 
 def valid(table: str) -> str:
+    """The rows with both ids and a rating on the scale."""
     return f"SELECT * FROM {table} WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND {STAR_RATING}"
 
 
 def latest(table: str, recency: str = "rated_at DESC NULLS LAST", key: str = "user_id, item_id") -> str:
+    """The current valid row per key."""
     return f"{valid(table)} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {recency}, rating DESC) = 1"
 
 
@@ -101,6 +105,7 @@ def profiles(current: str = latest("ratings")) -> dict[str, str]:
 
 
 def neighbors(k: int, rule: str = "cosine") -> str:
+    """Each user's ``k`` nearest neighbours, from the step ``sims``."""
     sim, compared, qualifies = NEIGHBOR_RULES[rule]
     return f"""SELECT user_id, other_id,
                       CAST(row_number() OVER (PARTITION BY user_id ORDER BY {compared} DESC, other_id) AS INT)
@@ -116,6 +121,7 @@ def all_raters(rule: str) -> str:
 
 
 def similar_movies(k: int) -> str:
+    """Each movie's ``k`` most similar movies, from the step ``entries``."""
     return statement(
         f"""SELECT item_id, other_item_id,
                    CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(sim, 9) DESC, other_item_id) AS INT)
@@ -152,19 +158,23 @@ def best_per_user(scored: str, n: int | str, key: str = "user_id") -> str:
 
 
 def unpadded(field: str) -> str:
+    """The field without characters up to the space at either end."""
     return rf"regexp_replace({field}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
 def typed(field: str, pattern: str, sql_type: str) -> str:
+    """The field's value if it fits the pattern and the type, else null."""
     text = unpadded(field)
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
 
 
 def as_id(field: str) -> str:
+    """An integer that fits 64 bits."""
     return typed(field, "[+-]?[0-9]+", "BIGINT")
 
 
 def as_decimal(field: str) -> str:
+    """A number in plain decimal notation."""
     return typed(field, "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE")
 
 

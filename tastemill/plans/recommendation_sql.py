@@ -12,6 +12,7 @@ def unseen(owners: str = "users", seen: str = "entries") -> str:
 
 
 def lists(scored: str, n: int) -> str:
+    """Each user's list of ``n`` from a SELECT of scored candidates."""
     return f"SELECT {LIST_COLUMNS} FROM ({sql.best_per_user(scored, n)})"
 
 

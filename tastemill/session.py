@@ -20,6 +20,7 @@ class Setting:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in force in a session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

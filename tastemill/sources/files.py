@@ -18,6 +18,7 @@ class FileSystem:
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -28,6 +29,7 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_json(self, path: str) -> Any:
+        """The content of one JSON file."""
         stream = self._fs.open(self._path(path))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -49,9 +51,11 @@ class FileSystem:
             raise FileExistsError(f"could not publish {target}: another writer got there first")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set a file's modification time, on file systems that allow it."""
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 
     def make_folder(self, path: str) -> str:
+        """Make a folder unless it exists, and return its path."""
         self._fs.mkdirs(self._path(path))
         return path
 

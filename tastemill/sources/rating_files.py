@@ -31,6 +31,7 @@ class IdSpace:
     n_movies: int = 10_000_000_000
 
     def holds_row(self) -> Column:
+        """Whether the row's ids lie in this space."""
         return F.expr(f"user_id BETWEEN 1 AND {self.n_users} AND item_id BETWEEN 1 AND {self.n_movies}")
 
 

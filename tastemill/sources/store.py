@@ -41,6 +41,7 @@ class Table:
 
     @property
     def stored_schema(self) -> StructType:
+        """The columns of the table's files."""
         return StructType.fromDDL(f"{self.schema}, version BIGINT").toNullable()
 
 

@@ -37,7 +37,7 @@ TRENDS = Table(
     "window_start DATE, chart_rank INT, item_id BIGINT, n_raters BIGINT, avg_rating DOUBLE",
     newest("window_start", "chart_rank"),
 )
-# A request has a request_id and no rating; a rating has it the other way round.
+# An event has either a request_id or a rating.
 EVENTS = Table("events", "request_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, micros BIGINT")
 FEEDBACK = Table(
     "feedback",

@@ -115,7 +115,8 @@ def test_pair_overlaps(rng):
     expected = [
         (a, b, dense["n_common"][a, b] * 1.0, dense["cosine"][a, b]) for a, b in np.argwhere(~np.isnan(asked)).tolist()
     ]
-    found = output(matches.pair_overlaps(tile_of(entries(asked), entries(matrix.T))))
+    pairs = entries(asked)
+    found = output(matches.pair_overlaps(tile_of(pairs | {"owner": pairs["id"]}, entries(matrix.T))))
     assert_same_rows([(a, b, float(n_common), float(dot)) for a, b, n_common, dot in found], expected)
 
 
