@@ -45,19 +45,23 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 0, in an ``order`` that has no ties.
 
-    The rows are sorted across tasks. Only one count per task and group is then summed up.
+    The rows are sorted across tasks. Only one count per task is collected, to learn where each one starts.
     """
     ordered = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    stamped = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS piece", "monotonically_increasing_id() AS stamp"),
-        "sorted",
-    )
-    pieces = stamped.groupBy(*by, "piece").agg(F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS n"))
-    groups = by or [F.lit(0)]
-    rows_before = F.sum("n").over(Window.partitionBy(*groups).orderBy("piece")) - F.col("n")
-    shifts = pieces.select(*by, "piece", (rows_before - F.col("first_stamp")).alias("shift"))
-    numbered = lookup(stamped, shifts, [*by, "piece"], "inner")
-    return numbered.selectExpr(*frame.columns, f"stamp + shift AS {name}")
+    stamped = ordered.selectExpr("*", "spark_partition_id() AS piece", "monotonically_increasing_id() AS stamp")
+    stamped = materialize(stamped, "sorted")
+    pieces = sorted(stamped.groupBy("piece").agg(F.min("stamp"), F.count("*")).collect())
+
+    shifts, rows_before = [0] * (pieces[-1].piece + 1 if pieces else 1), 0
+    for piece, first_stamp, n_rows in pieces:
+        shifts[piece] = rows_before - first_stamp
+        rows_before += n_rows
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[piece]"
+    numbered = stamped.selectExpr(*frame.columns, f"stamp + {shift} AS {name}")
+    if not by:
+        return numbered
+    starts = numbered.groupBy(*by).agg(F.min(name).alias("group_start"))
+    return lookup(numbered, starts, by, "inner").selectExpr(*frame.columns, f"{name} - group_start AS {name}")
 
 
 def count_up(frame: DataFrame, stop: str, name: str) -> DataFrame:

@@ -47,8 +47,7 @@ class Catalogue:
     def of(cls, movies: DataFrame, order: Sequence[Column | str] = ("item_id",)) -> Catalogue:
         """The titled movies, placed in ``order``."""
         numbered = number_rows(movies.where("title IS NOT NULL"), order, "position")
-        stored = materialize(numbered.select("position", "item_id", "title"), "catalogue")
-        return cls(stored, stored.count())
+        return cls(numbered.select("position", "item_id", "title"), numbered.count())
 
     def positions_of(self, entries: DataFrame) -> DataFrame:
         """The entries whose movie is on offer, with its ``position``."""
