@@ -87,6 +87,14 @@ def lookup(
     return salted_join(facts, table, keys, how, hot_keys(witness, keys))
 
 
+def lookup_expanded(facts: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` for exploded ``facts``, whose size the optimizer underestimates.
+
+    Unless the table is broadcast, they are written first, so that the join is planned by their true size.
+    """
+    return lookup(facts if fits_broadcast(table) else materialize(facts, "expanded"), table, on, "inner")
+
+
 def split_by(frame: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """The rows of ``frame`` whose key is among ``keys``, and the others."""
     return lookup(frame, keys, on, "semi"), lookup(frame, keys, on, "anti")

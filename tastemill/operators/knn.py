@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import denoise, has_ids, or_zero, ratio
 from tastemill.kernels.votes import neighbor_votes
 from tastemill.operators.bins import Binning
-from tastemill.operators.joins import fits_broadcast, large_groups, lookup, split_by, spread
+from tastemill.operators.joins import large_groups, lookup, lookup_expanded, split_by, spread
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.rules import COSINE, Rule
 from tastemill.operators.tiles import cut_into_tiles
-from tastemill.sources.scratch import materialize
 
 # Votes come from asking each neighbour if lists are this short, or a movie has this many times as
 # many raters as a list has neighbours. Otherwise it is cheaper to intersect the two.
@@ -69,9 +68,7 @@ class KnnModel:
     def _ask_neighbors(self, asked: DataFrame, opinions: DataFrame) -> DataFrame:
         """Look up every neighbour's opinion: ``k`` rows per pair, however many raters the movie has."""
         voters = neighbor_rows(lookup(asked, self.lists, "user_id", "inner"))
-        if not fits_broadcast(opinions):
-            voters = materialize(voters, "voters")
-        return lookup(voters, opinions, ["other_id", "item_id"], "inner")
+        return lookup_expanded(voters, opinions, ["other_id", "item_id"])
 
     def _match_raters(self, asked: DataFrame, opinions: DataFrame) -> DataFrame:
         """Intersect the user's list with the movie's few raters: no row but for an actual vote."""

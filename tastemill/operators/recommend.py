@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.picks import best_movies, best_viewers
-from tastemill.operators.joins import lookup, materialize_if_large, union_all
+from tastemill.operators.joins import lookup, lookup_expanded, materialize_if_large, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.neighbors import neighbor_lists, neighbor_rows
 from tastemill.operators.profiles import Profiles
@@ -55,7 +55,7 @@ class Catalogue:
 
     def describe(self, picks: DataFrame) -> DataFrame:
         """``picks`` with ``item_id`` and ``title`` in place of ``position``."""
-        return lookup(picks, self.movies, "position", "inner").drop("position")
+        return lookup_expanded(picks, self.movies, "position").drop("position")
 
 
 def recommend(
@@ -97,7 +97,7 @@ def answer_requests(requests: DataFrame, model: KnnModel, catalogue: Catalogue)
     askers = model.profiles.users.join(wishes.groupBy("user_id").agg(F.max("quota").alias("quota")), "user_id")
     picks = _pick(model, askers, catalogue, max_quota=wishes.agg(F.max("quota")).collect()[0][0] or 1)
     slots = count_up(wishes, "quota", "slot").selectExpr("*", "int(slot + 1) AS rec_rank")
-    answers = [lookup(slots, picks, ["user_id", "rec_rank"], "inner"), _picks_for_strangers(wishes, model.profiles)]
+    answers = [lookup_expanded(slots, picks, ["user_id", "rec_rank"]), _picks_for_strangers(wishes, model.profiles)]
     return catalogue.describe(union_all(answers)).select("request_id", *LIST_COLUMNS)
 
 
