@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number Spark setting. Settings change how work is cut up, never the results."""
+    """A whole-number Spark setting. Settings change how work is cut up, never an exact result."""
 
     key: str
     default: int
