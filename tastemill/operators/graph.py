@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup, materialize_if_large, union_all
+from tastemill.operators.joins import lookup, salt_counts, salted_join, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.linear import solve
 from tastemill.operators.neighbors import neighbor_rows
-from tastemill.session import GROUP_ROWS
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import Passes, materialize
 
 # The share of a user's influence that passes on to their neighbours.
 DAMPING = 0.85
@@ -57,37 +52,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each contraction every node merges into whichever of itself and its peers draws the lowest lot. The
     graph shrinks by a constant share in expectation, however long its chains are (Bögeholz, Brand, Todor).
-    Once a count shows that the links left over fit a task, that task saves the last few contractions.
+    A label is one of its component's nodes.
     """
-    links, merges = materialize(links, "links"), []
-    for draw in count():
+    passes, merges = Passes(links.sparkSession), []
+    with passes.next():
+        links = materialize(links, "links")
+    while not links.isEmpty():
         choices = links.selectExpr("node", "explode(array(node, peer)) AS choice")
-        luckiest = F.expr(f"min_by(choice, xxhash64({draw}, choice)) AS label")
-        merges.append(materialize_if_large(choices.groupBy("node").agg(luckiest), "merge"))
-        half_merged = lookup(links, merges[-1], "node").selectExpr("peer AS node", "label AS peer")
-        merged = lookup(half_merged, merges[-1], "node", skewed_like=links).selectExpr("label AS node", "peer")
-        links = materialize(merged.where("node != peer").distinct(), "links")
-        if links.count() <= GROUP_ROWS.of(links.sparkSession):
-            break
-    labels = _label_leftovers(links)
+        luckiest = F.expr(f"min_by(choice, xxhash64({len(merges)}, choice)) AS label")
+        merges.append(materialize(choices.groupBy("node").agg(luckiest), "merge"))
+        with passes.next():
+            # Links go both ways, so their two ends are hot alike.
+            salts = salt_counts(links, ["node"])
+            turned = salted_join(links, merges[-1], ["node"], "left", salts).selectExpr("peer AS node", "label AS peer")
+            merged = salted_join(turned, merges[-1], ["node"], "left", salts).selectExpr("label AS node", "peer")
+            links = materialize(merged.where("node != peer").distinct(), "links")
+    labels = merges.pop() if merges else links.toDF("node", "label")
     for merge in reversed(merges):
-        relabelled = lookup(merge, materialize(labels.toDF("label", "final"), "labels"), "label")
-        labels = relabelled.selectExpr("node", "coalesce(final, label) AS label")
+        with passes.next():
+            relabelled = lookup(merge, labels.toDF("label", "final"), "label")
+            labels = materialize(relabelled.selectExpr("node", "coalesce(final, label) AS label"), "labels")
     return labels
 
 
-def _label_leftovers(links: DataFrame) -> DataFrame:
-    def lowest_reachable(table: pa.Table) -> pa.Table:
-        nodes, (ends, other_ends) = np.unique([table["node"], table["peer"]], return_inverse=True)
-        roots = np.arange(len(nodes))
-        while (roots[ends] != roots[other_ends]).any():
-            np.minimum.at(roots, roots[ends], roots[other_ends])
-            roots = roots[roots]
-        return pa.table({"node": nodes, "label": nodes[roots]})
-
-    return links.groupBy(F.lit("leftovers")).applyInArrow(lowest_reachable, "node BIGINT, label BIGINT")
-
-
 def influence(model: KnnModel) -> DataFrame:
     """Each user's PageRank, scaled to a mean of 1, where users endorse neighbours in proportion to positive ``sim``.
 

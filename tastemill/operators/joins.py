@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+import re
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 from tastemill.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, core_count, shuffle_partitions
 from tastemill.sources.scratch import materialize
 
-# A key beyond this many holds less than a thousandth of the rows, and joins unsalted.
-MAX_SALTED_KEYS = 1_000
+# The rows of all hot keys together are cut into about this many salted parts per shuffle partition.
+PARTS_PER_PARTITION = 4
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -22,9 +24,10 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    """Whether ``frame`` is small enough for Spark to broadcast it of its own accord."""
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return estimated_bytes(frame) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def materialize_if_large(frame: DataFrame, label: str) -> DataFrame:
@@ -73,18 +76,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` onto ``facts``, whose keys may be hot.
 
-    A table that passes the size check is broadcast. Otherwise the join shuffles, with the rows of
-    each hot key dealt over all reducers and the table's rows for that key copied to each of them.
+    Spark chooses how to join. Where it will have to shuffle, the rows of each hot key are dealt over as
+    many reducers as their number calls for, and the table's rows for that key are copied to each of them.
 
     ``skewed_like`` names a frame that has the keys of ``facts`` and is cheaper to scan for hot ones.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
-    witness = facts if skewed_like is None else skewed_like
-    return salted_join(facts, table, keys, how, hot_keys(witness, keys))
+    salts = None if fits_broadcast(table) else salt_counts(facts if skewed_like is None else skewed_like, keys)
+    return salted_join(facts, table, keys, how, salts)
 
 
 def lookup_expanded(facts: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -100,25 +101,34 @@ def split_by(frame: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, Dat
     return lookup(frame, keys, on, "semi"), lookup(frame, keys, on, "anti")
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. A frame small enough to broadcast has none that matter."""
+def salt_counts(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``n_salts`` per ``key_hash`` of the hot keys, in proportion to their rows. None if no key is hot.
+
+    Every key in it has more rows than one part, so it has at most ``PARTS_PER_PARTITION`` rows per shuffle partition.
+    """
     if fits_broadcast(frame):
-        return []
+        return None
     spark = frame.sparkSession
-    threshold = max(HOT_KEY_ROWS.of(spark), shuffle_partitions(spark))
-    counts = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(f"count >= {threshold}")
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
+    counts = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    frequent = materialize(counts.where(f"count > {HOT_KEY_ROWS.of(spark)}"), "key_counts")
+    n_rows, largest = frequent.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    part_rows = max(HOT_KEY_ROWS.of(spark), math.ceil(n_rows / (PARTS_PER_PARTITION * shuffle_partitions(spark))))
+    if largest <= part_rows:
+        return None
+    return frequent.where(f"count > {part_rows}").selectExpr("key_hash", f"int(ceil(count / {part_rows})) AS n_salts")
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: DataFrame | None) -> DataFrame:
+    """The join behind :func:`lookup`, for callers that reuse one answer of :func:`salt_counts`."""
+    if salts is None:
+        return facts.join(table, list(keys), how)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
 
+    def with_salt(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        counted = side.withColumn("key_hash", key_hash).join(F.broadcast(salts), "key_hash", "left")
+        return counted.withColumn("salt", salt(F.coalesce("n_salts", F.lit(1)))).drop("key_hash", "n_salts")
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
-    """The shuffle join behind :func:`lookup`, for callers that reuse one answer of :func:`hot_keys`."""
-    if not hot:
-        return facts.join(table, list(keys), how)
-    n_salts, types = shuffle_partitions(facts.sparkSession), dict(facts.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
     # The partition number separates identical rows, and is also the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), row_hash(facts)), F.lit(n_salts))
-    salted = facts.withColumn("salt", F.when(is_hot, salt).otherwise(0))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    dealt = with_salt(facts, lambda n_salts: F.pmod(F.hash(F.spark_partition_id(), row_hash(facts)), n_salts))
+    copied = with_salt(table, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")

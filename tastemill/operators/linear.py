@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import fits_broadcast, hot_keys, salted_join, union_all
-from tastemill.sources.scratch import materialize
+from tastemill.operators.joins import fits_broadcast, salt_counts, salted_join, union_all
+from tastemill.sources.scratch import Passes, materialize
 
 # Multiplications by the matrix that run as one Spark plan, between two writes of the state.
 STEPS_PER_CYCLE = 10
@@ -45,11 +45,12 @@ def solve(constants: DataFrame, links: DataFrame, key: Sequence[str], tolerance:
     state = constants.selectExpr(*key, "0D AS value", "double(constant) AS step_0")
     steps = [f"step_{number}" for number in range(STEPS_PER_CYCLE + 1)]
     reliefs = [f"{step} - {following}" for step, following in zip(steps, steps[1:])]
-    goal, stalled = None, False
+    goal, stalled, cycles = None, False, Passes(constants.sparkSession)
     for _ in range(MAX_CYCLES):
         for step, following in zip(steps, steps[1:]):
             state = matrix.multiply(state, step, following)
-        state = materialize(state, "cycle")
+        with cycles.next():
+            state = materialize(state, "cycle")
 
         gram = gram_matrix(state, [steps[0], *reliefs])
         goal = tolerance**2 * gram[0, 0] if goal is None else goal
@@ -78,14 +79,12 @@ class _Matrix:
         self._key = list(key)
         loops = nodes.selectExpr(*key, *(f"{name} AS to_{name}" for name in key), "0D AS weight", "true AS is_loop")
         self._links = materialize(union_all([links, loops]), "links")
-        self._is_small, self._hot = fits_broadcast(self._links), hot_keys(self._links, key)
+        self._is_small, self._salts = fits_broadcast(self._links), salt_counts(self._links, key)
 
     def multiply(self, state: DataFrame, source: str, target: str) -> DataFrame:
         """``state`` with the new column ``target``: the matrix times the column ``source``."""
-        if self._is_small:
-            flows = state.join(F.broadcast(self._links), self._key)
-        else:
-            flows = salted_join(self._links, state.hint("shuffle_hash"), self._key, "inner", self._hot)
+        nodes = state if self._is_small else state.hint("shuffle_hash")
+        flows = salted_join(self._links, nodes, self._key, "inner", self._salts)
         carried = [f"'{name}', max({name}) FILTER (WHERE is_loop)" for name in state.columns if name not in self._key]
         columns = F.expr(f"named_struct({', '.join(carried)}, '{target}', sum(weight * {source})) AS columns")
         arrived = flows.groupBy(*(F.expr(f"to_{name} AS {name}") for name in self._key)).agg(columns)

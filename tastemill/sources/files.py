@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,23 +57,20 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         return path
 
-    def folder_until_exit(self, parent: str, name: str) -> str:
-        """Make a new folder that is removed when this application exits."""
-        folder = self._new_folder(parent, name)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
 
-    @contextmanager
-    def temporary_folder(self, parent: str, name: str) -> Iterator[str]:
-        """Make a new folder that is removed at the end of the ``with`` block."""
-        folder = self._new_folder(parent, name)
-        try:
-            yield folder
-        finally:
-            self._fs.delete(self._path(folder), True)
+class OwnFolder(FileSystem):
+    """A folder that this run makes, and therefore may remove. Nothing may exist at its path yet."""
 
-    def _new_folder(self, parent: str, name: str) -> str:
-        folder = f"{parent.rstrip('/')}/{name}"
-        if self.exists(folder):
-            raise FileExistsError(f"{folder} exists already")
-        return self.make_folder(folder)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already")
+        self.path = self.make_folder(path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when this application exits."""
+        self._fs.deleteOnExit(self._path(self.path))

@@ -2,11 +2,11 @@
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and tells the optimizer
 its true size. Each application works in a folder of its own making, which goes when it exits.
+Only a local session may leave the setting out; it then works in its ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.sources.files import FileSystem
+from tastemill.sources.files import OwnFolder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _setting_up = threading.Lock()
@@ -29,8 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -38,8 +37,9 @@ def _run_folder(spark: SparkSession) -> str:
         shared = _shared_folder(spark)
         run = (spark.sparkContext.applicationId, shared)
         if run not in _run_folders:
-            name = f"tastemill-{uuid.uuid4().hex}"
-            _run_folders[run] = FileSystem(spark, shared).folder_until_exit(shared, name)
+            folder = OwnFolder(spark, f"{shared.rstrip('/')}/tastemill-{uuid.uuid4().hex}")
+            folder.remove_at_exit()
+            _run_folders[run] = folder.path
         return _run_folders[run]
 
 
@@ -48,16 +48,42 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Let the scratch tables made inside the ``with`` block go at its end, as a long-running job must."""
-    parent = _run_folder(spark)
-    with FileSystem(spark, parent).temporary_folder(parent, f"scope-{uuid.uuid4().hex}") as folder:
-        token = _scope_folder.set(folder)
-        try:
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    try:
+        with _writing_to(folder.path):
+            yield
+    finally:
+        folder.remove()
+
+
+class Passes:
+    """The scratch tables of a loop. Those of a pass can be read in the next one, and go when that ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: OwnFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass. It must write all that later passes need."""
+        folder = OwnFolder(self._spark, scratch_path(self._spark, "pass"))
+        with _writing_to(folder.path):
             yield
-        finally:
-            _scope_folder.reset(token)
+        if self._previous is not None:
+            self._previous.remove()
+        self._previous = folder
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -15,21 +15,33 @@ from tests.settings import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     spark = session.build_session("tastemill-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def tables_dir() -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(tables_dir) -> str:
+    return f"{tables_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(tables_dir) -> str:
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,7 @@ from tastemill.sources.tables import read_table
 from tests.brute_force import Dense, held_out
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import write_tables
-from tests.settings import configured
+from tests.settings import AS_IF_HUGE, configured
 
 
 def test_movies_that_tie_only_after_rounding_are_ordered_by_id(spark, tmp_path):
@@ -35,10 +35,10 @@ def test_movies_that_tie_only_after_rounding_are_ordered_by_id(spark, tmp_path):
     assert_matches_sql(lists, recommendation_sql.BASELINE_LISTS, data_dir)
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 200, 10_000])
-def test_a_long_chain_is_one_component(spark, rows_per_task):
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["default", "huge"])
+def test_a_long_chain_is_one_component(spark, settings):
     chain = spark.range(3000).where("id != 1000").selectExpr("stack(2, id, id + 1, id + 1, id) AS (node, peer)")
-    with configured(spark, {GROUP_ROWS.key: rows_per_task}):
+    with configured(spark, settings):
         label_of = dict(rows_of(connected_components(chain)))
     assert Counter(label_of.values()) == {label_of[0]: 1001, label_of[3000]: 2000}
 

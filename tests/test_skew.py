@@ -13,7 +13,7 @@ from tastemill import session
 from tastemill.operators import ranking, search, tiles
 from tastemill.operators.bins import Binning
 from tastemill.operators.crowds import CrowdedIndex, keys_to_prune, thin_copies
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, salt_counts
 from tastemill.operators.neighbors import find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.rules import COSINE, JACCARD, POSITIVE_COSINE
@@ -152,6 +152,14 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
 
 
+def test_every_hot_key_gets_salts_by_its_count(spark, as_if_huge):
+    # Key 0 has 500 rows, 1,200 keys have 25 each, and 100 keys have one.
+    facts = spark.range(30_600).selectExpr("CASE WHEN id < 500 THEN 0 WHEN id < 30500 THEN id div 25 ELSE id END AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": 1_000}):
+        salts = salt_counts(facts, ["key"])
+    assert_same_rows(salts.groupBy("n_salts").count(), [(50, 1), (3, 1_200)])
+
+
 def test_rows_are_numbered_across_tasks(spark):
     rows = spark.range(500).selectExpr("id", "int(id >= 100) AS part")
     with configured(spark, FIXED_PARTITIONS):

@@ -9,7 +9,7 @@ import pytest
 from tastemill.session import concurrently
 from tastemill.sources import store as store_module
 from tastemill.sources.files import FileSystem
-from tastemill.sources.scratch import materialize, scratch_path, scratch_scope
+from tastemill.sources.scratch import Passes, materialize, scratch_path, scratch_scope
 from tastemill.sources.store import Store, Table, newest, publish, read_published, summed
 from tests.comparing import assert_same_rows
 
@@ -82,6 +82,16 @@ def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
     assert not FileSystem(spark, name).exists(name) and lasting.count() == 3
 
 
+def test_a_loop_keeps_only_the_tables_of_its_last_pass(spark):
+    passes, state, files = Passes(spark), spark.range(3), []
+    for _ in range(3):
+        with passes.next():
+            state = materialize(state.selectExpr("2 * id AS id"), "state")
+        files.append(state.inputFiles()[0])
+    assert [FileSystem(spark, name).exists(name) for name in files] == [False, False, True]
+    assert_same_rows(state, [(0,), (8,), (16,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
