@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from tastemill.llm.columns import quoted
+
 # Text that a task works on at once. Its scratch arrays are up to some twenty times as large.
 SLICE_BYTES = 4 * 2**20
 
@@ -38,7 +40,7 @@ def map_rows(
     ``compute`` takes one array per input and returns one per result. A result replaces a carried column of its name.
     """
     added = StructType.fromDDL(results)
-    carried = [f"`{name}`" for name in carry if name.lower() not in added.names]
+    carried = [quoted(name) for name in carry if name.lower() not in added.names]
     schema = StructType([*frame.select(*carried).schema, *added])
     n_inputs = len(inputs)
 
@@ -46,8 +48,12 @@ def map_rows(
         for rows in slices(batches):
             yield pa.record_batch([*rows.columns[n_inputs:], *compute(*rows.columns[:n_inputs])], names=schema.names)
 
-    columns = [*inputs, *carried]
-    return frame.select(*columns).toDF(*(f"c{place}" for place in range(len(columns)))).mapInArrow(run, schema)
+    return by_position(frame.select(*inputs, *carried)).mapInArrow(run, schema)
+
+
+def by_position(frame: DataFrame) -> DataFrame:
+    """``frame`` with its columns numbered, as ``mapInArrow`` cannot take names that repeat or have a dot."""
+    return frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
 
 
 def concatenate(lists: pa.ListArray, parts: pa.ListArray) -> pa.ListArray:

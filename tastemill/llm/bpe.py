@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import concatenate, map_rows, slices
-from tastemill.llm.columns import text_or_empty
+from tastemill.llm.batches import by_position, concatenate, map_rows, slices
+from tastemill.llm.columns import quoted, text_or_empty
 from tastemill.llm.vocabulary import Vocabulary
 from tastemill.operators.joins import union_all
 from tastemill.session import shuffle_partitions
@@ -57,10 +57,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for rows in slices(batches):
             yield rows.append_column("decoded", vocabulary.decode(rows.column(0).fill_null([])))
 
-    others = encoded.drop("decoded")
-    ids_first = others.select("token_ids", *(f"`{name}`" for name in others.drop("token_ids").columns))
-    schema = ids_first.withColumn("decoded", F.lit(None).cast("string")).schema
-    return ids_first.mapInArrow(decode_rows, schema).select(*(f"`{name}`" for name in others.columns), "decoded")
+    kept = encoded.drop("decoded").columns
+    names = ["token_ids", *(name for name in kept if name != "token_ids")]
+    ids_first = by_position(encoded.select(*map(quoted, names)))
+    decoded = ids_first.mapInArrow(decode_rows, ids_first.withColumn("decoded", F.lit(None).cast("string")).schema)
+    return decoded.toDF(*names, "decoded").select(*map(quoted, kept), "decoded")
 
 
 def halve(spelled: str, height: int) -> list[str]:

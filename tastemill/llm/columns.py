@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null as the empty string."""
     return F.coalesce(F.col("text"), F.lit(""))
