@@ -32,9 +32,9 @@ N_RANGES = 10
 N_SHARDS = 8
 BATCH_ROWS = 32
 MIN_STEPS = 20
-LEARNING_RATE = 0.3
-# The pull towards zero per step, on the weight and on the vector of each feature in the batch.
-DECAY = np.array([0.01] + [0.5] * RANK, np.float32)
+# For a feature's weight and for its factors: the size of a step, and the pull towards zero in every step that it joins.
+LEARNING_RATE = np.array([0.2] + [0.1] * RANK, np.float32)
+DECAY = np.array([0.01] + [0.2] * RANK, np.float32)
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,", "!?", "#*$%&|<>", string.punctuation, "\n")
 _IN_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES], np.int64)
