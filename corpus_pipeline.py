@@ -25,7 +25,7 @@ from tastemill.sources.scratch import materialize
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that no quality rule rejects. Null and empty texts are too short, and go."""
-    return Cascade.fit(docs).keep(docs)
+    return Cascade.fit(docs).keep(spread(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked fingerprints, one row with the lowest id. Texts without words are one group."""
-    return drop_near_copies(spread(docs), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, repeats included: its token ids, with digests of them and of their decoded text. Null has no tokens."""
-    return queries.encode_with_digests(spread(docs))
+    return queries.encode_with_digests(docs)
 
 
 STAGES = [
