@@ -9,21 +9,14 @@ import numpy as np
 from tastemill.kernels.product import Columns, Slab, Tile, rank_key
 
 
-def _carried(tile: Tile, slab: Slab) -> Iterator[np.ndarray]:
-    """Per crowded key that the entries carry along: each cell's term, NaN unless both sides have it."""
-    for name in tile.right:
-        if name.startswith("crowd_"):
-            yield tile.left[name][slab.any_left] * tile.right[name][slab.any_right]
-
-
 def _dot(tile: Tile, slab: Slab) -> np.ndarray:
     listed = slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right])
-    return listed + sum(np.where(np.isnan(terms), 0.0, terms) for terms in _carried(tile, slab))
+    return listed + tile.carried_overlap(slab.any_left, slab.any_right)[0]
 
 
 def _n_common(tile: Tile, slab: Slab) -> np.ndarray:
-    listed = slab.total(tile.left["counts"][slab.left] if "counts" in tile.left else None)
-    return listed + sum(~np.isnan(terms) for terms in _carried(tile, slab))
+    listed = slab.total(tile.right["counts"][slab.right] if "counts" in tile.right else None)
+    return listed + tile.carried_overlap(slab.any_left, slab.any_right)[1]
 
 
 def _similarity(tile: Tile, slab: Slab, measure: str) -> np.ndarray:
@@ -35,8 +28,10 @@ def _similarity(tile: Tile, slab: Slab, measure: str) -> np.ndarray:
 
 def overlaps(tile: Tile, ascending_only: bool) -> Iterator[Columns]:
     """Dot product and number of common keys of the vectors that share a key."""
+    if ascending_only:
+        tile.keep_upper_triangle()
     for slab in tile.slabs():
-        cells = {
+        yield {
             "scope": np.full(len(slab.row), tile.scope, np.int32),
             "id": slab.row_ids[slab.row],
             "other_id": tile.col_ids[slab.col],
@@ -45,8 +40,6 @@ def overlaps(tile: Tile, ascending_only: bool) -> Iterator[Columns]:
             "n_common": _n_common(tile, slab),
             "dot": _dot(tile, slab),
         }
-        wanted = cells["id"] < cells["other_id"] if ascending_only else slice(None)
-        yield {name: values[wanted] for name, values in cells.items()}
 
 
 def nearest(tile: Tile, k: int, measure: str, positive_only: bool, min_common: int) -> Iterator[Columns]:

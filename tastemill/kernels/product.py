@@ -7,6 +7,7 @@ in columns prefixed ``left_`` and ``right_``, and the records of the roster in c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,6 @@ from tastemill.functions.ratings import RANK_UNITS
 SLAB_PRODUCTS = 1 << 16
 # Cells in the scratch table through which the products of a slab find their sums.
 SLAB_CELLS = 1 << 22
-# No score's rank key is further from zero than this.
-KEY_REACH = 1 << 33
 
 Columns = dict[str, np.ndarray | pa.Array]
 
@@ -47,7 +46,7 @@ def _flatten(table: pa.Table, prefix: str) -> dict[str, np.ndarray]:
     entries = {name.removeprefix(prefix): pc.list_flatten(table[name]) for name in names}
     for name in {"key", "key_kind"}.intersection(table.column_names):
         entries[name] = table[name].take(pc.list_parent_indices(table[f"{prefix}id"]))
-    return {name: values.to_numpy() for name, values in entries.items()}
+    return {name: values if name == "carried" else values.to_numpy() for name, values in entries.items()}
 
 
 def _key_codes(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> list[np.ndarray]:
@@ -75,8 +74,9 @@ class Tile:
         left_keys, right_keys = _key_codes(left, right)
 
         order = _stable_order(right_keys)
-        self.right = {name: values[order] for name, values in right.items()}
+        self.right = {name: values.take(order) for name, values in right.items()}
         self.col_ids, self.col_of = _factorize(self.right["id"])
+        self._right_keys = right_keys[order]
 
         roster = table.select([name for name in table.column_names if name.startswith("roster_")])
         roster = roster.filter(pc.is_valid(roster["roster_id"]))
@@ -99,6 +99,35 @@ class Tile:
         widened = np.union1d(self.col_ids, ids)
         self.col_ids, self.col_of = widened, np.searchsorted(widened, self.col_ids)[self.col_of]
 
+    def keep_upper_triangle(self) -> None:
+        """Let each row meet only the columns with a higher id than its own."""
+        order = np.lexsort((self.col_of, self._right_keys))
+        self.right, self.col_of = {name: values[order] for name, values in self.right.items()}, self.col_of[order]
+        bases, ends = np.append(self._right_keys, 0) * len(self.col_ids), self.first_partner + self.n_partners
+        lowest = bases[self.first_partner] + np.searchsorted(self.col_ids, self.row_ids, "right")[self.row_of]
+        self.first_partner = np.clip(np.searchsorted(bases[:-1] + self.col_of, lowest), self.first_partner, ends)
+        self.n_partners = ends - self.first_partner
+
+    def carried_overlap(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray | int, np.ndarray | int]:
+        """Dot product and number of common keys in what the vectors of these pairs of entries carry along."""
+        if "carried" not in self.right:
+            return 0, 0
+        theirs, (keys, codes, weights) = self.right["carried"].take(right).combine_chunks(), self._carried_by_rows
+        pair, (key, weight) = theirs.value_parent_indices().to_numpy(), map(np.asarray, theirs.flatten().flatten())
+        wanted = self.row_of[left[pair]] * (len(keys) + 1) + pc.index_in(key, keys).fill_null(len(keys)).to_numpy()
+        found = np.searchsorted(codes[:-1], wanted)
+        shared = codes[found] == wanted
+        return np.bincount(pair, shared * weight * weights[found], len(left)), np.bincount(pair, shared, len(left))
+
+    @cached_property
+    def _carried_by_rows(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The keys that the roster carries, and its weights under rising codes of row and key, before an end mark."""
+        lists = self.roster["carried"].combine_chunks()
+        key, weights = map(np.asarray, lists.flatten().flatten())
+        keys, slots = _factorize(key)
+        codes = lists.value_parent_indices().to_numpy() * (len(keys) + 1) + slots
+        return pa.array(keys), np.append(codes, -1), np.append(weights, 0.0)
+
     def partners(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each of the given left entries beside each right entry of the same key."""
         counts = self.n_partners[entries]
@@ -170,8 +199,11 @@ class Slab:
         self, row: np.ndarray, col: np.ndarray, keys: np.ndarray, quota: np.ndarray | int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row and column of each row's best candidates, in order, and their number per row."""
-        # One integer per candidate sorts by row, then highest key, then lowest column.
-        codes = np.sort((row * 2 * KEY_REACH + KEY_REACH - keys) * self._n_cols + col)
+        # One integer per candidate sorts by row, then highest key, then lowest column. Keys too wide are ranked.
+        lags = keys.max(initial=0) - keys
+        if (int(lags.max(initial=0)) + 1) * len(self.row_ids) * self._n_cols >= 2**63:
+            lags = np.unique(lags, return_inverse=True)[1]
+        codes = np.sort((row * (lags.max(initial=0) + 1) + lags) * self._n_cols + col)
         places, kept = self.leading(row, quota)
         return np.repeat(np.arange(len(kept)), kept), codes[places] % self._n_cols, kept
 

@@ -4,27 +4,22 @@ Comparing all raters of such a movie with each other would take quadratic time.
 are ranked by how much the movie weighs in their vector, and a search meets only the first of them,
 along with everyone it meets through other movies. That bounds the similarity of anyone not met. Lists
 that beat the bound are final, and the other searches look deeper (the threshold algorithm of Fagin,
-Lotem and Naor). Similarities are always whole, as each entry carries its vector's crowded weights.
+Lotem and Naor). Similarities are always whole, as each entry carries its vector's crowded weights along,
+in one sparse list however many keys are crowded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import NOISE
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import number_rows, top_per_group
 from tastemill.operators.rules import Rule
-from tastemill.session import CROWD_SIZE
+from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE
 from tastemill.sources.scratch import materialize
 
-# Every pruned key widens every entry by one value. Further crowded keys are searched in full.
-MAX_PRUNED_KEYS = 16
-# A key is worth pruning if it alone costs this share of what all smaller keys cost together.
-WORTHWHILE_SHARE = 0.25
 # Copies of one vector are worth removing from this share of a crowd on.
 COPIES_SHARE = 0.1
 
@@ -59,61 +54,75 @@ def thin_copies(index: DataFrame, k: int) -> DataFrame:
     return materialize(lookup(index, surplus, [*scope, "id"], "anti"), "thinned")
 
 
-def keys_to_prune(index: DataFrame) -> list[int]:
-    """The few crowded keys that dominate the cost of a search."""
-    degrees = materialize(index.groupBy("key").agg(F.expr("count(*) AS degree")), "degrees")
-    crowded = degrees.where(f"degree > {CROWD_SIZE.of(index.sparkSession)}")
-    largest = crowded.orderBy(F.desc("degree"), "key").limit(MAX_PRUNED_KEYS).collect()
-    cost_of_smaller = degrees.selectExpr("sum(pow(degree, 2))").first()[0]
-    n_worthwhile = 0
-    for place, (_, degree) in enumerate(largest, 1):
-        cost_of_smaller -= degree**2
-        if degree**2 >= WORTHWHILE_SHARE * cost_of_smaller:
-            n_worthwhile = place
-    return [key for key, _ in largest[:n_worthwhile]]
+def crowded_keys(index: DataFrame) -> DataFrame | None:
+    """A table of every ``key`` with more entries than make a crowd, and its ``degree``. None if there is none."""
+    degrees = index.groupBy("key").agg(F.expr("count(*) AS degree"))
+    crowded = materialize(degrees.where(f"degree > {CROWD_SIZE.of(index.sparkSession)}"), "crowded")
+    return None if crowded.isEmpty() else crowded
 
 
 def _scope(vectors: DataFrame) -> list[str]:
     return ["scope"] if "scope" in vectors.columns else []
 
 
-class CrowdedIndex:
+class Carriers:
+    """An index whose vectors carry their weights on the crowded ``keys`` along, so that no product needs those keys.
+
+    ``entries`` marks the entries concerned as ``is_carried``. A vector whose entries, each with that list, would
+    outgrow a block carries nothing: such a guest account is simply met under all of its keys.
+    """
+
+    def __init__(self, index: DataFrame, keys: DataFrame):
+        self._keys, self._vector = keys.select("key"), [*_scope(index), "id"]
+        limit = BLOCK_ENTRIES.of(index.sparkSession)
+        short = self.roster(index.where(f"size <= {limit}"))
+        self._lists = short.where(f"size * size(carried) <= {limit}").drop("size")
+        by_key = lookup(index, self._keys.withColumn("is_crowded", F.lit(True)), "key")
+        marked = lookup(by_key, self._lists.selectExpr(*self._vector, "true AS carries"), self._vector, skewed_like=index)
+        is_carried = "coalesce(is_crowded AND carries, false) AS is_carried"
+        self.entries = materialize(marked.selectExpr(*index.columns, is_carried), "marked")
+
+    def on_crowded_keys(self, vectors: DataFrame) -> DataFrame:
+        """The entries of ``vectors`` whose key is crowded."""
+        return lookup(vectors, self._keys, "key", "semi")
+
+    def roster(self, vectors: DataFrame) -> DataFrame:
+        """Per vector, which must fit a block, the list ``carried`` of its crowded ``key, weight`` by rising key."""
+        carried = F.expr("sort_array(collect_list(struct(bigint(key) AS key, weight))) AS carried")
+        return materialize(self.on_crowded_keys(vectors).groupBy(*self._vector, "size").agg(carried), "carried")
+
+    def mean_length(self) -> float:
+        """How many weights a carrying vector carries on average."""
+        return self._lists.selectExpr("avg(size(carried))").first()[0] or 1.0
+
+    def loaded(self, entries: DataFrame) -> DataFrame:
+        """Some of :attr:`entries` as a right matrix. A carried one only introduces its vector, and adds no term."""
+        return lookup(entries, self._lists, self._vector).selectExpr(
+            "* EXCEPT (weight, is_carried, carried)",
+            "if(is_carried, 0D, weight) AS weight",
+            "double(NOT is_carried) AS counts",
+            "coalesce(carried, array()) AS carried",
+        )
+
+
+class CrowdedIndex(Carriers):
     """An index whose crowded keys can be read to any depth, strongest entries of either sign first."""
 
-    def __init__(self, index: DataFrame, keys: Sequence[int], rule: Rule):
+    def __init__(self, index: DataFrame, keys: DataFrame, rule: Rule):
+        super().__init__(index, keys)
         self._rule = rule
-        self._carried = {f"crowd_{slot}": key for slot, key in enumerate(keys)}
-        self._is_crowded = f"key IN ({', '.join(map(str, keys))})"
         self._scope = _scope(index)
-        self._lists = [*self._scope, "key", "side"]
-
-        self._entries = materialize(self.carry(index), "carrying")
+        self._sides = [*self._scope, "key", "side"]
         strength = "abs(weight)" if rule.measure == "cosine" else "-size"
-        crowd = self._entries.where(self._is_crowded).selectExpr(
-            "*", "int(sign(weight)) AS side", f"{strength} AS strength"
-        )
-        self._ranked = number_rows(crowd, [F.round("strength", 12).desc(), "id"], "depth", by=self._lists)
-
-    def carry(self, vectors: DataFrame) -> DataFrame:
-        """Add to every entry its vector's weight on each crowded key, NaN where it has none."""
-        weights = [F.expr(f"max(weight) FILTER (WHERE key = {key}) AS {name}") for name, key in self._carried.items()]
-        carried = materialize(vectors.where(self._is_crowded).groupBy("id").agg(*weights), "carried")
-        return lookup(vectors, carried, "id").fillna(float("nan"), list(self._carried))
-
-    def as_queries(self, carrying: DataFrame) -> DataFrame:
-        """Let the entries of crowded keys only introduce pairs, as their terms are carried."""
-        return carrying.selectExpr(
-            "* EXCEPT (weight)",
-            f"if({self._is_crowded}, 0D, weight) AS weight",
-            f"double(NOT {self._is_crowded}) AS counts",
-        )
+        crowd = self.entries.where("is_carried").selectExpr("*", "int(sign(weight)) AS side", f"{strength} AS strength")
+        self._ranked = number_rows(crowd, [F.round("strength", 12).desc(), "id"], "depth", by=self._sides)
 
     def read_to(self, depth: int) -> DataFrame:
         """The index with each crowded list cut off after ``depth`` entries."""
-        strongest = self._ranked.where(f"depth < {depth}").select(*self._entries.columns)
-        return self._entries.where(f"NOT {self._is_crowded}").unionByName(strongest)
+        strongest = self._ranked.where(f"depth < {depth}").select(*self.entries.columns)
+        return self.loaded(materialize(self.entries.where("NOT is_carried").union(strongest), "heads"))
 
-    def unsettled(self, carrying: DataFrame, lists: DataFrame, depth: int, k: int) -> DataFrame:
+    def unsettled(self, queries: DataFrame, lists: DataFrame, depth: int, k: int) -> DataFrame:
         """The ``id`` of each query whose list could still admit a vector beyond ``depth``."""
         last = lists.where(f"size(scores) = {k}").selectExpr(
             "id", f"scores[{k - 1}] AS last_score", f"other_ids[{k - 1}] AS last_id"
@@ -123,19 +132,19 @@ class CrowdedIndex:
         settled = (bound < last_score) | wins_tie | F.expr(f"n_crowded < {self._rule.min_common}")
         if self._rule.positive_only:
             settled |= bound == 0
-        verdicts = self._bounds(carrying, depth).join(last, "id", "left")
+        verdicts = self._bounds(queries, depth).join(last, "id", "left")
         return verdicts.where(~F.coalesce(settled, F.lit(False))).select("id").distinct()
 
     def _ceilings(self, depth: int) -> DataFrame:
         """Per list: the first id cut off, and the greatest strength cut off, overall and below that id."""
-        cuts = self._ranked.where(f"depth = {depth}").selectExpr(*self._lists, "id AS cut_id")
-        rest = lookup(self._ranked.where(f"depth >= {depth}"), materialize(cuts, "cuts"), self._lists, "inner")
-        ceilings = rest.groupBy(*self._lists, "cut_id").agg(
+        cuts = self._ranked.where(f"depth = {depth}").selectExpr(*self._sides, "id AS cut_id")
+        rest = lookup(self._ranked.where(f"depth >= {depth}"), materialize(cuts, "cuts"), self._sides, "inner")
+        ceilings = rest.groupBy(*self._sides, "cut_id").agg(
             F.expr("max(strength) AS ceiling"), F.expr("max(strength) FILTER (WHERE id < cut_id) AS early_ceiling")
         )
         return materialize(ceilings, "ceilings")
 
-    def _bounds(self, carrying: DataFrame, depth: int) -> DataFrame:
+    def _bounds(self, queries: DataFrame, depth: int) -> DataFrame:
         """Per query: the most that a vector not met can score, overall and with an id below ``cut_id``."""
 
         def share(strength: str) -> str:
@@ -143,9 +152,8 @@ class CrowdedIndex:
                 return f"if(sign(weight) = side, abs(weight) * {strength}, NULL)"
             return f"if({strength} IS NULL, NULL, 1 / (size + greatest(-{strength} - n_crowded, 0)))"
 
-        n_crowded = " + ".join(f"int(NOT isnan({name}))" for name in self._carried)
-        asking = carrying.where(self._is_crowded).selectExpr("*", f"{n_crowded} AS n_crowded")
-        open_lists = lookup(asking, self._ceilings(depth), [*self._scope, "key"], "inner")
+        asking = self.on_crowded_keys(queries).withColumn("n_crowded", F.count("*").over(Window.partitionBy(self._vector)))
+        open_lists = lookup(asking, self._ceilings(depth), [*self._scope, "key"], "inner", skewed_like=queries)
         return open_lists.groupBy(*self._scope, "id", "n_crowded").agg(
             F.expr(f"coalesce(sum({share('ceiling')}), 0) AS bound"),
             F.expr(f"coalesce(sum({share('early_ceiling')}), 0) AS early_bound"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import clip, jaccard_index
 from tastemill.kernels import matches
-from tastemill.operators.crowds import CrowdedIndex, keys_to_prune, thin_copies
+from tastemill.operators.crowds import CrowdedIndex, crowded_keys, thin_copies
 from tastemill.operators.joins import fits_broadcast, lookup, materialize_if_large, union_all
 from tastemill.operators.rules import Rule
 from tastemill.operators.tiles import LIST_SCHEMA, cut_into_tiles, keep_best, pack_lists, unpack_lists
@@ -117,7 +117,9 @@ def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     rows = _in_bounded_rows(pairs.where("id != other_id"))
     asked = rows.selectExpr("row AS id", "id AS owner", "explode(array(id, other_id)) AS key").distinct()
-    tiles = cut_into_tiles(materialize_if_large(asked, "pairs"), vectors.selectExpr("key AS id", "id AS key", "weight"))
+    asked = materialize_if_large(asked, "pairs")
+    needed = lookup(vectors, asked.selectExpr("key AS id").distinct(), "id", "semi")
+    tiles = cut_into_tiles(asked, materialize_if_large(needed.selectExpr("key AS id", "id AS key", "weight"), "needed"))
     parts = tiles.apply(matches.pair_overlaps, PAIR_OVERLAP_SCHEMA).where("n_common > 0 AND id != other_id")
     if tiles.max_shards == 1:
         return parts
@@ -164,36 +166,41 @@ class _Search:
     def run(self) -> DataFrame:
         """The lists of all queries."""
         queries, index = self.comparison.short_queries(), self.comparison.index
-        crowded = []
+        crowded = None
         if self.comparison.is_crowded:
             index = thin_copies(index, self.k)
-            crowded = keys_to_prune(index)
-        lists = self._deepen(queries, index, crowded) if crowded else self._scan(queries, index)
+            crowded = crowded_keys(index) if self.k + FIRST_DEPTH < self.comparison.extent.largest_key else None
+        lists = self._scan(queries, index) if crowded is None else self._deepen(queries, index, crowded)
         return lists.unionByName(self._rank_long_queries()) if self.comparison.has_long_queries else lists
 
-    def _scan(self, queries: DataFrame, index: DataFrame) -> DataFrame:
+    def _scan(self, queries: DataFrame, index: DataFrame, roster: DataFrame | None = None) -> DataFrame:
         """Compare each query with every vector that the index lists under one of its keys."""
         unused = "size" if self.rule.measure == "cosine" else "weight"
         n_scopes, n_entries = self.comparison.n_scopes, self.comparison.extent.n_entries
-        tiles = cut_into_tiles(queries.drop(unused), index.drop(unused), at_most=n_entries, n_scopes=n_scopes)
+        tiles = cut_into_tiles(
+            queries.drop(unused), index.drop(unused), roster=roster, at_most=n_entries, n_scopes=n_scopes
+        )
         schema = LIST_SCHEMA + (", n_commons ARRAY<BIGINT>" if self.rule.min_common > 1 else "")
         lists = tiles.apply(partial(matches.nearest, k=self.k, **vars(self.rule)), schema)
         return lists if tiles.max_shards == n_scopes == 1 else self._merge(unpack_lists(lists), tiles.max_shards)
 
-    def _deepen(self, queries: DataFrame, index: DataFrame, crowded: list[int]) -> DataFrame:
-        """Read the crowded lists only as deep as each query needs for a list that is provably final."""
+    def _deepen(self, queries: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Read the crowded lists only as deep as each query needs for a list that is provably final.
+
+        Queries that need so much that carrying weights would cost more than it saves get a plain scan.
+        """
         crowd = CrowdedIndex(index, crowded, self.rule)
-        queries = crowd.carry(queries)
-        depth = self.k + FIRST_DEPTH
+        depth, break_even = self.k + FIRST_DEPTH, self.comparison.extent.largest_key / crowd.mean_length()
         finished = []
-        while True:
-            lists = materialize(self._scan(crowd.as_queries(queries), crowd.read_to(depth)), "lists")
+        while depth < break_even:
+            lists = materialize(self._scan(queries, crowd.read_to(depth), crowd.roster(queries)), "lists")
             unsettled = materialize(crowd.unsettled(queries, lists, depth, self.k), "unsettled")
             if unsettled.isEmpty():
                 return union_all([*finished, lists])
             finished.append(lists.join(unsettled, "id", "anti"))
             queries = materialize(lookup(queries, unsettled, "id", "semi"), "queries")
             depth *= DEEPENING
+        return union_all([*finished, self._scan(queries, index)])
 
     def _rank_long_queries(self) -> DataFrame:
         scored = self.comparison.long_overlaps().withColumn("score", overlap_similarity(self.rule.measure))

@@ -9,6 +9,7 @@ in it, so its kernel can finish them and return only the best few per row.
 Both matrices have the columns ``id`` and ``key``, and may have two more that entries must agree in:
 the flag ``key_kind`` tells unrelated keys of equal value apart, and each ``scope``, numbered from 0
 and of about equal size, is a product of its own. Further columns travel along. None may hold a null.
+Right entries may have a list ``carried`` (see ``operators.crowds``), whose length counts towards a tile's size.
 """
 
 import math
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from tastemill import kernels
 from tastemill.functions.ratings import rank_key
 from tastemill.kernels.product import Columns, Tile
-from tastemill.operators.joins import count_rows, lookup, union_all
+from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.ranking import top_per_group
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES, core_count, shuffle_partitions
 from tastemill.sources.scratch import materialize
@@ -107,14 +108,15 @@ def cut_into_tiles(
 ) -> Tiles:
     """Lay out the product of ``left`` and ``right`` over their keys.
 
-    In a product without scopes, ``roster`` can hold one record per ``id`` of the left matrix. It reaches
+    ``roster`` can hold one record per ``id``, and ``scope`` if any, of the left matrix. It reaches
     every shard of that row's block, even where the row has no term. If the records hold lists,
     ``roster_entries`` bounds their total length. A small ``at_most``, a known bound for the entries of
     either matrix, spares counting them. A column's shard is ``shard_by`` modulo the number of shards.
     """
     spark = left.sparkSession
     one_shard = SHARD_ENTRIES.of(spark) * n_scopes
-    n_left, n_right = (at_most, at_most) if at_most is not None and at_most <= one_shard else count_rows(left, right)
+    is_bounded = at_most is not None and at_most <= one_shard and "carried" not in right.columns
+    n_left, n_right = (at_most, at_most) if is_bounded else _count_entries(left, right)
     is_small = n_right <= one_shard and n_left <= 2 * one_shard
     n_blocks = max(
         min(core_count(spark), n_left // MIN_BLOCK_ENTRIES, MAX_SMALL_BLOCKS),
@@ -124,20 +126,34 @@ def cut_into_tiles(
     per_scope = math.ceil(n_blocks / n_scopes)
 
     left, right = _standardized(left), _standardized(right)
-    left = left.selectExpr("*", f"scope * {per_scope} + pmod(hash(id), {per_scope}) AS block")
+    block = F.expr(f"scope * {per_scope} + pmod(hash(bigint(id)), {per_scope}) AS block")
+    left = left.select("*", block)
     roster = left.select("id").limit(0) if roster is None else roster
-    records = (f"{name} AS roster_{name}" for name in roster.columns)
-    roster = roster.selectExpr("0 AS scope", f"pmod(hash(bigint(id)), {per_scope}) AS block", *records)
+    records = [F.col(name).alias(f"roster_{name}") for name in roster.columns if name != "scope"]
+    roster = _scoped(roster).select("scope", block, *records)
     if is_small:
         return _unsharded(left, right, roster, n_scopes, per_scope)
     return _sharded(left, right, roster, per_scope, shard_by)
 
 
+def _load(right: DataFrame) -> str:
+    """What a row of the right matrix counts as in ``n_right``."""
+    return "1 + size(carried) AS n_right" if "carried" in right.columns else "1 AS n_right"
+
+
+def _count_entries(left: DataFrame, right: DataFrame) -> tuple[int, int]:
+    sides = union_all([left.selectExpr("1 AS n_left"), right.selectExpr(_load(right))])
+    return sides.selectExpr("coalesce(sum(n_left), 0)", "coalesce(sum(n_right), 0)").collect()[0]
+
+
+def _scoped(frame: DataFrame) -> DataFrame:
+    return frame if "scope" in frame.columns else frame.withColumn("scope", F.lit(0))
+
+
 def _standardized(matrix: DataFrame) -> DataFrame:
     """The matrix with a ``scope``, and with ids and keys of one width, so that equal ones hash alike."""
     others = [name for name in matrix.columns if name not in ("id", "key", "scope")]
-    scope = "scope" if "scope" in matrix.columns else "0 AS scope"
-    return matrix.selectExpr("bigint(id) AS id", "bigint(key) AS key", scope, *others)
+    return _scoped(matrix).selectExpr("bigint(id) AS id", "bigint(key) AS key", "scope", *others)
 
 
 def _pack(entries: DataFrame, by: list[str], prefix: str) -> DataFrame:
@@ -202,7 +218,7 @@ def _meet(blocks: DataFrame, shards: DataFrame, degrees: DataFrame, keys: list[s
 
 def _degrees(blocks: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, its numbers of entries ``n_left`` and ``n_right``."""
-    sides = union_all([blocks.selectExpr(*keys, "size(left_id) AS n_left"), right.selectExpr(*keys, "1 AS n_right")])
+    sides = union_all([blocks.selectExpr(*keys, "size(left_id) AS n_left"), right.selectExpr(*keys, _load(right))])
     totals = sides.groupBy(*keys).agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
     return materialize(totals, "degrees")
 

@@ -52,7 +52,8 @@ def knn_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Dat
 
 def knn_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair of users, the second one's place in the first one's list of ten."""
-    return look_up_neighbors(read_table(spark, data_dir, "pair_requests"), find_neighbors(_profiles(spark, data_dir)))
+    pairs = read_table(spark, data_dir, "pair_requests")
+    return look_up_neighbors(pairs, find_neighbors(_profiles(spark, data_dir), users=pairs))
 
 
 def knn_jaccard_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,29 @@ def test_nearest(rng, k, measure, positive_only, min_common):
     assert_same_rows(listed(found), best_cells(sims, allowed, k))
 
 
+@many_matrices
+@given(generators, st.sampled_from([1.0, 50.0, 1e9]))
+def test_best_cells_for_scores_of_any_size_and_sign(rng, scale):
+    scores = rng.integers(-4, 5, rng.integers(1, 14, 2)) * scale
+    rows, cols = (entries(np.ones((size, 1))) for size in scores.shape)
+    found = []
+    for slab in tile_of(rows, cols).slabs():
+        row, col, lengths = slab.best(slab.row, slab.col, product.rank_key(scores[slab.row_ids[slab.row], slab.col]), 3)
+        found.append(slab.lists(lengths, cols=col, scores=scores[slab.row_ids[row], col]))
+    assert_same_rows(listed(found), best_cells(scores, np.ones_like(scores), 3))
+
+
+@many_matrices
+@given(generators)
+def test_overlaps_multiply_one_triangle(rng):
+    matrix = sparse(rng, *rng.integers(1, 14, 2))
+    dense, tile = similarities(matrix), tile_of(entries(matrix), entries(matrix))
+    upper = np.triu(dense["n_common"], 1)
+    found = [(*row[1:3], int(row[5]), float(row[6])) for row in output(matches.overlaps(tile, ascending_only=True))]
+    assert_same_rows(found, [(a, b, upper[a, b], dense["cosine"][a, b]) for a, b in np.argwhere(upper).tolist()])
+    assert tile.n_partners.sum() == upper.sum()
+
+
 @many_matrices
 @given(generators)
 def test_pair_overlaps(rng):
