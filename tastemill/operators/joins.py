@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,12 +62,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def count_rows(*frames: DataFrame) -> tuple[int, ...]:
-    """The number of rows of each frame, from a single job."""
-    tagged = union_all(frame.selectExpr(f"{place} AS source") for place, frame in enumerate(frames))
-    return tuple(tagged.selectExpr(*(f"count_if(source = {place})" for place in range(len(frames)))).collect()[0])
-
-
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -122,13 +117,32 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """The join behind :func:`lookup`, for callers that reuse one answer of :func:`salt_counts`."""
     if salts is None:
         return facts.join(table, list(keys), how)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
+    return _dealt(facts, keys, salts).join(_copied(table, facts, keys, salts), [*keys, "salt"], how).drop("salt")
+
+
+@contextmanager
+def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of one table after another. ``facts`` are salted, shuffled and sorted only once."""
+    salts = salt_counts(facts, keys)
+    dealt, on = (facts, list(keys)) if salts is None else (_dealt(facts, keys, salts), [*keys, "salt"])
+    dealt = dealt.repartition(shuffle_partitions(facts.sparkSession), *on).sortWithinPartitions(*on).persist()
+    try:
+        yield lambda table: dealt.join(table if salts is None else _copied(table, facts, keys, salts), on).drop("salt")
+    finally:
+        dealt.unpersist()
 
-    def with_salt(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        counted = side.withColumn("key_hash", key_hash).join(F.broadcast(salts), "key_hash", "left")
-        return counted.withColumn("salt", salt(F.coalesce("n_salts", F.lit(1)))).drop("key_hash", "n_salts")
 
+def _dealt(facts: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
     # The partition number separates identical rows, and is also the same on a retry.
-    dealt = with_salt(facts, lambda n_salts: F.pmod(F.hash(F.spark_partition_id(), row_hash(facts)), n_salts))
-    copied = with_salt(table, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    lot = F.hash(F.spark_partition_id(), row_hash(facts))
+    return _with_salt(facts, F.xxhash64(*keys), salts, F.pmod(lot, "n_salts"))
+
+
+def _copied(table: DataFrame, facts: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys))
+    return _with_salt(table, key_hash, salts, F.expr("explode(sequence(0, n_salts - 1))"))
+
+
+def _with_salt(side: DataFrame, key_hash: Column, salts: DataFrame, salt: Column) -> DataFrame:
+    counted = side.withColumn("key_hash", key_hash).join(F.broadcast(salts), "key_hash", "left")
+    return counted.fillna(1, ["n_salts"]).withColumn("salt", salt).drop("key_hash", "n_salts")

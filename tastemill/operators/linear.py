@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import fits_broadcast, salt_counts, salted_join, union_all
+from tastemill.operators.joins import repeated_lookup, union_all
 from tastemill.sources.scratch import Passes, materialize
 
-# Multiplications by the matrix that run as one Spark plan, between two writes of the state.
+# Multiplications by the matrix whose results are combined at once.
 STEPS_PER_CYCLE = 10
 MAX_CYCLES = 200
 
@@ -41,29 +42,27 @@ def solve(constants: DataFrame, links: DataFrame, key: Sequence[str], tolerance:
     these steps that leaves the least residual (restarted GMRES). Only their Gram matrix is collected.
     Should that stall, the plain sum of the steps takes over, which always converges.
     """
-    matrix = _Matrix(constants, links, key)
+    spark = constants.sparkSession
     state = constants.selectExpr(*key, "0D AS value", "double(constant) AS step_0")
     steps = [f"step_{number}" for number in range(STEPS_PER_CYCLE + 1)]
-    reliefs = [f"{step} - {following}" for step, following in zip(steps, steps[1:])]
-    goal, stalled, cycles = None, False, Passes(constants.sparkSession)
-    for _ in range(MAX_CYCLES):
-        for step, following in zip(steps, steps[1:]):
-            state = matrix.multiply(state, step, following)
-        with cycles.next():
-            state = materialize(state, "cycle")
-
-        gram = gram_matrix(state, [steps[0], *reliefs])
-        goal = tolerance**2 * gram[0, 0] if goal is None else goal
-        mix = np.linalg.lstsq(gram[1:, 1:], gram[1:, 0], rcond=1e-14)[0]
-        stalled = stalled or _squared_residual(gram, mix) > 0.9 * gram[0, 0]
-        mix = np.ones(STEPS_PER_CYCLE) if stalled else mix
-        state = state.selectExpr(
-            *key,
-            f"value + {weighted_sum(mix, steps[:-1])} AS value",
-            f"step_0 - ({weighted_sum(mix, reliefs)}) AS step_0",
-        )
-        if _squared_residual(gram, mix) <= goal and gram_matrix(state, ["step_0"])[0, 0] <= goal:
-            return state.drop("step_0")
+    reliefs = [f"{step} - {following}" for step, following in pairwise(steps)]
+    goal, stalled, cycles = None, False, Passes(spark)
+    with repeated_lookup(materialize(links, "links"), key) as along_links:
+        for _ in range(MAX_CYCLES):
+            with cycles.next():
+                state = _with_steps(state, along_links, key, steps)
+            gram = gram_matrix(state, [steps[0], *reliefs])
+            goal = tolerance**2 * gram[0, 0] if goal is None else goal
+            mix = np.linalg.lstsq(gram[1:, 1:], gram[1:, 0], rcond=1e-14)[0]
+            stalled = stalled or _squared_residual(gram, mix) > 0.9 * gram[0, 0]
+            mix = np.ones(STEPS_PER_CYCLE) if stalled else mix
+            state = state.selectExpr(
+                *key,
+                f"value + {weighted_sum(mix, steps[:-1])} AS value",
+                f"step_0 - ({weighted_sum(mix, reliefs)}) AS step_0",
+            )
+            if _squared_residual(gram, mix) <= goal and gram_matrix(state, ["step_0"])[0, 0] <= goal:
+                return state.drop("step_0")
     raise ArithmeticError(f"no convergence within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
@@ -72,20 +71,14 @@ def _squared_residual(gram: np.ndarray, mix: np.ndarray) -> float:
     return combination @ gram @ combination
 
 
-class _Matrix:
-    """The links, with one more from every node to itself that carries its earlier columns along."""
-
-    def __init__(self, nodes: DataFrame, links: DataFrame, key: Sequence[str]):
-        self._key = list(key)
-        loops = nodes.selectExpr(*key, *(f"{name} AS to_{name}" for name in key), "0D AS weight", "true AS is_loop")
-        self._links = materialize(union_all([links, loops]), "links")
-        self._is_small, self._salts = fits_broadcast(self._links), salt_counts(self._links, key)
-
-    def multiply(self, state: DataFrame, source: str, target: str) -> DataFrame:
-        """``state`` with the new column ``target``: the matrix times the column ``source``."""
-        nodes = state if self._is_small else state.hint("shuffle_hash")
-        flows = salted_join(self._links, nodes, self._key, "inner", self._salts)
-        carried = [f"'{name}', max({name}) FILTER (WHERE is_loop)" for name in state.columns if name not in self._key]
-        columns = F.expr(f"named_struct({', '.join(carried)}, '{target}', sum(weight * {source})) AS columns")
-        arrived = flows.groupBy(*(F.expr(f"to_{name} AS {name}") for name in self._key)).agg(columns)
-        return arrived.select(*self._key, "columns.*")
+def _with_steps(
+    state: DataFrame, along_links: Callable[[DataFrame], DataFrame], key: Sequence[str], steps: Sequence[str]
+) -> DataFrame:
+    """``state`` with every later one of ``steps``, each the matrix times the one before. A link carries one number."""
+    vectors = [state.selectExpr(*key, f"{steps[0]} AS amount")]
+    for _ in steps[1:]:
+        arrived = along_links(vectors[-1]).groupBy(*(F.col(f"to_{name}").alias(name) for name in key))
+        vectors.append(materialize(arrived.agg(F.expr("sum(weight * amount) AS amount")), "step"))
+    named = (vector.withColumnRenamed("amount", step) for vector, step in zip(vectors[1:], steps[1:]))
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("value", *steps))
+    return materialize(union_all([state, *named]).groupBy(*key).agg(*totals), "cycle")

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill import session
-from tastemill.operators import ranking, search, tiles
+from tastemill.operators import all_raters, ranking, search, tiles
 from tastemill.operators.bins import Binning
-from tastemill.operators.crowds import CrowdedIndex, keys_to_prune, thin_copies
-from tastemill.operators.joins import lookup, salt_counts
+from tastemill.operators.crowds import CrowdedIndex, crowded_keys, thin_copies
+from tastemill.operators.joins import lookup, repeated_lookup, salt_counts
 from tastemill.operators.neighbors import find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.rules import COSINE, JACCARD, POSITIVE_COSINE
@@ -54,10 +54,11 @@ def test_only_blockbusters_are_left_to_prune_once_copies_are_thinned(spark, prof
     with configured(spark, SMALL_CROWDS):
         thinned = thin_copies(profiles.vectors(), k=3)
         assert thinned.where("id >= 1000").select("id").distinct().count() == 4
-        assert keys_to_prune(thinned) == [1, 2]
+        assert_same_rows(crowded_keys(thinned).select("key"), [(1,), (2,)])
 
 
-def test_pruned_searches_are_exact(spark, crowded_dir, profiles, monkeypatch):
+@pytest.mark.parametrize("settings", [SMALL_CROWDS, {**AS_IF_HUGE, session.BLOCK_ENTRIES.key: 8}], ids=["small", "huge"])
+def test_pruned_searches_are_exact(spark, crowded_dir, profiles, monkeypatch, settings):
     monkeypatch.setattr(search, "FIRST_DEPTH", 1)
     monkeypatch.setattr(search, "DEEPENING", 6)
     dense, binning = Dense(crowded_dir), Binning(5, 2)
@@ -71,7 +72,7 @@ def test_pruned_searches_are_exact(spark, crowded_dir, profiles, monkeypatch):
     def search_with(rule, binning):
         return neighbor_rows(find_neighbors(profiles, 3, rule, binning=binning))
 
-    with configured(spark, SMALL_CROWDS):
+    with configured(spark, settings):
         found = compute_all({case: partial(search_with, *case) for case in cases})
     for case, sims in cases.items():
         assert_same_rows(found[case].result(), dense.neighbors(3, sims))
@@ -89,9 +90,9 @@ def test_a_blockbuster_is_read_only_at_its_head(ratings_of, rule):
         if rule is COSINE
         else profiles.vectors().withColumn("weight", F.lit(1.0))
     )
-    crowd = CrowdedIndex(vectors, [-1], rule)
+    crowd = CrowdedIndex(vectors, vectors.sparkSession.sql("SELECT -1L AS key"), rule)
     lists = search.nearest(profiles.comparison(), 3, rule)
-    assert crowd.unsettled(crowd.carry(vectors), lists, depth=10, k=3).isEmpty()
+    assert crowd.unsettled(vectors, lists, depth=10, k=3).isEmpty()
 
 
 @pytest.mark.parametrize("settings", [SMALL_CROWDS, AS_IF_HUGE])
@@ -108,6 +109,51 @@ def test_pooled_raters_predict_exactly(spark, crowded_dir, settings, query, stat
         assert_matches_sql(query(spark, crowded_dir), statement, crowded_dir)
 
 
+@pytest.fixture
+def products(monkeypatch) -> list[int]:
+    """The number of terms of each product that a search or a prediction lays out."""
+    counts = []
+
+    def counted(left, right, **layout):
+        degrees = left.groupBy("key").count().join(right.groupBy("key").count().toDF("key", "partners"), "key")
+        counts.append(degrees.selectExpr("sum(count * partners)").first()[0])
+        return tiles.cut_into_tiles(left, right, **layout)
+
+    for module in (search, all_raters):
+        monkeypatch.setattr(module, "cut_into_tiles", counted)
+    return counts
+
+
+def test_forty_equally_crowded_movies_are_all_pruned(spark, tmp_path, monkeypatch, products):
+    monkeypatch.setattr(search, "FIRST_DEPTH", 3)
+    rng = random.Random(5)
+    movies = [{user % 40, (user + (user % 9 == 0)) % 40, 100 + user // 2} for user in range(2_400)]
+    data_dir = write_tables(
+        tmp_path, ratings=[(user, movie, rng.uniform(1, 5)) for user, own in enumerate(movies) for movie in own]
+    )
+    profiles = Profiles.of(read_table(spark, data_dir, "ratings"))
+    with configured(spark, SMALL_CROWDS):
+        assert crowded_keys(profiles.vectors()).count() == 40
+        assert_same_rows(neighbor_rows(find_neighbors(profiles, 3)), Dense(data_dir).neighbors(3))
+    assert sum(products) < 40 * 60**2 / 2
+
+
+@pytest.mark.parametrize("n_blockbusters", [2, 20])
+def test_predicting_niche_movies_stays_linear_under_blockbusters(spark, tmp_path_factory, products, n_blockbusters):
+    for n_users in (100, 400):
+        rng = random.Random(n_users)
+        movies = [[*range(n_blockbusters), 100 + user // 4, 1_000 + (user + 2) // 4] for user in range(n_users)]
+        data_dir = write_tables(
+            tmp_path_factory.mktemp("blockbusters"),
+            ratings=[(user, movie, rng.randint(1, 5)) for user, own in enumerate(movies) for movie in own],
+            score_requests=[(user, user, 100 + (user + 3) // 4, NEW_YEAR) for user in range(n_users)],
+        )
+        with configured(spark, SMALL_CROWDS):
+            assert_matches_sql(prediction.pred_cosine(spark, data_dir), prediction_sql.COSINE_PREDICTIONS, data_dir)
+            assert_matches_sql(prediction.pred_jaccard(spark, data_dir), prediction_sql.JACCARD_PREDICTIONS, data_dir)
+    assert len(products) == 4 and products[-1] <= 4.2 * products[0]
+
+
 def test_similar_movies_are_exact_with_a_guest_who_rates_everything(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search, "FIRST_DEPTH", 1)
     rng = random.Random(3)
@@ -152,6 +198,13 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
 
 
+def test_a_repeated_lookup_equals_plain_joins(spark, as_if_huge):
+    facts = spark.range(300).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
+    with repeated_lookup(facts, ["key"]) as joined_with:
+        for table in (spark.range(size).selectExpr("int(id) AS key", "-id AS value") for size in (5, 50)):
+            assert_same_rows(joined_with(table), facts.join(table, "key"))
+
+
 def test_every_hot_key_gets_salts_by_its_count(spark, as_if_huge):
     # Key 0 has 500 rows, 1,200 keys have 25 each, and 100 keys have one.
     facts = spark.range(30_600).selectExpr("CASE WHEN id < 500 THEN 0 WHEN id < 30500 THEN id div 25 ELSE id END AS key")
