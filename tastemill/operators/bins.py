@@ -28,11 +28,6 @@ class Binning:
         """The number of bins that a user really joins."""
         return min(self.replication, self.n_bins)
 
-    @property
-    def is_exact(self) -> bool:
-        """Whether any two users are bound to share a bin."""
-        return 2 * self.replication > self.n_bins
-
     def bins(self) -> Column:
         """The bins of the row's ``user_id``, ascending. They depend on nothing but the id and the seed."""
         lots = f"transform(sequence(0, {self.n_bins - 1}), bin -> (xxhash64({self.seed}, user_id, bin) AS lot, bin))"

@@ -23,8 +23,6 @@ from tastemill.sources.scratch import materialize
 DEFAULT_K = 10
 # The neighbourhood size for recommendations, where ten neighbours reach too few movies.
 WIDE_K = 300
-# With this share of the users changed, searching afresh is cheaper than mending the lists.
-MAX_CHANGED_SHARE = 0.25
 LIST_COLUMNS = ("user_id", "neighbor_ids", "sims")
 
 
@@ -41,7 +39,7 @@ def find_neighbors(
     With ``binning``, neighbours are sought inside each bin and the bins' lists are merged.
     """
     comparison = profiles.comparison(users)
-    if binning is not None and not binning.is_exact:
+    if binning is not None:
         memberships = binning.memberships(profiles.users)
         comparison = _inside_bins(comparison, memberships, binning.n_bins, binning.bins_per_user)
     return neighbor_lists(comparison, k, rule)
@@ -90,9 +88,6 @@ def update_neighbors(old_rows: DataFrame, profiles: Profiles, changed: DataFrame
     If that leaves a once-full list ending worse than before, someone unlisted may move up, and it is redone.
     """
     changed = materialize_if_large(changed.select("user_id").distinct(), "changed")
-    if changed.count() >= MAX_CHANGED_SHARE * profiles.n_users:
-        return find_neighbors(profiles, k)
-
     unchanged = lookup(profiles.vectors(), changed.toDF("id"), "id", "anti")
     challengers = neighbor_lists(Comparison(unchanged, profiles.vectors(changed), profiles.extent), k)
     standing = old_rows.join(changed, "user_id", "anti")

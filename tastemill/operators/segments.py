@@ -2,40 +2,40 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.linear import gram_matrix, weighted_sum
 from tastemill.operators.profiles import Profiles
-from tastemill.sources.scratch import materialize
+from tastemill.operators.ranking import number_rows
+from tastemill.sources.scratch import Passes, materialize
 
 AXES = [f"axis_{number}" for number in range(6)]
 POWER_ITERATIONS = 2
 KMEANS_ITERATIONS = 10
-# A segment keeps at most this many times its even share of the users, give or take chance.
-MAX_OVERSIZE = 2.0
+# Points and centres lie in the unit ball, so no squared distance is as great as this.
+FAR = 5
 
 
-def taste_segments(profiles: Profiles, n_bins: int = 10, seed: int = 0) -> DataFrame:
-    """A ``bin_id`` for every user: k-means over their taste embedding, with no segment far above the others.
+def taste_segments(profiles: Profiles, n_bins: int = 10, max_share: float = 0.3, seed: int = 0) -> DataFrame:
+    """A ``bin_id`` for every user: k-means over their taste embedding, with at most ``max_share`` of them per segment.
 
-    Users whose ratings are all equal show no taste. They go where there is room, as does the overflow
-    of an oversized segment.
+    The worst-fitting members of a fuller segment move on to their next-nearest centre with room. Users whose
+    ratings are all equal show no taste, and fit everywhere worst. A share below an even one is raised to that.
     """
     if n_bins < 2:
         raise ValueError(f"at least two bins are needed, not {n_bins}")
-    points = taste_embedding(profiles, seed).select("user_id", array_to_vector(F.array(*AXES)).alias("features"))
-    if points.isEmpty():
-        clustered = points.selectExpr("user_id", "0 AS cluster")
-    else:
-        kmeans = KMeans(k=n_bins, maxIter=KMEANS_ITERATIONS, seed=seed, predictionCol="cluster")
-        clustered = kmeans.fit(points).transform(points).drop("features")
-    everyone = materialize(profiles.users.select("user_id").join(clustered, "user_id", "left"), "clusters")
-    return _balanced(everyone, n_bins, seed)
+    rounded = (f"round({axis}, 9) AS {axis}" for axis in AXES)
+    points = materialize(taste_embedding(profiles, seed).selectExpr("user_id", *rounded), "points")
+    measured = points.selectExpr("user_id", f"{_distances(_centres(points, n_bins, seed))} AS distances")
+    lots = f"transform(sequence(1, {n_bins}), bin -> {FAR} + abs(xxhash64({seed}, bin, user_id) / pow(2, 63)))"
+    everyone = profiles.users.join(measured, "user_id", "left")
+    capacity = max(math.floor(max_share * profiles.n_users), math.ceil(profiles.n_users / n_bins), 1)
+    return _seated(everyone.selectExpr("user_id", f"coalesce(distances, {lots}) AS distances"), [capacity] * n_bins)
 
 
 def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
@@ -51,9 +51,11 @@ def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
 
     signs = (f"sign(xxhash64({seed}, '{axis}', item_id)) AS {axis}" for axis in AXES)
     users = gather(entries.selectExpr("*", *signs), "user_id")
+    passes = Passes(entries.sparkSession)
     for _ in range(POWER_ITERATIONS):
-        items = gather(lookup(entries, _whitened(users), "user_id"), "item_id")
-        users = gather(lookup(entries, items, "item_id"), "user_id")
+        with passes.next():
+            items = gather(lookup(entries, _whitened(users), "user_id"), "item_id")
+            users = gather(lookup(entries, items, "item_id"), "user_id")
     return _whitened(users, centred=True)
 
 
@@ -73,20 +75,37 @@ def _whitened(users: DataFrame, centred: bool = False) -> DataFrame:
     return measured.selectExpr("user_id", *(f"{axis} / length AS {axis}" for axis in AXES))
 
 
-def _balanced(clusters: DataFrame, n_bins: int, seed: int) -> DataFrame:
-    """Deal the users without a cluster, and a cluster's excess, to the bins in proportion to their room."""
-    counted = dict(clusters.groupBy("cluster").count().collect())
-    sizes = np.array([counted.get(cluster, 0) for cluster in range(n_bins)])
-    capacity = MAX_OVERSIZE * max(sum(counted.values()), 1) / n_bins
-    staying = np.minimum(capacity / np.maximum(sizes, 1), 1.0)
-    room = np.cumsum(np.maximum(capacity - sizes, 0))
-
-    def lot(purpose: str) -> str:
-        return f"pmod(xxhash64({seed}, '{purpose}', user_id), 1000000) / 1e6"
-
-    stays = " ".join(
-        f"WHEN cluster = {cluster} AND {lot('stay')} < {share:.17e} THEN cluster"
-        for cluster, share in enumerate(staying)
-    )
-    dealt = " + ".join(f"int({lot('deal')} >= {border:.17e})" for border in room[:-1] / room[-1])
-    return clusters.selectExpr("user_id", f"CASE {stays} ELSE {dealt} END AS bin_id")
+def _distances(centres: np.ndarray) -> str:
+    """The SQL expression for the array of a point's squared distances to ``centres``."""
+    sums = (" + ".join(f"pow({axis} - ({at:.17e}), 2)" for axis, at in zip(AXES, centre)) for centre in centres)
+    return f"array({', '.join(f'round({total}, 9)' for total in sums)})"
+
+
+def _centres(points: DataFrame, n_bins: int, seed: int) -> np.ndarray:
+    """Lloyd's algorithm, from the distinct points whose users draw the lowest lots. Only the centres are collected."""
+    drawn = points.groupBy(*AXES).agg(F.min(F.xxhash64(F.lit(seed), "user_id")).alias("lot"))
+    centres = np.zeros((n_bins, len(AXES)))
+    for place, point in enumerate(drawn.orderBy("lot").limit(n_bins).drop("lot").collect()):
+        centres[place] = point
+    for _ in range(KMEANS_ITERATIONS):
+        measured = points.withColumn("distances", F.expr(_distances(centres)))
+        nearest = F.expr("array_position(distances, array_min(distances)) - 1")
+        for place, *mean in measured.groupBy(nearest).avg(*AXES).collect():
+            centres[place] = mean
+    return centres
+
+
+def _seated(waiting: DataFrame, room: list[int]) -> DataFrame:
+    """Seat each user in the nearest bin with ``room``, best fits first. Every round but the last fills a bin."""
+    seated = []
+    while True:
+        choices = (f"(distances[{place}] AS distance, {place} AS bin_id)" for place, free in enumerate(room) if free)
+        applying = waiting.selectExpr("user_id", "distances", f"inline(array(array_min(array({', '.join(choices)}))))")
+        applicants = dict(applying.groupBy("bin_id").count().collect())
+        if all(count <= room[place] for place, count in applicants.items()):
+            return materialize(union_all([*seated, applying]).select("user_id", "bin_id"), "segments")
+        queued = number_rows(applying, ["distance", "user_id"], "place", by=["bin_id"])
+        is_seated = F.col("place") < F.lit(room)[F.col("bin_id")]
+        seated.append(queued.where(is_seated))
+        waiting = queued.where(~is_seated)
+        room = [max(free - applicants.get(place, 0), 0) for place, free in enumerate(room)]
