@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 
 from tastemill.functions.ratings import NOISE
 from tastemill.jobs.current_ratings import CURRENT, upsert_current
+from tastemill.jobs.saved_models import ENTRIES, USER_SCHEMA
+from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows, update_neighbors
 from tastemill.operators.profiles import Profiles
-from tastemill.sources.store import Snapshot, Store, Table, newest
+from tastemill.sources.scratch import materialize
+from tastemill.sources.store import Change, Snapshot, Store, Table, newest
 
+# A user's entries count if the change that wrote them also wrote the user's newest row.
+USERS = Table("users", USER_SCHEMA, newest("user_id"))
 # A row without a rank deletes its pair.
 NEIGHBORS = Table(
     "neighbors", "user_id BIGINT, other_id BIGINT, neighbor_rank INT, sim DOUBLE", newest("user_id", "other_id")
@@ -32,7 +37,7 @@ def refresh_neighbors(ratings: DataFrame, store: Store, k: int = DEFAULT_K) -> D
     with store.change() as change:
         change.properties["k"] = k
         arrived = upsert_current(change, ratings)
-        profiles = Profiles.of(change.read_unfolded(CURRENT))
+        profiles = _updated_profiles(change, arrived)
         if "k" in store.properties:
             lists = update_neighbors(before, profiles, arrived, k)
         else:
@@ -43,6 +48,17 @@ def refresh_neighbors(ratings: DataFrame, store: Store, k: int = DEFAULT_K) -> D
     return _side_by_side(before, stored_neighbors(store))
 
 
+def _updated_profiles(change: Change, arrived: DataFrame) -> Profiles:
+    """Store new profiles for the users who rated, and return them together with everyone else's stored ones."""
+    histories = lookup(change.read_unfolded(CURRENT), arrived.select("user_id").distinct(), "user_id", "semi")
+    rebuilt = Profiles.of(materialize_if_large(histories, "histories"))
+    change.append(USERS, rebuilt.users)
+    change.append(ENTRIES, rebuilt.entries)
+    users, in_force = materialize(change.read_versioned(USERS), "users"), ["user_id", "version"]
+    entries = lookup(change.read_versioned(ENTRIES), users.select(*in_force), in_force, "semi")
+    return Profiles.from_tables(users.drop("version"), materialize(entries.drop("version"), "entries"))
+
+
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     def named(rows: DataFrame, age: str) -> DataFrame:
         return rows.withColumnsRenamed({"neighbor_rank": f"{age}_rank", "sim": f"{age}_sim"})

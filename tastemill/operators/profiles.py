@@ -24,11 +24,13 @@ class Profiles:
     """What every similarity and neighbour method starts from.
 
     ``users`` has the ``USER_COLUMNS``. ``entries`` has one row per user and rated movie, with
-    ``item_id``, ``rating``, ``dev`` and ``unit_dev`` beside the user's columns.
+    ``item_id``, ``rating``, ``dev`` and ``unit_dev`` beside the user's columns. An excerpt of
+    larger profiles keeps their ``overall_mean``.
     """
 
     users: DataFrame
     entries: DataFrame
+    overall_mean: float | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame, recency: Sequence[str] = ("rated_at",)) -> Profiles:
@@ -74,7 +76,7 @@ class Profiles:
     @property
     def global_avg(self) -> float:
         """The mean of all current ratings, 0 without any."""
-        return self._summary.global_avg
+        return self._summary.global_avg if self.overall_mean is None else self.overall_mean
 
     @property
     def n_users(self) -> int:

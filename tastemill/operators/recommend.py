@@ -79,21 +79,27 @@ def recommend(
     return catalogue.describe(picks).select(*LIST_COLUMNS)
 
 
-def recommend_to_guests(
-    guests: Profiles, community: Profiles, catalogue: Catalogue, k: int, n: int = DEFAULT_TOP_N
-) -> DataFrame:
-    """``n`` unseen movies for each guest, from their ``k`` neighbours in a community that they don't join."""
-    lists = neighbor_lists(Comparison(guests.vectors(), community.vectors(), guests.extent | community.extent), k)
-    picks = _pick(KnnModel(community, lists, k), guests.users.withColumn("quota", F.lit(n)), catalogue, n, seen=guests)
+def neighbors_of_guests(guests: Profiles, community: Profiles, k: int) -> DataFrame:
+    """Each guest's ``k`` neighbours in a community that they don't join. Only its entries on their movies matter."""
+    return neighbor_lists(Comparison(guests.vectors(), community.vectors(), guests.extent | community.extent), k)
+
+
+def recommend_to_guests(guests: Profiles, model: KnnModel, catalogue: Catalogue, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """``n`` unseen movies for each guest, from a model of the guests' lists and of their neighbours' profiles."""
+    picks = _pick(model, guests.users.withColumn("quota", F.lit(n)), catalogue, n, seen=guests)
     return catalogue.describe(picks).select(*LIST_COLUMNS)
 
 
+def wishes_of(requests: DataFrame, catalogue_size: int) -> DataFrame:
+    """``request_id, user_id`` and the ``quota`` of movies, once for each request that gets any."""
+    quota = f"least(coalesce(top_n, {DEFAULT_TOP_N}), {catalogue_size}L) AS quota"
+    wishes = requests.selectExpr("request_id", "user_id", quota).where("quota > 0").distinct()
+    return materialize_if_large(wishes, "wishes")
+
+
 def answer_requests(requests: DataFrame, model: KnnModel, catalogue: Catalogue) -> DataFrame:
     """Per ``request_id``, the user's ``top_n`` best movies, seen or not. A retried request is answered once."""
-    quota = f"least(coalesce(top_n, {DEFAULT_TOP_N}), {catalogue.size}L) AS quota"
-    wishes = materialize_if_large(
-        requests.selectExpr("request_id", "user_id", quota).where("quota > 0").distinct(), "wishes"
-    )
+    wishes = wishes_of(requests, catalogue.size)
     askers = model.profiles.users.join(wishes.groupBy("user_id").agg(F.max("quota").alias("quota")), "user_id")
     picks = _pick(model, askers, catalogue, max_quota=wishes.agg(F.max("quota")).collect()[0][0] or 1)
     slots = count_up(wishes, "quota", "slot").selectExpr("*", "int(slot + 1) AS rec_rank")

@@ -33,6 +33,8 @@ CROWD_SIZE = Setting("spark.tastemill.crowdSize", 10_000)
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 2_000)
 # The most rows of one group, such as a user's history, that a single task takes. Larger ones are split.
 GROUP_ROWS = Setting("spark.tastemill.groupRows", 200_000)
+# The most bytes in one bucket of a table that is read by key.
+BUCKET_BYTES = Setting("spark.tastemill.bucketBytes", 16 * 2**20)
 # Up to this size an input is a few Parquet row groups, too few to keep all cores busy by itself.
 SMALL_INPUT_BYTES = Setting("spark.tastemill.smallInputBytes", 64 * 2**20)
 

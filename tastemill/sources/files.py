@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ class FileSystem:
     """The Hadoop file system that holds ``path``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,23 +36,30 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_json(self, path: str, document: Any) -> None:
-        """Write one JSON file, in place of any earlier version of it."""
-        content = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"
-        stream = self._fs.create(self._path(path), True)
+    def create_json(self, path: str, document: Any) -> None:
+        """Write one JSON file, whose name must be free. It appears whole or not at all."""
+        draft = self._draft(path, document)
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise FileExistsError(f"could not publish {path}: another writer got there first")
+
+    def replace_json(self, path: str, document: Any) -> None:
+        """Write one JSON file. An earlier version of it stays until the new one is complete."""
+        rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        draft, target = map(self._fs.makeQualified, (self._draft(path, document), self._path(path)))
+        contexts.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, target, options)
+
+    def _draft(self, path: str, document: Any):
+        """Write ``document`` to a new hidden file beside ``path``, and return that file's Hadoop path."""
+        draft = self._path(self._path(path).getParent(), f"_draft-{uuid.uuid4().hex}.json")
+        stream = self._fs.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write((json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n").encode())
         finally:
             stream.close()
-
-    def publish(self, draft: str, target: str) -> None:
-        """Give a finished file its final name, which must be free."""
-        if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
-            raise FileExistsError(f"could not publish {target}: another writer got there first")
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time, on file systems that allow it."""
-        self._fs.setTimes(self._path(path), epoch_millis, -1)
+        return draft
 
     def make_folder(self, path: str) -> str:
         """Make a folder unless it exists, and return its path."""

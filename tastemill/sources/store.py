@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemill.operators.joins import estimated_bytes, union_all
+from tastemill.sources.buckets import Wanted, open_buckets, write_buckets
 from tastemill.sources.files import FileSystem
 
 # This many appends of one generation are folded into a single folder of the next.
@@ -32,12 +34,14 @@ class Table:
 
     ``fold`` merges appended rows that stand for the same thing, and so makes an append an upsert that
     costs only as much as its own rows. It sees and keeps the column ``version``, the number of the
-    change that wrote a row, and must not mind being applied to its own results.
+    change that wrote a row, and must not mind being applied to its own results. Whole contents and
+    compacted appends are laid out in buckets of the integer columns ``key``.
     """
 
     name: str
     schema: str
     fold: Fold | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def stored_schema(self) -> StructType:
@@ -93,44 +97,49 @@ class Snapshot:
         """All appended rows, for readers that filter them first and do their own folding."""
         return self._scan(table, self._parts(table)).drop("version")
 
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's rows whose key occurs in ``rows``. Only recent appends and the buckets of those keys are read."""
+        return self._folded(table, self._parts(table), Wanted(rows, table.key)).drop("version")
+
     def _parts(self, table: Table) -> list[dict[str, Any]]:
         return self._manifest["tables"].get(table.name, [])
 
-    def _folded(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
-        rows = self._scan(table, parts)
+    def _folded(self, table: Table, parts: list[dict[str, Any]], wanted: Wanted | None = None) -> DataFrame:
+        rows = self._scan(table, parts, wanted)
         return table.fold(rows).select(*rows.columns) if table.fold and len(parts) > 1 else rows
 
-    def _scan(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
-        if not parts:
-            return self.spark.range(0).select().to(table.stored_schema)
-        folders = (f"{self.path}/{table.name}/{part['folder']}" for part in parts)
-        return self.spark.read.schema(table.stored_schema).parquet(*folders)
+    def _scan(self, table: Table, parts: list[dict[str, Any]], wanted: Wanted | None = None) -> DataFrame:
+        buckets = {f"{self.path}/{table.name}/{part['folder']}": part.get("buckets", 1) for part in parts}
+        schema, plain = table.stored_schema, [folder for folder in buckets if buckets[folder] == 1]
+        scans = [self.spark.read.schema(schema).parquet(*plain) if plain else self.spark.range(0).select().to(schema)]
+        for folder in sorted(buckets.keys() - plain):
+            opened = open_buckets(self.spark, folder, schema)
+            scans.append((wanted.prune(opened, buckets[folder]) if wanted else opened).drop("bucket"))
+        return wanted.among(union_all(scans)).select(*schema.names) if wanted else union_all(scans)
 
 
 class Change(Snapshot):
     """A change in the making. It reads its own writes, which nobody else sees before it is published."""
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, n_bytes: int = 0) -> DataFrame:
         """Add ``rows``, which must be folded among themselves already, and return them as written."""
-        part = self._write(table, rows, generation=0)
+        part = self._write(table, rows.selectExpr("*", f"{self.version}L AS version"), n_bytes, generation=0)
         parts = [*self._parts(table), part]
-        while len(parts) >= COMPACT_EVERY and parts[-COMPACT_EVERY]["generation"] == parts[-1]["generation"]:
-            merged = self._write(table, self._folded(table, parts[-COMPACT_EVERY:]), parts[-1]["generation"] + 1)
-            parts = [*parts[:-COMPACT_EVERY], merged]
+        while len(last := parts[-COMPACT_EVERY:]) == COMPACT_EVERY and last[0]["generation"] == last[-1]["generation"]:
+            size, generation = estimated_bytes(self._scan(table, last)), last[0]["generation"] + 1
+            parts[-COMPACT_EVERY:] = [self._write(table, self._folded(table, last), size, generation)]
         self._manifest["tables"][table.name] = parts
         return self._scan(table, [part]).drop("version")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as written."""
+        """Make ``rows`` the table's whole content, and return them as written. Their files tell how many buckets."""
         self._manifest["tables"][table.name] = []
-        return self.append(table, rows)
+        return self.append(table, rows, estimated_bytes(rows) if table.key else 0)
 
-    def _write(self, table: Table, rows: DataFrame, generation: int) -> dict[str, Any]:
-        folder = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
-        stamped = rows if generation else rows.selectExpr("*", f"{self.version}L AS version")
-        schema = table.stored_schema
-        stamped.select(*schema.names).to(schema).write.parquet(f"{self.path}/{table.name}/{folder}")
-        return {"folder": folder, "generation": generation}
+    def _write(self, table: Table, rows: DataFrame, n_bytes: int, generation: int) -> dict[str, Any]:
+        folder, schema = f"{self.version:010d}-{uuid.uuid4().hex[:12]}", table.stored_schema
+        typed, path = rows.select(*schema.names).to(schema), f"{self.path}/{table.name}/{folder}"
+        return {"folder": folder, "generation": generation, "buckets": write_buckets(typed, table.key, n_bytes, path)}
 
 
 class Store(Snapshot):
@@ -153,9 +162,7 @@ class Store(Snapshot):
         if source is not None:
             manifest["applied"][source] = number
         yield Change(self.spark, self.path, manifest)
-        draft = f"{self._manifests}/_draft-{uuid.uuid4().hex}.json"
-        self._files.write_json(draft, manifest)
-        self._files.publish(draft, f"{self._manifests}/{manifest['version']:010d}.json")
+        self._files.create_json(f"{self._manifests}/{manifest['version']:010d}.json", manifest)
         self._manifest = manifest
 
     def unused_folders(self) -> list[str]:

@@ -37,8 +37,12 @@ TRENDS = Table(
     "window_start DATE, chart_rank INT, item_id BIGINT, n_raters BIGINT, avg_rating DOUBLE",
     newest("window_start", "chart_rank"),
 )
-# An event has either a request_id or a rating.
-EVENTS = Table("events", "request_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, micros BIGINT")
+# An event has either a request_id or a rating. A period is as long as a request waits for its rating.
+EVENTS = Table(
+    "events",
+    "request_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, micros BIGINT, period BIGINT",
+    key=("period",),
+)
 FEEDBACK = Table(
     "feedback",
     "request_id BIGINT, user_id BIGINT, item_id BIGINT, prediction DOUBLE, rating DOUBLE, rated_at TIMESTAMP",
@@ -127,7 +131,7 @@ def track_feedback(requests: DataFrame, feed: DataFrame, model: BaselineModel, d
     """Keep in ``FEEDBACK`` each request's prediction beside the first rating of its pair within ``days``.
 
     Either side may arrive any time late, so both are kept in a table rather than in a join's state. A batch
-    looks only at the stored events of its own pairs, and only within ``days`` of its own times.
+    looks only at the stored events of its own pairs, and only in the periods next to those of its own rows.
     """
     events = union_all(
         [
@@ -137,9 +141,8 @@ def track_feedback(requests: DataFrame, feed: DataFrame, model: BaselineModel, d
     )
 
     def handle(batch: DataFrame, change: Change) -> None:
-        arrived, reach = change.append(EVENTS, batch), days * MICROS_PER_DAY
-        first, last = arrived.selectExpr(f"min(micros) - {reach}", f"max(micros) + {reach}").collect()[0]
-        nearby = change.read(EVENTS).where(F.col("micros").between(first, last))
+        arrived = change.append(EVENTS, batch.selectExpr("*", f"micros div {max(days, 1) * MICROS_PER_DAY} AS period"))
+        nearby = change.read_matching(EVENTS, arrived.selectExpr("explode(sequence(period - 1, period + 1)) AS period"))
         related = lookup(nearby, arrived.select(*PAIR).distinct(), PAIR, "semi")
         asked = related.where("request_id IS NOT NULL").selectExpr(
             "request_id", *PAIR, "timestamp_micros(micros) AS requested_at"

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.neighbors import DEFAULT_K
 from tastemill.operators.profiles import Profiles
-from tastemill.operators.ratings import valid_ratings
-from tastemill.operators.recommend import DEFAULT_TOP_N, Catalogue, recommend_to_guests
+from tastemill.operators.ratings import PAIR, valid_ratings
+from tastemill.operators.recommend import DEFAULT_TOP_N, Catalogue, neighbors_of_guests, recommend_to_guests
+from tastemill.sources.buckets import KeyedTable
+from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Change, Snapshot, Table, newest
 from tastemill.streaming.runner import StreamJob
 
 PREDICTIONS = Table("predictions", "request_id BIGINT, user_id BIGINT, item_id BIGINT, prediction DOUBLE")
-SHEET_ENTRIES = Table("entries", "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+SHEET_ENTRIES = Table("entries", "user_id BIGINT, item_id BIGINT, rating DOUBLE", key=("user_id",))
 SHEET_LISTS = Table(
     "lists",
     "user_id BIGINT, picks ARRAY<STRUCT<rec_rank INT, item_id BIGINT, title STRING, prediction DOUBLE>>",
@@ -24,19 +28,42 @@ SHEET_LISTS = Table(
 
 
 def score_live(requests: DataFrame, model: KnnModel) -> StreamJob:
-    """Append a prediction for every request to ``PREDICTIONS``, from a model fitted beforehand."""
-    return StreamJob(requests, lambda batch, change: change.append(PREDICTIONS, model.predict(batch)))
+    """Append a prediction for every request to ``PREDICTIONS``, from a model fitted beforehand.
+
+    The model is laid out by key once. A batch fetches its users, their lists, and their neighbours' opinions.
+    """
+    users, lists = KeyedTable(model.profiles.users, "user_id"), KeyedTable(model.lists, "user_id")
+    opinions, overall_mean = KeyedTable(model.profiles.entries, *PAIR), model.profiles.global_avg
+
+    def handle(batch: DataFrame, change: Change) -> None:
+        asked = materialize(batch, "batch")
+        own_lists = materialize_if_large(lists.matching(asked), "lists")
+        polled = lookup(asked, own_lists, "user_id", "inner").selectExpr("explode(neighbor_ids) AS user_id", "item_id")
+        excerpt = Profiles(users.matching(asked), materialize_if_large(opinions.matching(polled), "votes"), overall_mean)
+        change.append(PREDICTIONS, KnnModel(excerpt, own_lists, model.k).predict(asked))
+
+    return StreamJob(requests, handle)
 
 
 def recommend_live(
     entries: DataFrame, community: Profiles, catalogue: Catalogue, k: int = DEFAULT_K, n: int = DEFAULT_TOP_N
 ) -> StreamJob:
-    """Replace the list of every owner whose sheet a batch adds to, judging by their whole sheet so far."""
+    """Replace the list of every owner whose sheet a batch adds to, judging by their whole sheet so far.
+
+    The community is laid out by movie and by user once. A batch fetches the raters of the movies on its sheets, and
+    then the histories of the neighbours among them.
+    """
+    by_movie, by_user = KeyedTable(community.entries, "item_id"), KeyedTable(community.entries, "user_id")
+
+    def excerpt(table: KeyedTable, wanted: DataFrame) -> Profiles:
+        return replace(community, entries=materialize_if_large(table.matching(wanted), "excerpt"))
 
     def handle(batch: DataFrame, change: Change) -> None:
         owners = change.append(SHEET_ENTRIES, batch).select("user_id").distinct()
-        guests = Profiles.of(lookup(change.read(SHEET_ENTRIES), owners, "user_id", "semi"), recency=())
-        picks = recommend_to_guests(guests, community, catalogue, k, n)
+        guests = Profiles.of(change.read_matching(SHEET_ENTRIES, owners), recency=())
+        neighbors = neighbors_of_guests(guests, excerpt(by_movie, guests.entries), k)
+        histories = excerpt(by_user, neighbors.selectExpr("explode(neighbor_ids) AS user_id"))
+        picks = recommend_to_guests(guests, KnnModel(histories, neighbors, k), catalogue, n)
         lists = picks.groupBy("user_id").agg(
             F.expr("collect_list(struct(rec_rank, item_id, title, prediction)) AS picks")
         )

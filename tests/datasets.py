@@ -169,3 +169,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ),
         "personal_lines": numbered([(line,) for line in sheet]),
     }
+
+
+def spoil_buckets_without(folder: Path, column: str, values: set) -> int:
+    """Make the bucket files under ``folder`` that hold none of ``values`` unreadable, and return their number."""
+    files = [file for file in folder.rglob("bucket=*/*.parquet") if column in pq.read_schema(file).names]
+    others = [file for file in files if values.isdisjoint(pq.ParquetFile(file).read()[column].to_pylist())]
+    for file in others:
+        file.write_text("deliberately spoiled for a test")
+    return len(others)

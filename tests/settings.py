@@ -19,6 +19,7 @@ AS_IF_HUGE = {
     session.CROWD_SIZE.key: 25,
     session.HOT_KEY_ROWS.key: 10,
     session.GROUP_ROWS.key: 40,
+    session.BUCKET_BYTES.key: 4_000,
     session.SMALL_INPUT_BYTES.key: 0,
 }
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
-from tastemill.session import concurrently
+from tastemill.session import BUCKET_BYTES, concurrently
 from tastemill.sources import store as store_module
 from tastemill.sources.files import FileSystem
 from tastemill.sources.scratch import Passes, materialize, scratch_path, scratch_scope
 from tastemill.sources.store import Store, Table, newest, publish, read_published, summed
 from tests.comparing import assert_same_rows
+from tests.datasets import spoil_buckets_without
+from tests.settings import configured
 
 PRICES = Table("prices", "id BIGINT, value BIGINT", newest("id"))
 TOTALS = Table("totals", "id BIGINT, value BIGINT", summed("id"))
@@ -58,6 +61,30 @@ def test_compaction_keeps_the_content_and_few_folders(spark, tmp_path, monkeypat
     assert len({name.rpartition("/")[0] for name in store.read(PRICES).inputFiles()}) == 2
 
 
+def test_a_reader_of_few_keys_opens_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_EVERY", 2)
+    store, table = Store(spark, str(tmp_path)), replace(TOTALS, key=("id",))
+    with configured(spark, {BUCKET_BYTES.key: 1_000}):
+        for n_rows in (2_000, 2_000, 10):
+            with store.change() as change:
+                change.append(table, rows(spark, n_rows, 1))
+    assert spoil_buckets_without(tmp_path, "id", {5, 1_500}) >= 14
+    assert_same_rows(store.read_matching(table, spark.sql("VALUES (5), (1500) AS wanted(id)")), [(5, 3), (1_500, 2)])
+
+
+def test_a_report_outlives_a_replacement_that_stops_halfway(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise KeyboardInterrupt
+
+    path, files = str(tmp_path / "report.json"), FileSystem(spark, str(tmp_path))
+    for version in (1, 2):
+        files.replace_json(path, {"version": version})
+    monkeypatch.setattr(files, "_draft", lambda *arguments, draft=files._draft: crash(draft(*arguments)))
+    with pytest.raises(KeyboardInterrupt):
+        files.replace_json(path, {"version": 3})
+    assert files.read_json(path) == {"version": 2} and files.names_in(str(tmp_path)) == ["report.json"]
+
+
 def test_publishing_replaces_a_result_without_disturbing_its_readers(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, str(tmp_path))
