@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ends of the rating scale, in stars.
+# The ends of the scale that the models work on, in stars.
 MIN_RATING = 1.0
 MAX_RATING = 5.0
 # Scores are ranked at nine decimals, so that the order of a floating-point sum decides no tie.
@@ -25,9 +27,29 @@ def has_ids() -> Column:
     return F.expr("user_id IS NOT NULL AND item_id IS NOT NULL")
 
 
-def is_on_scale() -> Column:
+@dataclass(frozen=True)
+class Scale:
+    """The ends of a rating scale. Deviations are shares of the scale, so a model on stars serves every other one."""
+
+    lowest: float = MIN_RATING
+    highest: float = MAX_RATING
+
+    def __post_init__(self) -> None:
+        if not self.lowest < self.highest:
+            raise ValueError(f"the lowest rating must lie below the highest, not {self.lowest} and {self.highest}")
+
+    def convert(self, rating: ColumnOrName, other: Scale) -> Column:
+        """The rating that lies on ``other`` where ``rating`` lies on this scale."""
+        share = (_column(rating) - self.lowest) / (self.highest - self.lowest)
+        return other.lowest + share * (other.highest - other.lowest)
+
+
+STARS = Scale()
+
+
+def is_on_scale(scale: Scale = STARS) -> Column:
     """Whether the row's rating lies on the scale. False, not null, for null and NaN."""
-    return F.expr(f"rating IS NOT NULL AND rating >= {MIN_RATING}D AND rating <= {MAX_RATING}D")
+    return F.expr(f"rating IS NOT NULL AND rating >= {scale.lowest}D AND rating <= {scale.highest}D")
 
 
 def exact_mean(mean: ColumnOrName, lowest: ColumnOrName, highest: ColumnOrName) -> Column:

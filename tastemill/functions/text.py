@@ -40,11 +40,18 @@ def unpad(field: Column) -> Column:
     return F.btrim(field, F.lit(PADDING))
 
 
-def split_fields(line: Column, separator: Column, n_fields: int) -> Column:
+class Pattern(str):
+    r"""A separator that is a regular expression, such as ``Pattern(r"\s+")``."""
+
+
+def split_fields(line: Column, separator: str | Column, n_fields: int) -> Column:
     """The first ``n_fields`` fields of a line, and the unsplit rest as one more.
 
-    The separator is taken literally. An empty one never splits.
+    Unless it is a :class:`Pattern`, the separator is taken literally, and an empty one never splits.
     """
+    if isinstance(separator, Pattern):
+        return F.split(line, str(separator), n_fields + 1)
+    separator = F.lit(separator)
     escaped = F.regexp_replace(separator, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
     return F.when(separator == "", F.array(line)).otherwise(F.split(line, escaped, n_fields + 1))
 

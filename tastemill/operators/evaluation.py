@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import RANK_UNITS, absolute_error, mean_absolute_error, rank_key
 from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.predictors import Predictor
-from tastemill.operators.ranking import best_first, top_per_group
+from tastemill.operators.ranking import best_first, count_up, number_rows, top_per_group
 from tastemill.operators.ratings import PAIR, valid_ratings
 from tastemill.sources.scratch import materialize
 
@@ -23,13 +23,30 @@ TIE = 1e-9
 LIKED = 4.0
 
 
+def hold_out_latest(current: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Training and test ratings: the last of every ``one_in`` of each user's ratings, rounded down, are the test.
+
+    ``current`` has one row per pair. A user's ratings are ordered by ``rated_at``, nulls first, and then by movie.
+    """
+    current = materialize(current, "current")
+    numbered = number_rows(current, [F.desc_nulls_last("rated_at"), F.desc("item_id")], "age", by=["user_id"])
+    quotas = current.groupBy("user_id").agg(F.expr(f"count(*) div {one_in} AS n_test"))
+    split = materialize(lookup(numbered, quotas, "user_id", skewed_like=current), "split")
+    return split.where("age >= n_test").select(*current.columns), split.where("age < n_test").select(*current.columns)
+
+
 def overall_error(scored: DataFrame, *by: str, prediction: str = "prediction") -> DataFrame:
     """``n_rows`` and ``mae`` of rows with a rating and a prediction: one row, or one per group of ``by``."""
     return scored.groupBy(*by).agg(F.count("*").alias("n_rows"), mean_absolute_error(prediction).alias("mae"))
 
 
 def evaluate(predictor: Predictor, train: DataFrame, test: DataFrame) -> DataFrame:
-    """``n_rows`` and ``mae`` of any predictor. It sees the valid training rows and the test pairs, not their ratings.
+    """``n_rows`` and ``mae`` of any predictor."""
+    return overall_error(score_held_out(predictor, train, test))
+
+
+def score_held_out(predictor: Predictor, train: DataFrame, test: DataFrame) -> DataFrame:
+    """``rating`` and ``prediction`` per test row. The predictor sees valid training rows and the pairs, no test rating.
 
     Computing the result fails if a test row is left without exactly one predicted value.
     """
@@ -38,7 +55,7 @@ def evaluate(predictor: Predictor, train: DataFrame, test: DataFrame) -> DataFra
     answers = predicted.groupBy(*PAIR).agg(F.min("prediction").alias("lowest"), F.max("prediction").alias("highest"))
     complaint = "format_string('no single prediction for user %d and item %d', user_id, item_id)"
     checked = f"if(lowest = highest AND NOT isnan(highest), highest, raise_error({complaint})) AS prediction"
-    return overall_error(lookup(test, answers, PAIR).selectExpr("rating", checked))
+    return lookup(test, answers, PAIR).selectExpr("rating", checked)
 
 
 def summarize_errors(scored: DataFrame, predictions: Mapping[str, str]) -> DataFrame:
@@ -65,9 +82,14 @@ def error_percentiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILE
 def sampled_error(
     predictor: Predictor, train: DataFrame, test: DataFrame, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """A costly predictor's ``mae`` on a random share of the test rows, with its standard error."""
+    """A costly predictor's ``mae`` on a random share of the test rows, with its standard error.
+
+    A row is drawn by a hash of its values and of its number among equal rows, so the split of the input has no say.
+    """
     test = valid_ratings(test)
-    drawn = materialize(test.sample(fraction=fraction, seed=seed), "sample")
+    numbered = count_up(test.groupBy(*PAIR, "rating").agg(F.expr("count(*) AS n_copies")), "n_copies", "copy")
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *PAIR, "rating", "copy"), 11) / float(2**53)
+    drawn = materialize(numbered.where(lot < fraction).select(*PAIR, "rating"), "sample")
     errors = predictor(train, drawn).select(absolute_error().alias("error"))
     estimate = errors.selectExpr(
         "count(*) AS n_sampled",

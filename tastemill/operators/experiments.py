@@ -16,7 +16,7 @@ from tastemill.functions.ratings import clip, mean_absolute_error
 from tastemill.operators.all_raters import score_from_all_raters
 from tastemill.operators.baseline import SIMPLE_PREDICTIONS, BaselineModel
 from tastemill.operators.bins import Binning
-from tastemill.operators.evaluation import overall_error, summarize_errors
+from tastemill.operators.evaluation import overall_error, score_held_out, summarize_errors
 from tastemill.operators.joins import spread, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.linear import gram_matrix, weighted_sum
@@ -34,8 +34,18 @@ SWEEP_SIZES = (10, 30, 50, 100, 200, 300, 400, 800, 943)
 SWEEP_REPLICATIONS = (1, 2, 3, 4, 6, 8)
 
 
-def compare_predictors(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The size and spread of the test errors of all seven exact predictors, which share their fits."""
+def compare_predictors(train: DataFrame, test: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
+    """The size and spread of the test errors of any named predictors."""
+
+    def summary(name: str) -> DataFrame:
+        errors = summarize_errors(score_held_out(predictors[name], train, test), {"": "prediction"})
+        return errors.withColumn("predictor", F.lit(name))
+
+    return union_all(concurrently(train.sparkSession, *(partial(summary, name) for name in predictors)))
+
+
+def compare_exact_predictors(train: DataFrame, test: DataFrame) -> DataFrame:
+    """:func:`compare_predictors` for the seven exact predictors, which share their fits."""
     test, profiles = valid_ratings(test), Profiles.of(train)
     simple, by_all_raters, by_neighbors = concurrently(
         train.sparkSession,
@@ -85,19 +95,16 @@ def sweep_replication(
 ) -> DataFrame:
     """Per ``replication`` of the binned search: the memberships it costs, its recall and its ``mae``."""
     spark, test = test.sparkSession, valid_ratings(test)
-    binnings = [Binning(n_bins, replication) for replication in replications]
-    searches = [None, *(binning for binning in binnings if not binning.is_exact)]
-    models = concurrently(spark, *(partial(KnnModel.fit, profiles, k, binning=binning) for binning in searches))
-
-    def judge(model: KnnModel) -> Row:
-        found = recall(model.lists, models[0].lists).scalar()
-        return overall_error(model.predict(test)).select(found, "mae").collect()[0]
-
-    verdicts = dict(zip(searches, concurrently(spark, *(partial(judge, model) for model in models))))
-    rows = [
-        (binning.replication, binning.bins_per_user * profiles.n_users, *verdicts.get(binning, verdicts[None]))
-        for binning in binnings
-    ]
+    exact = KnnModel.fit(profiles, k)
+
+    def judge(replication: int) -> Row:
+        binning = Binning(n_bins, replication)
+        model = KnnModel.fit(profiles, k, binning=binning)
+        n_memberships = binning.memberships(profiles.users).select(F.count("*")).scalar()
+        figures = F.lit(replication), n_memberships, recall(model.lists, exact.lists).scalar(), "mae"
+        return overall_error(model.predict(test)).select(*figures).collect()[0]
+
+    rows = concurrently(spark, *(partial(judge, replication) for replication in replications))
     return spark.createDataFrame(rows, "replication INT, n_memberships BIGINT, recall DOUBLE, mae DOUBLE")
 
 

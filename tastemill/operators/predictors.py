@@ -11,14 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.ratings import STARS, Scale
 from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.baseline import BaselineModel, global_average, item_averages, user_averages
 from tastemill.operators.bins import Binning
+from tastemill.operators.factors import FactorModel
 from tastemill.operators.item_knn import predict_from_similar_movies
 from tastemill.operators.joins import lookup
 from tastemill.operators.knn import KnnModel
-from tastemill.operators.neighbors import DEFAULT_K
+from tastemill.operators.neighbors import DEFAULT_K, WIDE_K
 from tastemill.operators.profiles import Profiles
+from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.rules import COSINE, Rule
 
 Predictor = Callable[[DataFrame, DataFrame], DataFrame]
@@ -53,6 +56,11 @@ def baseline(train: DataFrame, pairs: DataFrame) -> DataFrame:
     return BaselineModel.fit(train).predict(pairs)
 
 
+def midpoint_of_means(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Halfway between the user's and the movie's mean rating: an example of a caller's own predictor."""
+    return BaselineModel.fit(train).score(pairs).selectExpr(*pairs.columns, "(pred_user + pred_item) / 2 AS prediction")
+
+
 def cosine(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean, shifted by all raters' deviations weighted by adjusted cosine."""
     return predict_from_all_raters(Profiles.of(train), pairs, "cosine")
@@ -68,6 +76,11 @@ def item_knn(train: DataFrame, pairs: DataFrame) -> DataFrame:
     return predict_from_similar_movies(Profiles.of(train), pairs)
 
 
+def factors(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The user's mean, plus the movie's bias and the dot product of their learned taste vectors."""
+    return FactorModel.fit(Profiles.of(train)).predict(pairs)
+
+
 def knn(k: int = DEFAULT_K, rule: Rule = COSINE, binning: Binning | None = None) -> Predictor:
     """The predictor that asks only the ``k`` nearest neighbours, or with ``binning`` the nearest bin-mates."""
 
@@ -77,6 +90,16 @@ def knn(k: int = DEFAULT_K, rule: Rule = COSINE, binning: Binning | None = None)
     return predict
 
 
+def on_scale(predictor: Predictor, scale: Scale) -> Predictor:
+    """``predictor`` for ratings on another scale than stars: it learns from, and predicts, values on ``scale``."""
+
+    def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
+        in_stars = valid_ratings(train, scale).withColumn("rating", scale.convert("rating", STARS))
+        return predictor(in_stars, pairs).withColumn("prediction", STARS.convert("prediction", scale))
+
+    return predict
+
+
 # The predictors that the cost comparison times by default.
 COMPARED: dict[str, Predictor] = {
     "global": global_mean,
@@ -88,3 +111,5 @@ COMPARED: dict[str, Predictor] = {
     "knn": knn(),
     "knn_approx": knn(binning=Binning()),
 }
+# All predictors that the command line knows by name.
+BUILT_IN = COMPARED | {"midpoint": midpoint_of_means, "item_knn": item_knn, "knn_wide": knn(WIDE_K), "factors": factors}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.dates import utc_date
-from tastemill.functions.ratings import has_ids, is_on_scale
+from tastemill.functions.ratings import STARS, Scale, has_ids, is_on_scale
 from tastemill.operators.joins import spread, union_all
 from tastemill.sources.scratch import materialize
 
@@ -17,9 +17,9 @@ PAIR = ["user_id", "item_id"]
 SKETCH_BITS = 14
 
 
-def valid_ratings(ratings: DataFrame) -> DataFrame:
+def valid_ratings(ratings: DataFrame, scale: Scale = STARS) -> DataFrame:
     """The rows with both ids and a rating on the scale."""
-    return ratings.where(has_ids()).where(is_on_scale())
+    return ratings.where(has_ids()).where(is_on_scale(scale))
 
 
 def invalid_ratings(ratings: DataFrame) -> DataFrame:
@@ -29,7 +29,11 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(
-    ratings: DataFrame, *extras: Column, by: Sequence[str] = (), recency: Sequence[str] = ("rated_at",)
+    ratings: DataFrame,
+    *extras: Column,
+    by: Sequence[str] = (),
+    recency: Sequence[str] = ("rated_at",),
+    scale: Scale = STARS,
 ) -> DataFrame:
     """Each user's current valid rating of each movie.
 
@@ -37,7 +41,7 @@ def latest_ratings(
     rating. ``extras`` are further aggregates over all of the pair's valid rows.
     """
     winner = F.max(F.struct(*recency, "rating")).alias("winner")
-    pairs = valid_ratings(ratings).groupBy(*by, *PAIR).agg(winner, *extras)
+    pairs = valid_ratings(ratings, scale).groupBy(*by, *PAIR).agg(winner, *extras)
     keys, others = [*by, *PAIR], pairs.columns[len(by) + len(PAIR) + 1 :]
     return pairs.select(*keys, *(f"winner.{name}" for name in ("rating", *recency)), *others)
 

@@ -5,9 +5,11 @@ Most functions return one SELECT over named tables. :func:`statement` joins such
 
 from __future__ import annotations
 
-STAR_RATING = "rating BETWEEN 1 AND 5 AND NOT isnan(rating)"
-DEVIATION = """CASE WHEN rating > user_avg THEN (rating - user_avg) / (5 - user_avg)
-                    WHEN rating < user_avg THEN (rating - user_avg) / (user_avg - 1) ELSE 0 END"""
+# The lowest rating, marked so that a statement can be moved to another scale.
+LOWEST = "1 /* lowest */"
+STAR_RATING = f"rating BETWEEN {LOWEST} AND 5 AND NOT isnan(rating)"
+DEVIATION = f"""CASE WHEN rating > user_avg THEN (rating - user_avg) / (5 - user_avg)
+                     WHEN rating < user_avg THEN (rating - user_avg) / (user_avg - {LOWEST}) ELSE 0 END"""
 MEAN_RATING = "CASE WHEN min(rating) = max(rating) THEN min(rating) ELSE avg(rating) END"
 MAE = "coalesce(avg(abs(rating - prediction)), 0)"
 OLD_AND_NEW_RATINGS = "(FROM ratings UNION ALL SELECT * EXCLUDE (received_at) FROM new_ratings)"
@@ -33,7 +35,7 @@ def union_all(*selects: str) -> str:
 
 def shifted(dev: str) -> str:
     """The prediction for a user's mean ``user_avg`` and a deviation."""
-    return f"user_avg + ({dev}) * CASE WHEN ({dev}) > 0 THEN 5 - user_avg ELSE user_avg - 1 END"
+    return f"user_avg + ({dev}) * CASE WHEN ({dev}) > 0 THEN 5 - user_avg ELSE user_avg - {LOWEST} END"
 
 
 def denoised(value: str) -> str:
@@ -178,16 +180,16 @@ def as_decimal(field: str) -> str:
     return typed(field, "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE")
 
 
-def parsed_lines(table: str = "rating_lines", separator: str = "chr(9)") -> str:
+def parsed_lines(table: str = "rating_lines", separator: str = "chr(9)", split: str = "string_split") -> str:
     """The lines of a table with their typed fields and the ``reason`` against them, if any."""
     return statement(
-        """SELECT * EXCLUDE (fields),
+        f"""SELECT * EXCLUDE (fields),
                   CASE WHEN user_id IS NULL THEN 'not_data' WHEN len(fields) < 3 THEN 'missing_field'
                        WHEN item_id IS NULL THEN 'bad_item' WHEN rating IS NULL THEN 'bad_rating'
-                       WHEN rating NOT BETWEEN 1 AND 5 THEN 'off_scale' END AS reason
+                       WHEN rating NOT BETWEEN {LOWEST} AND 5 THEN 'off_scale' END AS reason
            FROM typed_lines""",
         split_lines=f"""SELECT *, CASE WHEN {separator} = '' THEN [raw_line]
-                                       ELSE string_split(raw_line, {separator}) END AS fields
+                                       ELSE {split}(raw_line, {separator}) END AS fields
                         FROM {table}""",
         typed_lines=f"""SELECT *, {as_id("fields[1]")} AS user_id, {as_id("fields[2]")} AS item_id,
                                {as_decimal("fields[3]")} AS rating,

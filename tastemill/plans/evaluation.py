@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import evaluation, experiments, predictors
@@ -19,22 +21,22 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train, valid_ratings(test)
 
 
-def _midpoint_of_means(train: DataFrame, pairs: DataFrame) -> DataFrame:
-    return BaselineModel.fit(train).score(pairs).selectExpr(*pairs.columns, "(pred_user + pred_item) / 2 AS prediction")
-
-
 def _baseline_against_knn(train: DataFrame, profiles: Profiles, test: DataFrame) -> DataFrame:
     knn = KnnModel.fit(profiles, WIDE_K).predict(test)
     return evaluation.errors_per_user(baseline=predictors.baseline(train, test), knn=knn)
 
 
-def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and spread of the test errors of all seven exact predictors."""
-    return experiments.compare_predictors(*_inputs(spark, data_dir))
+def error_summary(
+    spark: SparkSession, data_dir: str, compared: Mapping[str, predictors.Predictor] | None = None
+) -> DataFrame:
+    """The size and spread of the test errors of the named predictors; by default, of all seven exact ones."""
+    if compared is None:
+        return experiments.compare_exact_predictors(*_inputs(spark, data_dir))
+    return experiments.compare_predictors(*_inputs(spark, data_dir), compared)
 
 
 def mae_custom_predictor(
-    spark: SparkSession, data_dir: str, predictor: predictors.Predictor = _midpoint_of_means
+    spark: SparkSession, data_dir: str, predictor: predictors.Predictor = predictors.midpoint_of_means
 ) -> DataFrame:
     """The test error of a caller's predictor; by default, the midpoint of the user's and the movie's mean."""
     return evaluation.evaluate(predictor, *_inputs(spark, data_dir))

@@ -27,14 +27,46 @@ WEIGHTED_DEVIATIONS = _weighted(
     sql.neighbors(300), f"n_neighbors, total_weight, {sql.denoised('weighted_dev')} AS weighted_dev"
 )
 
+
+def _item_knn_scores(pairs: str) -> str:
+    return sql.statement(
+        f"""SELECT p.*, coalesce({sql.shifted("coalesce(dev, 0)")}, (SELECT avg(rating) FROM entries), 0) AS prediction
+            FROM {pairs} p LEFT JOIN users USING (user_id) LEFT JOIN votes USING (user_id, item_id)""",
+        votes=f"""SELECT q.user_id, q.item_id, sum(sim * dev) / sum(sim) AS dev
+                  FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) q
+                  JOIN ({sql.similar_movies(30)}) s ON s.item_id = q.item_id
+                  JOIN entries e ON e.user_id = q.user_id AND e.item_id = other_item_id GROUP BY ALL""",
+    )
+
+
+def _candidate_scores(train: str, pairs: str, columns: str) -> str:
+    """``columns`` of ``pairs`` with the prediction of each of four candidates, numbered by ``place``."""
+    simple = sql.baseline_scores(train, pairs)
+    candidates = {
+        "baseline": simple,
+        "custom": f"SELECT * REPLACE ((pred_user + pred_item) / 2 AS prediction) FROM ({simple})",
+        "item_knn": _item_knn_scores(pairs),
+        "knn": sql.weighted_scores(pairs, sql.neighbors(300)),
+    }
+    selects = (
+        f"SELECT {place} AS place, '{name}' AS predictor, {columns}, prediction FROM ({scored})"
+        for place, (name, scored) in enumerate(candidates.items())
+    )
+    return sql.statement(sql.union_all(*selects), **sql.profiles(sql.latest(train)))
+
+
 ITEM_KNN_PREDICTIONS = sql.statement(
-    f"""SELECT {_REQUEST},
-               coalesce({sql.shifted("coalesce(dev, 0)")}, (SELECT avg(rating) FROM entries), 0) AS prediction
-        FROM score_requests LEFT JOIN users USING (user_id) LEFT JOIN votes USING (request_id)""",
-    **sql.profiles(),
-    votes=f"""SELECT request_id, sum(sim * dev) / sum(sim) AS dev
-              FROM score_requests q JOIN ({sql.similar_movies(30)}) s ON s.item_id = q.item_id
-              JOIN entries e ON e.user_id = q.user_id AND e.item_id = other_item_id GROUP BY request_id""",
+    f"SELECT {_REQUEST}, prediction FROM ({_item_knn_scores('score_requests')})", **sql.profiles()
+)
+
+WINNER_PREDICTIONS = sql.statement(
+    f"SELECT {_REQUEST}, predictor, validation_mae, prediction FROM refitted JOIN winner USING (predictor)",
+    recent=sql.valid("new_ratings"),
+    winner=f"""SELECT predictor, {sql.MAE} AS validation_mae
+               FROM (FROM ({_candidate_scores("ratings", "recent", "rating")})
+                     UNION ALL SELECT 0, 'baseline', NULL, NULL)
+               GROUP BY place, predictor ORDER BY round(validation_mae, 9), place LIMIT 1""",
+    refitted=_candidate_scores(sql.OLD_AND_NEW_RATINGS, "score_requests", _REQUEST),
 )
 
 NEIGHBOR_CONTRIBUTIONS = sql.statement(

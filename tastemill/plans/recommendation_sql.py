@@ -31,6 +31,28 @@ REQUESTED_LISTS = sql.statement(
 
 KNN_LISTS = sql.statement(lists(_BY_KNN, 3), **_STEPS)
 
+ANSWERS_BY_PREDICTOR = sql.statement(
+    f"""SELECT predictor, request_id, {LIST_COLUMNS}
+        FROM ({sql.best_per_user("FROM scored", "coalesce(top_n, 3)", "predictor, request_id")})""",
+    candidates=f"SELECT * FROM (SELECT DISTINCT * FROM recommend_requests) CROSS JOIN ({sql.TITLED})",
+    simple=_BY_BASELINE,
+    scored="""SELECT 'baseline' AS predictor, * FROM simple
+              UNION ALL SELECT 'custom', * REPLACE ((pred_user + pred_item) / 2 AS prediction) FROM simple""",
+)
+
+LISTS_WITH_REASONS = sql.statement(
+    """SELECT user_id, rec_rank, item_id, title, because_item_id, because_title, because_rating, sim
+       FROM listed LEFT JOIN reasons USING (user_id, item_id)""",
+    **_STEPS,
+    listed=lists(_BY_KNN, 3),
+    reasons=f"""SELECT l.user_id, l.item_id, e.item_id AS because_item_id, t.title AS because_title,
+                       e.rating AS because_rating, sim
+                FROM listed l JOIN entries e ON e.user_id = l.user_id AND e.rating >= 4
+                JOIN ({sql.TITLED}) t ON t.item_id = e.item_id
+                JOIN ({sql.similar_movies(2**31 - 1)}) s ON s.item_id = l.item_id AND s.other_item_id = e.item_id
+                QUALIFY row_number() OVER (PARTITION BY l.user_id, l.item_id ORDER BY neighbor_rank) = 1""",
+)
+
 BASELINE_LISTS = sql.statement(lists(_BY_BASELINE, 3), **_STEPS)
 
 NEW_USER_LISTS = sql.statement(

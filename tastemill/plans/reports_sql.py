@@ -99,3 +99,24 @@ PERSONAL_PICKS = sql.statement(
     **sql.profiles(sql.latest("combined", "line_id DESC NULLS LAST, rated_at DESC NULLS LAST")),
     candidates="SELECT CAST(944 AS BIGINT) AS user_id, * FROM titles",
 )
+
+
+def _holdout_error(predictor: str, scored: str) -> str:
+    return f"""SELECT '{predictor}' AS predictor, (SELECT count(*) FROM train) AS n_train, count(*) AS n_test,
+                      {sql.MAE} AS mae
+               FROM ({scored})"""
+
+
+HOLDOUT_ERRORS = sql.statement(
+    sql.union_all(
+        _holdout_error("baseline", sql.baseline_scores("train", "test")),
+        _holdout_error("knn", sql.weighted_scores("test", sql.neighbors(10))),
+    ),
+    loaded=sql.parsed_lines(separator=r"'[\x09-\x0D ]+'", split="regexp_split_to_array"),
+    ordered=f"""SELECT *, count(*) OVER (PARTITION BY user_id) AS n_kept,
+                       row_number() OVER (PARTITION BY user_id ORDER BY rated_at NULLS FIRST, item_id) AS place
+                FROM ({sql.latest("loaded")})""",
+    train="FROM ordered WHERE place <= n_kept - n_kept // 5",
+    test="FROM ordered WHERE place > n_kept - n_kept // 5",
+    **sql.profiles("FROM train"),
+).replace(sql.LOWEST, "0.5")

@@ -5,17 +5,19 @@ Parsing never fails. Every line comes out with its typed fields and a ``reason``
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import is_on_scale
+from tastemill.functions.ratings import STARS, Scale, is_on_scale
 from tastemill.functions.text import as_decimal, as_epoch_time, as_id, split_fields
 from tastemill.operators.joins import spread
 from tastemill.operators.ratings import latest_ratings
 from tastemill.sources.scratch import materialize
-from tastemill.sources.store import publish
+from tastemill.sources.store import Store, publish
 
 TAB = "\t"
 FIELDS = ("user_id", "item_id", "rating", "rated_at")
@@ -35,11 +37,11 @@ class IdSpace:
         return F.expr(f"user_id BETWEEN 1 AND {self.n_users} AND item_id BETWEEN 1 AND {self.n_movies}")
 
 
-def parse_rating_lines(lines: DataFrame, separator: str | Column = TAB, id_space: IdSpace | None = None) -> DataFrame:
+def parse_rating_lines(
+    lines: DataFrame, separator: str | Column = TAB, id_space: IdSpace | None = None, scale: Scale = STARS
+) -> DataFrame:
     """``lines`` with the ``FIELDS`` of each ``raw_line``, and the first ``reason`` not to accept it."""
-    split = spread(lines, "raw_line").withColumn(
-        "fields", split_fields(F.col("raw_line"), F.lit(separator), len(FIELDS))
-    )
+    split = spread(lines, "raw_line").withColumn("fields", split_fields(F.col("raw_line"), separator, len(FIELDS)))
     parsers = (as_id, as_id, as_decimal, as_epoch_time)
     values = (parse(F.get("fields", place)).alias(name) for place, (name, parse) in enumerate(zip(FIELDS, parsers)))
     # A generator keeps later filters from being pushed below it, where each would parse the line again.
@@ -49,7 +51,7 @@ def parse_rating_lines(lines: DataFrame, separator: str | Column = TAB, id_space
         .when(F.col("n_fields") < 3, "missing_field")
         .when(F.isnull("item_id"), "bad_item")
         .when(F.isnull("rating"), "bad_rating")
-        .when(~is_on_scale(), "off_scale")
+        .when(~is_on_scale(scale), "off_scale")
     )
     if id_space is not None:
         reason = reason.when(~id_space.holds_row(), "outside_id_space")
@@ -76,6 +78,19 @@ def set_aside(parsed: DataFrame, quarantine_path: str) -> DataFrame:
     return publish(rejected(parsed), quarantine_path)
 
 
+def publish_rating_files(datasets: Mapping[str, DataFrame], path: str) -> dict[str, str]:
+    """Write each dataset as tab-separated rating files, and return their folders by name.
+
+    They replace the earlier ones all at once: the store at ``path`` names those in force in its property ``folders``.
+    """
+    release = f"{path}/files/{uuid.uuid4().hex[:12]}"
+    with Store(next(iter(datasets.values())).sparkSession, path).change() as change:
+        for name, ratings in datasets.items():
+            ratings.select(*FIELDS[:-1], F.unix_seconds("rated_at")).write.csv(f"{release}/{name}", sep=TAB)
+        change.properties["folders"] = {name: f"{release}/{name}" for name in datasets}
+        return change.properties["folders"]
+
+
 def matrix_cells(ratings: DataFrame) -> DataFrame:
     """Per ``dataset``, the sparse user-by-movie matrix, indexed from 0, with each pair's latest rating."""
     cells = latest_ratings(ratings, by=["dataset"])

@@ -49,6 +49,17 @@ class Dense:
             joined[self.row[user], bin_id] = 1
         return self.cosine * (joined @ joined.T > 0)
 
+    def next_watches(self, candidates: np.ndarray) -> list[tuple]:
+        """Rows ``user, rank, item, score`` of the ten candidates that the fifty closest viewers watched most."""
+        weights = np.zeros_like(self.jaccard)
+        for user, other, _, sim in self.neighbors(50, self.jaccard):
+            weights[self.row[user], self.row[other]] = sim
+        rows, popularity = [], self.rated.sum(axis=0)
+        for user, scores, allowed in zip(self.users, weights @ self.rated, candidates):
+            order = np.lexsort((-popularity, -scores.round(9)))
+            rows += [(user, rank, self.items[col], scores[col]) for rank, col in enumerate(order[allowed[order]][:10], 1)]
+        return rows
+
     def predict(self, user: int | None, item: int | None, neighbor_ids: list[int]) -> float:
         if user not in self.row:
             return self.global_mean

@@ -8,19 +8,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tastemill.operators import fold_in, linear, refine
+from tastemill.operators import any_predictor, fold_in, linear, predictors, refine, segments
+from tastemill.operators.evaluation import sampled_error
 from tastemill.operators.experiments import blend
-from tastemill.operators.factors import VECTOR_PENALTY, FactorModel
 from tastemill.operators.graph import connected_components
 from tastemill.operators.joins import union_all
 from tastemill.operators.neighbors import neighbor_rows
 from tastemill.operators.profiles import Profiles
-from tastemill.operators.segments import taste_segments
-from tastemill.plans import recommendation, recommendation_sql
-from tastemill.session import GROUP_ROWS
+from tastemill.plans import evaluation, evaluation_sql, recommendation, recommendation_sql
 from tastemill.sources.tables import read_table
 from tests.brute_force import Dense, held_out
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.datasets import write_tables
 from tests.settings import AS_IF_HUGE, configured
 
@@ -53,13 +51,40 @@ def test_the_solver_converges_where_extrapolation_stalls(spark, monkeypatch, bro
         assert_same_rows(linear.solve(constants, links, ["id"]), [(node, 5.0**node) for node in range(8)])
 
 
-def test_refinement_widens_its_guesses_until_the_target_is_met(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(refine, "FIRST_WITNESSES", 4)
-    monkeypatch.setattr(refine, "MIN_GAIN", 1.0)
-    lists = refine.refine_neighbors(Profiles.of(read_table(spark, small_dir, "ratings")), k=3, target_recall=1.0)
+def test_refinement_that_never_settles_becomes_exact(spark, small_dir):
+    lists = refine.refine_neighbors(Profiles.of(read_table(spark, small_dir, "ratings")), 3, witnesses=4, settled_share=0)
     assert_same_rows(neighbor_rows(lists), Dense(small_dir).neighbors(3))
 
 
+def test_next_watches_hold_where_scores_are_large(spark, tmp_path):
+    rng = random.Random(6)
+    choices = [range(20, 320), range(20)]
+    ratings = [(user, movie, 3) for user in range(200) for movie in rng.sample(choices[user % 2], 15)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(movie, "Film") for movie in range(320)])
+    dense = Dense(data_dir)
+    expected = dense.next_watches(~dense.rated)
+    assert max(score for *_, score in expected) > 20
+    assert_same_rows(recommendation.recommend_next_watch(spark, data_dir), expected)
+
+
+def test_a_sample_does_not_depend_on_the_split_and_draws_repeats_apart(ratings_of):
+    train = ratings_of([(1, 1, 3)])
+    test = ratings_of([*((user, 1, 1 + user % 5) for user in range(1_000)), *[(7, 7, 3)] * 1_000])
+    whole, split = (sampled_error(predictors.global_mean, train, rows).first() for rows in (test, test.repartition(5)))
+    assert_same_rows([whole], [split])
+    assert 150 < whole.n_sampled < 250
+
+
+def test_any_predictor_gives_lists_in_tiles_and_an_error_summary(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(any_predictor, "TILE_USERS", 2)
+    monkeypatch.setattr(any_predictor, "TILE_MOVIES", 7)
+    lists = recommendation.recommend_any_predictor(spark, awkward_dir, {"wide": predictors.knn(300)})
+    assert_matches_sql(lists.drop("predictor"), recommendation_sql.REQUESTED_LISTS, awkward_dir)
+    summary = evaluation.error_summary(spark, awkward_dir, {"the user's": predictors.user_mean})
+    expected = [row[1:] for row in rows_of(run_sql(evaluation_sql.ERROR_SUMMARY, awkward_dir)) if row[0] == "user_avg"]
+    assert_same_rows(summary, [("the user's", *expected[0])])
+
+
 def test_of_equally_good_blends_the_smallest_is_taken(ratings_of):
     # For unknown users and movies all four predictors say 3.
     weights = blend(ratings_of([(1, 1, 3)]), ratings_of([(2, 2, 4), (3, 3, 5)]), ratings_of([(4, 4, 4)]))
@@ -71,18 +96,25 @@ def test_no_segment_swallows_a_crowd_of_copies(ratings_of):
     copies = [(user, movie, 1 + movie) for user in range(300) for movie in range(4)]
     unvarying = [(user, 1, 3) for user in range(300, 500)]
     others = [(user, movie, rng.randint(1, 5)) for user in range(500, 600) for movie in rng.sample(range(30), 8)]
-    sizes = Counter(
-        bin_id for _, bin_id in rows_of(taste_segments(Profiles.of(ratings_of(copies + unvarying + others))))
-    )
-    assert sum(sizes.values()) == 600 and max(sizes.values()) <= 0.25 * 600
+    bins = segments.taste_segments(Profiles.of(ratings_of(copies + unvarying + others)), max_share=0.25)
+    sizes = Counter(bin_id for _, bin_id in rows_of(bins))
+    assert sum(sizes.values()) == 600 and max(sizes.values()) == 0.25 * 600
+
+
+def test_the_worst_fits_of_a_full_segment_move_to_their_next_nearest(spark):
+    distances = [(1, [0.1, 0.9, 0.5]), (2, [0.3, 0.9, 0.5]), (3, [0.2, 0.9, 0.4]), (4, [0.4, 0.5, 0.9])]
+    seated = segments._seated(spark.createDataFrame(distances, ["user_id", "distances"]), room=[1, 2, 1])
+    assert_same_rows(seated, [(1, 0), (2, 1), (3, 2), (4, 1)])
 
 
-def test_vectors_still_predict_when_long_histories_are_split(spark, small_dir):
-    with configured(spark, {GROUP_ROWS.key: 40}):
-        model = FactorModel.fit(Profiles.of(read_table(spark, small_dir, "ratings")))
-    dense, test = Dense(small_dir), held_out(small_dir)
-    predicted = rows_of(model.predict(spark.createDataFrame(test, "user_id BIGINT, item_id BIGINT, rating DOUBLE")))
-    error = sum(abs(stars - prediction) for *_, stars, prediction in predicted)
+def test_factor_predictions_depend_on_no_setting(spark, small_dir):
+    dense, test, results = Dense(small_dir), held_out(small_dir), []
+    pairs = spark.createDataFrame(test, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    for settings in ({}, AS_IF_HUGE, {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": "false"}):
+        with configured(spark, settings):
+            results.append(rows_of(predictors.factors(read_table(spark, small_dir, "ratings"), pairs)))
+        assert_same_rows(results[-1], results[0])
+    error = sum(abs(stars - prediction) for *_, stars, prediction in results[0])
     assert error <= 0.85 * sum(abs(stars - dense.predict(user, item, [])) for user, item, stars in test)
 
 
@@ -91,9 +123,8 @@ def test_folding_in_batch_by_batch_solves_the_ridge_regression(spark, ratings_of
     items = spark.createDataFrame(
         [(item, 0.25, vector) for item, vector in enumerate(traits.tolist())], ["item_id", "item_bias", "item_factors"]
     )
-    model = FactorModel(users=None, items=items, global_avg=3.0, rank=2)
     batches = [[(2**40, 0, 5), (2**40, 1, 1)], [(2**40, 2, 3)]]
-    evidence = union_all(fold_in.user_evidence(model, ratings_of(batch)) for batch in batches)
+    evidence = union_all(fold_in.user_evidence(ratings_of(batch), items, 2) for batch in batches)
     [(user, mean, taste)] = rows_of(fold_in.solve_users(evidence.groupBy("user_id").agg(fold_in.total_evidence()), 2))
-    expected = np.linalg.solve(traits.T @ traits + 3 * VECTOR_PENALTY * np.eye(2), traits.T @ [1.75, -2.25, -0.25])
+    expected = np.linalg.solve(traits.T @ traits + 3 * fold_in.VECTOR_PENALTY * np.eye(2), traits.T @ [1.75, -2.25, -0.25])
     assert (user, mean) == (2**40, 3.0) and taste == pytest.approx(expected)

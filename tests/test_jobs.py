@@ -13,6 +13,7 @@ from tastemill.operators import predictors
 from tastemill.plans.catalog import named_queries
 from tastemill.sources.store import Store, read_published
 from tastemill.sources.tables import read_table
+from tastemill.streaming import ingest
 from tests.brute_force import Dense
 from tests.comparing import assert_same_rows
 from tests.datasets import NEW_YEAR, awkward_tables, write_tables
@@ -105,21 +106,80 @@ def test_importing_a_file_again_replaces_its_rows(spark, run, tmp_path):
     folder = tmp_path / "store"
     run("import-dumps", "--files", ",", first, "--files", r"\t", second, "--store", folder)
     assert_same_rows(
-        imports.imported(Store(spark, str(folder)), imports.QUARANTINE), [("a.csv", "1,2,?", "bad_rating")]
+        imports.imported(Store(spark, str(folder)), imports.QUARANTINE), [(f"file:{first}", "1,2,?", "bad_rating")]
     )
 
     run("import-dumps", "--files", ",", write_ratings(first, [(1, 2, 4)], ","), "--store", folder)
     store = Store(spark, str(folder))
-    assert_same_rows(imports.imported(store).drop("rated_at"), [("a.csv", 1, 2, 4.0), ("b.tsv", 2, 2, 2.0)])
+    expected = [(f"file:{first}", 1, 2, 4.0), (f"file:{second}", 2, 2, 2.0)]
+    assert_same_rows(imports.imported(store).drop("rated_at"), expected)
     assert imports.imported(store, imports.QUARANTINE).isEmpty()
 
 
+def test_files_of_one_name_stay_apart_and_an_emptied_file_loses_its_rows(spark, run, tmp_path):
+    files, folder = [tmp_path / month / "ratings.csv" for month in ("jan 1", "feb")], tmp_path / "store"
+    for user, file in enumerate(files):
+        file.parent.mkdir()
+        run("import-dumps", "--files", ",", write_ratings(file, [(user, 1, 5)], ","), "--store", folder)
+    assert_same_rows(imports.imported(Store(spark, str(folder))).select("user_id"), [(0,), (1,)])
+
+    files[0].write_text("")
+    run("import-dumps", "--files", ",", files[0].parent, "--store", folder)
+    assert_same_rows(imports.imported(Store(spark, str(folder))).select("user_id"), [(1,)])
+
+
+@pytest.mark.parametrize("name", ["rejected_rating_lines", "load_rating_matrix"])
+def test_lines_are_set_aside_in_a_named_folder(spark, run, tmp_path, name):
+    # The damaged line is made up for this test.
+    data_dir = write_tables(tmp_path, rating_lines=[(1, "train", "1\t2\t3"), (2, "train", "1\t2\tgood")])
+    run("query", name, "--tables", data_dir, "--output", tmp_path / "out", "--quarantine", tmp_path / "aside")
+    assert_same_rows(read_published(spark, str(tmp_path / "aside")).select("raw_line"), [("1\t2\tgood",)])
+
+
+def test_a_holdout_on_another_scale_writes_files_that_a_rerun_replaces(spark, run, tmp_path):
+    def split(rows: list[tuple]) -> tuple[dict, list[str]]:
+        options = ("--separator-pattern", r"\s+", "--lowest", 0, "--highest", 10, "--output", tmp_path / "split")
+        run("holdout-report", "--data", write_ratings(tmp_path / "data", rows, " \t "), *options, "--report", path)
+        report = json.loads(path.read_text())
+        assert report["folders"] == Store(spark, str(tmp_path / "split")).properties["folders"]
+        return report, [row.value for row in spark.read.text(report["folders"]["test"]).collect()]
+
+    # Movie 5 lies halfway from its rater's mean to the top, and so does the prediction for user 1, whose mean is 4.
+    path, others = tmp_path / "report.json", [(2, 1, 4, 1), (2, 5, 8, 2), (2, 6, 11, 3)]
+    report, held_out = split([*((1, movie, stars, movie) for movie, stars in enumerate([0, 8, 2, 6, 10], 1)), *others])
+    assert report["errors"][0] == {"predictor": "baseline", "n_train": 6, "n_test": 1, "mae": pytest.approx(3)}
+    assert held_out == ["1\t5\t10.0\t5"] and report["lines_set_aside"] == {"not_data": 1, "off_scale": 1}
+    assert split(others)[1] == []
+
+
+def always_five(train, pairs):
+    return pairs.selectExpr("*", "5D AS prediction")
+
+
+def test_a_callers_own_predictor_can_win_the_selection(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path, ratings=TRAIN, new_ratings=[(1, 1, 5)], score_requests=[(9, 1, 2, NEW_YEAR)])
+    own, paths = f"{__name__}:always_five", ("--report", tmp_path / "report.json", "--output", tmp_path / "out")
+    run("select-and-score", "--predictors", "global", own, "--tables", data_dir, *paths)
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["winner"] == own and report["errors"] == pytest.approx({"global": 5 - 45 / 14, own: 0})
+    assert_same_rows(read_published(spark, str(tmp_path / "out")), [(9, 1, 2, own, 0.0, 5.0)])
+
+
+def test_a_stream_resumes_from_the_command_line(spark, run, ratings_of, tmp_path):
+    folders = ("--tables", tmp_path, "--landing", tmp_path / "landing", "--store", tmp_path / "store")
+    for stars in (5, 2):
+        ratings_of([(1, stars, stars)]).write.parquet(str(tmp_path / "landing" / "new_ratings"), mode="append")
+        run("stream", "stream_running_averages", *folders)
+    averages = Store(spark, str(tmp_path / "store")).read(ingest.AVERAGES)
+    assert_same_rows(averages.where("kind = 'user'"), [("user", 1, 2, 3.5)])
+
+
 def test_merges_can_repeat_and_come_in_any_order(spark, ratings_of, tmp_path):
     later = NEW_YEAR + timedelta(seconds=1)
     newer = ratings_of([(1, 1, 2, later), (1, 2, 3, NEW_YEAR), (None, 1, 3, later)])
     older = ratings_of([(1, 1, 5, NEW_YEAR), (1, 2, 4, NEW_YEAR), (1, 2, 5, None), (2, 1, 1, None)])
     store = Store(spark, str(tmp_path))
-    for ratings in (newer, older, older):
+    for ratings in (newer, older, older, newer):
         current_ratings.merge_ratings(ratings, store)
     assert_same_rows(
         store.read(current_ratings.CURRENT), [(1, 1, 2.0, later), (1, 2, 4.0, NEW_YEAR), (2, 1, 1.0, None)]
