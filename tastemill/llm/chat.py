@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.columns import let, text_or_empty
+from tastemill.operators.joins import lookup
+from tastemill.operators.ranking import number_rows
+from tastemill.sources.scratch import materialize
 
 _MESSAGES = "ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>"
 _SPANS = "ARRAY<STRUCT<start: INT, length: INT>>"
 
-TURNS_PER_SEGMENT = 256
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -61,33 +62,24 @@ class ChatTemplate:
         return f"([{heads}])(?={rests})"
 
 
-def segment_of(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    """The segment that a row's ``turn`` falls in. Rows without a turn number fall in segment 0."""
-    return F.expr(f"coalesce(turn, 0) div {turns_per_segment}")
-
-
-def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_segment: int = TURNS_PER_SEGMENT
-) -> DataFrame:
-    """Transcripts of the rows ``conv_id, turn, role, text``: ``conv_id, segment, n_messages, transcript, loss_spans``.
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_segment: int = 256) -> DataFrame:
+    """Format rows ``conv_id, turn, role, text`` as ``conv_id, segment, n_segments, n_messages, transcript, loss_spans``.
 
-    A conversation gives one row per ``turns_per_segment`` turn numbers, so an endless one is spread over tasks.
-    Its segments, one after the other, are its whole transcript. ``loss_spans`` holds the ``start`` (from 0) and
+    A conversation gives one row per ``turns_per_segment`` turns, so an endless one is spread over tasks. Its
+    segments, one after the other, are its whole transcript. ``loss_spans`` holds the ``start`` (from 0) and
     ``length``, in code points, of each text of the trained role.
 
-    A null role or text is empty. Rows are ordered by turn, then role, then text; those without a turn number end
-    segment 0. Repeated rows are all kept, and rows without ``conv_id`` form one conversation. Further columns are
-    ignored, and an empty table gives no rows.
+    A null role or text is empty. Rows are ordered by turn, nulls last, then by role, then by text. Repeated rows are
+    all kept, and rows without ``conv_id`` form one conversation. Further columns are ignored, and an empty table
+    gives no rows.
     """
     role = F.coalesce(F.col("role"), F.lit("")).alias("role")
-    turn = F.struct(F.isnull("turn"), "turn", role, text_or_empty().alias("text"))
-    segments = turns.groupBy("conv_id", segment_of(turns_per_segment).alias("segment")).agg(
-        _merge_by_role(F.sort_array(F.collect_list(turn)), template).alias("messages")
-    )
-    messages = F.col("messages")
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text_or_empty().alias("text"))
+    rows = _with_segments(turns.select("conv_id", turn.alias("turn")), turns_per_segment)
+    keys, messages = ["conv_id", "segment", "n_segments"], F.col("messages")
+    segments = rows.groupBy(*keys).agg(_merge_by_role(F.sort_array(F.collect_list("turn")), template).alias("messages"))
     return segments.select(
-        "conv_id",
-        "segment",
+        *keys,
         F.size(messages).alias("n_messages"),
         _render(messages, template).alias("transcript"),
         _loss_spans(messages, template).alias("loss_spans"),
@@ -112,6 +104,19 @@ def masked_text(transcript: Column, spans: Column, template: ChatTemplate = Chat
     return F.array_join(F.transform(pieces, template.unescape), "")
 
 
+def _with_segments(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` with ``segment`` and ``n_segments``. Only conversations longer than ``size`` are sorted across tasks."""
+    # Structs are equal even if their fields are null.
+    keyed = rows.withColumn("chat", F.struct("conv_id"))
+    counts = keyed.groupBy("chat").agg(F.ceil(F.count("*") / size).alias("n_segments"))
+    long_chats = materialize(counts.where("n_segments > 1"), "long_chats")
+    short = lookup(keyed, long_chats, "chat", "anti").selectExpr(*rows.columns, "0L AS segment", "1L AS n_segments")
+    if long_chats.isEmpty():
+        return short
+    numbered = number_rows(lookup(keyed, long_chats, "chat", "inner"), ["turn"], "place", by=["chat"])
+    return short.union(numbered.selectExpr(*rows.columns, f"place div {size}", "n_segments"))
+
+
 def _merge_by_role(turns: Column, template: ChatTemplate) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         last, texts = F.try_element_at(messages, F.lit(-1)), F.array(turn["text"])

@@ -22,8 +22,7 @@ from tastemill.llm.simhash import find_near_copies
 from tastemill.llm.substring_dedup import remove_repeated_passages
 from tastemill.llm.token_counts import count_tokens
 from tastemill.llm.vocabulary import Vocabulary
-from tastemill.operators.joins import split_by, spread
-from tastemill.sources.scratch import materialize
+from tastemill.operators.joins import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2_048
@@ -52,15 +51,14 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
     SHA-256 cannot be computed in parts, so the few conversations of several segments are put together for it.
     """
-    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("conversation"))
-    long_ones = materialize(keyed.where(chat.segment_of() != 0).select("conversation").distinct(), "long_chats")
-    segments, short = (_read_back(chat.format_chats(rows)) for rows in split_by(keyed, long_ones, "conversation"))
+    read_back = _read_back(chat.format_chats(turns))
+    short, segments = read_back.where("n_segments = 1").drop("segment", "n_segments"), read_back.where("n_segments > 1")
 
     def joined(name: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name)
 
     totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
-    whole = short.drop("segment").unionByName(segments.groupBy("conv_id").agg(joined("turns"), joined("loss"), *totals))
+    whole = short.unionByName(segments.groupBy("conv_id").agg(joined("turns"), joined("loss"), *totals))
     return whole.selectExpr(
         "conv_id",
         "n_turns",
@@ -78,6 +76,7 @@ def _read_back(transcripts: DataFrame) -> DataFrame:
     return parsed.select(
         "conv_id",
         "segment",
+        "n_segments",
         "n_messages",
         F.size("parsed").alias("n_turns"),
         F.array_join(lines, "").alias("turns"),

@@ -62,11 +62,13 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert_same_rows(digests_of(with_clashing_columns(spark.createDataFrame(rows, SCHEMA))), by_brute_force(rows))
 
 
-def test_an_endless_conversation_is_cut_into_segments_and_stays_whole(spark):
-    rows = [(conv_id, turn, ["user", "assistant"][turn % 3 > 0], f"t{turn}") for conv_id in (1, None) for turn in range(3_000)]
+def test_endless_conversations_are_cut_into_segments_and_stay_whole(spark):
+    roles = ["user", "assistant", "assistant"]
+    rows = [(1, 1_000 * turn, roles[turn % 3], f"t{turn}") for turn in range(3_000)]
+    rows += [(None, None, roles[turn % 3], f"t{turn % 5}") for turn in range(3_000)]
     turns = spark.createDataFrame([*rows, (2, 0, "user", "short")], SCHEMA)
-    sizes = format_chats(turns).select(F.max(F.size(parse_turns(F.col("transcript")))))
-    assert_same_rows(sizes, [(256,)])
+    sizes = format_chats(turns).select(F.max(F.size(parse_turns(F.col("transcript")))), F.count("*"))
+    assert_same_rows(sizes, [(256, 12 + 12 + 1)])
     assert_same_rows(digests_of(turns), by_brute_force(turns.collect()))
 
 
