@@ -110,8 +110,7 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per ``doc_id``, the ``anchor_starts`` that another id has too. A chance match only costs an extension."""
 
     def hash_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            documents = [_Words(text) for text in rows["text"].to_pylist()]
+        for rows, documents in _distinct_documents(batches):
             starts = [anchoring.anchor_starts(words.count) for words in documents]
             yield _occurrences(rows.select(["doc_id"]), documents, starts, anchoring.anchor_words, ["hash"])
 
@@ -126,8 +125,7 @@ def _repeated_windows(suspects: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per ``doc_id`` and ``variant``, the ``window_starts`` around its shared anchors that a lower id has too."""
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            documents = [_Words(text) for text in rows["text"].to_pylist()]
+        for rows, documents in _distinct_documents(batches):
             anchors = (row.values.to_numpy() for row in rows["anchor_starts"])
             starts = [anchoring.windows_around(row, words.count) for row, words in zip(anchors, documents)]
             yield _occurrences(rows.select(["doc_id", "variant"]), documents, starts, anchoring.window, ["high", "low"])
@@ -155,6 +153,13 @@ class _Words:
         return np.frombuffer(digests, np.int64).reshape(-1, 2)
 
 
+def _distinct_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[_Words]]]:
+    """Runs of rows, a repeated row only once in each, with the words of their texts."""
+    for rows in slices(batches):
+        places = {row: place for place, row in enumerate(zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()))}
+        yield rows.take(list(places.values())), [_Words(text) for _, text in places]
+
+
 def _occurrences(
     owners: pa.RecordBatch, documents: list[_Words], starts: list[np.ndarray], length: int, hash_columns: list[str]
 ) -> pa.RecordBatch:
