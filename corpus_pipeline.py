@@ -20,7 +20,7 @@ from tastemill.llm.quality_rules import Cascade
 from tastemill.llm.simhash import drop_near_copies
 from tastemill.operators.joins import spread
 from tastemill.session import build_session
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import Passes, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply all stages to the table ``documents`` in the folder ``sf_dir``. A stage's tables go after the next."""
+    docs, passes = queries.read_documents(spark, sf_dir), Passes(spark)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with passes.next():
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
