@@ -51,12 +51,12 @@ def _in_tiles(users: DataFrame, movies: DataFrame) -> DataFrame:
     n_tasks = min(n_rows * n_columns, max(shuffle_partitions(spark), core_count(spark)))
 
     def blocks(ids: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        [name] = ids.columns
-        packed = ids.groupBy(F.expr(f"pmod(hash({name}), {n_own}) AS {own}")).agg(F.collect_list(name).alias(f"{name}s"))
+        # A list would leave out a null id, but keeps a struct of it.
+        members = F.collect_list(F.struct(*ids.columns)).alias(f"in_{own}")
+        packed = ids.groupBy(F.pmod(F.hash(*ids.columns), F.lit(n_own)).alias(own)).agg(members)
         copies = packed.withColumn(other, F.expr(f"explode(sequence(0, {n_other - 1}))"))
         return copies.repartition(n_tasks, "row", "column").hint("merge")
 
-    tiles = blocks(users, "row", n_rows, "column", n_columns).join(
-        blocks(movies, "column", n_columns, "row", n_rows), ["row", "column"]
-    )
-    return tiles.selectExpr("explode(user_ids) AS user_id", "item_ids").selectExpr("user_id", "explode(item_ids) AS item_id")
+    rows = blocks(users, "row", n_rows, "column", n_columns)
+    tiles = rows.join(blocks(movies, "column", n_columns, "row", n_rows), ["row", "column"])
+    return tiles.selectExpr("inline(in_row)", "in_column").selectExpr("user_id", "inline(in_column)")
