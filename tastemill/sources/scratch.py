@@ -90,5 +90,5 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, into a scratch table, and return that table."""
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
