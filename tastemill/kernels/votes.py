@@ -50,9 +50,9 @@ def rater_votes(tile: Tile, measures: tuple[str, ...], crowded_key: int | None)
         cells[tile.left["key"][question] == crowded_key] = -1
         answer = np.repeat(np.arange(len(asked)), tile.n_partners[asked])
         sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
-        carried_dot, n_carried = tile.carried_overlap(question, rater)
+        overlap = list(map(np.add, (dot[cells], n_common[cells]), tile.carried_overlap(question, rater)))
         for measure in measures:
-            weights = _vote_weights(tile, measure, question, rater, dot[cells] + carried_dot, n_common[cells] + n_carried)
+            weights = _vote_weights(tile, measure, question, rater, *overlap)
             devs = tile.right.get(f"{measure}_dev", tile.right["dev"])[rater]
             sums[f"{measure}_pull"] = np.bincount(answer, weights * devs, len(asked))
             sums[f"{measure}_weight"] = np.bincount(answer, np.abs(weights), len(asked))

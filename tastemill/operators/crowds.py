@@ -78,7 +78,8 @@ class Carriers:
         short = self.roster(index.where(f"size <= {limit}"))
         self._lists = short.where(f"size * size(carried) <= {limit}").drop("size")
         by_key = lookup(index, self._keys.withColumn("is_crowded", F.lit(True)), "key")
-        marked = lookup(by_key, self._lists.selectExpr(*self._vector, "true AS carries"), self._vector, skewed_like=index)
+        carriers = self._lists.selectExpr(*self._vector, "true AS carries")
+        marked = lookup(by_key, carriers, self._vector, skewed_like=index)
         is_carried = "coalesce(is_crowded AND carries, false) AS is_carried"
         self.entries = materialize(marked.selectExpr(*index.columns, is_carried), "marked")
 
@@ -152,7 +153,8 @@ class CrowdedIndex(Carriers):
                 return f"if(sign(weight) = side, abs(weight) * {strength}, NULL)"
             return f"if({strength} IS NULL, NULL, 1 / (size + greatest(-{strength} - n_crowded, 0)))"
 
-        asking = self.on_crowded_keys(queries).withColumn("n_crowded", F.count("*").over(Window.partitionBy(self._vector)))
+        n_crowded = F.count("*").over(Window.partitionBy(*self._vector))
+        asking = self.on_crowded_keys(queries).withColumn("n_crowded", n_crowded)
         open_lists = lookup(asking, self._ceilings(depth), [*self._scope, "key"], "inner", skewed_like=queries)
         return open_lists.groupBy(*self._scope, "id", "n_crowded").agg(
             F.expr(f"coalesce(sum({share('ceiling')}), 0) AS bound"),

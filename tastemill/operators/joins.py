@@ -113,7 +113,9 @@ def salt_counts(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return frequent.where(f"count > {part_rows}").selectExpr("key_hash", f"int(ceil(count / {part_rows})) AS n_salts")
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: DataFrame | None) -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: DataFrame | None
+) -> DataFrame:
     """The join behind :func:`lookup`, for callers that reuse one answer of :func:`salt_counts`."""
     if salts is None:
         return facts.join(table, list(keys), how)

@@ -31,5 +31,6 @@ def with_reasons(lists: DataFrame, profiles: Profiles, movies: DataFrame, min_co
     reasons = alike.groupBy(*PAIR).agg(best).selectExpr(
         *PAIR, "best.other_item_id AS because_item_id", "best.rating AS because_rating", "best.sim"
     )
-    named = lookup(materialize(reasons, "reasons"), catalogue.toDF("because_item_id", "because_title"), "because_item_id")
-    return lists.join(named, PAIR, "left").select(*lists.columns, "because_item_id", "because_title", "because_rating", "sim")
+    titles = catalogue.toDF("because_item_id", "because_title")
+    explained = lists.join(lookup(materialize(reasons, "reasons"), titles, "because_item_id"), PAIR, "left")
+    return explained.select(*lists.columns, *titles.columns, "because_rating", "sim")

@@ -39,7 +39,8 @@ def score_live(requests: DataFrame, model: KnnModel) -> StreamJob:
         asked = materialize(batch, "batch")
         own_lists = materialize_if_large(lists.matching(asked), "lists")
         polled = lookup(asked, own_lists, "user_id", "inner").selectExpr("explode(neighbor_ids) AS user_id", "item_id")
-        excerpt = Profiles(users.matching(asked), materialize_if_large(opinions.matching(polled), "votes"), overall_mean)
+        votes = materialize_if_large(opinions.matching(polled), "votes")
+        excerpt = Profiles(users.matching(asked), votes, overall_mean)
         change.append(PREDICTIONS, KnnModel(excerpt, own_lists, model.k).predict(asked))
 
     return StreamJob(requests, handle)

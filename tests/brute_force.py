@@ -57,7 +57,8 @@ class Dense:
         rows, popularity = [], self.rated.sum(axis=0)
         for user, scores, allowed in zip(self.users, weights @ self.rated, candidates):
             order = np.lexsort((-popularity, -scores.round(9)))
-            rows += [(user, rank, self.items[col], scores[col]) for rank, col in enumerate(order[allowed[order]][:10], 1)]
+            best = order[allowed[order]][:10]
+            rows += [(user, rank, self.items[col], scores[col]) for rank, col in enumerate(best, 1)]
         return rows
 
     def predict(self, user: int | None, item: int | None, neighbor_ids: list[int]) -> float:

@@ -52,7 +52,8 @@ def test_the_solver_converges_where_extrapolation_stalls(spark, monkeypatch, bro
 
 
 def test_refinement_that_never_settles_becomes_exact(spark, small_dir):
-    lists = refine.refine_neighbors(Profiles.of(read_table(spark, small_dir, "ratings")), 3, witnesses=4, settled_share=0)
+    profiles = Profiles.of(read_table(spark, small_dir, "ratings"))
+    lists = refine.refine_neighbors(profiles, 3, witnesses=4, settled_share=0)
     assert_same_rows(neighbor_rows(lists), Dense(small_dir).neighbors(3))
 
 
@@ -126,5 +127,6 @@ def test_folding_in_batch_by_batch_solves_the_ridge_regression(spark, ratings_of
     batches = [[(2**40, 0, 5), (2**40, 1, 1)], [(2**40, 2, 3)]]
     evidence = union_all(fold_in.user_evidence(ratings_of(batch), items, 2) for batch in batches)
     [(user, mean, taste)] = rows_of(fold_in.solve_users(evidence.groupBy("user_id").agg(fold_in.total_evidence()), 2))
-    expected = np.linalg.solve(traits.T @ traits + 3 * fold_in.VECTOR_PENALTY * np.eye(2), traits.T @ [1.75, -2.25, -0.25])
+    system = traits.T @ traits + 3 * fold_in.VECTOR_PENALTY * np.eye(2)
+    expected = np.linalg.solve(system, traits.T @ [1.75, -2.25, -0.25])
     assert (user, mean) == (2**40, 3.0) and taste == pytest.approx(expected)

@@ -57,7 +57,7 @@ def test_only_blockbusters_are_left_to_prune_once_copies_are_thinned(spark, prof
         assert_same_rows(crowded_keys(thinned).select("key"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize("settings", [SMALL_CROWDS, {**AS_IF_HUGE, session.BLOCK_ENTRIES.key: 8}], ids=["small", "huge"])
+@pytest.mark.parametrize("settings", [SMALL_CROWDS, {**AS_IF_HUGE, session.BLOCK_ENTRIES.key: 8}])
 def test_pruned_searches_are_exact(spark, crowded_dir, profiles, monkeypatch, settings):
     monkeypatch.setattr(search, "FIRST_DEPTH", 1)
     monkeypatch.setattr(search, "DEEPENING", 6)
@@ -207,7 +207,7 @@ def test_a_repeated_lookup_equals_plain_joins(spark, as_if_huge):
 
 def test_every_hot_key_gets_salts_by_its_count(spark, as_if_huge):
     # Key 0 has 500 rows, 1,200 keys have 25 each, and 100 keys have one.
-    facts = spark.range(30_600).selectExpr("CASE WHEN id < 500 THEN 0 WHEN id < 30500 THEN id div 25 ELSE id END AS key")
+    facts = spark.range(30_600).selectExpr("if(id < 500, 0, if(id < 30500, id div 25, id)) AS key")
     with configured(spark, {"spark.sql.shuffle.partitions": 1_000}):
         salts = salt_counts(facts, ["key"])
     assert_same_rows(salts.groupBy("n_salts").count(), [(50, 1), (3, 1_200)])
