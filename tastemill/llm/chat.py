@@ -63,7 +63,7 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_segment: int = 256) -> DataFrame:
-    """Format rows ``conv_id, turn, role, text`` as ``conv_id, segment, n_segments, n_messages, transcript, loss_spans``.
+    """Rows ``conv_id, turn, role, text`` as ``conv_id, segment, n_segments, n_messages, transcript, loss_spans``.
 
     A conversation gives one row per ``turns_per_segment`` turns, so an endless one is spread over tasks. Its
     segments, one after the other, are its whole transcript. ``loss_spans`` holds the ``start`` (from 0) and

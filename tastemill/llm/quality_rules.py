@@ -67,7 +67,7 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
 
 
 def estimate(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[Estimate]:
-    """Run every rule on a uniform sample of about ``sample_rows`` documents, between two readings of the JVM's clock."""
+    """Run every rule on a uniform sample of about ``sample_rows`` documents, timed by the JVM's clock."""
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     def trials(text: Measures) -> Column:

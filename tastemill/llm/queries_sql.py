@@ -1,7 +1,7 @@
 """The results of the corpus queries that SQL can state, written for DuckDB and for clarity rather than scale."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_SPLIT = f"split AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, text, {_WORDS} AS words FROM documents)"
+_SPLIT = f"split AS MATERIALIZED (SELECT row_number() OVER () row_no, doc_id, text, {_WORDS} AS words FROM documents)"
 
 
 def _windows(length: int) -> str:

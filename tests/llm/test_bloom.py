@@ -12,9 +12,8 @@ from tests.settings import configured
 @pytest.fixture(scope="module")
 def keys(spark):
     """20,000 keys. Those below 100 recur in another task, those from 100 to 199 in their own."""
-    return spark.range(0, 20_000, 1, 4).selectExpr("explode(if(id BETWEEN 100 AND 199, array(id, id), array(id))) id").union(
-        spark.range(100)
-    )
+    some_twice = "explode(if(id BETWEEN 100 AND 199, array(id, id), array(id))) AS id"
+    return spark.range(0, 20_000, 1, 4).selectExpr(some_twice).union(spark.range(100))
 
 
 def flagged_ids(bloom: BloomFilter, frame) -> set[int]:

@@ -19,7 +19,9 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         groups[sha256(re.sub(r"[ \t-\r]+", " ", text or ""))].append(doc_id)
     return [
-        (doc_id, ids[0], len(ids), place == 0, digest) for digest, ids in groups.items() for place, doc_id in enumerate(ids)
+        (doc_id, ids[0], len(ids), place == 0, digest)
+        for digest, ids in groups.items()
+        for place, doc_id in enumerate(ids)
     ]
 
 

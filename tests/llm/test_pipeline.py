@@ -33,7 +33,7 @@ def test_the_result_follows_from_the_reports_of_the_operators(spark, medium_dir)
 
 def test_each_filter_takes_its_own_share(spark):
     text = prose(1, 400)
-    docs = documents(spark, [(1, text), (2, "too short"), (3, text.replace(" ", "  ")), (4, text.upper()), (5, prose(2, 30))])
+    docs = documents(spark, list(enumerate([text, "short", text.replace(" ", "  "), text.upper(), prose(2, 30)], 1)))
     for (_, stage), left in zip(corpus_pipeline.STAGES, ([1, 3, 4, 5], [1, 4, 5], [1, 5], [1, 5], [1, 5]), strict=True):
         docs = materialize(stage(spark, docs, ""), "stage")
         assert_same_rows(docs.select("doc_id"), zip(left))

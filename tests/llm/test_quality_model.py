@@ -56,7 +56,8 @@ def test_an_interaction_of_a_word_with_metadata_is_learned(spark):
 def test_the_model_depends_on_neither_partitions_nor_other_columns(spark):
     docs = documents(spark, [(n, prose(n, 40).upper() if n % 3 else prose(n, 40), "xx", "web") for n in range(90)])
     labels, disguised = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS label"), docs.drop("lang", "source")
-    first, second = (QualityModel.fit(rows, labels, max_examples=50) for rows in (docs, disguised.repartition(5, "text")))
+    first = QualityModel.fit(docs, labels, max_examples=50)
+    second = QualityModel.fit(disguised.repartition(5, "text"), labels, max_examples=50)
     assert np.array_equal(first.parameters, second.parameters)
     assert_same_rows(first.score(docs, carry=["text"]), first.score(disguised.withColumn("doc_id", F.lit(0)), ["text"]))
 
@@ -74,6 +75,7 @@ def test_without_examples_every_score_is_a_half(spark, no_docs, odd_docs):
 
 
 def test_held_out_documents_are_told_apart(spark, medium_dir):
-    scored = queries.quality_scores(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    scored = queries.quality_scores(spark, medium_dir).join(labels, "doc_id")
     recalls = dict(scored.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert recalls[0] >= 0.85 and recalls[1] >= 0.97

@@ -23,7 +23,7 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     for doc_id, words in sorted((row for row in split if row[0] is not None), reverse=True):
         lowest |= dict.fromkeys(windows(words), doc_id)
     for doc_id, words in split:
-        starts = [start for start, window in enumerate(windows(words)) if doc_id is not None and lowest[window] < doc_id]
+        starts = [at for at, window in enumerate(windows(words)) if doc_id is not None and lowest[window] < doc_id]
         removed = {start + step for start in starts for step in range(length)}
         kept = [word for place, word in enumerate(words) if place not in removed]
         results.append((doc_id, kept, len(words), len(removed), sorted(removed)))
