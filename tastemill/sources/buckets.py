@@ -51,8 +51,8 @@ class Wanted:
         """Only those buckets of an opened table that may hold a wanted key."""
         if n_buckets == 1:
             return opened
-        touched = sorted({-1, *(bucket % n_buckets for bucket in self._finest_buckets)})
-        return opened.where(f"bucket IN ({', '.join(map(str, touched))})")
+        touched = sorted({bucket % n_buckets for bucket in self._finest_buckets})
+        return opened.where(f"bucket IN ({', '.join(map(str, touched))})" if touched else "false")
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have a wanted key."""

@@ -122,7 +122,7 @@ class Change(Snapshot):
     """A change in the making. It reads its own writes, which nobody else sees before it is published."""
 
     def append(self, table: Table, rows: DataFrame, n_bytes: int = 0) -> DataFrame:
-        """Add ``rows``, which must be folded among themselves already, and return them as written."""
+        """Add ``rows``, already folded among themselves, in buckets for ``n_bytes``, and return them as written."""
         part = self._write(table, rows.selectExpr("*", f"{self.version}L AS version"), n_bytes, generation=0)
         parts = [*self._parts(table), part]
         while len(last := parts[-COMPACT_EVERY:]) == COMPACT_EVERY and last[0]["generation"] == last[-1]["generation"]:
