@@ -48,12 +48,9 @@ def map_rows(
         for rows in slices(batches):
             yield pa.record_batch([*rows.columns[n_inputs:], *compute(*rows.columns[:n_inputs])], names=schema.names)
 
-    return by_position(frame.select(*inputs, *carried)).mapInArrow(run, schema)
-
-
-def by_position(frame: DataFrame) -> DataFrame:
-    """``frame`` with its columns numbered, as ``mapInArrow`` cannot take names that repeat or have a dot."""
-    return frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
+    # mapInArrow cannot take input names that repeat or have a dot.
+    numbered = [column.alias(f"c{place}") for place, column in enumerate([*inputs, *carried])]
+    return frame.select(*numbered).mapInArrow(run, schema)
 
 
 def concatenate(lists: pa.ListArray, parts: pa.ListArray) -> pa.ListArray:

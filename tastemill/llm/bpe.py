@@ -10,8 +10,8 @@ they are, and after such a join every two neighbours are neighbours in a true en
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import by_position, concatenate, map_rows, slices
-from tastemill.llm.columns import quoted, text_or_empty
+from tastemill.llm.batches import concatenate, map_rows
+from tastemill.llm.columns import text_or_empty
 from tastemill.llm.vocabulary import Vocabulary
 from tastemill.operators.joins import union_all
 from tastemill.session import shuffle_partitions
@@ -51,17 +51,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 32_768) ->
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encoded`` with the text of its ``token_ids`` in the column ``decoded``. Null or no ids give an empty text."""
+    """``encoded`` with the text of its ``token_ids``, special tokens included, in the column ``decoded``.
 
-    def decode_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            yield rows.append_column("decoded", vocabulary.decode(rows.column(0).fill_null([])))
-
-    kept = encoded.drop("decoded").columns
-    names = ["token_ids", *(name for name in kept if name != "token_ids")]
-    ids_first = by_position(encoded.select(*map(quoted, names)))
-    decoded = ids_first.mapInArrow(decode_rows, ids_first.withColumn("decoded", F.lit(None).cast("string")).schema)
-    return decoded.toDF(*names, "decoded").select(*map(quoted, kept), "decoded")
+    Under a byte-level decoder that is the tokens' bytes, with U+FFFD for broken characters. A vocabulary without a
+    decoder gives its token strings joined by spaces. Null or no ids give an empty text. No Python worker is needed.
+    """
+    as_bytes = vocabulary.has_decoder
+    entries = [token.hex() for token in vocabulary.token_bytes()] if as_bytes else vocabulary.tokens()
+    table = F.from_json(F.lit(json.dumps(entries)), "ARRAY<STRING>")
+    joined = F.concat_ws("" if as_bytes else " ", F.transform("token_ids", lambda token_id: table[token_id]))
+    text = F.make_valid_utf8(F.unhex(joined).cast("string")) if as_bytes else joined
+    return encoded.drop("decoded").withColumn("decoded", text)
 
 
 def halve(spelled: str, height: int) -> list[str]:
@@ -109,7 +109,7 @@ def _encoded_leaves(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int) ->
     trees = map_rows(docs, [text_or_empty()], cut, "height INT, leaves ARRAY<STRING>", ["doc_id"])
     numbered = trees.withColumn("tree", F.monotonically_increasing_id())
     # Written ahead of the shuffle, so that a retried task cannot number the trees differently.
-    leaves = materialize(numbered.selectExpr("tree", "doc_id", "height", "posexplode(leaves) AS (node, leaf)"), "leaves")
+    leaves = materialize(numbered.selectExpr("* EXCEPT (leaves)", "posexplode(leaves) AS (node, leaf)"), "leaves")
     dealt = leaves.repartition(shuffle_partitions(docs.sparkSession), "tree", "node")
     return map_rows(dealt, [F.col("leaf")], merge, "codes ARRAY<INT>", ["tree", "doc_id", "height", "node"])
 

@@ -35,20 +35,18 @@ WORD_PRE_TOKENIZERS = [
 # Latin, Cyrillic, punctuation, kana, Han and Hangul that NFC leaves alone, and that Arrow lower-cases and classifies
 # as the library does. Words with any other character are cut by the library itself.
 PLAIN_CHARACTERS = (
-    "!-~¡-įı-ɏЀ-҂‐-‧ぁ-ゖァ-ヺ一-龥가-힣"
+    "!-~\u00a1-\u012f\u0131-\u024f\u0400-\u0482\u2010-\u2027\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
 )
 
 
-def _byte_symbols() -> pa.Array:
-    """The symbol of each byte: printable ones stand for themselves. The space is left to close pre-tokens."""
+def _byte_symbols() -> list[str]:
+    """The symbol of each byte: visible ones stand for themselves, the others for the code points from 256 on."""
     spare = map(chr, count(256))
-    symbols = [char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256))]
-    symbols[ord(" ")] = " "
-    return pa.array(symbols)
+    return [char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256))]
 
 
 class Vocabulary:
-    """Cuts texts into pre-tokens, merges one pre-token into ids, and decodes ids. A worker loads it once."""
+    """Cuts texts into pre-tokens, and merges one pre-token into ids. A worker loads it once."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -60,7 +58,10 @@ class Vocabulary:
             raise ValueError("dropout, subword prefixes and ignore_merges are not supported")
         if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("added tokens must match literally")
+        if config["decoder"] and config["decoder"]["type"] != "ByteLevel":
+            raise ValueError("the decoder must be byte-level or absent")
 
+        self.has_decoder = bool(config["decoder"])
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._suffix = model.get("end_of_word_suffix") or ""
@@ -82,15 +83,22 @@ class Vocabulary:
     def __reduce__(self):
         return _parsed, (self._definition,)
 
-    @cached_property
-    def tokens(self) -> pa.Array:
+    def tokens(self) -> list[str]:
         """The vocabulary string of each id."""
-        return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
+        return list(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        return [
+            token.encode() if token in self._special_symbols else bytes(map(byte_of.get, token))
+            for token in self.tokens()
+        ]
 
     @cached_property
     def spellings(self) -> list[str]:
         """The symbols that each id stands for."""
-        spellings = [token.removesuffix(self._suffix) for token in self.tokens.to_pylist()]
+        spellings = [token.removesuffix(self._suffix) for token in self.tokens()]
         for symbol, token_id in self._special_ids.items():
             spellings[token_id] = symbol
         return spellings
@@ -116,14 +124,6 @@ class Vocabulary:
         model = self._model if len(symbols) < len(piece) else self._open_ended_model
         return [token.id for token in model.tokenize(symbols)]
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids, special tokens included. Without a decoder, tokens are joined by spaces."""
-        offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
-        tokens = pa.ListArray.from_arrays(offsets, self.tokens.take(id_lists.flatten()))
-        if (decoder := self._tokenizer.decoder) is None:
-            return pc.binary_join(tokens, " ")
-        return pa.array((decoder.decode(text_tokens.as_py()) for text_tokens in tokens), pa.string())
-
     @cached_property
     def _open_ended_model(self):
         model = Tokenizer.from_str(self._definition).model
@@ -152,7 +152,8 @@ def _spell_plain(words: pa.Array) -> pa.Array:
     cut = pc.replace_substring_regex(pc.utf8_lower(words), WORD_PATTERN, r"\0 ")
     offsets = np.append(0, np.cumsum(pc.binary_length(cut))).astype(np.int32)
     content = np.frombuffer(cut.buffers()[2] or b"", np.uint8, offsets[-1])
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, _byte_symbols().take(content)), "")
+    symbols = pa.array(" " if byte == ord(" ") else symbol for byte, symbol in enumerate(_byte_symbols()))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, symbols.take(content)), "")
 
 
 def _indexed_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:

@@ -21,8 +21,8 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 # Made-up scraps that meet every rule of the normaliser and the pre-tokenizer.
 SCRAPS = [
-    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> the The ing 's 'LL ' ! !? 7 42 ½ é e ́ Σ İ ß 語 한 </w>".split(),
-    *" \t\n\x0b\x1c\x00\x85\xa0 ​\U0001f600\U000f0000",
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> </w> the The ing 's 'LL ' ! !? 7 42".split(),
+    *"½éeΣİß語한\u0301 \t\n\x0b\x1c\x00\x85\xa0\u2003\u200b\U0001f600\U000f0000",
     "  ",
 ]
 
@@ -114,6 +114,13 @@ def test_byte_level_decoding_restores_the_text(spark):
     assert_same_rows(bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary).drop("token_ids"), rows)
 
 
+def test_any_ids_decode_as_the_library_decodes_them(spark, vocabulary, library):
+    rng = random.Random(1)
+    rows = [(rng.choices(range(limit), k=12),) for limit in (256, library.get_vocab_size()) for _ in range(300)]
+    decoded = bpe.decode(spark.createDataFrame(rows, "token_ids ARRAY<INT>"), vocabulary).select("decoded")
+    assert_same_rows(decoded, [(library.decode(ids, skip_special_tokens=False),) for [ids] in rows])
+
+
 def test_null_ids_decode_to_nothing_and_other_columns_stay(spark, vocabulary):
     encoded = spark.sql("SELECT 'old' AS decoded, 5 AS `a.b`, CAST(NULL AS ARRAY<BIGINT>) AS token_ids")
     assert_same_rows(bpe.decode(encoded, vocabulary), [(5, None, "")])
