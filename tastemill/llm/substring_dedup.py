@@ -15,11 +15,12 @@ a third of the corpus thus costs its reducer one document per batch. Texts witho
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -86,26 +87,38 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    anchoring = Anchoring(window)
+    anchoring, id_hash = Anchoring(window), F.xxhash64("doc_id")
     texts = docs.select(text_or_empty().cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-    anchors = materialize(_shared_anchors(texts.where("doc_id IS NOT NULL"), anchoring), "anchors")
-
-    suspects, untouched = BloomFilter.of_all(anchors, F.xxhash64("doc_id")).split(texts, F.xxhash64("doc_id"))
-    # Rows of one id are told apart by their text.
-    suspects = lookup(suspects, anchors, "doc_id", skewed_like=texts).withColumn("variant", F.xxhash64("text"))
-    suspects = materialize(suspects, "suspects")
-    cuts = materialize(_repeated_windows(suspects.where("anchor_starts IS NOT NULL"), anchoring), "cuts")
+    with _freeing_shuffles(docs.sparkSession):
+        anchors = materialize(_shared_anchors(texts.where("doc_id IS NOT NULL"), anchoring), "anchors")
+        suspects, others = BloomFilter.of_all(anchors, id_hash).split(texts, id_hash)
+        # Rows of one id are told apart by their text.
+        suspects = lookup(suspects, anchors, "doc_id", skewed_like=texts).withColumn("variant", F.xxhash64("text"))
+        suspects = materialize(suspects, "suspects")
+        cuts = materialize(_repeated_windows(suspects.where("anchor_starts IS NOT NULL"), anchoring), "cuts")
 
     def cut_all(contents: pa.Array, start_lists: pa.Array) -> list[pa.Array]:
         starts = (row.values.to_numpy() for row in start_lists.fill_null([]))
         results = zip(*(_cut(text, row, window) for text, row in zip(contents.to_pylist(), starts)))
         return list(map(pa.array, results, (pa.binary(), pa.int64(), pa.int64(), _SPANS)))
 
-    planned = union_all([lookup(suspects.drop("anchor_starts"), cuts, ["doc_id", "variant"]), untouched])
+    planned = union_all([lookup(suspects.drop("anchor_starts"), cuts, ["doc_id", "variant"]), others])
     cleaned = map_rows(planned, [F.col("text"), F.col("window_starts")], cut_all, _RESULTS, ["doc_id"])
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its table is written, rather than at some garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per ``doc_id``, the ``anchor_starts`` that another id has too. A chance match only costs an extension."""
 
@@ -172,8 +185,8 @@ def _occurrences(
     hashes, ids = hashes[:, : len(hash_columns)], rows["doc_id"].to_numpy()
     standing = _standings(hashes, ids)
     hashes = np.where((standing == LATER)[:, None], ids[:, None], hashes)
-    added = {"start": np.concatenate(starts).astype(np.int32), "standing": standing, **dict(zip(hash_columns, hashes.T))}
-    return pa.record_batch({**dict(zip(rows.column_names, rows.columns)), **added})
+    added = {"start": np.concatenate(starts).astype(np.int32), "standing": standing}
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added | dict(zip(hash_columns, hashes.T)))
 
 
 def _standings(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
