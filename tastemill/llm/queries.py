@@ -128,7 +128,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of earlier ones, and a digest of the words that stay."""
-    cleaned = remove_repeated_passages(spread(read_documents(spark, data_dir)), PASSAGE_WORDS)
+    cleaned = remove_repeated_passages(spread(read_documents(spark, data_dir), "doc_id"), PASSAGE_WORDS)
     digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
