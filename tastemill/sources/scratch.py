@@ -15,6 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.session import shuffle_partitions
 from tastemill.sources.files import OwnFolder
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -92,3 +93,17 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """A scratch table that is joined and grouped on ``key`` without a shuffle. A task should hold few keys.
+
+    Only the catalog can record buckets. The returned frame remembers them, so its entry there is dropped at once.
+    """
+    spark, name = frame.sparkSession, f"tastemill_{uuid.uuid4().hex}"
+    n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    frame.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

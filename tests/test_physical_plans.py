@@ -6,6 +6,8 @@ import pytest
 
 from tastemill.operators.ranking import top_per_group
 from tastemill.plans import evaluation, prediction, similarity, statistics
+from tastemill.sources.scratch import materialize_bucketed
+from tests.comparing import assert_same_rows
 from tests.settings import configured
 
 
@@ -38,3 +40,11 @@ def test_nothing_is_broadcast_that_fails_the_size_check(spark, small_dir, plan_o
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
         plan = plan_of(query(spark, small_dir))
     assert "Broadcast" not in plan and "Cartesian" not in plan
+
+
+def test_a_bucketed_scratch_table_is_grouped_in_place_and_leaves_the_catalog_alone(spark, plan_of):
+    before = spark.catalog.listTables()
+    parts = materialize_bucketed(spark.range(9).selectExpr("id div 5 AS part"), "part", "parts")
+    counts = parts.groupBy("part").count()
+    assert "Exchange" not in plan_of(counts) and spark.catalog.listTables() == before
+    assert_same_rows(counts, [(0, 5), (1, 4)])
