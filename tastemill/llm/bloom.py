@@ -3,15 +3,16 @@
 A key sets a few bits of one 64-bit word. Every task fills a pair of sparse filters, bits *seen* and bits seen
 *twice*, and ships only the words that it touched. The pairs are merged slice by slice on the executors.
 
-A filter never exceeds ``spark.tastemill.bloomBytes``. With more keys than suit that size it flags more rows
-needlessly, and in the end all of them. Flagged rows are always checked exactly, so results stay the same.
+A filter grows with its keys, so it is equally sharp at every size. Up to ``spark.tastemill.bloomBytes`` it is
+broadcast. A larger one never leaves the executors: each block of rows asks the slices about its hashes, and gets back
+a small filter of its own. Either way, the rows themselves stay where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,61 +21,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.session import Setting
+from tastemill.sources.scratch import materialize, materialize_bucketed
 
 BLOOM_BYTES = Setting("spark.tastemill.bloomBytes", 128 * 2**20)
 # With these, one absent key in 200 is flagged.
 BITS_PER_KEY = 16
 PROBES = 4
-# With fewer bits per key, most absent keys would be flagged, and no filter is built.
-USEFUL_BITS_PER_KEY = 2
-N_SLICES = 64
+MIN_SLICES = 64
+MAX_SLICE_WORDS = 2**20
+# Consecutive rows of a task that share a small filter, and its size. It adds one needless flag in 1,000.
+BLOCK_ROWS = 2**20
+BLOCK_BITS_PER_KEY = 32
 
-_TOUCHED_WORD = np.dtype([("index", "<u4"), ("seen", "<u8"), ("twice", "<u8")])
+_TOUCHED_WORD = np.dtype([("offset", "<u4"), ("seen", "<u8"), ("twice", "<u8")])
+
+
+@dataclass(frozen=True)
+class Shape:
+    """The size of a filter: ``n_slices`` slices of ``slice_words`` words each."""
+
+    n_slices: int
+    slice_words: int
+
+    @classmethod
+    def for_keys(cls, n_keys: int) -> Shape:
+        """Room for ``n_keys`` keys, in slices of which a task can hold one."""
+        n_words = max(ceil(n_keys * BITS_PER_KEY / 64), 1)
+        n_slices = max(ceil(n_words / MAX_SLICE_WORDS), MIN_SLICES)
+        return cls(n_slices, ceil(n_words / n_slices))
+
+    @property
+    def n_words(self) -> int:
+        """The words of all slices."""
+        return self.n_slices * self.slice_words
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A set of 64-bit hashes that may hold too many, never too few. Without ``words`` it holds all."""
+    """A set of 64-bit hashes that may hold too many, never too few.
+
+    ``slices`` has the ``words`` of every ``slice`` that a key touched. If they fit, they are also broadcast.
+    """
 
+    shape: Shape
+    slices: DataFrame
     words: Broadcast | None
 
     @classmethod
     def of_all(cls, frame: DataFrame, key_hash: Column) -> BloomFilter:
         """The hashes that occur in ``frame``."""
-        return cls(_build(frame, key_hash, "seen"))
+        return cls._of(frame.select(key_hash), "seen")
 
     @classmethod
     def of_repeated(cls, frame: DataFrame, key_hash: Column) -> BloomFilter:
         """The hashes that occur in two or more rows of ``frame``."""
-        return cls(_build(frame, key_hash, "twice"))
+        return cls._of(frame.select(key_hash), "twice")
+
+    @classmethod
+    def _of(cls, hashes: DataFrame, wanted: str) -> BloomFilter:
+        shape = Shape.for_keys(hashes.count())
+        slices = _merged_slices(hashes, shape, wanted)
+        fits = 8 * shape.n_words <= BLOOM_BYTES.of(hashes.sparkSession)
+        return cls(shape, slices, _broadcast(slices, shape) if fits else None)
 
-    def might_contain(self, key_hash: Column) -> Column:
-        """False only for hashes that are certainly not in the set."""
+    def split(self, frame: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``frame`` whose hash might be in the set, and the others. Neither part is shuffled."""
         if (words := self.words) is None:
-            return F.lit(True)
+            return self._split_by_block(frame, key_hash)
 
         @F.arrow_udf("boolean")
         def probe(hashes: pa.Array) -> pa.Array:
             index, bits = _places(hashes, len(words.value))
             return pa.array((words.value[index] & bits) == bits)
 
-        return probe(key_hash)
+        return frame.where(probe(key_hash)), frame.where(~probe(key_hash))
 
-    def split(self, frame: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``frame`` whose hash might be in the set, and the others."""
-        flagged = self.might_contain(key_hash)
-        return frame.where(flagged), frame.where(~flagged)
+    def _split_by_block(self, frame: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """Each task writes its rows as buckets of a table, so that the blocks' filters can be joined to them in place.
+
+        A block asks about a hash once, so a key with a billion rows costs its slice one question per block.
+        """
+        block = F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS} AS block")
+        rows = frame.select(F.struct("*").alias("row"), key_hash.alias("key_hash"), block)
+        rows = materialize_bucketed(rows, "block", "blocks")
+
+        index, slice_words = _word_index(F.lit(self.shape.n_words)), F.lit(self.shape.slice_words)
+        in_set = (F.col("slice") == F.call_function("div", index, slice_words)) & _has_bits(index % slice_words)
+        flagged = rows.select("block", "key_hash").distinct().join(self.slices.hint("merge"), in_set, "semi")
+        answers = flagged.groupBy("block").applyInArrow(_block_filter, "owner BIGINT, words ARRAY<BIGINT>")
+        answers = materialize(answers, "block_filters").hint("shuffle_hash")
+
+        in_answer = (F.col("block") == F.col("owner")) & _has_bits(_word_index(F.size("words")))
+        suspects, others = (rows.join(answers, in_answer, how).select("row.*") for how in ("semi", "anti"))
+        return suspects, others
 
 
 def _places(hashes: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per hash, its word in a filter of ``n_words`` and its bits in that word."""
     keys = hashes.to_numpy().view(np.uint64)
     bits = np.bitwise_or.reduce([np.uint64(1) << (keys >> 6 * probe & 63) for probe in range(PROBES)])
     return (keys >> 6 * PROBES) % n_words, bits
 
 
-def _touched_words(hashes: pa.Array, n_words: int) -> np.ndarray:
-    """The words of the filter pair that ``hashes`` set, by rising index. Keys of one word merge by doubling."""
-    index, seen = _places(hashes, n_words)
+def _word_index(n_words: Column) -> Column:
+    """The word that :func:`_places` gives the column ``key_hash``."""
+    return F.shiftrightunsigned("key_hash", 6 * PROBES) % n_words
+
+
+def _has_bits(index: Column) -> Column:
+    """Whether ``words[index]`` has all the bits that :func:`_places` gives the column ``key_hash``."""
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((key_hash >>> {6 * probe}) & 63))" for probe in range(PROBES)))
+    return F.col("words")[index.cast("int")].bitwiseAND(bits) == bits
+
+
+def _touched_words(hashes: pa.Array, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The slices and words of the filter pair that ``hashes`` set, in order. Keys of one word merge by doubling."""
+    index, seen = _places(hashes, shape.n_words)
     order = np.argsort(index)
     index, seen, twice = index[order], seen[order], np.zeros_like(seen)
     step = 1
@@ -84,36 +146,43 @@ def _touched_words(hashes: pa.Array, n_words: int) -> np.ndarray:
         seen[step:] |= seen_before
         step *= 2
     last = np.append(index[1:] != index[:-1], True)
-    return np.rec.fromarrays([index[last], seen[last], twice[last]], dtype=_TOUCHED_WORD)
+    slice_of, offset = np.divmod(index[last].astype(np.int64), shape.slice_words)
+    return slice_of, np.rec.fromarrays([offset, seen[last], twice[last]], dtype=_TOUCHED_WORD)
 
 
-def _build(frame: DataFrame, key_hash: Column, wanted: str) -> Broadcast | None:
-    spark = frame.sparkSession
-    n_keys, max_bits = frame.count(), 8 * BLOOM_BYTES.of(spark)
-    if n_keys * USEFUL_BITS_PER_KEY > max_bits:
-        return None
-    slice_words = max(min(n_keys * BITS_PER_KEY, max_bits) // (64 * N_SLICES), 1)
+def _merged_slices(hashes: DataFrame, shape: Shape, wanted: str) -> DataFrame:
+    """``slice, words`` of the filter of bits ``"seen"``, or of those seen ``"twice"``."""
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            touched = _touched_words(batch.column(0), N_SLICES * slice_words)
-            cuts = np.searchsorted(touched["index"], np.arange(N_SLICES + 1) * slice_words)
-            pieces = [touched[start:stop].tobytes() for start, stop in pairwise(cuts)]
-            yield pa.record_batch({"slice": np.arange(N_SLICES), "words": pieces})
+            slice_of, touched = _touched_words(batch.column(0), shape)
+            slices, starts = np.unique(slice_of, return_index=True)
+            pieces = [piece.tobytes() for piece in np.split(touched, starts[1:])]
+            yield pa.record_batch({"slice": slices, "touched": pieces})
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = np.zeros(slice_words, _TOUCHED_WORD)
+        pair = np.zeros(shape.slice_words, _TOUCHED_WORD)
         for batch in batches:
-            for piece in batch["words"].to_pylist():
+            for piece in batch["touched"].to_pylist():
                 touched = np.frombuffer(piece, _TOUCHED_WORD)
-                index = touched["index"] % slice_words
-                pair["twice"][index] |= touched["twice"] | touched["seen"] & pair["seen"][index]
-                pair["seen"][index] |= touched["seen"]
-        yield pa.record_batch({"slice": [key[0].as_py()], "words": [pair[wanted].tobytes()]})
-
-    schema = "slice BIGINT, words BINARY"
-    merged = frame.select(key_hash).mapInArrow(fill, schema).groupBy("slice").applyInArrow(merge, schema)
-    words = np.zeros((N_SLICES, slice_words), np.uint64)
-    for row in merged.collect():
-        words[row.slice] = np.frombuffer(row.words, np.uint64)
-    return spark.sparkContext.broadcast(words.ravel())
+                offset = touched["offset"]
+                pair["twice"][offset] |= touched["twice"] | touched["seen"] & pair["seen"][offset]
+                pair["seen"][offset] |= touched["seen"]
+        yield pa.record_batch({"slice": [key[0].as_py()], "words": [pair[wanted].astype(np.int64)]})
+
+    pieces = hashes.mapInArrow(fill, "slice BIGINT, touched BINARY")
+    return pieces.groupBy("slice").applyInArrow(merge, "slice BIGINT, words ARRAY<BIGINT>")
+
+
+def _broadcast(slices: DataFrame, shape: Shape) -> Broadcast:
+    words, merged = np.zeros((shape.n_slices, shape.slice_words), np.int64), slices.toArrow()
+    for number, content in zip(merged["slice"].to_pylist(), merged["words"]):
+        words[number] = content.values.to_numpy()
+    return slices.sparkSession.sparkContext.broadcast(words.ravel().view(np.uint64))
+
+
+def _block_filter(flagged: pa.Table) -> pa.Table:
+    """A filter of the hashes that were flagged in one block."""
+    words = np.zeros(ceil(len(flagged) * BLOCK_BITS_PER_KEY / 64), np.uint64)
+    np.bitwise_or.at(words, *_places(flagged["key_hash"].combine_chunks(), len(words)))
+    return pa.table({"owner": flagged["block"][:1], "words": [words.view(np.int64)]})

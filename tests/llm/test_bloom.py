@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.llm.bloom import BLOOM_BYTES, BloomFilter
-from tests.settings import configured
+from tastemill.llm import bloom as bloom_module
+from tastemill.llm.bloom import BLOOM_BYTES, BloomFilter, Shape
+from tests.comparing import assert_same_rows
+from tests.settings import AS_IF_HUGE, configured
+
+NO_BROADCAST = {**AS_IF_HUGE, BLOOM_BYTES.key: 0}
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +37,34 @@ def test_present_keys_are_flagged_and_nearly_all_absent_ones_pass(spark, keys):
 
 
 @pytest.mark.parametrize("max_bytes", [8_192, 512])
-def test_a_filter_that_is_too_small_still_misses_nothing(spark, keys, max_bytes):
+def test_a_filter_too_large_to_broadcast_misses_nothing_and_stays_sharp(spark, keys, max_bytes):
     with configured(spark, {BLOOM_BYTES.key: max_bytes}):
         bloom = BloomFilter.of_repeated(keys, F.xxhash64("id"))
     assert bloom.words is None or bloom.words.value.nbytes <= max_bytes
-    assert flagged_ids(bloom, keys) >= set(range(200))
+    flagged = flagged_ids(bloom, keys)
+    assert flagged >= set(range(200)) and len(flagged) < 200 + 0.01 * 20_000
+
+
+def test_many_slices_and_blocks_give_each_row_to_exactly_one_part(spark, keys, monkeypatch):
+    monkeypatch.setattr(bloom_module, "MAX_SLICE_WORDS", 16)
+    monkeypatch.setattr(bloom_module, "BLOCK_ROWS", 1_024)
+    asking = spark.range(0, 60_000, 1, 4).selectExpr("if(id % 3 = 0, 7, id) AS id")
+    with configured(spark, NO_BROADCAST):
+        suspects, others = BloomFilter.of_all(keys, F.xxhash64("id")).split(asking, F.xxhash64("id"))
+        assert_same_rows(suspects.union(others), asking)
+        assert others.where("id < 20000").isEmpty() and suspects.where("id >= 20000").count() < 0.01 * 26_000
+
+
+def test_rows_are_not_shuffled_to_a_filter_too_large_to_broadcast(spark, keys, capsys):
+    with configured(spark, NO_BROADCAST):
+        BloomFilter.of_repeated(keys, F.xxhash64("id")).split(keys, F.xxhash64("id"))[1].explain()
+    [exchange] = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert "hashpartitioning(owner" in exchange
+
+
+def test_a_filter_of_more_words_than_32_bits_count_has_small_slices_and_uses_them_all():
+    shape = Shape.for_keys(10**11)
+    assert shape.slice_words <= bloom_module.MAX_SLICE_WORDS and 64 * shape.n_words >= 16 * 10**11
+    hashes = pa.array(np.random.default_rng(0).integers(-(2**63), 2**63, 10**6))
+    slice_of, touched = bloom_module._touched_words(hashes, shape)
+    assert set(slice_of) == set(range(shape.n_slices)) and touched["offset"].max() < shape.slice_words

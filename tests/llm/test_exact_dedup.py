@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.llm.bloom import BLOOM_BYTES
 from tastemill.llm.exact_dedup import drop_copies, mark_copies
@@ -50,3 +51,15 @@ def test_kept_rows_are_unchanged_and_unique(odd_docs):
 
 def test_an_empty_table_has_no_copies(no_docs):
     assert mark_copies(no_docs).isEmpty() and drop_copies(no_docs).isEmpty()
+
+
+def test_odd_rows_and_no_rows_fare_alike_under_a_filter_too_large_to_broadcast(spark, odd_docs, no_docs):
+    # Further columns named like those that the filter works with.
+    docs = odd_docs.withColumns({name: F.lit(name) for name in ("block", "key_hash", "owner", "words", "slice")})
+    expected = rows_of(drop_copies(docs))
+    with configured(spark, {**AS_IF_HUGE, BLOOM_BYTES.key: 0}):
+        kept = drop_copies(docs)
+        assert kept.dtypes == docs.dtypes
+        assert_same_rows(kept, expected)
+        assert_same_rows(mark_copies(docs), by_brute_force(ODD_ROWS))
+        assert mark_copies(no_docs).isEmpty() and drop_copies(no_docs).isEmpty()

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tastemill.llm import simhash
+from tastemill.llm.bloom import BLOOM_BYTES
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_in
 from tests.settings import AS_IF_HUGE, configured
@@ -111,3 +112,9 @@ def test_one_unchanged_row_of_each_component_stays(odd_docs):
 
 def test_an_empty_table_has_no_near_copies(no_docs):
     assert simhash.find_near_copies(no_docs).isEmpty() and simhash.drop_near_copies(no_docs).isEmpty()
+
+
+def test_the_same_rows_stay_under_a_filter_too_large_to_broadcast(spark, odd_docs):
+    expected = rows_of(simhash.drop_near_copies(odd_docs))
+    with configured(spark, {BLOOM_BYTES.key: 0}):
+        assert_same_rows(simhash.drop_near_copies(odd_docs), expected)
