@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.columns import let, text_or_empty
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.ranking import number_rows
 from tastemill.sources.scratch import materialize
 
 _MESSAGES = "ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>"
 _SPANS = "ARRAY<STRUCT<start: INT, length: INT>>"
+_NEARBY_ROLES = ("role_before", "role_after")
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,12 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_segment: int = 256) -> DataFrame:
-    """Rows ``conv_id, turn, role, text`` as ``conv_id, segment, n_segments, n_messages, transcript, loss_spans``.
+    """Rows ``conv_id, turn, role, text`` as a ``transcript`` with ``loss_spans`` per ``conv_id`` and ``segment``.
 
-    A conversation gives one row per ``turns_per_segment`` turns, so an endless one is spread over tasks. Its
-    segments, one after the other, are its whole transcript. ``loss_spans`` holds the ``start`` (from 0) and
-    ``length``, in code points, of each text of the trained role.
+    A conversation gives ``n_segments`` rows, one per ``turns_per_segment`` turns, so an endless one is spread over
+    tasks. One after the other they are its whole transcript, which does not depend on that number. ``n_messages``
+    counts the messages that begin in a segment. If the segment begins inside one, ``continued_role`` names its role.
+    ``loss_spans`` holds the ``start`` (from 0) and ``length``, in code points, of each text of the trained role.
 
     A null role or text is empty. Rows are ordered by turn, nulls last, then by role, then by text. Repeated rows are
     all kept, and rows without ``conv_id`` form one conversation. Further columns are ignored, and an empty table
@@ -77,25 +79,38 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text_or_empty().alias("text"))
     rows = _with_segments(turns.select("conv_id", turn.alias("turn")), turns_per_segment)
     keys, messages = ["conv_id", "segment", "n_segments"], F.col("messages")
-    segments = rows.groupBy(*keys).agg(_merge_by_role(F.sort_array(F.collect_list("turn")), template).alias("messages"))
-    return segments.select(
+    merged = _merge_by_role(F.sort_array(F.collect_list("turn")), template)
+    segments = rows.groupBy(*keys).agg(merged.alias("merged"), *(F.max(name).alias(name) for name in _NEARBY_ROLES))
+    framed = let(F.col("merged"), lambda bound: _framed(bound, template))
+    continues = messages[0]["opening"] == template.between_texts
+    return segments.withColumn("messages", framed).select(
         *keys,
-        F.size(messages).alias("n_messages"),
+        (F.size(messages) - continues.cast("int")).alias("n_messages"),
         _render(messages, template).alias("transcript"),
         _loss_spans(messages, template).alias("loss_spans"),
+        F.when(continues, template.unescape(messages[0]["role"])).alias("continued_role"),
     )
 
 
-def parse_turns(transcript: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns that a transcript was made from, as an array of unescaped ``role, text``."""
+def parse_turns(
+    transcript: Column, template: ChatTemplate = ChatTemplate(), continued_role: Column | None = None
+) -> Column:
+    """The turns that a transcript or a segment was made from, as an array of unescaped ``role, text``.
 
-    def turns_of(fields: Column) -> Column:
-        role, texts = template.unescape(fields[0]).alias("role"), F.slice(fields, 2, F.size(fields) - 2)
-        return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
+    Turns of a message that began in an earlier segment get the ``continued_role``.
+    """
+
+    def turns_of(message: Column) -> Column:
+        def of_fields(fields: Column) -> Column:
+            continues = message.startswith(template.between_texts)
+            role = F.when(continues, continued_role).otherwise(template.unescape(fields[0])).alias("role")
+            texts = F.slice(fields, 2, F.size(fields) - 1)
+            return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
 
-    inner_markers = "|".join(map(re.escape, (template.after_role, template.between_texts, template.end)))
-    messages = F.array_remove(F.split(transcript, re.escape(template.start)), "")
-    return F.flatten(F.transform(messages, lambda message: let(F.split(message, inner_markers), turns_of)))
+        return let(F.split(message, _any_of(template.after_role, template.between_texts)), of_fields)
+
+    messages = F.array_remove(F.split(transcript, _any_of(template.start, template.end)), "")
+    return F.flatten(F.transform(messages, turns_of))
 
 
 def masked_text(transcript: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -104,17 +119,31 @@ def masked_text(transcript: Column, spans: Column, template: ChatTemplate = Chat
     return F.array_join(F.transform(pieces, template.unescape), "")
 
 
+def _any_of(*markers: str) -> str:
+    return "|".join(map(re.escape, markers))
+
+
 def _with_segments(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` with ``segment`` and ``n_segments``. Only conversations longer than ``size`` are sorted across tasks."""
+    """``rows`` with ``segment`` and ``n_segments``. Only conversations longer than ``size`` are sorted across tasks.
+
+    Further rows without a turn tell a segment the roles across its borders, as ``role_before`` and ``role_after``.
+    """
     # Structs are equal even if their fields are null.
     keyed = rows.withColumn("chat", F.struct("conv_id"))
     counts = keyed.groupBy("chat").agg(F.ceil(F.count("*") / size).alias("n_segments"))
     long_chats = materialize(counts.where("n_segments > 1"), "long_chats")
     short = lookup(keyed, long_chats, "chat", "anti").selectExpr(*rows.columns, "0L AS segment", "1L AS n_segments")
     if long_chats.isEmpty():
-        return short
+        return short.withColumns(dict.fromkeys(_NEARBY_ROLES, F.lit(None).cast("string")))
     numbered = number_rows(lookup(keyed, long_chats, "chat", "inner"), ["turn"], "place", by=["chat"])
-    return short.union(numbered.selectExpr(*rows.columns, f"place div {size}", "n_segments"))
+
+    def lent(name: str, step: int) -> DataFrame:
+        segment = f"floor((place + {step}) / {size})"
+        at_border = numbered.where(f"{segment} != place div {size} AND {segment} BETWEEN 0 AND n_segments - 1")
+        return at_border.selectExpr("conv_id", f"{segment} AS segment", "n_segments", f"turn.role AS {name}")
+
+    own = numbered.selectExpr(*rows.columns, f"place div {size} AS segment", "n_segments")
+    return union_all([short, own, lent("role_before", 1), lent("role_after", -1)])
 
 
 def _merge_by_role(turns: Column, template: ChatTemplate) -> Column:
@@ -131,23 +160,36 @@ def _merge_by_role(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(F.transform(turns, escaped), F.array().cast(_MESSAGES), add)
 
 
+def _framed(messages: Column, template: ChatTemplate) -> Column:
+    """``messages`` with their ``opening`` and ``closing``. One that crosses a border is opened and closed only once."""
+    role_before, role_after = (template.escape(F.col(name)) for name in _NEARBY_ROLES)
+
+    def frame(message: Column, place: Column) -> Column:
+        began_earlier = (place == 0) & (message["role"] == role_before)
+        goes_on = (place == F.size(messages) - 1) & (message["role"] == role_after)
+        header = F.concat(F.lit(template.start), message["role"], F.lit(template.after_role))
+        opened = message.withField("opening", F.when(began_earlier, template.between_texts).otherwise(header))
+        return opened.withField("closing", F.when(goes_on, "").otherwise(template.end))
+
+    return F.transform(messages, frame)
+
+
 def _render(messages: Column, template: ChatTemplate) -> Column:
     def written(message: Column) -> Column:
-        body = F.array_join(message["texts"], template.between_texts)
-        return F.concat(F.lit(template.start), message["role"], F.lit(template.after_role), body, F.lit(template.end))
+        return F.concat(message["opening"], F.array_join(message["texts"], template.between_texts), message["closing"])
 
     return F.array_join(F.transform(messages, written), "")
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     def layout(message: Column) -> Column:
-        header = F.length(message["role"]) + len(template.start) + len(template.after_role)
+        opening, closing = F.length(message["opening"]), F.length(message["closing"])
         return F.transform(
             message["texts"],
             lambda text, place: F.struct(
-                F.when(place == 0, header).otherwise(len(template.between_texts)).alias("before"),
+                F.when(place == 0, opening).otherwise(len(template.between_texts)).alias("before"),
                 F.length(text).alias("length"),
-                F.when(place == F.size(message["texts"]) - 1, len(template.end)).otherwise(0).alias("after"),
+                F.when(place == F.size(message["texts"]) - 1, closing).otherwise(0).alias("after"),
                 (message["role"] == template.trained_role).alias("trained"),
             ),
         )

@@ -71,7 +71,8 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 
 def _read_back(transcripts: DataFrame) -> DataFrame:
-    parsed = transcripts.withColumn("parsed", chat.parse_turns(F.col("transcript")))
+    turns = chat.parse_turns(F.col("transcript"), continued_role=F.col("continued_role"))
+    parsed = transcripts.withColumn("parsed", turns)
     lines = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return parsed.select(
         "conv_id",

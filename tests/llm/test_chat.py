@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from functools import reduce
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,26 @@ def test_endless_conversations_are_cut_into_segments_and_stay_whole(spark):
     assert_same_rows(digests_of(turns), by_brute_force(turns.collect()))
 
 
+def test_messages_merge_across_segments_so_that_their_size_changes_nothing(spark):
+    rng = random.Random(2)
+    roles = [role for role in rng.choices(["user", "assistant", None, "</s>"], k=30) for _ in range(rng.randint(1, 7))]
+    rows = [(turn // 50 or None, turn, role, rng.choice(FRAGMENTS)) for turn, role in enumerate(roles)]
+    transcript = F.col("transcript")
+    read_back = {
+        "turns": parse_turns(transcript, continued_role=F.col("continued_role")),
+        "loss": masked_text(transcript, F.col("loss_spans")),
+    }
+
+    def put_together(turns_per_segment: int) -> list:
+        chats = format_chats(spark.createDataFrame(rows, SCHEMA), turns_per_segment=turns_per_segment)
+        segments = chats.withColumns(read_back).orderBy("conv_id", "segment").collect()
+        return [reduce(add, (row[name] for row in segments)) for name in ("turns", "loss", "transcript", "n_messages")]
+
+    whole = put_together(len(rows))
+    assert whole[0] == [(role or "", text) for _, _, role, text in rows]
+    assert put_together(3) == whole and put_together(1) == whole
+
+
 def test_another_template_round_trips(spark):
     template = ChatTemplate("{open}", "{says}", "{more}", "{close}", reserved=(), trained_role="bot")
     turns = spark.createDataFrame([(1, 0, "user", "{close}"), (1, 1, "bot", r"{\open} </s>")], SCHEMA)
