@@ -6,90 +6,118 @@ A NaN weight, which users give themselves, rules out every cell that it touches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import lru_cache
 
 import numpy as np
 
 from tastemill.functions.ratings import MAX_RATING, MIN_RATING
-from tastemill.kernels.product import Columns, Tile, ranges, rank_key
+from tastemill.kernels.product import Columns, Slab, Tile, ranges, rank_key
 
-# A list this long is worth setting aside as the backdrop, if that takes no more than this many charts.
-LONG_LIST = 16
-MAX_CHARTS = 64
-
-
-class Factors(NamedTuple):
-    """One side's part in a vote. A cell's deviation is its summed pulls over its summed weights."""
-
-    pull: np.ndarray
-    weight: np.ndarray
-
-    @classmethod
-    def of_similarities(cls, sims: np.ndarray) -> Factors:
-        """A similarity pulls with its sign and weighs by its size."""
-        return cls(sims, np.abs(sims))
-
-    @classmethod
-    def of_deviations(cls, devs: np.ndarray) -> Factors:
-        """A deviation pulls by its value, and weighs the same even if it is 0."""
-        return cls(devs, np.ones(len(devs)))
-
-    def scattered(self, entries: np.ndarray, places: np.ndarray, size: int) -> Factors:
-        """The factors of some entries at their rows or columns, and 0 elsewhere."""
-        return Factors(*(np.bincount(places[entries], values[entries], size) for values in self))
+# A row first reads this many places of a chart per pick, and this many times more whenever that proves nothing.
+DEEPENING = 8
+# What looking a cell up in a chart costs, counted in products, and what opening one costs, counted in lookups.
+LOOKUP_COST = 0.5
+OPENING_LOOKUPS = 1_000
+# Charts that stay sorted between the slabs of a tile.
+CACHED_CHARTS = 16
 
 
 class Ballot:
-    """The votes of a tile, with those of its costliest neighbour set aside as a *backdrop*.
+    """The votes of a tile. Either side's ``factors`` are a pull and a weight per entry; a cell sums their products.
 
-    A shared account that rated most of the catalogue would cost a catalogue's worth of terms for everyone
-    who has it as a neighbour. But where it votes alone, many rows rank the columns alike. Such rows
-    share a *chart*, and look no further down it than their other neighbours and their quota require.
+    Accounts that rated most of the catalogue would cost each follower a catalogue's worth of terms. So a list that
+    dwarfs the rest of a row is sorted into a *chart*, which left entries of equal ``stances`` share, and only its head
+    is read. No unread cell scores more than if all the row's charts voted like the best unread place among them. Rows
+    whose picks don't beat that read deeper (the threshold algorithm of Fagin, Lotem and Naor).
     """
 
-    def __init__(self, tile: Tile, left: Factors, right: Factors, with_backdrop: bool = True):
-        self._tile, self._left, self._right = tile, left, right
-        eligible = (tile.n_partners >= LONG_LIST) & ~np.isnan(left.pull) & with_backdrop
-        costliest = np.bincount(tile.first_partner[eligible], tile.n_partners[eligible], 1).argmax()
-        self._aside = eligible & (tile.first_partner == costliest)
-        entries = np.flatnonzero(self._aside)
-        self.row_backdrop = left.scattered(entries, tile.row_of, len(tile.row_ids))
-        self.col_backdrop = right.scattered(tile.partners(entries[:1])[1], tile.col_of, len(tile.col_ids))
-
-    def best(
-        self, quotas: np.ndarray, charts: list[np.ndarray], chart_of_row: np.ndarray, score: Callable[..., np.ndarray]
-    ) -> Iterator[Columns]:
-        """Per row, its best columns by ``score(row, col, pull, weight)`` among those voted on or in its chart."""
-        tile, lengths = self._tile, np.array([len(chart) for chart in charts])
-        charted, starts = np.concatenate(charts), np.cumsum(lengths) - lengths
-        for slab in tile.slabs(only=~self._aside):
-            quota, chart = quotas[slab.rows], chart_of_row[slab.rows]
-            reach = np.minimum(quota + np.bincount(slab.row, minlength=len(quota)), lengths[chart])
-            row, col = np.repeat(np.arange(len(quota)), reach), charted[ranges(starts[chart], reach)]
-            fresh = np.flatnonzero(slab.find(row, col) < 0)
-            fresh = fresh[slab.leading(row[fresh], quota)[0]]
-            slab.add_cells(row[fresh], col[fresh])
-
-            row = slab.row + slab.rows.start
-            backed = self.row_backdrop.weight[row] > 0
-            pull, weight = (
-                slab.total(left[slab.left] * right[slab.right]) + np.where(backed, of_row[row] * of_col[slab.col], 0)
-                for left, right, of_row, of_col in zip(self._left, self._right, self.row_backdrop, self.col_backdrop)
-            )
-            scores, allowed = score(row, slab.col, pull, weight), ~np.isnan(weight)
-            row, col, counts = slab.best(slab.row[allowed], slab.col[allowed], rank_key(scores[allowed]), quota)
-            yield slab.lists(counts, other_ids=tile.col_ids[col], scores=scores[slab.find(row, col)])
+    def __init__(self, tile: Tile, factors: tuple[np.ndarray, np.ndarray], stances: np.ndarray, score: Callable):
+        self._tile, (self._left, self._right), self._score = tile, factors, score
+        self._chart_of = tile.first_partner * len(stances) + np.unique(stances, return_inverse=True)[1]
+        self._first_reader, self._chart = {}, lru_cache(CACHED_CHARTS)(self._sorted_list)
+
+    def best(self, quotas: np.ndarray, with_unvoted: bool) -> Iterator[Columns]:
+        """Per row, its best columns by ``score(row, col, pull, weight)``, among those voted on or among all."""
+        tile, reach = self._tile, DEEPENING * quotas
+        while (pending := reach > 0).any():
+            charted = self._worth_charting(reach[tile.row_of])
+            for slab in tile.slabs(only=pending[tile.row_of] & ~charted):
+                if pending[slab.rows].any():
+                    entries = slab.entries[charted[slab.entries]]
+                    charts = self._chart_of[entries]
+                    readers = [entries[charts == chart] for chart in np.unique(charts)]
+                    lists, unproven = self._count(slab, readers, reach[slab.rows], quotas[slab.rows], with_unvoted)
+                    reach[slab.rows] *= DEEPENING * unproven
+                    yield lists
+
+    def _worth_charting(self, reach: np.ndarray) -> np.ndarray:
+        """The left entries whose lists cost more to multiply out than to look all the row's cells up in them."""
+        tile, charted = self._tile, (0 < reach) & (reach < self._tile.n_partners) & ~np.isnan(self._left[0])
+        while True:
+            n_cells = np.bincount(tile.row_of, np.where(charted, reach, tile.n_partners))[tile.row_of]
+            if not (short := charted & (tile.n_partners < LOOKUP_COST * (n_cells + OPENING_LOOKUPS))).any():
+                return charted
+            charted &= ~short
+
+    def _sorted_list(self, entry: int) -> tuple[np.ndarray, np.ndarray]:
+        """The right entries that a left one meets, best first if it votes alone, and each column's rank, or 0."""
+        tile, partners = self._tile, self._tile.partners(np.array([entry]))[1]
+        cols, rank_of = tile.col_of[partners], np.zeros(len(tile.col_ids), np.int32)
+        alone = self._score(tile.row_of[entry], cols, *self._left[:, [entry]] * self._right[:, partners])
+        order = np.lexsort((cols, -rank_key(alone)))
+        rank_of[cols[order]] = np.arange(1, len(cols) + 1)
+        return partners[order], rank_of
+
+    def _count(
+        self, slab: Slab, readers: list[np.ndarray], reach: np.ndarray, quota: np.ndarray, with_unvoted: bool
+    ) -> tuple[Columns, np.ndarray]:
+        """The lists that are proven once each chart's ``readers`` have read it to ``reach``, and the other rows."""
+        tile, first, n_cols = self._tile, slab.rows.start, len(self._tile.col_ids)
+        charts = [self._chart(self._first_reader.setdefault(self._chart_of[each[0]], each[0])) for each in readers]
+        row_lists, clout = [tile.row_of[entries] - first for entries in readers], np.zeros(len(quota))
+        depth = np.clip(reach, 0, n_cols * with_unvoted)
+        slab.add_cells(np.repeat(np.arange(len(quota)), depth), ranges(0, depth))
+        for entries, rows, (ranked, _) in zip(readers, row_lists, charts):
+            slab.add_cells(np.repeat(rows, reach[rows]), tile.col_of[ranked[ranges(0, reach[rows])]])
+            clout[rows] += self._left[1, entries]
+
+        rows = np.flatnonzero((0 < depth) & (depth < n_cols))
+        rivals = [(rows, depth[rows], np.zeros((2, len(rows))))]
+        sums = np.array([slab.total(a[slab.left] * b[slab.right]) for a, b in zip(self._left, self._right)], float)
+        for entries, rows, (ranked, rank_of) in zip(readers, row_lists, charts):
+            cells = np.flatnonzero(np.isin(slab.row, rows, kind="table") & (rank_of[slab.col] > 0))
+            opinions = ranked[rank_of[slab.col[cells]] - 1]
+            for total, left, right in zip(sums, self._left, self._right):
+                total[cells] += np.bincount(rows, left[entries])[slab.row[cells]] * right[opinions]
+            unread, as_one = ranked[reach[rows]], self._left[:, entries] / self._left[1, entries] * clout[rows]
+            rivals.append((rows, tile.col_of[unread], as_one * self._right[:, unread]))
+
+        scores, allowed = self._score(slab.row + first, slab.col, *sums), ~np.isnan(sums[1])
+        row, col, counts = slab.best(slab.row[allowed], slab.col[allowed], rank_key(scores[allowed]), quota)
+        scores, unproven = scores[slab.find(row, col)], np.zeros(len(quota), bool)
+        last_key, last_col = (np.append(0, picks)[np.cumsum(counts)] for picks in (rank_key(scores), col))
+        for rows, cols, votes in rivals:
+            lead = last_key[rows] - rank_key(self._score(rows + first, cols, *votes))
+            unproven[rows] |= (counts < quota)[rows] | (lead < 0) | (lead == 0) & (cols < last_col[rows])
+        final = ~unproven[row]
+        return slab.lists(counts * ~unproven, other_ids=tile.col_ids[col[final]], scores=scores[final]), unproven
+
+
+def _of_similarities(sims: np.ndarray) -> np.ndarray:
+    """A similarity pulls with its sign and weighs by its size."""
+    return np.stack([sims, np.abs(sims)])
+
+
+def _of_deviations(devs: np.ndarray) -> np.ndarray:
+    """A deviation pulls by its value, and weighs the same even if it is 0."""
+    return np.stack([devs, np.ones(len(devs))])
 
 
 def _prediction(means: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    dev = pull / np.where(weight > 0, weight, 1.0)
+    dev = np.divide(pull, weight, out=np.zeros_like(pull), where=weight > 0)
     return means + dev * np.where(dev > 0, MAX_RATING - means, means - MIN_RATING)
 
 
-def _chart(scores: np.ndarray) -> np.ndarray:
-    return np.argsort(-rank_key(scores), kind="stable")
-
-
 def best_movies(tile: Tile, catalogue_size: int, by_rating: bool) -> Iterator[Columns]:
     """Per user, the best catalogue positions of this shard, whether or not a neighbour rated them.
 
@@ -103,27 +131,16 @@ def best_movies(tile: Tile, catalogue_size: int, by_rating: bool) -> Iterator[Co
     def score(row: np.ndarray, col: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
         return _prediction(means[row], pull, weight) if by_rating else weight
 
-    ballot = Ballot(tile, Factors.of_similarities(tile.left["weight"]), Factors.of_deviations(tile.right["dev"]))
-    merit = ballot.col_backdrop.pull if by_rating else ballot.col_backdrop.weight
-    charts = [_chart(sign * merit) for sign in (-1.0, 0.0, 1.0)]
-    return ballot.best(quotas, charts, np.sign(ballot.row_backdrop.pull).astype(int) + 1, score)
+    # A mean at an end of the scale leaves no room on that side, so such users see ties where others don't.
+    stances = np.sign(tile.left["weight"]) * (2 + (means >= MAX_RATING) - (means <= MIN_RATING))[tile.row_of]
+    factors = _of_similarities(tile.left["weight"]), _of_deviations(tile.right["dev"])
+    return Ballot(tile, factors, stances, score).best(quotas, with_unvoted=True)
 
 
 def best_viewers(tile: Tile, n: int) -> Iterator[Columns]:
     """Per movie, the ``n`` users with the highest prediction among those with a neighbour who rated it."""
     means = np.zeros(len(tile.col_ids))
     means[tile.col_of] = tile.right["user_avg"]
-    sides = Factors.of_deviations(tile.left["dev"]), Factors.of_similarities(tile.right["weight"])
-    ballot = Ballot(tile, *sides)
-    if len(np.unique(ballot.row_backdrop.pull)) > MAX_CHARTS:
-        ballot = Ballot(tile, *sides, with_backdrop=False)
-
-    def score(row: np.ndarray, col: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return _prediction(means[col], pull, weight)
-
-    # One chart of the backdrop's followers for each of its opinions, and an empty one for movies without.
-    (sims, weights), followers = ballot.col_backdrop, np.flatnonzero(ballot.col_backdrop.weight > 0)
-    devs, chart_of_row = np.unique(ballot.row_backdrop.pull, return_inverse=True)
-    charts = [followers[_chart(_prediction(means, dev * sims, weights)[followers])] for dev in devs]
-    chart_of_row[ballot.row_backdrop.weight == 0] = len(charts)
-    return ballot.best(np.full(len(tile.row_ids), n), [*charts, followers[:0]], chart_of_row, score)
+    factors = _of_deviations(tile.left["dev"]), _of_similarities(tile.right["weight"])
+    ballot = Ballot(tile, factors, tile.left["dev"], lambda _, col, pull, weight: _prediction(means[col], pull, weight))
+    return ballot.best(np.full(len(tile.row_ids), n), with_unvoted=False)

@@ -177,7 +177,8 @@ class Slab:
         return np.bincount(self.cell_of, terms, len(self.row))
 
     def add_cells(self, row: np.ndarray, col: np.ndarray) -> None:
-        """Add cells that have no term, and so no ``any_left`` or ``any_right``."""
+        """Add those of some distinct cells that are missing. They have no term, ``any_left`` or ``any_right``."""
+        row, col = np.stack((row, col))[:, self.find(row, col) < 0]
         addresses = row * self._n_cols + col
         self._scratch[addresses] = np.arange(len(row)) + len(self.row)
         self._addresses = np.concatenate((self._addresses, addresses))

@@ -16,13 +16,13 @@ from tests.comparing import assert_same_rows, rows_of
 
 many_matrices = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 generators = st.integers(0, 2**32).map(np.random.default_rng)
+# From charting every list to charting none.
+chartings = st.sampled_from([0, 0.01, 0.5]).map(lambda cost: mock.patch.multiple(picks, DEEPENING=2, LOOKUP_COST=cost))
 
 
 @pytest.fixture(scope="module", autouse=True)
-def tiny_limits():
-    with mock.patch.multiple(product, SLAB_PRODUCTS=40, SLAB_CELLS=60), mock.patch.multiple(
-        picks, LONG_LIST=2, MAX_CHARTS=4
-    ):
+def tiny_slabs():
+    with mock.patch.multiple(product, SLAB_PRODUCTS=40, SLAB_CELLS=60):
         yield
 
 
@@ -79,13 +79,13 @@ def similarities(matrix: np.ndarray) -> dict[str, np.ndarray]:
 
 def neighborhood(rng: np.random.Generator):
     """Weights, deviations and means of random users, with each cell's summed weight and prediction."""
-    n_users, n_items = rng.integers(1, 14, 2)
+    n_users, n_items = rng.integers(1, rng.choice([6, 14, 40], 2))
     sims, devs = (
         sparse(rng, n_users, n_users, (-0.5, 0.25, 0.5)),
         sparse(rng, n_users, n_items, (-1.0, -0.5, 0.0, 0.5, 1.0)),
     )
     np.fill_diagonal(sims, np.nan)
-    means = rng.choice([1.5, 3.0, 4.5], n_users)
+    means = rng.choice([1.0, 1.5, 3.0, 4.5, 5.0], n_users)
     weight = np.abs(np.nan_to_num(sims)) @ ~np.isnan(devs)
     dev = np.nan_to_num(sims) @ np.nan_to_num(devs) / np.where(weight > 0, weight, 1)
     own = {"id": np.arange(n_users), "key": np.arange(n_users), "weight": np.full(n_users, np.nan)}
@@ -157,17 +157,44 @@ def test_rater_votes(rng, measure):
 
 
 @many_matrices
-@given(generators)
-def test_best_movies(rng):
-    weights, devs, means, _, predictions = neighborhood(rng)
+@given(generators, chartings, st.booleans())
+def test_best_movies(rng, charting, by_rating):
+    weights, devs, means, weight, predictions = neighborhood(rng)
     roster = {"id": np.arange(len(means)), "quota": rng.integers(1, 6, len(means)), "user_avg": means}
-    found = picks.best_movies(tile_of(weights, entries(devs.T, "dev"), roster), devs.shape[1], by_rating=True)
-    assert_same_rows(listed(found), best_cells(predictions, np.isnan(devs), roster["quota"]))
+    with charting:
+        found = listed(picks.best_movies(tile_of(weights, entries(devs.T, "dev"), roster), devs.shape[1], by_rating))
+    assert_same_rows(found, best_cells(predictions if by_rating else weight, np.isnan(devs), roster["quota"]))
 
 
 @many_matrices
-@given(generators, st.integers(1, 5))
-def test_best_viewers(rng, n):
+@given(generators, chartings, st.integers(1, 5))
+def test_best_viewers(rng, charting, n):
     weights, devs, means, weight, predictions = neighborhood(rng)
-    found = picks.best_viewers(tile_of(entries(devs.T, "dev"), weights | {"user_avg": means[weights["id"]]}), n)
-    assert_same_rows(listed(found), best_cells(predictions.T, (np.isnan(devs) & (weight > 0)).T, n))
+    with charting:
+        tile = tile_of(entries(devs.T, "dev"), weights | {"user_avg": means[weights["id"]]})
+        found = listed(picks.best_viewers(tile, n))
+    assert_same_rows(found, best_cells(predictions.T, (np.isnan(devs) & (weight > 0)).T, n))
+
+
+def followers_of(devs: np.ndarray, sims: np.ndarray, mean: float) -> Tile:
+    roster = {"id": np.arange(len(sims)), "quota": np.full(len(sims), 3), "user_avg": np.full(len(sims), mean)}
+    return tile_of(entries(sims), entries(devs.T, "dev"), roster)
+
+
+def test_a_user_who_always_gives_five_stars_ties_all_movies_that_a_prolific_neighbour_does_not_dislike():
+    tile = followers_of(np.linspace(-0.001, 0.999, 1_001)[None], np.array([[0.5]]), mean=5.0)
+    assert listed(picks.best_movies(tile, 1_001, by_rating=True)) == [(0, 0, 1, 5.0), (0, 1, 2, 5.0), (0, 2, 3, 5.0)]
+
+
+@pytest.mark.parametrize("n_accounts", [1, 2, 3])
+@pytest.mark.parametrize("by_rating", [True, False])
+def test_followers_of_several_prolific_accounts_score_little_of_the_catalogue(n_accounts, by_rating):
+    rng, n_users, n_items = np.random.default_rng(1), 10, 20_000
+    devs = rng.choice([np.nan, -1.0, -0.5, 0.0, 0.5, 1.0], (n_accounts, n_items))
+    sims = rng.uniform(-1, 1, (n_users, n_accounts))
+    with mock.patch.object(product.Slab, "best", autospec=True, side_effect=product.Slab.best) as ranking:
+        found = listed(picks.best_movies(followers_of(devs, sims, mean=3.0), n_items, by_rating))
+    weight = np.abs(sims) @ ~np.isnan(devs)
+    scores = 3 + 2 * (sims @ np.nan_to_num(devs)) / np.where(weight > 0, weight, 1) if by_rating else weight
+    assert_same_rows(found, best_cells(scores, np.ones_like(scores), 3))
+    assert sum(len(call.args[1]) for call in ranking.call_args_list) < n_users * n_items / 20
