@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -18,6 +19,9 @@ from tastemill.sources.scratch import materialize
 # The rows of all hot keys together are cut into about this many salted parts per shuffle partition.
 PARTS_PER_PARTITION = 4
 
+# The number of salts of each hot key, by the key's hash. Any other key has one.
+Salts = dict[int, int]
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which it derives from the sizes of the files read."""
@@ -79,7 +83,7 @@ def lookup(
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    salts = None if fits_broadcast(table) else salt_counts(facts if skewed_like is None else skewed_like, keys)
+    salts = {} if fits_broadcast(table) else salt_counts(facts if skewed_like is None else skewed_like, keys)
     return salted_join(facts, table, keys, how, salts)
 
 
@@ -96,28 +100,24 @@ def split_by(frame: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, Dat
     return lookup(frame, keys, on, "semi"), lookup(frame, keys, on, "anti")
 
 
-def salt_counts(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """``n_salts`` per ``key_hash`` of the hot keys, in proportion to their rows. None if no key is hot.
+def salt_counts(frame: DataFrame, keys: Sequence[str]) -> Salts:
+    """The salts of the hot keys, in proportion to their rows.
 
-    Every key in it has more rows than one part, so it has at most ``PARTS_PER_PARTITION`` rows per shuffle partition.
+    Each such key has more rows than one part, so at most ``PARTS_PER_PARTITION`` per shuffle partition are collected.
     """
     if fits_broadcast(frame):
-        return None
+        return {}
     spark = frame.sparkSession
-    counts = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    frequent = materialize(counts.where(f"count > {HOT_KEY_ROWS.of(spark)}"), "key_counts")
-    n_rows, largest = frequent.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    part_rows = max(HOT_KEY_ROWS.of(spark), math.ceil(n_rows / (PARTS_PER_PARTITION * shuffle_partitions(spark))))
-    if largest <= part_rows:
-        return None
-    return frequent.where(f"count > {part_rows}").selectExpr("key_hash", f"int(ceil(count / {part_rows})) AS n_salts")
+    n_parts, hot_rows = PARTS_PER_PARTITION * shuffle_partitions(spark), HOT_KEY_ROWS.of(spark)
+    frequent = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(f"count > {hot_rows}")
+    part_rows = frequent.selectExpr(f"greatest(ceil(sum(count) / {n_parts}), {hot_rows})").scalar()
+    salts = frequent.select("key_hash", F.ceil(F.col("count") / part_rows).alias("n_salts"))
+    return dict(salts.where("n_salts > 1").collect())
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: DataFrame | None
-) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Salts) -> DataFrame:
     """The join behind :func:`lookup`, for callers that reuse one answer of :func:`salt_counts`."""
-    if salts is None:
+    if not salts:
         return facts.join(table, list(keys), how)
     return _dealt(facts, keys, salts).join(_copied(table, facts, keys, salts), [*keys, "salt"], how).drop("salt")
 
@@ -126,25 +126,32 @@ def salted_join(
 def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner :func:`lookup` of one table after another. ``facts`` are salted, shuffled and sorted only once."""
     salts = salt_counts(facts, keys)
-    dealt, on = (facts, list(keys)) if salts is None else (_dealt(facts, keys, salts), [*keys, "salt"])
+    dealt, on = (_dealt(facts, keys, salts), [*keys, "salt"]) if salts else (facts, list(keys))
     dealt = dealt.repartition(shuffle_partitions(facts.sparkSession), *on).sortWithinPartitions(*on).persist()
     try:
-        yield lambda table: dealt.join(table if salts is None else _copied(table, facts, keys, salts), on).drop("salt")
+        yield lambda table: dealt.join(_copied(table, facts, keys, salts) if salts else table, on).drop("salt")
     finally:
         dealt.unpersist()
 
 
-def _dealt(facts: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
+def _dealt(facts: DataFrame, keys: Sequence[str], salts: Salts) -> DataFrame:
     # The partition number separates identical rows, and is also the same on a retry.
     lot = F.hash(F.spark_partition_id(), row_hash(facts))
-    return _with_salt(facts, F.xxhash64(*keys), salts, F.pmod(lot, "n_salts"))
+    return facts.withColumn("salt", F.pmod(lot, _n_salts(F.xxhash64(*keys), salts)))
 
 
-def _copied(table: DataFrame, facts: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
+def _copied(table: DataFrame, facts: DataFrame, keys: Sequence[str], salts: Salts) -> DataFrame:
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys))
-    return _with_salt(table, key_hash, salts, F.expr("explode(sequence(0, n_salts - 1))"))
-
-
-def _with_salt(side: DataFrame, key_hash: Column, salts: DataFrame, salt: Column) -> DataFrame:
-    counted = side.withColumn("key_hash", key_hash).join(F.broadcast(salts), "key_hash", "left")
-    return counted.fillna(1, ["n_salts"]).withColumn("salt", salt).drop("key_hash", "n_salts")
+    return table.withColumn("salt", F.explode(F.sequence(F.lit(0), _n_salts(key_hash, salts) - 1)))
+
+
+def _n_salts(key_hash: Column, salts: Salts) -> Column:
+    """A key's number of salts, from a hash table that is a constant of the plan, with about one hot key per slot."""
+    slots = [{"hashes": [], "counts": []} for _ in salts]
+    for hot_hash, count in sorted(salts.items()):
+        slots[hot_hash % len(slots)]["hashes"].append(hot_hash)
+        slots[hot_hash % len(slots)]["counts"].append(count)
+    table = F.from_json(F.lit(json.dumps(slots)), "ARRAY<STRUCT<hashes: ARRAY<BIGINT>, counts: ARRAY<INT>>>")
+    slot = F.get(table, F.pmod(key_hash, F.lit(len(slots))).cast("int"))
+    place = F.array_position(slot["hashes"], key_hash).cast("int") - 1
+    return F.coalesce(F.get(slot["counts"], place), F.lit(1))

@@ -13,7 +13,7 @@ from tastemill import session
 from tastemill.operators import all_raters, ranking, search, tiles
 from tastemill.operators.bins import Binning
 from tastemill.operators.crowds import CrowdedIndex, crowded_keys, thin_copies
-from tastemill.operators.joins import lookup, repeated_lookup, salt_counts
+from tastemill.operators.joins import lookup, repeated_lookup, salt_counts, salted_join
 from tastemill.operators.neighbors import find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.rules import COSINE, JACCARD, POSITIVE_COSINE
@@ -210,7 +210,9 @@ def test_every_hot_key_gets_salts_by_its_count(spark, as_if_huge):
     facts = spark.range(30_600).selectExpr("if(id < 500, 0, if(id < 30500, id div 25, id)) AS key")
     with configured(spark, {"spark.sql.shuffle.partitions": 1_000}):
         salts = salt_counts(facts, ["key"])
-    assert_same_rows(salts.groupBy("n_salts").count(), [(50, 1), (3, 1_200)])
+    assert sorted(salts.values()) == [3] * 1_200 + [50]
+    keys = facts.distinct()
+    assert_same_rows(salted_join(facts, keys, ["key"], "inner", salts), facts)
 
 
 def test_rows_are_numbered_across_tasks(spark):
