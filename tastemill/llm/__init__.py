@@ -2,5 +2,6 @@
 
 A table of documents has an integer ``doc_id`` and a string ``text``. Unless an operator says otherwise, a null
 text counts as empty, every row is a document of its own even if its id is null or repeated, an empty table gives
-an empty result, and further columns never influence a result, whatever their names.
+an empty result, and further columns never influence a result, whatever their names. Bytes that are not UTF-8
+fail no job: operators that work on characters read them as U+FFFD, and the others take them as they are.
 """

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.batches import concatenate, map_rows
-from tastemill.llm.columns import text_or_empty
+from tastemill.llm.columns import decodable_text
 from tastemill.llm.vocabulary import Vocabulary
 from tastemill.operators.joins import union_all
 from tastemill.session import shuffle_partitions
@@ -45,8 +45,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 32_768) ->
         id_lists = pa.array([vocabulary.merge(piece) for piece in np.asarray(pre_tokens)], pa.list_(pa.int32()))
         return [concatenate(index_lists, id_lists)]
 
-    is_long = F.octet_length(text_or_empty()) > leaf_bytes
-    short = map_rows(docs.where(~is_long), [text_or_empty()], encode_whole, "token_ids ARRAY<INT>", ["doc_id"])
+    is_long = F.octet_length(decodable_text()) > leaf_bytes
+    short = map_rows(docs.where(~is_long), [decodable_text()], encode_whole, "token_ids ARRAY<INT>", ["doc_id"])
     return short.union(_join_trees(_encoded_leaves(docs.where(is_long), vocabulary, leaf_bytes), vocabulary))
 
 
@@ -106,7 +106,7 @@ def _encoded_leaves(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int) ->
     def merge(leaves: pa.Array) -> list[pa.Array]:
         return [pa.array([encode_leaf(leaf, vocabulary) for leaf in leaves.to_pylist()], pa.list_(pa.int32()))]
 
-    trees = map_rows(docs, [text_or_empty()], cut, "height INT, leaves ARRAY<STRING>", ["doc_id"])
+    trees = map_rows(docs, [decodable_text()], cut, "height INT, leaves ARRAY<STRING>", ["doc_id"])
     numbered = trees.withColumn("tree", F.monotonically_increasing_id())
     # Written ahead of the shuffle, so that a retried task cannot number the trees differently.
     leaves = materialize(numbered.selectExpr("* EXCEPT (leaves)", "posexplode(leaves) AS (node, leaf)"), "leaves")

@@ -21,6 +21,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """:func:`text_or_empty` with U+FFFD for bytes that are not UTF-8, which Spark tolerates and Python does not."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.batches import map_rows, slices
-from tastemill.llm.columns import text_or_empty
+from tastemill.llm.columns import decodable_text
 from tastemill.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -78,7 +78,7 @@ class LanguageProfiles:
         Ties go to the shorter, then the lower n-gram. Only the profiles leave the executors. More than
         ``max_languages`` full profiles, which suggests a wrong label column, raise a ``ValueError``.
         """
-        texts = labelled.select("text", F.col("lang").cast("string")).dropna().toDF("text", "lang")
+        texts = labelled.select(decodable_text(), F.col("lang").cast("string")).dropna().toDF("text", "lang")
         counts = texts.mapInArrow(_count_by_language, "lang STRING, gram BIGINT, n BIGINT")
         totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         ranked = top_per_group(totals, ["lang"], [F.desc("n"), "gram"], size, "place")
@@ -116,4 +116,4 @@ class LanguageProfiles:
             languages, scores = zip(*(self.closest(text, n_grams) for text in texts.to_pylist()))
             return [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
 
-        return map_rows(docs, [text_or_empty()], identify, "lang_pred STRING, score DOUBLE", carry)
+        return map_rows(docs, [decodable_text()], identify, "lang_pred STRING, score DOUBLE", carry)

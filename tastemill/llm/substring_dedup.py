@@ -46,7 +46,7 @@ DIFFERENCE_COVERS = {
 ONLY, LOWEST, LATER = 0, 1, 2
 
 _IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
-_RESULTS = "text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, stop: INT>>"
+_RESULTS = "text BINARY, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, stop: INT>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
 
@@ -100,12 +100,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def cut_all(contents: pa.Array, start_lists: pa.Array) -> list[pa.Array]:
         starts = (row.values.to_numpy() for row in start_lists.fill_null([]))
         results = zip(*(_cut(text, row, window) for text, row in zip(contents.to_pylist(), starts)))
-        return list(map(pa.array, results, (pa.string(), pa.int64(), pa.int64(), _SPANS)))
+        return list(map(pa.array, results, (pa.binary(), pa.int64(), pa.int64(), _SPANS)))
 
     planned = lookup(suspects.drop("anchor_starts"), cuts, ["doc_id", "variant"])
     cleaned = map_rows(planned, [F.col("text"), F.col("window_starts")], cut_all, _RESULTS, ["doc_id"])
     text = F.col("text").cast("string")
-    return cleaned.union(others.select("doc_id", text, F.size(words_of(text)), F.lit(0), F.array()))
+    untouched = others.select("doc_id", text, F.size(words_of(text)), F.lit(0), F.array())
+    return cleaned.withColumn("text", text).union(untouched)
 
 
 @contextmanager

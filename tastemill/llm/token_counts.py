@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tastemill.llm.batches import map_rows
-from tastemill.llm.columns import text_or_empty
+from tastemill.llm.columns import decodable_text
 from tastemill.llm.vocabulary import Vocabulary
 
 
@@ -43,4 +43,4 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] =
         running = np.append(0, np.cumsum(lengths[index_lists.values]))
         return [pc.binary_length(texts).cast(pa.int64()), pa.array(np.diff(running[index_lists.offsets]))]
 
-    return map_rows(docs, [text_or_empty()], count, "n_bytes BIGINT, n_tokens BIGINT", carry)
+    return map_rows(docs, [decodable_text()], count, "n_bytes BIGINT, n_tokens BIGINT", carry)
