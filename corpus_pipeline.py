@@ -5,11 +5,14 @@
 Cheap filters come first, so that the costlier stages see less. Every stage is written as Parquet to the shared
 folder and read again by the next, so a lost executor costs part of one stage at most. All stages accept nulls in any
 column, repeated rows, further columns of any name and an empty table. All but the last return the columns they got.
+
+With ``--stages FOLDER`` the stages' tables outlive the application, and a stopped run carries on where it was.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +23,8 @@ from tastemill.llm.quality_rules import Cascade
 from tastemill.llm.simhash import drop_near_copies
 from tastemill.operators.joins import spread
 from tastemill.session import build_session
-from tastemill.sources.scratch import Passes, materialize
+from tastemill.sources.files import FileSystem
+from tastemill.sources.scratch import Passes, materialize, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +70,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """:func:`run`, keeping every stage's table in ``folder``. Stages that an earlier call finished there are skipped.
+
+    A stage is finished once it has a receipt, a JSON file that names its table and counts its rows in and out. What
+    a stopped stage left behind is never read. New data or settings need a new folder; another ``sf_dir`` is refused.
+    """
+    docs, files = queries.read_documents(spark, sf_dir), FileSystem(spark, folder)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        receipt_path = f"{folder}/{number}-{name}.json"
+        if not files.exists(receipt_path):
+            table = f"{number}-{name}-{uuid.uuid4().hex[:12]}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{table}")
+            counts = {"rows_in": docs.count(), "rows_out": spark.read.parquet(f"{folder}/{table}").count()}
+            files.create_json(receipt_path, {"input": sf_dir, "table": table, **counts})
+        receipt = files.read_json(receipt_path)
+        if receipt["input"] != sf_dir:
+            raise ValueError(f"{folder} holds the stages of {receipt['input']}, not of {sf_dir}")
+        docs = spark.read.parquet(f"{folder}/{receipt['table']}")
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--stages", help="a folder that keeps each stage's table, so that a stopped run can resume")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    spark, tables = build_session("corpus-pipeline"), arguments.tables
+    tokens = run_resumably(spark, tables, arguments.stages) if arguments.stages else run(spark, tables)
+    tokens.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

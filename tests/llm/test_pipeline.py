@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -39,6 +40,28 @@ def test_each_filter_takes_its_own_share(spark):
         assert_same_rows(docs.select("doc_id"), zip(left))
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(spark, docs, sf_dir):
+        raise RuntimeError("stopped")
+
+    text, tables, folder, stages = prose(1, 400), str(tmp_path), tmp_path / "stages", corpus_pipeline.STAGES
+    rows = list(enumerate([text, "short", text, text.upper(), prose(2, 30)], 1))
+    documents(spark, rows).write.parquet(f"{tables}/documents.parquet")
+    stopping = [(name, stop) for name in NAMES]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run_resumably(spark, tables, str(folder))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    assert_same_rows(corpus_pipeline.run_resumably(spark, tables, str(folder)).select("doc_id"), [(1,), (5,)])
+
+    receipts = [json.loads(path.read_text()) for path in sorted(folder.glob("[0-9]*.json"))]
+    assert [(each["rows_in"], each["rows_out"]) for each in receipts] == [(5, 4), (4, 3), (3, 2), (2, 2), (2, 2)]
+    documents(spark, rows[:1]).write.parquet(f"{tables}/other/documents.parquet")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, f"{tables}/other", str(folder))
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, odd_docs, no_docs, name):
     stage = dict(corpus_pipeline.STAGES)[name]
