@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.batches import map_rows, slices
 from tastemill.llm.columns import decodable_text
 from tastemill.operators.ranking import top_per_group
+from tastemill.sources.files import FileSystem
 
 UNDETERMINED = "und"
 
@@ -91,6 +92,18 @@ class LanguageProfiles:
         ranks[row, column] = entries["place"].to_numpy() - 1
         return cls(tuple(languages), grams, ranks, size)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles as one JSON file, which replaces an earlier one only once it is complete."""
+        arrays = {"grams": self.grams.tolist(), "ranks": self.ranks.tolist()}
+        FileSystem(spark, path).replace_json(path, {"languages": self.languages, "size": self.size, **arrays})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        """The profiles that :meth:`save` wrote."""
+        saved = FileSystem(spark, path).read_json(path)
+        ranks = np.array(saved["ranks"], np.min_scalar_type(-saved["size"]))
+        return cls(tuple(saved["languages"]), np.array(saved["grams"], np.int64), ranks, saved["size"])
+
     def closest(self, text: str, n_grams: int) -> tuple[str, float]:
         """The language nearest to the ``n_grams`` most frequent n-grams of a text, and its score."""
         if not self.languages or not _LETTER.search(text):

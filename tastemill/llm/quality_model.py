@@ -10,18 +10,20 @@ Adagrad, and the results are averaged. Only the parameters, whose size is fixed,
 
 from __future__ import annotations
 
+import base64
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tastemill.llm.batches import map_rows
 from tastemill.llm.columns import text_or_empty
+from tastemill.sources.files import FileSystem
 
 WORD_BUCKETS = 2**16
 METADATA_BUCKETS = 2**10
@@ -81,8 +83,8 @@ def _feature_lists(texts: pa.Array, bucket_lists: pa.Array) -> list[pa.Array]:
     return [pa.array(indexes, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))]
 
 
-def _inputs(metadata: Sequence[Column]) -> list[Column]:
-    hashes = (F.xxhash64(F.lit(place), value.cast("string")) for place, value in enumerate(metadata))
+def _inputs(metadata: Sequence[str]) -> list[Column]:
+    hashes = (F.xxhash64(F.lit(place), F.expr(value).cast("string")) for place, value in enumerate(metadata))
     buckets = F.array(*(F.pmod(value_hash, F.lit(METADATA_BUCKETS)) for value_hash in hashes))
     return [text_or_empty().cast("binary"), buckets.cast("array<int>")]
 
@@ -140,24 +142,24 @@ def _train_pass(examples: DataFrame, start: np.ndarray, seed: tuple[int, ...]) -
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Per feature a weight and ``RANK`` factors, and the expressions that give a document's metadata."""
+    """Per feature a weight and ``RANK`` factors, and the SQL expressions that give a document's metadata."""
 
     parameters: np.ndarray
-    metadata: tuple[Column, ...] = ()
+    metadata: tuple[str, ...] = ()
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        metadata: Sequence[Column] = (),
+        metadata: Sequence[str] = (),
         max_examples: int = 20_000,
         n_passes: int = 4,
         seed: int = 0,
     ) -> QualityModel:
         """Learn ``labels`` (``doc_id``, ``label`` of 0 or 1) from at most ``max_examples`` ids, drawn by their hash.
 
-        Each ``metadata`` expression is a category, and null is one of its values. Null labels and ids teach nothing.
+        Each SQL expression in ``metadata`` is a category, with null as a value. Null labels and ids teach nothing.
         Several labels of an id are averaged; of its several texts the first in byte order counts. Without any
         example, all scores are 0.5. The model does not depend on how the tables are split.
         """
@@ -171,6 +173,18 @@ class QualityModel:
             examples.unpersist()
         return cls(parameters, tuple(metadata))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, which replaces an earlier one only once it is complete."""
+        parameters = base64.b64encode(self.parameters.astype("<f4").tobytes()).decode()
+        FileSystem(spark, path).replace_json(path, {"metadata": self.metadata, "parameters": parameters})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that :meth:`save` wrote. Scoring runs its metadata expressions, so load only trusted files."""
+        saved = FileSystem(spark, path).read_json(path)
+        parameters = np.frombuffer(base64.b64decode(saved["parameters"]), "<f4")
+        return cls(parameters.reshape(N_FEATURES, 1 + RANK), tuple(saved["metadata"]))
+
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: the columns in ``carry`` and the ``score`` of its whole text, from 0 to 1. Nothing is shuffled.
 
@@ -184,7 +198,7 @@ class QualityModel:
         return map_rows(docs, _inputs(self.metadata), predict, "score DOUBLE", carry)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, metadata: Sequence[Column], limit: int, seed: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows ``doc_id, label, shard, indexes, values``. That limit also bounds the broadcast."""
     known = labels.select("doc_id", F.col("label").cast("double")).dropna()
     means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))

@@ -148,6 +148,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(read_documents(spark, data_dir))
     in_test_fold = fold_of(5) == 0
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", "quality AS label")
-    model = QualityModel.fit(docs, labels.where(~in_test_fold), metadata=[F.floor(F.log2("n_chars"))])
+    model = QualityModel.fit(docs, labels.where(~in_test_fold), metadata=["floor(log2(n_chars))"])
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", in_test_fold.eqNullSafe(True).alias("held_out"), "score", predicted)

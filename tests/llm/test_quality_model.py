@@ -49,7 +49,7 @@ def test_an_interaction_of_a_word_with_metadata_is_learned(spark):
     # Either word is good under one value of the metadata and bad under the other, which no linear model can say.
     docs = documents(spark, [(n, ["left", "rite"][n % 2], None, None, n // 2 % 2) for n in range(800)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 2 = n_chars) AS label")
-    model = QualityModel.fit(docs, labels, metadata=[F.col("n_chars")], n_passes=6)
+    model = QualityModel.fit(docs, labels, metadata=["n_chars"], n_passes=6)
     assert model.score(docs).join(labels, "doc_id").where("abs(score - label) > 0.2").isEmpty()
 
 
