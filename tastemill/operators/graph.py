@@ -75,6 +75,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The lowest node of its component as the ``label`` of every other ``node``. ``links`` holds ``node, peer``.
+
+    Each node hooks onto its lowest peer, and the trees are flattened. Every component merges within two such steps,
+    so a star of any size takes two, where :func:`connected_components` takes its logarithm. ``known`` is an earlier
+    result, to which the links are added.
+    """
+    ends = ("greatest(node, peer) AS node", "least(node, peer) AS peer")
+    labels = known
+    while True:
+        if labels is not None:
+            for end in ("node", "peer"):
+                rooted = lookup(links, labels.toDF(end, "root"), end)
+                links = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
+        links = materialize(links.where("node != peer").selectExpr(*ends), "links")
+        if links.isEmpty():
+            return links.toDF("node", "label") if labels is None else labels
+        hooks = links.groupBy("node").agg(F.min("peer").alias("label"))
+        labels = _flattened(materialize(hooks if labels is None else labels.union(hooks), "hooks"))
+
+
+def _flattened(forest: DataFrame) -> DataFrame:
+    """The root of each ``node``, given its parent as ``label``. Every step halves the distance that is left."""
+    while True:
+        jumped = materialize(lookup(forest, forest.toDF("label", "above"), "label"), "forest")
+        forest = jumped.selectExpr("node", "coalesce(above, label) AS label")
+        if jumped.where("above IS NOT NULL").isEmpty():
+            return forest
+
+
 def influence(model: KnnModel) -> DataFrame:
     """Each user's PageRank, scaled to a mean of 1, where users endorse neighbours in proportion to positive ``sim``.
 
