@@ -28,6 +28,19 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`slices` with short ones joined up to ``SLICE_BYTES``, for work that gains from seeing many rows."""
+    waiting, n_bytes = [], 0
+    for batch in slices(batches):
+        if waiting and n_bytes + batch.column(0).nbytes > SLICE_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, n_bytes = [], 0
+        waiting.append(batch)
+        n_bytes += batch.column(0).nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_rows(
     frame: DataFrame,
     inputs: Sequence[Column],
