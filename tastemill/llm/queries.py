@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm import bpe, chat
+from tastemill.llm.collocations import mine_collocations
 from tastemill.llm.columns import fold_of, single_spaced
 from tastemill.llm.exact_dedup import mark_copies
 from tastemill.llm.language import LanguageProfiles
+from tastemill.llm.minhash import MinMaxHash, find_near_duplicates
 from tastemill.llm.mixing import Recipe, cycling_weights, plan_mix
+from tastemill.llm.periodic_runs import collapse_runs
 from tastemill.llm.quality_model import QualityModel
 from tastemill.llm.quality_rules import BASE_RULES, Cascade
 from tastemill.llm.simhash import find_near_copies
@@ -31,6 +34,7 @@ PASSAGE_WORDS = 50
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 QUALITY_THRESHOLD = 0.3
+NEAR_DUPLICATES = MinMaxHash(shingle_words=5, percent=85)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +134,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of earlier ones, and a digest of the words that stay."""
     cleaned = remove_repeated_passages(spread(read_documents(spark, data_dir), "doc_id"), PASSAGE_WORDS)
-    digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +154,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = QualityModel.fit(docs, labels.where(~in_test_fold), metadata=["floor(log2(n_chars))"])
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", in_test_fold.eqNullSafe(True).alias("held_out"), "score", predicted)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, of those that occur a hundred times."""
+    docs = spread(read_documents(spark, data_dir), "doc_id")
+    return mine_collocations(docs, max_words=5, min_count=100, nested_percent=100, top=2_000)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per row: its number of runs, the first of those with the most periods, and digests of all and of what is left."""
+    most_repeated = """aggregate(runs, get(runs, 0), (best, run) ->
+                                 if(run.length * best.period > best.length * run.period, run, best)) AS best"""
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    return collapse_runs(docs, min_length=24, min_repeats=3).selectExpr("*", most_repeated).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of texts that share 85% of their five-word shingles, and whether it stays."""
+    return find_near_duplicates(spread(read_documents(spark, data_dir), "doc_id"), NEAR_DUPLICATES)
+
+
+def _words_digest() -> Column:
+    """SHA-256 of the words of the column ``text``, joined by single spaces."""
+    return F.sha2(F.trim(single_spaced(F.col("text"))), 256)
