@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import apply_deviation, denoise, deviation, exact_mean, ratio
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, quoted
 from tastemill.operators.ratings import valid_ratings
 from tastemill.sources.scratch import materialize
 
@@ -135,7 +135,7 @@ class BaselineModel:
         else:
             known = known.withColumn("pred_global", overall.scalar())
         return known.fillna({"avg_dev": 0.0}).withColumn("shifted", apply_deviation("user_avg", "avg_dev")).selectExpr(
-            *(f"`{name}`" for name in pairs.columns),
+            *map(quoted, pairs.columns),
             "user_avg IS NOT NULL AS known_user",
             "item_avg IS NOT NULL AS known_item",
             "avg_dev AS item_dev",
@@ -147,4 +147,4 @@ class BaselineModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with the baseline ``prediction``: the user's mean, shifted by the movie's deviation."""
-        return self.score(pairs).select(*pairs.columns, F.col("pred_baseline").alias("prediction"))
+        return self.score(pairs).select(*map(quoted, pairs.columns), F.col("pred_baseline").alias("prediction"))

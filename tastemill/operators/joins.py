@@ -47,13 +47,18 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(core_count(frame.sparkSession), *keys)
 
 
+def quoted(name: str) -> str:
+    """The SQL name of exactly this column, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def row_hash(frame: DataFrame) -> Column:
     """A hash of the row by which a retried task sends it to the same reducer as before.
 
     It leaves out fractions and lists, whose last bits and order can depend on how a shuffle arrived.
     """
     exact = (IntegralType, StringType, DateType, TimestampType)
-    return F.hash(F.lit(0), *(f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, exact)))
+    return F.hash(F.lit(0), *(quoted(field.name) for field in frame.schema if isinstance(field.dataType, exact)))
 
 
 def large_groups(frame: DataFrame, key: str, limit: int) -> DataFrame:
