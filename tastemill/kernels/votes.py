@@ -35,11 +35,11 @@ def neighbor_votes(tile: Tile) -> Iterator[Columns]:
         }
 
 
-def rater_votes(tile: Tile, measures: tuple[str, ...], crowded_key: int | None) -> Iterator[Columns]:
-    """Per asked user and movie, the similarity-weighted deviations of all its raters, summed.
+def rater_votes(tile: Tile, measures: tuple[str, ...], pooled: bool) -> Iterator[Columns]:
+    """Per asked user and movie, the similarity-weighted deviations of the raters listed under it, summed.
 
-    The raters of ``crowded_key`` come pooled, as if they shared no other movie with the user. For
-    those who do, the difference is added.
+    With ``pooled``, raters who carry the movie have voted elsewhere, as if they shared only carried movies with the
+    user. For those who share more, the difference is added.
     """
     for slab in tile.slabs(only=~tile.left["asked"]):
         dot = np.append(slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right]), 0.0)
@@ -47,51 +47,48 @@ def rater_votes(tile: Tile, measures: tuple[str, ...], crowded_key: int | None)
         asked = slab.entries[tile.left["asked"][slab.entries]]
         question, rater = tile.partners(asked)
         cells = slab.find(tile.row_of[question] - slab.rows.start, tile.col_of[rater])
-        cells[tile.left["key"][question] == crowded_key] = -1
         answer = np.repeat(np.arange(len(asked)), tile.n_partners[asked])
         sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
         overlap = list(map(np.add, (dot[cells], n_common[cells]), tile.carried_overlap(question, rater)))
         for measure in measures:
             weights = _vote_weights(tile, measure, question, rater, *overlap)
-            devs = tile.right.get(f"{measure}_dev", tile.right["dev"])[rater]
-            sums[f"{measure}_pull"] = np.bincount(answer, weights * devs, len(asked))
+            sums[f"{measure}_pull"] = np.bincount(answer, weights * tile.right["dev"][rater], len(asked))
             sums[f"{measure}_weight"] = np.bincount(answer, np.abs(weights), len(asked))
         yield sums
-        if crowded_key is not None:
-            yield _pool_corrections(tile, slab, asked[tile.left["key"][asked] == crowded_key], measures, dot, n_common)
+        if pooled:
+            yield _pool_corrections(tile, slab, asked, measures, dot, n_common)
 
 
 def _vote_weights(
-    tile: Tile,
-    measure: str,
-    question: np.ndarray,
-    rater: np.ndarray,
-    dot: np.ndarray | float,
-    n_common: np.ndarray | int,
+    tile: Tile, measure: str, left: np.ndarray, right: np.ndarray, dot: np.ndarray, n_common: np.ndarray
 ) -> np.ndarray:
-    """What right entries weigh in the answer to left entries, given their overlap in the listed keys."""
-    if "crowd_weight" in tile.right:
-        carried = tile.left["crowd_weight"][question] * tile.right["crowd_weight"][rater]
-        shared = ~np.isnan(carried)
-        dot, n_common = dot + np.where(shared, carried, 0.0), n_common + shared
+    """What the users of right entries weigh for the users of left entries, given their overlap."""
     if measure == "cosine":
         sims = np.where(rank_key(dot) == 0, 0.0, dot)
     else:
-        sims = n_common / (tile.left["size"][question] + tile.right["size"][rater] - n_common)
-    return sims * tile.right["n_voters"][rater] if "n_voters" in tile.right else sims
+        sims = n_common / (tile.left["size"][left] + tile.right["size"][right] - n_common)
+    return sims * tile.right["n_voters"][right] if "n_voters" in tile.right else sims
 
 
 def _pool_corrections(
     tile: Tile, slab: Slab, asked: np.ndarray, measures: tuple[str, ...], dot: np.ndarray, n_common: np.ndarray
 ) -> Columns:
-    answer_of_row = np.full(len(slab.row_ids), -1)
-    answer_of_row[tile.row_of[asked] - slab.rows.start] = np.arange(len(asked))
-    cells = np.flatnonzero((answer_of_row[slab.row] >= 0) & ~np.isnan(tile.right["crowd_dev"][slab.any_right]))
-    answer, rater = answer_of_row[slab.row[cells]], slab.any_right[cells]
+    theirs = tile.right["carried"].take(slab.any_right).combine_chunks()
+    cell, (key, weight) = theirs.value_parent_indices().to_numpy(), map(np.asarray, theirs.flatten().flatten())
+    keys, slots = np.unique(np.concatenate((tile.left["key"][asked], key)), return_inverse=True)
+    rows = np.concatenate((tile.row_of[asked] - slab.rows.start, slab.row[cell]))
+    questions, offers = np.split(rows * len(keys) + slots, [len(asked)])
+    answer = np.searchsorted(questions, offers)
+    is_vote = np.append(questions, -1)[answer] == offers
+    answer, cell = answer[is_vote], cell[is_vote]
+    devs = weight[is_vote] * tile.right["norm"][slab.any_right[cell]]
+
     sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
+    users = slab.any_left, slab.any_right
+    carried = tile.carried_overlap(*users)
     for measure in measures:
-        true = _vote_weights(tile, measure, asked[answer], rater, dot[cells], n_common[cells])
-        pooled = _vote_weights(tile, measure, asked[answer], rater, 0.0, 0)
-        sums[f"{measure}_pull"] = np.bincount(answer, (true - pooled) * tile.right["crowd_dev"][rater], len(asked))
+        true = _vote_weights(tile, measure, *users, dot[:-1] + carried[0], n_common[:-1] + carried[1])[cell]
+        pooled = _vote_weights(tile, measure, *users, *carried)[cell]
+        sums[f"{measure}_pull"] = np.bincount(answer, (true - pooled) * devs, len(asked))
         sums[f"{measure}_weight"] = np.bincount(answer, np.abs(true) - np.abs(pooled), len(asked))
     return sums

@@ -69,6 +69,14 @@ class Dense:
         dev = self.cosine[own, voters] @ self.dev[voters, col] / np.abs(self.cosine[own, voters]).sum() if voters else 0
         return self.means[own] + dev * (5 - self.means[own] if dev > 0 else self.means[own] - 1)
 
+    def ask_all_raters(self, user: int | None, item: int | None, sims: np.ndarray) -> float:
+        if user not in self.row or item not in self.col:
+            return self.predict(user, item, [])
+        own, col = self.row[user], self.col[item]
+        weights = sims[own] * self.rated[:, col] * (sims[own].round(9) != 0)
+        dev = weights @ self.dev[:, col] / np.abs(weights).sum() if weights.any() else 0
+        return self.means[own] + dev * (5 - self.means[own] if dev > 0 else self.means[own] - 1)
+
 
 def held_out(data_dir: str, table: str = "test_ratings") -> list[tuple]:
     """The valid rows ``user, item, rating`` of a table."""
