@@ -1,19 +1,23 @@
-"""Recommendations from any predictor, built in or the caller's own.
+"""Any predictor, built in or the caller's own: fitted once, and then asked for predictions and for lists.
 
-Nothing is known about how such a predictor ranks movies, so it has to score the whole catalogue for every user who
-asks. That is done for the asking users alone, in tiles that are trimmed to the best few ahead of the shuffle. For
-lists for all users, ``recommend`` and ``charts`` avoid even that.
+A plain predictor is a function of training ratings and pairs. Nothing is known about how it ranks movies, so it has to
+score the whole catalogue for every user who asks, in tiles. It may also have a function ``fit``, from ratings to a
+:class:`Fitted` model, which learns only once and can know a shorter way to its lists; see ``formulas``.
 """
 
 from __future__ import annotations
 
 import math
+import pkgutil
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup, lookup_expanded
-from tastemill.operators.predictors import Predictor
 from tastemill.operators.ranking import best_first, count_up, top_per_group
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.recommend import LIST_COLUMNS, titled, wishes_of
@@ -24,39 +28,127 @@ from tastemill.sources.scratch import materialize
 TILE_USERS = 1_000
 TILE_MOVIES = 1_000
 
+Predictor = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class Fitted(ABC):
+    """A model that has learned. It is a predictor itself, one that ignores the training ratings that it is given."""
+
+    @abstractmethod
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with a ``prediction``, which is never null."""
+
+    def __call__(self, train: DataFrame, pairs: DataFrame) -> DataFrame:
+        return self.predict(pairs)
+
+    def fit(self, train: DataFrame) -> Self:
+        """The model itself."""
+        return self
+
+    def answer(self, requests: DataFrame, movies: DataFrame) -> DataFrame:
+        """Per ``request_id``, the ``top_n`` titled movies with the highest prediction, seen or not.
+
+        A null user is treated like any unknown one, and a retried request is answered once.
+        """
+        catalogue = titled(movies)
+        wishes = wishes_of(requests, catalogue.count())
+        askers = materialize(wishes.groupBy("user_id").agg(F.max("quota").alias("quota")), "askers")
+        picks = self.best_movies(askers, catalogue.select("item_id"))
+        picks = picks.select(asker(), "rec_rank", "item_id", "prediction")
+        slots = count_up(wishes, "quota", "slot").select("*", asker(), F.expr("int(slot + 1) AS rec_rank"))
+        answers = lookup_expanded(slots, lookup(picks, catalogue, "item_id"), ["asker", "rec_rank"])
+        return answers.select("request_id", *LIST_COLUMNS)
+
+    def best_movies(self, askers: DataFrame, movies: DataFrame) -> DataFrame:
+        """:func:`best_picks` for each ``user_id`` of ``askers`` among ``movies``."""
+        n_columns = max(math.ceil(movies.count() / TILE_MOVIES), 1)
+        tiles = in_tiles(askers, movies.withColumn("column", F.pmod(F.hash("item_id"), F.lit(n_columns))), n_columns)
+        pairs = tiles.selectExpr("user_id", "inline(movies)")
+        return best_picks(self.predict(pairs), askers.agg(F.max("quota")).first()[0] or 1)
+
+    def parts(self) -> dict[str, Any]:
+        """All that :meth:`from_parts` needs, as frames and JSON values. By default these are the attributes."""
+        return vars(self)
+
+    @classmethod
+    def from_parts(cls, **parts: Any) -> Self:
+        """The model that gave these :meth:`parts`."""
+        return cls(**parts)
+
+
+@dataclass(frozen=True)
+class Refitting(Fitted):
+    """A plain function with its training ratings. That is all it can keep, so it learns again for every batch."""
+
+    predictor: Predictor
+    train: DataFrame
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        return self.predictor(self.train, pairs)
+
+    def parts(self) -> dict[str, Any]:
+        return {"predictor": import_name(self.predictor), "train": self.train}
+
+    @classmethod
+    def from_parts(cls, predictor: str, train: DataFrame) -> Refitting:
+        return cls(pkgutil.resolve_name(predictor), train)
+
+
+def fit(predictor: Predictor, ratings: DataFrame) -> Fitted:
+    """``predictor`` fitted on the valid ``ratings``, in its own fitted form if it has one."""
+    train = valid_ratings(ratings)
+    return predictor.fit(train) if hasattr(predictor, "fit") else Refitting(predictor, train)
+
+
+def fitted_by(learn: Callable[[DataFrame], Fitted]) -> Callable[[Predictor], Predictor]:
+    """A decorator that gives a plain predictor a fitted form, which must predict the same."""
+
+    def attach(predictor: Predictor) -> Predictor:
+        predictor.fit = learn
+        return predictor
+
+    return attach
+
 
 def answer_with(predictor: Predictor, ratings: DataFrame, requests: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per ``request_id``, the ``top_n`` titled movies that ``predictor``, fitted on ``ratings``, rates highest.
+    """:meth:`Fitted.answer` of ``predictor``, fitted on ``ratings``."""
+    return fit(predictor, ratings).answer(requests, movies)
+
+
+def import_name(named: Any) -> str:
+    """The ``module:name`` under which another application finds a class or function."""
+    name = f"{getattr(named, '__module__', '')}:{getattr(named, '__qualname__', '<unnamed>')}"
+    if "<" in name or name.startswith("__main__:"):
+        raise ValueError(f"{name} cannot be saved: define it at the top of a module that can be imported")
+    return name
+
+
+def asker() -> Column:
+    """The ``user_id`` as a key that can be joined on even if it is null."""
+    return F.struct("user_id").alias("asker")
+
+
+def best_picks(scored: DataFrame, n: int) -> DataFrame:
+    """A table of ``user_id, item_id, prediction`` and ``rec_rank`` for the best ``n`` scored pairs of each user."""
+    pairs = scored.select("user_id", "item_id", "prediction")
+    return materialize(top_per_group(pairs, ["user_id"], best_first("prediction", "item_id"), n, "rec_rank"), "picks")
+
+
+def in_tiles(users: DataFrame, movies: DataFrame, n_columns: int, *summaries: Column) -> DataFrame:
+    """Each row of ``users`` beside the list ``movies`` of each ``column``, and the ``summaries`` of that list.
 
-    Seen movies compete too. A null user is passed on like any unknown one, and a retried request is answered once.
+    Only packed blocks are shuffled. The caller unpacks the lists that it needs, in the task that holds the tile.
     """
-    catalogue = titled(movies)
-    wishes = wishes_of(requests, catalogue.count())
-    pairs = _in_tiles(wishes.select("user_id").distinct(), catalogue.select("item_id"))
-    longest = wishes.agg(F.max("quota")).first()[0] or 1
-    scored = predictor(valid_ratings(ratings), pairs)
-    best = top_per_group(scored, ["user_id"], best_first("prediction", "item_id"), longest, "rec_rank")
-
-    # Structs are equal even if their fields are null.
-    picks = materialize(best.selectExpr("struct(user_id) AS asker", "rec_rank", "item_id", "prediction"), "picks")
-    slots = count_up(wishes, "quota", "slot").selectExpr("*", "struct(user_id) AS asker", "int(slot + 1) AS rec_rank")
-    answers = lookup_expanded(slots, lookup(picks, catalogue, "item_id"), ["asker", "rec_rank"])
-    return answers.select("request_id", *LIST_COLUMNS)
-
-
-def _in_tiles(users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each of ``users`` with each of ``movies``. Only packed blocks of ids are shuffled; a tile's task unpacks them."""
-    spark = users.sparkSession
-    n_rows, n_columns = (max(math.ceil(n), 1) for n in (users.count() / TILE_USERS, movies.count() / TILE_MOVIES))
+    spark, n_rows = users.sparkSession, max(math.ceil(users.count() / TILE_USERS), 1)
     n_tasks = min(n_rows * n_columns, max(shuffle_partitions(spark), core_count(spark)))
 
-    def blocks(ids: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        # A list would leave out a null id, but keeps a struct of it.
-        members = F.collect_list(F.struct(*ids.columns)).alias(f"in_{own}")
-        packed = ids.groupBy(F.pmod(F.hash(*ids.columns), F.lit(n_own)).alias(own)).agg(members)
-        copies = packed.withColumn(other, F.expr(f"explode(sequence(0, {n_other - 1}))"))
+    def copied(blocks: DataFrame, along: str, n_copies: int) -> DataFrame:
+        copies = blocks.withColumn(along, F.expr(f"explode(sequence(0, {n_copies - 1}))"))
         return copies.repartition(n_tasks, "row", "column").hint("merge")
 
-    rows = blocks(users, "row", n_rows, "column", n_columns)
-    tiles = rows.join(blocks(movies, "column", n_columns, "row", n_rows), ["row", "column"])
-    return tiles.selectExpr("inline(in_row)", "in_column").selectExpr("user_id", "inline(in_column)")
+    rows = users.groupBy(F.pmod(F.hash("user_id"), F.lit(n_rows)).alias("row"))
+    rows = rows.agg(F.collect_list(F.struct(*users.columns)).alias("users"))
+    columns = movies.groupBy(F.col("column").cast("int").alias("column"))
+    columns = columns.agg(F.collect_list(F.struct(*movies.drop("column").columns)).alias("movies"), *summaries)
+    tiles = copied(rows, "column", n_columns).join(copied(columns, "row", n_rows), ["row", "column"])
+    return tiles.selectExpr("inline(users)", "* EXCEPT (row, column, users)")

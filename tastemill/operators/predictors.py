@@ -2,30 +2,32 @@
 
 A predictor takes training ratings and a frame of ``user_id, item_id`` pairs. It returns the rows of
 that frame with one more column, ``prediction``. Null and unknown ids get a fallback, never null.
+It may have a fitted form as well (see ``any_predictor``), as all here but ``item_knn`` do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import STARS, Scale
 from tastemill.operators.all_raters import predict_from_all_raters
+from tastemill.operators.any_predictor import Predictor, fitted_by
 from tastemill.operators.baseline import BaselineModel, global_average, item_averages, user_averages
 from tastemill.operators.bins import Binning
 from tastemill.operators.factors import FactorModel
+from tastemill.operators.formulas import baseline_formula, factor_formula, means_formula
 from tastemill.operators.item_knn import predict_from_similar_movies
 from tastemill.operators.joins import lookup
 from tastemill.operators.knn import KnnModel
+from tastemill.operators.neighborhoods import AllRaters, NearestNeighbors
 from tastemill.operators.neighbors import DEFAULT_K, WIDE_K
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.rules import COSINE, Rule
 
-Predictor = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def _overall_mean(train: DataFrame) -> Column:
     return global_average(train).select("avg_rating").scalar()
@@ -36,36 +38,43 @@ def _mean_or_overall(train: DataFrame, pairs: DataFrame, means: DataFrame, key:
     return known.select(*pairs.columns, F.coalesce("avg_rating", _overall_mean(train)).alias("prediction"))
 
 
+@fitted_by(partial(means_formula, score="{overall}"))
 def global_mean(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The mean of all ratings, for every pair."""
     return pairs.withColumn("prediction", _overall_mean(train))
 
 
+@fitted_by(partial(means_formula, score="user_avg"))
 def user_mean(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean rating, or else the overall mean."""
     return _mean_or_overall(train, pairs, user_averages(train), "user_id")
 
 
+@fitted_by(partial(means_formula, score="{item_avg}"))
 def item_mean(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The movie's mean rating, or else the overall mean."""
     return _mean_or_overall(train, pairs, item_averages(train), "item_id")
 
 
+@fitted_by(baseline_formula)
 def baseline(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean, shifted by the movie's mean deviation: all raters weigh the same."""
     return BaselineModel.fit(train).predict(pairs)
 
 
+@fitted_by(partial(means_formula, score="(user_avg + {item_avg}) / 2"))
 def midpoint_of_means(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Halfway between the user's and the movie's mean rating: an example of a caller's own predictor."""
     return BaselineModel.fit(train).score(pairs).selectExpr(*pairs.columns, "(pred_user + pred_item) / 2 AS prediction")
 
 
+@fitted_by(lambda train: AllRaters(Profiles.of(train), "cosine"))
 def cosine(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean, shifted by all raters' deviations weighted by adjusted cosine."""
     return predict_from_all_raters(Profiles.of(train), pairs, "cosine")
 
 
+@fitted_by(lambda train: AllRaters(Profiles.of(train), "jaccard"))
 def jaccard(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean, shifted by all raters' deviations weighted by Jaccard similarity."""
     return predict_from_all_raters(Profiles.of(train), pairs, "jaccard")
@@ -76,6 +85,7 @@ def item_knn(train: DataFrame, pairs: DataFrame) -> DataFrame:
     return predict_from_similar_movies(Profiles.of(train), pairs)
 
 
+@fitted_by(factor_formula)
 def factors(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean, plus the movie's bias and the dot product of their learned taste vectors."""
     return FactorModel.fit(Profiles.of(train)).predict(pairs)
@@ -84,8 +94,13 @@ def factors(train: DataFrame, pairs: DataFrame) -> DataFrame:
 def knn(k: int = DEFAULT_K, rule: Rule = COSINE, binning: Binning | None = None) -> Predictor:
     """The predictor that asks only the ``k`` nearest neighbours, or with ``binning`` the nearest bin-mates."""
 
+    def learn(train: DataFrame) -> NearestNeighbors:
+        profiles = Profiles.of(train)
+        return NearestNeighbors(lambda users: KnnModel.fit(profiles, k, rule, users=users, binning=binning))
+
+    @fitted_by(learn)
     def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
-        return KnnModel.fit(Profiles.of(train), k, rule, users=pairs, binning=binning).predict(pairs)
+        return learn(train).predict(pairs)
 
     return predict
 

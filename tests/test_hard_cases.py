@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from collections import Counter
 
 import numpy as np
@@ -79,7 +80,7 @@ def test_a_sample_does_not_depend_on_the_split_and_draws_repeats_apart(ratings_o
 def test_any_predictor_gives_lists_in_tiles_and_an_error_summary(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(any_predictor, "TILE_USERS", 2)
     monkeypatch.setattr(any_predictor, "TILE_MOVIES", 7)
-    lists = recommendation.recommend_any_predictor(spark, awkward_dir, {"wide": predictors.knn(300)})
+    lists = recommendation.recommend_any_predictor(spark, awkward_dir, {"plain": partial(predictors.knn(300))})
     assert_matches_sql(lists.drop("predictor"), recommendation_sql.REQUESTED_LISTS, awkward_dir)
     summary = evaluation.error_summary(spark, awkward_dir, {"the user's": predictors.user_mean})
     expected = [row[1:] for row in rows_of(run_sql(evaluation_sql.ERROR_SUMMARY, awkward_dir)) if row[0] == "user_avg"]
