@@ -69,6 +69,19 @@ WINNER_PREDICTIONS = sql.statement(
     refitted=_candidate_scores(sql.OLD_AND_NEW_RATINGS, "score_requests", _REQUEST),
 )
 
+_CUT_OVER = "TIMESTAMPTZ '2025-02-01 00:00:00+00'"
+
+RELEASE_PREDICTIONS = sql.statement(
+    f"SELECT predictor, {_REQUEST}, model_release, prediction FROM scored WHERE predictor <> 'item_knn'",
+    early=f"SELECT *, 1 AS model_release FROM score_requests WHERE requested_at < {_CUT_OVER}",
+    late=f"SELECT *, 2 AS model_release FROM score_requests WHERE requested_at >= {_CUT_OVER}",
+    arrived=f"FROM ratings UNION ALL SELECT * EXCLUDE (received_at) FROM new_ratings WHERE received_at < {_CUT_OVER}",
+    scored=sql.union_all(
+        _candidate_scores("ratings", "early", f"{_REQUEST}, model_release"),
+        _candidate_scores("arrived", "late", f"{_REQUEST}, model_release"),
+    ),
+)
+
 NEIGHBOR_CONTRIBUTIONS = sql.statement(
     """SELECT request_id, other_id, sim, rating AS neighbor_rating,
               sim * dev / sum(abs(sim)) OVER (PARTITION BY request_id) AS contribution
