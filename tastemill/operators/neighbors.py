@@ -7,6 +7,7 @@ number of neighbours bounds its size, and it joins and stores far more cheaply t
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,20 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import rank_key
 from tastemill.operators.bins import Binning
 from tastemill.operators.joins import lookup, materialize_if_large
+from tastemill.operators.probes import SegmentedSearch
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.rules import COSINE, Rule
 from tastemill.operators.search import Comparison, nearest
+from tastemill.operators.segments import taste_segments
 from tastemill.operators.tiles import keep_best, pack_lists
+from tastemill.session import SCAN_PRODUCTS
 from tastemill.sources.scratch import materialize
 
 DEFAULT_K = 10
 # The neighbourhood size for recommendations, where ten neighbours reach too few movies.
 WIDE_K = 300
+# The segments into which an exact search divides the users, where it has to.
+EXACT_SEGMENTS = 16
 LIST_COLUMNS = ("user_id", "neighbor_ids", "sims")
 
 
@@ -39,15 +45,31 @@ def find_neighbors(
     With ``binning``, neighbours are sought inside each bin and the bins' lists are merged.
     """
     comparison = profiles.comparison(users)
-    if binning is not None:
-        memberships = binning.memberships(profiles.users)
-        comparison = _inside_bins(comparison, memberships, binning.n_bins, binning.bins_per_user)
-    return neighbor_lists(comparison, k, rule)
+    if binning is None:
+        return nearest(comparison, k, rule, partial(_past_segments, profiles, k, rule)).toDF(*LIST_COLUMNS)
+    memberships = binning.memberships(profiles.users)
+    return neighbor_lists(_inside_bins(comparison, memberships, binning.n_bins, binning.bins_per_user), k, rule)
 
 
-def find_neighbors_in_segments(profiles: Profiles, segments: DataFrame, n_bins: int, k: int = DEFAULT_K) -> DataFrame:
-    """Every user's ``k`` nearest neighbours inside the one ``bin_id`` that ``segments`` gives them."""
-    return neighbor_lists(_inside_bins(profiles.comparison(), segments, n_bins, 1), k)
+def find_neighbors_in_segments(
+    profiles: Profiles, segments: DataFrame, k: int = DEFAULT_K, recall: float | None = None
+) -> DataFrame:
+    """Every user's ``k`` nearest neighbours, sought in only some of the ``segments``, rows ``user_id, bin_id``.
+
+    The lists are exact, unless ``recall`` names the share of the true neighbours that is enough.
+    """
+    search = SegmentedSearch(profiles.comparison(), segments)
+    return (search.exact(k) if recall is None else search.approximate(k, recall)).toDF(*LIST_COLUMNS)
+
+
+def _past_segments(profiles: Profiles, k: int, rule: Rule, unsettled: Comparison) -> DataFrame | None:
+    """In place of a very costly plain scan, one that skips whole segments of users. It never has more products."""
+    if rule.measure != "cosine" or rule.min_common > 1:
+        return None
+    limit, extent = SCAN_PRODUCTS.of(profiles.users.sparkSession), unsettled.extent
+    if extent.n_entries * extent.largest_key <= limit or unsettled.n_products() <= limit:
+        return None
+    return SegmentedSearch(unsettled, taste_segments(profiles, EXACT_SEGMENTS)).exact(k, rule)
 
 
 def _inside_bins(comparison: Comparison, memberships: DataFrame, n_bins: int, bins_per_user: int) -> Comparison:

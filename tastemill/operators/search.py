@@ -7,6 +7,7 @@ Vectors come as one row per entry: ``id``, ``key``, ``weight`` (of unit length p
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 
@@ -82,6 +83,12 @@ class Comparison:
         """The queries that fit a block. :meth:`long_overlaps` handles the others."""
         return self.queries.where(f"size <= {self.block_limit}") if self.has_long_queries else self.queries
 
+    def n_products(self) -> float:
+        """The terms of a plain scan, in which each query meets all that the index lists under its keys."""
+        asking, listed = (side.groupBy("key").count() for side in (self.queries, self.index))
+        terms = asking.join(listed.toDF("key", "n_listed"), "key").selectExpr("sum(double(count) * n_listed)")
+        return terms.first()[0] or 0.0
+
     def long_overlaps(self, ascending_only: bool = False) -> DataFrame:
         """The overlaps of queries too long for a block, summed over slices of the keys."""
         n_slices = math.ceil(self.extent.longest_vector / self.block_limit)
@@ -96,6 +103,10 @@ class Comparison:
         return pairs.agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
 
 
+# Another way to the exact lists of the queries that pruning cannot settle. It may decline, with None.
+Detour = Callable[[Comparison], DataFrame | None]
+
+
 def overlap_similarity(measure: str) -> Column:
     """The similarity of a row of :func:`overlaps`."""
     return clip("dot", -1.0, 1.0) if measure == "cosine" else jaccard_index("n_common", "size", "other_size")
@@ -136,7 +147,7 @@ def _in_bounded_rows(pairs: DataFrame) -> DataFrame:
     return lookup(pairs, busy, "id").withColumn("row", row)
 
 
-def nearest(comparison: Comparison, k: int, rule: Rule) -> DataFrame:
+def nearest(comparison: Comparison, k: int, rule: Rule, detour: Detour = lambda _: None) -> DataFrame:
     """Per query, its ``k`` best matches in the index other than itself.
 
     Returns ``id`` with the parallel lists ``other_ids`` and ``scores``, and ``n_commons`` if the rule
@@ -146,7 +157,7 @@ def nearest(comparison: Comparison, k: int, rule: Rule) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     queries, index = (_entries_that_count(side, rule) for side in (comparison.queries, comparison.index))
-    return materialize(_Search(replace(comparison, queries=queries, index=index), k, rule).run(), "nearest")
+    return materialize(_Search(replace(comparison, queries=queries, index=index), k, rule, detour).run(), "nearest")
 
 
 def _entries_that_count(vectors: DataFrame, rule: Rule) -> DataFrame:
@@ -162,6 +173,7 @@ class _Search:
     comparison: Comparison
     k: int
     rule: Rule
+    detour: Detour
 
     def run(self) -> DataFrame:
         """The lists of all queries."""
@@ -187,7 +199,7 @@ class _Search:
     def _deepen(self, queries: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
         """Read the crowded lists only as deep as each query needs for a list that is provably final.
 
-        Queries that need so much that carrying weights would cost more than it saves get a plain scan.
+        Queries that need so much that carrying weights would cost more than it saves get the detour, or a plain scan.
         """
         crowd = CrowdedIndex(index, crowded, self.rule)
         depth, break_even = self.k + FIRST_DEPTH, self.comparison.extent.largest_key / crowd.mean_length()
@@ -200,7 +212,8 @@ class _Search:
             finished.append(lists.join(unsettled, "id", "anti"))
             queries = materialize(lookup(queries, unsettled, "id", "semi"), "queries")
             depth *= DEEPENING
-        return union_all([*finished, self._scan(queries, index)])
+        lists = self.detour(replace(self.comparison, queries=queries, index=index))
+        return union_all([*finished, self._scan(queries, index) if lists is None else lists])
 
     def _rank_long_queries(self) -> DataFrame:
         scored = self.comparison.long_overlaps().withColumn("score", overlap_similarity(self.rule.measure))

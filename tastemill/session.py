@@ -29,6 +29,8 @@ BLOCK_ENTRIES = Setting("spark.tastemill.blockEntries", 500_000)
 SHARD_ENTRIES = Setting("spark.tastemill.shardEntries", 5_000_000)
 # Raters from which a movie counts as crowded: it is split over tasks and, if it can be, pruned.
 CROWD_SIZE = Setting("spark.tastemill.crowdSize", 10_000)
+# From this many products in a plain scan for neighbours on, users are first divided into segments that can be skipped.
+SCAN_PRODUCTS = Setting("spark.tastemill.scanProducts", 100_000_000_000)
 # A join key with more rows than this is hot, and no salted part of it is made smaller.
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 2_000)
 # The most rows of one group, such as a user's history, that a single task takes. Larger ones are split.
