@@ -5,7 +5,6 @@ Parsing never fails. Every line comes out with its typed fields and a ``reason``
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from tastemill.functions.text import as_decimal, as_epoch_time, as_id, split_fie
 from tastemill.operators.joins import spread
 from tastemill.operators.ratings import latest_ratings
 from tastemill.sources.scratch import materialize
-from tastemill.sources.store import Store, publish
+from tastemill.sources.store import Change, Store, publish
 
 TAB = "\t"
 FIELDS = ("user_id", "item_id", "rating", "rated_at")
@@ -78,16 +77,22 @@ def set_aside(parsed: DataFrame, quarantine_path: str) -> DataFrame:
     return publish(rejected(parsed), quarantine_path)
 
 
-def publish_rating_files(datasets: Mapping[str, DataFrame], path: str) -> dict[str, str]:
-    """Write each dataset as tab-separated rating files, and return their folders by name.
+def write_rating_files(ratings: DataFrame, name: str, change: Change) -> None:
+    """Write a dataset as tab-separated rating files, as part of a change.
 
-    They replace the earlier ones all at once: the store at ``path`` names those in force in its property ``folders``.
+    The store's property ``folders`` names the files in force for each dataset. Those that they supersede are among
+    its unused folders.
     """
-    release = f"{path}/files/{uuid.uuid4().hex[:12]}"
+    folder = change.new_folder(f"{name}-files")
+    ratings.select(*FIELDS[:-1], F.unix_seconds("rated_at")).write.csv(folder, sep=TAB)
+    change.properties.setdefault("folders", {})[name] = folder
+
+
+def publish_rating_files(datasets: Mapping[str, DataFrame], path: str) -> dict[str, str]:
+    """Replace the rating files of several datasets at once, and return their folders by name."""
     with Store(next(iter(datasets.values())).sparkSession, path).change() as change:
         for name, ratings in datasets.items():
-            ratings.select(*FIELDS[:-1], F.unix_seconds("rated_at")).write.csv(f"{release}/{name}", sep=TAB)
-        change.properties["folders"] = {name: f"{release}/{name}" for name in datasets}
+            write_rating_files(ratings, name, change)
         return change.properties["folders"]
 
 

@@ -136,8 +136,16 @@ class Change(Snapshot):
         self._manifest["tables"][table.name] = []
         return self.append(table, rows, estimated_bytes(rows) if table.key else 0)
 
+    def new_folder(self, name: str) -> str:
+        """A path for files of any kind, which supersede those of earlier changes under this ``name``."""
+        self._manifest["tables"][name] = [{"folder": (folder := self._unused_name())}]
+        return f"{self.path}/{name}/{folder}"
+
+    def _unused_name(self) -> str:
+        return f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, table: Table, rows: DataFrame, n_bytes: int, generation: int) -> dict[str, Any]:
-        folder, schema = f"{self.version:010d}-{uuid.uuid4().hex[:12]}", table.stored_schema
+        folder, schema = self._unused_name(), table.stored_schema
         typed, path = rows.select(*schema.names).to(schema), f"{self.path}/{table.name}/{folder}"
         return {"folder": folder, "generation": generation, "buckets": write_buckets(typed, table.key, n_bytes, path)}
 

@@ -150,6 +150,7 @@ def test_a_holdout_on_another_scale_writes_files_that_a_rerun_replaces(spark, ru
     assert report["errors"][0] == {"predictor": "baseline", "n_train": 6, "n_test": 1, "mae": pytest.approx(3)}
     assert held_out == ["1\t5\t10.0\t5"] and report["lines_set_aside"] == {"not_data": 1, "off_scale": 1}
     assert split(others)[1] == []
+    assert set(Store(spark, str(tmp_path / "split")).unused_folders()) == set(report["folders"].values())
 
 
 def always_five(train, pairs):
