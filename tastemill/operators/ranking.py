@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import rank_key
+from tastemill.functions.ratings import or_zero, rank_key
 from tastemill.operators.joins import lookup, row_hash
 from tastemill.sources.scratch import materialize
 
@@ -64,6 +64,22 @@ def number_rows(
     return lookup(numbered, starts, by, "inner").selectExpr(*frame.columns, f"{name} - group_start AS {name}")
 
 
+def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], names: Sequence[str]) -> DataFrame:
+    """``frame`` with the columns ``names`` summed over each row's group up to that row, in an ``order`` without ties.
+
+    The rows are sorted across tasks, so a large group lies in many pieces. Each piece is summed on its own, and then
+    raised by the totals of the pieces before it.
+    """
+    pieces = materialize(frame.repartitionByRange(*by, *order).withColumn("piece", F.spark_partition_id()), "sorted")
+    earlier = Window.partitionBy(*by).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = pieces.groupBy(*by, "piece").agg(*(F.sum(name).alias(name) for name in names))
+    carries = totals.select(*by, "piece", *(F.sum(name).over(earlier).alias(f"{name}_before") for name in names))
+    so_far = Window.partitionBy(*by, "piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = pieces.withColumns({name: F.sum(name).over(so_far) for name in names})
+    raised = lookup(within, materialize(carries.dropna(), "carries"), [*by, "piece"], skewed_like=pieces)
+    return raised.withColumns({name: F.col(name) + or_zero(f"{name}_before") for name in names}).select(*frame.columns)
+
+
 def count_up(frame: DataFrame, stop: str, name: str) -> DataFrame:
     """One row for each number from 0 to below the row's ``stop``. Long counts are split over tasks."""
     runs = frame.where(f"{stop} > 0").selectExpr(

@@ -44,3 +44,19 @@ def _audit(table: str) -> str:
 RATINGS_AUDIT = sql.union_all(*map(_audit, ("ratings", "test_ratings", "new_ratings")))
 
 MERGED_RATINGS = sql.latest(sql.OLD_AND_NEW_RATINGS)
+
+
+def _numbered(key: str) -> str:
+    return f"SELECT {key}, row_number() OVER (ORDER BY min(turn), {key}) AS dense_{key} FROM counted GROUP BY {key}"
+
+
+RENUMBERED_RATINGS = sql.statement(
+    f"""SELECT table_name, user_id, item_id, rating, dense_user_id, dense_item_id
+        FROM counted JOIN ({_numbered("user_id")}) USING (user_id) JOIN ({_numbered("item_id")}) USING (item_id)""",
+    counted=sql.union_all(
+        *(
+            f"SELECT {turn} AS turn, '{table}' AS table_name, user_id, item_id, rating FROM ({sql.valid(table)})"
+            for turn, table in enumerate(("ratings", "test_ratings", "new_ratings"))
+        )
+    ),
+)

@@ -31,6 +31,19 @@ REQUESTED_LISTS = sql.statement(
 
 KNN_LISTS = sql.statement(lists(_BY_KNN, 3), **_STEPS)
 
+_ARCHIVED = f"SELECT * EXCLUDE (dataset) FROM ({sql.FILE_RATINGS})"
+_DELIVERED = f"""SELECT user_id, item_id, rating, rated_at
+                 FROM ({sql.parsed_lines("dump_lines", "sep")}) WHERE reason IS NULL"""
+
+LISTS_BEFORE_AND_AFTER_DELIVERY = sql.statement(
+    """SELECT user_id, item_id, title, a.rec_rank AS old_rank, b.rec_rank AS new_rank,
+              a.prediction AS old_prediction, b.prediction AS new_prediction
+       FROM earlier a FULL JOIN later b USING (user_id, item_id, title)""",
+    movies=sql.SHEET_TITLES,
+    earlier=sql.statement(f"FROM ({KNN_LISTS})", ratings=_ARCHIVED),
+    later=sql.statement(f"FROM ({KNN_LISTS})", ratings=sql.union_all(_ARCHIVED, _DELIVERED)),
+)
+
 ANSWERS_BY_PREDICTOR = sql.statement(
     f"""SELECT predictor, request_id, {LIST_COLUMNS}
         FROM ({sql.best_per_user("FROM scored", "coalesce(top_n, 3)", "predictor, request_id")})""",

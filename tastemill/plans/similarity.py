@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.jobs.erasure import Accounts, active_users
 from tastemill.jobs.neighbor_refresh import refresh_neighbors
+from tastemill.jobs.rings import quarantine_rings
 from tastemill.operators import graph, similarity
 from tastemill.operators.bins import Binning
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.lookalikes import lookalikes
 from tastemill.operators.neighbors import (
     DEFAULT_K,
+    EXACT_SEGMENTS,
     find_neighbors,
     find_neighbors_in_segments,
     look_up_neighbors,
@@ -21,9 +26,12 @@ from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.refine import refine_neighbors
 from tastemill.operators.rules import JACCARD
 from tastemill.operators.segments import taste_segments
+from tastemill.operators.twins import Twins
 from tastemill.sources.scratch import scratch_path
 from tastemill.sources.store import Store
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_table, read_tables
+
+ACTIVE_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> Profiles:
@@ -40,6 +48,22 @@ def sim_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.jaccard_similarities(_profiles(spark, data_dir))
 
 
+def sim_cosine_above(spark: SparkSession, data_dir: str, min_sim: float = 0.7) -> DataFrame:
+    """Every two users whose adjusted cosine reaches a threshold, found through their rarest movies."""
+    twins = Twins.by_taste(_profiles(spark, data_dir))
+    return twins.expand(twins.cosine_pairs(min_sim))
+
+
+def viewing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's class of accounts that rated exactly the same movies, named by its lowest id."""
+    return Twins.by_movies(_profiles(spark, data_dir)).members.select("user_id", "class_id", "class_size")
+
+
+def sim_jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Jaccard similarities of all users as pairs of their viewing classes, which copied accounts don't multiply."""
+    return Twins.by_movies(_profiles(spark, data_dir)).jaccard_pairs()
+
+
 def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both similarities for each requested pair of users."""
     return similarity.compare_users(read_table(spark, data_dir, "pair_requests"), _profiles(spark, data_dir))
@@ -73,10 +97,16 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_rows(lists).selectExpr("* EXCEPT (bins)", "bins[0] AS bin_a", "bins[1] AS bin_b")
 
 
-def knn_in_taste_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
-    """Every user's ten nearest neighbours inside their learned segment, which holds more of them than a random bin."""
+def knn_in_taste_bins(spark: SparkSession, data_dir: str, n_bins: int = 10, recall: float = 0.9) -> DataFrame:
+    """Every user's ten nearest neighbours in their most promising learned segments, nine in ten of the true ones."""
     profiles = _profiles(spark, data_dir)
-    return neighbor_rows(find_neighbors_in_segments(profiles, taste_segments(profiles, n_bins), n_bins))
+    return neighbor_rows(find_neighbors_in_segments(profiles, taste_segments(profiles, n_bins), recall=recall))
+
+
+def knn_by_segment_bounds(spark: SparkSession, data_dir: str, n_bins: int = EXACT_SEGMENTS) -> DataFrame:
+    """Every user's exact ten neighbours, from those learned segments whose bound can reach the user's list."""
+    profiles = _profiles(spark, data_dir)
+    return neighbor_rows(find_neighbors_in_segments(profiles, taste_segments(profiles, n_bins)))
 
 
 def knn_refined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +121,14 @@ def refresh_knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_neighbors(read_table(spark, data_dir, "new_ratings"), store)
 
 
+def erase_inactive_accounts(spark: SparkSession, data_dir: str, cut_off: datetime = ACTIVE_FROM) -> DataFrame:
+    """The stored neighbour table after erasing everyone who rated nothing from ``cut_off`` on."""
+    ratings, arrivals = read_tables(spark, data_dir, "ratings", "new_ratings")
+    accounts = Accounts(spark, scratch_path(spark, "accounts"))
+    accounts.fill(ratings)
+    return accounts.erase_all_but(active_users(cut_off, ratings, arrivals))
+
+
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten that the same users liked and disliked most alike."""
     return similarity.similar_items(_profiles(spark, data_dir))
@@ -101,6 +139,12 @@ def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes(_profiles(spark, data_dir))
 
 
+def quarantine_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ring of near-identical raters, after writing a training set with one voice per ring."""
+    paths = scratch_path(spark, "cleaned"), scratch_path(spark, "quarantine")
+    return quarantine_rings(read_table(spark, data_dir, "ratings"), *paths)
+
+
 def neighbor_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each user relies on, and how many rely on them."""
     return graph.hubs(KnnModel.fit(_profiles(spark, data_dir)))

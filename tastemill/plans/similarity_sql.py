@@ -11,6 +11,21 @@ JACCARD_SIMILARITIES = sql.statement(
     "SELECT user_id, other_id, n_common, n_union, jaccard AS sim FROM sims WHERE user_id < other_id", **sql.profiles()
 )
 
+CLOSE_COSINES = f"FROM ({COSINE_SIMILARITIES}) WHERE round(sim, 9) >= 0.7"
+
+VIEWING_CLASSES = f"""
+    SELECT user_id, min(user_id) OVER equal AS class_id, count(*) OVER equal AS class_size
+    FROM (SELECT user_id, list_sort(list(DISTINCT item_id)) AS movies FROM ({sql.valid("ratings")}) GROUP BY user_id)
+    WINDOW equal AS (PARTITION BY movies)"""
+
+CLASS_JACCARD_SIMILARITIES = sql.statement(
+    f"""SELECT DISTINCT least(a.class_id, b.class_id) AS class_id, greatest(a.class_id, b.class_id) AS other_class_id,
+                        n_common, n_union, sim
+        FROM ({JACCARD_SIMILARITIES}) p JOIN classes a ON a.user_id = p.user_id
+        JOIN classes b ON b.user_id = p.other_id""",
+    classes=VIEWING_CLASSES,
+)
+
 REQUESTED_SIMILARITIES = sql.statement(
     f"""SELECT request_id, user_id, other_id, coalesce(n_common, 0) AS n_common,
                coalesce({sql.denoised("cosine")}, 0) AS cosine, coalesce(jaccard, 0) AS jaccard
@@ -34,6 +49,15 @@ NEIGHBOR_CHANGES = sql.statement(
     later=sql.statement(sql.neighbors(10), **sql.profiles(sql.latest(sql.OLD_AND_NEW_RATINGS))),
 )
 
+NEIGHBORS_AFTER_ERASURE = sql.statement(
+    """SELECT user_id, other_id, b.neighbor_rank, b.sim, a.neighbor_rank AS old_rank
+       FROM later b LEFT JOIN earlier a USING (user_id, other_id)""",
+    earlier=COSINE_NEIGHBORS,
+    active=f"{sql.valid(sql.OLD_AND_NEW_RATINGS)} AND rated_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'",
+    staying="FROM ratings SEMI JOIN active USING (user_id)",
+    later=sql.statement(sql.neighbors(10), **sql.profiles(sql.latest("staying"))),
+)
+
 SIMILAR_MOVIES = sql.statement(f"FROM ({sql.similar_movies(10)})", **sql.profiles())
 
 _MUTUAL = "SELECT a.* FROM lists a JOIN lists b ON a.user_id = b.other_id AND a.other_id = b.user_id"
@@ -48,15 +72,27 @@ NEIGHBOR_HUBS = sql.statement(
     mutual=_MUTUAL,
 )
 
+_CONNECTED = """WITH RECURSIVE reached(origin, user_id) AS (
+                    SELECT user_id, user_id FROM users
+                    WHERE user_id NOT IN (SELECT user_id FROM links WHERE other_id < user_id)
+                    UNION
+                    SELECT origin, other_id FROM reached JOIN links USING (user_id) WHERE other_id > origin)
+                SELECT user_id, min(origin) AS community_id FROM reached GROUP BY user_id"""
+
 TASTE_COMMUNITIES = sql.statement(
     "SELECT user_id, community_id, count(*) OVER (PARTITION BY community_id) AS community_size FROM members",
     **sql.profiles(),
     lists=sql.neighbors(10),
     links=f"{_MUTUAL} WHERE a.sim > 0",
-    members="""WITH RECURSIVE reached(origin, user_id) AS (
-                   SELECT user_id, user_id FROM users
-                   WHERE user_id NOT IN (SELECT user_id FROM links WHERE other_id < user_id)
-                   UNION
-                   SELECT origin, other_id FROM reached JOIN links USING (user_id) WHERE other_id > origin)
-               SELECT user_id, min(origin) AS community_id FROM reached GROUP BY user_id""",
+    members=_CONNECTED,
+)
+
+RATING_RINGS = sql.statement(
+    """SELECT user_id, n_items AS n_ratings, (SELECT count(*) FROM links WHERE links.user_id = u.user_id) AS n_links,
+              first(user_id) OVER (PARTITION BY community_id ORDER BY n_items DESC, user_id) AS representative_id,
+              count(*) OVER (PARTITION BY community_id) AS ring_size, user_id <> representative_id AS quarantined
+       FROM users u JOIN members USING (user_id)""",
+    **sql.profiles(),
+    links="FROM sims WHERE user_id <> other_id AND n_common >= 5 AND round(cosine, 9) >= 0.9",
+    members=_CONNECTED,
 )

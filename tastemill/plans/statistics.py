@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs.baseline_refresh import absorb_delivery, model_rows
 from tastemill.operators import baseline
+from tastemill.operators.as_of import averages_as_of
 from tastemill.operators.charts import top_rated
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR, monthly_activity
@@ -62,3 +63,8 @@ def refresh_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in ("ratings", "new_ratings"):
         absorb_delivery(read_table(spark, data_dir, delivery), store, delivery)
     return model_rows(store)
+
+
+def point_in_time_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall, user and movie mean ratings as they stood when each request was made."""
+    return averages_as_of(*read_tables(spark, data_dir, "score_requests", "ratings", "new_ratings"))

@@ -38,3 +38,24 @@ REFRESHED_BASELINE = sql.statement(
     ),
     fitted=sql.deviations(sql.valid(sql.OLD_AND_NEW_RATINGS)),
 )
+
+
+def _known(figure: str, condition: str = "true") -> str:
+    return f"(SELECT {figure} FROM counted c WHERE {condition} AND c.known_from < epoch_us(q.requested_at))"
+
+
+AVERAGES_AT_REQUEST_TIME = sql.statement(
+    f"""SELECT request_id, user_id, item_id,
+               n_known, global_avg, n_user, coalesce(user_avg, global_avg) AS user_avg,
+               n_item, coalesce(item_avg, global_avg) AS item_avg
+        FROM (SELECT *, {_known("count(*)")} AS n_known, coalesce({_known("avg(rating)")}, 0) AS global_avg,
+                     {_known("count(*)", "c.user_id = q.user_id")} AS n_user,
+                     {_known("avg(rating)", "c.user_id = q.user_id")} AS user_avg,
+                     {_known("count(*)", "c.item_id = q.item_id")} AS n_item,
+                     {_known("avg(rating)", "c.item_id = q.item_id")} AS item_avg
+              FROM score_requests q)""",
+    counted=sql.union_all(
+        f"SELECT user_id, item_id, rating, {1 - 2**63} AS known_from FROM ({sql.valid('ratings')})",
+        f"SELECT user_id, item_id, rating, epoch_us(received_at) FROM ({sql.valid('new_ratings')})",
+    ),
+)
