@@ -54,6 +54,11 @@ def row_identity() -> Column:
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def content_hash(row: Column) -> Column:
+    """A hash of all fields of a struct, of whatever type. JSON tells nulls from texts; the cast keeps microseconds."""
+    return F.xxhash64(F.to_json(row), row.cast("string"))
+
+
 def fold_of(n_folds: int) -> Column:
     """The fold of a document in a held-out split: CRC-32 of its id as text, modulo ``n_folds``. Null without id."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.bloom import BloomFilter
-from tastemill.llm.columns import lowest_id_first, single_spaced, text_or_empty
-from tastemill.operators.joins import lookup, row_hash
+from tastemill.llm.columns import content_hash, lowest_id_first, single_spaced, text_or_empty
+from tastemill.operators.joins import lookup
 from tastemill.sources.scratch import materialize
 
 
@@ -41,11 +41,11 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that :func:`mark_copies` keeps, unchanged and with all their columns.
 
-    Among rows with equal ids and texts, a hash of the other columns decides, so reruns agree.
+    Among rows with equal ids and texts, a hash of the whole row decides, so reruns agree.
     """
-    rows = docs.select(F.struct("*").alias("row"), lowest_id_first(row_hash(docs)).alias("precedence"), _digest())
-    suspects, unique = _split(rows)
-    firsts = suspects.groupBy("text_sha256").agg(F.min_by("row", "precedence").alias("row"))
+    suspects, unique = _split(docs.select(F.struct("*").alias("row"), "doc_id", _digest()))
+    ranked = suspects.withColumn("precedence", lowest_id_first(content_hash(F.col("row"))))
+    firsts = ranked.groupBy("text_sha256").agg(F.min_by("row", "precedence").alias("row"))
     return unique.select("row.*").union(firsts.select("row.*"))
 
 

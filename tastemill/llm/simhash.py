@@ -24,9 +24,9 @@ from xxhash import xxh64_intdigest
 
 from tastemill.llm.batches import map_rows
 from tastemill.llm.bloom import BloomFilter
-from tastemill.llm.columns import lowest_id_first, row_identity, text_or_empty
+from tastemill.llm.columns import content_hash, lowest_id_first, row_identity, text_or_empty
 from tastemill.operators.graph import connected_components
-from tastemill.operators.joins import lookup, row_hash
+from tastemill.operators.joins import lookup
 from tastemill.session import Setting, shuffle_partitions
 from tastemill.sources.scratch import materialize
 
@@ -88,9 +88,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     contested = materialize(components.where("n_rows > 1"), "components")
     rivals = materialize(lookup(grouped, contested.select("label"), "label", "semi").select("identity"), "rivals")
 
-    rows = docs.select(F.struct("*").alias("row"), row_identity().alias("identity"), row_hash(docs).alias("tie_break"))
+    rows = docs.select(F.struct("*").alias("row"), row_identity().alias("identity"))
     suspects, alone = BloomFilter.of_all(rivals, F.xxhash64("identity")).split(rows, F.xxhash64("identity"))
-    distinct = suspects.groupBy("identity").agg(F.min_by("row", "tie_break").alias("row"))
+    ranked = suspects.withColumn("tie_break", content_hash(F.col("row")))
+    distinct = ranked.groupBy("identity").agg(F.min_by("row", "tie_break").alias("row"))
     losers = rivals.distinct().join(contested.selectExpr("keeper AS identity"), "identity", "anti")
     return alone.select("row.*").union(distinct.join(losers, "identity", "anti").select("row.*"))
 

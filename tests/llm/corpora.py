@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-# Names that the operators use for results or in between, and one that looks like a field of a struct.
+# Names that the operators use for results or in between, one like a field of a struct, and one with a backtick.
 CLASHING_NAMES = (
     "row size kept Score label rate target copies draw weight salt key_hash n_salts text_sha256 fingerprint identity "
-    "n_words n_tokens token_ids decoded variant start shard lang_pred col pos c0 segment messages row.text"
+    "n_words n_tokens token_ids decoded variant start shard lang_pred col pos c0 segment messages row.text "
+    "odd`name node digest words runs"
 ).split()
 
 
