@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.llm import queries
+from tastemill.llm import quality_model, queries
 from tastemill.llm.quality_model import RANK, Batch, QualityModel
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -79,3 +81,21 @@ def test_held_out_documents_are_told_apart(spark, medium_dir):
     scored = queries.quality_scores(spark, medium_dir).join(labels, "doc_id")
     recalls = dict(scored.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert recalls[0] >= 0.85 and recalls[1] >= 0.97
+
+
+def test_labels_without_a_document_use_up_no_example(spark):
+    docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(20)])
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS label")
+    assert quality_model._examples(docs, labels, (), limit=30, seed=0).count() == 20
+
+
+def test_scores_equal_the_sum_over_all_pairs_of_features(spark):
+    texts = ["", "One", "the same words, the SAME words\n42 #"]
+    shape = (quality_model.N_FEATURES, 1 + quality_model.RANK)
+    parameters, expected = np.random.default_rng(0).normal(0, 0.1, shape).astype(np.float32), []
+    for doc_id, text in enumerate(texts):
+        indexes, values = quality_model.features(text.encode(), [])
+        terms = parameters[indexes].astype(float) * values[:, None]
+        logit = terms[:, 0].sum() + sum(one[1:] @ other[1:] for one, other in combinations(terms, 2))
+        expected.append((doc_id, 1 / (1 + np.exp(-logit))))
+    assert_same_rows(QualityModel(parameters).score(documents(spark, list(enumerate(texts)))), expected, 1e-5)
