@@ -49,7 +49,10 @@ RULES = (
     Rule("many_symbols", lambda text: 100 * text["n_symbols"] > 25 * text["n_words"]),
     Rule("repeated_lines", lambda text: 100 * text["n_dup_lines"] > 50 * text["n_lines"]),
     Rule("overlong_words", lambda text: text["word_chars"] > 25 * text["n_words"]),
+    Rule("keyword_stuffing", lambda text: 100 * text["n_top_pair"] > 20 * text["n_words"]),
 )
+# The measures that a report shows. Any other is computed only for the documents that reach a rule which asks for it.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def measures(text: Column, words: Column) -> dict[str, Column]:
@@ -62,6 +65,7 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
         "n_dup_lines": let(lines, _n_repeats),
         "n_repeat_words": _n_repeat_words(words),
         "n_lines": F.size(lines),
+        "n_top_pair": _n_top_pair(words),
     }
     return {name: count.cast("long") for name, count in counts.items()}
 
@@ -101,13 +105,17 @@ class Cascade:
         return docs.where(_on_measures(self._passes))
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, all :func:`measures` and the verdict ``kept``. Further columns are ignored."""
+        """Per row: ``doc_id``, the ``REPORTED`` measures and the verdict ``kept``. Further columns are ignored."""
 
         def as_row(text: Measures) -> Column:
-            return F.array(F.struct(*(value.alias(name) for name, value in text.items())))
+            def judged(known: Column) -> Column:
+                shown = {name: known[name] for name in REPORTED}
+                verdict = self._passes({**text, **shown}).alias("kept")
+                return F.struct(*(value.alias(name) for name, value in shown.items()), verdict)
 
-        measured = docs.select("doc_id", F.inline(_on_measures(as_row)))
-        return measured.withColumn("kept", self._passes({name: F.col(name) for name in measured.columns}))
+            return F.array(let(F.struct(*(text[name].alias(name) for name in REPORTED)), judged))
+
+        return docs.select("doc_id", F.inline(_on_measures(as_row)))
 
     def _passes(self, text: Measures) -> Column:
         return reduce(
@@ -125,6 +133,20 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _n_top_pair(words: Column) -> Column:
+    """How often the commonest pair of adjacent words occurs: the longest streak among the pairs' sorted hashes."""
+
+    def gaps(places: Column) -> Column:
+        return F.transform(places, lambda place, at: F.get(places, at + 1) - place)
+
+    def longest_streak(pairs: Column) -> Column:
+        ends = F.array_compact(F.transform(pairs, lambda pair, at: F.when(~pair.eqNullSafe(F.get(pairs, at + 1)), at)))
+        return F.coalesce(F.array_max(let(F.array_prepend(ends, -1), gaps)), F.lit(0))
+
+    hashes = F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.xxhash64(words[at], word))
+    return let(F.sort_array(hashes), longest_streak)
+
+
 def _n_repeat_words(words: Column) -> Column:
     """Words that lie in a window which occurs twice or more.
 

@@ -21,17 +21,19 @@ MEASURES_AND_VERDICTS = rf"""
     repeated AS (FROM ({_windows(8)}) QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1),
     covered AS (SELECT row_no, count(DISTINCT place) AS n_covered
                 FROM (SELECT row_no, unnest(range(start, start + 8)) AS place FROM repeated) GROUP BY row_no),
+    pairs AS (SELECT row_no, max(n) AS n_top_pair
+              FROM (SELECT row_no, count(*) AS n FROM ({_windows(2)}) GROUP BY row_no, passage) GROUP BY row_no),
     measured AS (
         SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
                len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
                len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
-               len(lines) AS n_lines
+               len(lines) AS n_lines, coalesce(n_top_pair, 0) AS n_top_pair
         FROM (SELECT *, [line FOR line IN string_split(coalesce(text, ''), chr(10))
                          IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines FROM split)
-        LEFT JOIN covered USING (row_no))
-    SELECT * EXCLUDE (n_lines), n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-           NOT (base_failed OR 4 * n_symbols > n_words OR 2 * n_dup_lines > n_lines OR word_chars > 25 * n_words)
-               AS kept,
+        LEFT JOIN covered USING (row_no) LEFT JOIN pairs USING (row_no))
+    SELECT * EXCLUDE (n_lines, n_top_pair), n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+           NOT (base_failed OR 4 * n_symbols > n_words OR 2 * n_dup_lines > n_lines OR word_chars > 25 * n_words
+                OR 5 * n_top_pair > n_words) AS kept,
            n_lines
     FROM measured"""
 

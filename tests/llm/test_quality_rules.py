@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tastemill.llm import quality_rules, queries
 from tastemill.llm.quality_rules import RULES, Cascade, Rule, estimate
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_in
@@ -42,6 +43,7 @@ def test_each_rule_rejects_its_own_kind_of_junk_and_clean_text_stays(spark):
         "many_symbols": prose(4, 50).replace(" ", " | "),
         "repeated_lines": "\nhome\nmenu\nlogin\n".join(prose(line, 9) for line in range(9)),
         "overlong_words": " ".join(prose(word, 10).replace(" ", "") for word in range(30)),
+        "keyword_stuffing": " buy now ".join(prose(gap, 2) for gap in range(20)),
         "at the limits": f"{prose(5, 15)} {prose(6, 70)} {prose(5, 15)}",
         "clean": prose(7, 20),
     }
@@ -69,8 +71,19 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
 
 def test_a_rejected_document_meets_no_further_rule(spark):
     trap = Rule("trap", lambda text: F.when(text["n_words"] < 20, F.raise_error("not skipped")).cast("boolean"))
-    kept = Cascade((RULES[0], trap)).keep(documents(spark, [(1, "short"), (2, prose(1, 30))]))
-    assert_same_rows(kept.select("doc_id"), [(2,)])
+    cascade, docs = Cascade((RULES[0], trap)), documents(spark, [(1, "short"), (2, prose(1, 30))])
+    assert_same_rows(cascade.keep(docs).select("doc_id"), [(2,)])
+    assert_same_rows(cascade.report(docs).select("doc_id", "kept"), [(1, False), (2, True)])
+
+
+def test_the_query_computes_no_unreported_measure_for_a_rejected_document(spark, tmp_path, monkeypatch):
+    def trap(words):
+        return F.when(F.size(words) < 20, F.raise_error("not skipped")).otherwise(0)
+
+    monkeypatch.setattr(quality_rules, "_n_top_pair", trap)
+    monkeypatch.setattr(Cascade, "fit", lambda docs: Cascade(RULES))
+    documents(spark, [(1, "short"), (2, prose(1, 30))]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.rule_verdicts(spark, str(tmp_path)).select("doc_id", "kept"), [(1, False), (2, True)])
 
 
 def test_an_empty_table_keeps_the_given_order(no_docs):
