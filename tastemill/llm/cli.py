@@ -9,9 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tastemill.llm import bpe, chat, mixing, queries, token_counts
+from tastemill.llm import bpe, chat, collocations, mixing, periodic_runs, queries, token_counts
 from tastemill.llm.exact_dedup import drop_copies
 from tastemill.llm.language import LanguageProfiles
+from tastemill.llm.minhash import MinMaxHash, find_near_duplicates
 from tastemill.llm.quality_model import QualityModel
 from tastemill.llm.quality_rules import Cascade
 from tastemill.llm.simhash import drop_near_copies
@@ -40,6 +41,21 @@ def dedup_passages(rows: DataFrame, output: str, window: int) -> None:
     remove_repeated_passages(rows, window).write.parquet(output)
 
 
+def mark_near_duplicates(rows: DataFrame, output: str, percent: int) -> None:
+    """Name each document's component of texts that share most of their five-word shingles."""
+    find_near_duplicates(rows, MinMaxHash(percent=percent)).write.parquet(output)
+
+
+def collapse_runs(rows: DataFrame, output: str, min_length: int, min_repeats: int) -> None:
+    """Cut the stretches in which a text repeats itself down to one period."""
+    periodic_runs.collapse_runs(rows, min_length, min_repeats, carry=rows.columns).write.parquet(output)
+
+
+def mine_collocations(rows: DataFrame, output: str, max_words: int, min_count: int, top: int) -> None:
+    """List each language's phrases whose words stand together most surprisingly often."""
+    collocations.mine_collocations(rows, max_words, min_count, top=top).write.parquet(output)
+
+
 def mix(
     rows: DataFrame, output: str, weights: list[tuple[str, float]], share: float, max_repeats: int, seed: int
 ) -> None:
@@ -108,6 +124,9 @@ JOBS = (
     dedup_exact,
     dedup_near,
     dedup_passages,
+    mark_near_duplicates,
+    collapse_runs,
+    mine_collocations,
     mix,
     fit_languages,
     identify_languages,
@@ -128,6 +147,12 @@ OPTIONS = {
     "shingle_words": {"type": int, "default": queries.SHINGLE_WORDS, "help": "words per shingle (%(default)s)"},
     "max_distance": {"type": int, "default": queries.MAX_BIT_DISTANCE, "help": "bits that may differ (%(default)s)"},
     "window": {"type": int, "default": queries.PASSAGE_WORDS, "help": "words of the shortest passage (%(default)s)"},
+    "percent": {"type": int, "default": MinMaxHash.percent, "help": "the Jaccard similarity that links (%(default)s)"},
+    "min_length": {"type": int, "default": 24, "help": "words of the shortest run (%(default)s)"},
+    "min_repeats": {"type": int, "default": 3, "help": "periods of the shortest run (%(default)s)"},
+    "max_words": {"type": int, "default": 5, "help": "words of the longest phrase (%(default)s)"},
+    "min_count": {"type": int, "default": 100, "help": "occurrences of the rarest phrase (%(default)s)"},
+    "top": {"type": int, "default": 2_000, "help": "phrases per language (%(default)s)"},
     "weights": {"required": True, "nargs": "+", "type": _source_weight, "help": "SOURCE=WEIGHT; others are left out"},
     "share": {"type": float, "default": mixing.Recipe.share, "help": "the mix's words over the input's (%(default)s)"},
     "max_repeats": {"type": int, "default": mixing.Recipe.max_repeats, "help": "copies at most (%(default)s)"},

@@ -89,3 +89,16 @@ def test_a_bad_option_is_refused_before_any_work(options, capsys):
     with pytest.raises(SystemExit):
         cli.main([*options.split(), "--input", "in", "--output", "out"])
     assert options.split()[-1] in capsys.readouterr().err
+
+
+def test_near_duplicates_are_marked_and_collocations_listed(result_of):
+    marked = result_of("mark-near-duplicates", "--percent", "90")
+    assert_same_rows(marked.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 1), (4, 4)])
+    listed = result_of("mine-collocations", "--max-words", "2", "--min-count", "1", "--top", "1")
+    assert_same_rows(listed.where("lang = 'el'").select("phrase", "score"), [("αβγ δε", 2_000)])
+
+
+def test_runs_are_collapsed_beside_the_other_columns(spark, result_of, tmp_path):
+    documents(spark, [(1, "la " * 9 + "end", "xx")]).write.parquet(f"{tmp_path}/looping")
+    collapsed = result_of("collapse-runs", "--min-length", "9", table=f"{tmp_path}/looping")
+    assert_same_rows(collapsed.select("doc_id", "text", "lang"), [(1, "la end", "xx")])

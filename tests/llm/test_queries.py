@@ -1,16 +1,22 @@
-"""The corpus queries match their SQL, and those that should need no Python on the executors have none in their plan."""
+"""The corpus queries match their SQL or plain Python, and those that should need no Python workers have none."""
 
 from __future__ import annotations
 
+import os
+import zlib
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tastemill.llm import queries, queries_sql
 from tastemill.llm.mixing import mix
 from tastemill.llm.quality_rules import RULES, Cascade
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, sha256
+from tests.llm.test_simhash import all_pairs_within, components, plain_fingerprint
 
 STATEMENTS = {
     queries.exact_copies: queries_sql.GROUPS_OF_EQUAL_TEXTS,
@@ -42,3 +48,39 @@ def test_formatting_rules_and_mixing_are_spark_expressions_alone(spark, small_di
         frame.explain()
     plans = capsys.readouterr().out
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian"))
+
+
+def test_token_counts_and_digests_equal_the_tokenizer_library(spark, odd_corpus_dir):
+    tokenizer, counts, digests = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}"), [], []
+    for doc_id, text, *_ in ODD_ROWS:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        counts.append((doc_id, len((text or "").encode()), len(ids), len(ids) > 2_048))
+        digests.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)))
+    assert_same_rows(queries.document_token_counts(spark, odd_corpus_dir), counts)
+    assert_same_rows(queries.token_round_trip(spark, odd_corpus_dir), digests)
+
+
+def test_hexadecimal_fingerprints_and_their_components_equal_plain_python(spark, odd_corpus_dir):
+    rows = [(doc_id, plain_fingerprint(text)) for doc_id, text, *_ in ODD_ROWS]
+    points, expected = sorted({bits for _, bits in rows}), []
+    groups = components(points, all_pairs_within(points, 3))
+    for doc_id, bits in rows:
+        ids = [other for other, its_bits in rows if its_bits in groups[bits] and other is not None]
+        expected.append((doc_id, f"{bits % 2**64:016x}", min(ids, default=None)))
+    assert_same_rows(queries.near_copies(spark, odd_corpus_dir).drop("component_size"), expected)
+
+
+@pytest.mark.parametrize(("query", "n_folds", "fold"), [(queries.document_languages, 4, 2), (queries.quality_scores, 5, 0)])
+def test_held_out_labels_change_no_prediction(spark, tmp_path, query, n_folds, fold):
+    is_held_out = [zlib.crc32(str(doc_id).encode()) % n_folds == fold for doc_id in range(60)]
+    results = []
+    for flip in (False, True):
+        kinds = [doc_id % 2 ^ (flip and held_out) for doc_id, held_out in enumerate(is_held_out)]
+        texts = [prose(doc_id, 20, ("abcdef", "uvwxyz")[doc_id % 2]) for doc_id in range(60)]
+        docs = documents(spark, [(doc_id, texts[doc_id], str(kind)) for doc_id, kind in enumerate(kinds)])
+        docs.write.parquet(f"{tmp_path}/{flip}/documents.parquet")
+        docs.selectExpr("doc_id", "int(lang) AS quality").write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        results.append(rows_of(query(spark, f"{tmp_path}/{flip}")))
+    assert_same_rows(*results)
+    assert_same_rows([row[:2] for row in results[0]], enumerate(is_held_out))
