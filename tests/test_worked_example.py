@@ -14,7 +14,9 @@ from tastemill.operators.neighbors import find_neighbors, neighbor_rows, positiv
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.rules import POSITIVE_COSINE, Rule
 from tastemill.operators.similarity import cosine_similarities, jaccard_similarities
+from tastemill.plans.recommendation import explain_recommendations
 from tests.comparing import assert_same_rows, rows_of
+from tests.datasets import write_tables
 
 STARS_BY_USER = {
     1: {1: 5, 2: 3, 3: 4},
@@ -144,3 +146,25 @@ def test_senseless_parameters_are_refused(profiles):
     ):
         with pytest.raises(ValueError):
             attempt()
+
+
+# Every mean is 3. Movie 1 has the deviations (1, 1, -1, 0) and movie 2 has (1, 0.5, -1, 0.5), so their cosine is
+# 2.5 / sqrt(3 * 2.5). Movie 3 has (0.5, 0, -0.5, -0.5) and the cosine 1 / sqrt(3 * 0.75) with movie 1.
+MOVIE_TASTES = [
+    *((1, movie, stars) for movie, stars in {1: 5, 2: 5, 3: 4, 11: 1, 12: 1, 13: 2}.items()),
+    *((2, movie, stars) for movie, stars in {1: 5, 2: 4, 3: 3, 21: 1, 22: 2}.items()),
+    *((3, movie, stars) for movie, stars in {1: 1, 2: 1, 3: 2, 31: 5, 32: 5, 33: 4}.items()),
+    *((4, movie, stars) for movie, stars in {2: 4, 3: 2}.items()),
+]
+
+
+def test_a_prediction_from_similar_movies(ratings_of):
+    # 3 + 2 * (0.912871 * 0.5 - 0.666667 * 0.5) / (0.912871 + 0.666667)
+    predicted = predictors.item_knn(ratings_of(MOVIE_TASTES), ratings_of([(4, 1), (4, 11)]))
+    assert_same_rows(predicted.select("item_id", "prediction"), [(1, 3.155871), (11, 3.0)], SIX_DECIMALS)
+
+
+def test_the_reason_for_a_recommendation(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ratings=MOVIE_TASTES, movies=[(1, "First"), (2, "Second"), (3, "Third")])
+    expected = [(4, 1, 1, "First", 2, "Second", 4.0, 0.912871)]
+    assert_same_rows(explain_recommendations(spark, data_dir), expected, SIX_DECIMALS)
