@@ -35,11 +35,11 @@ def neighbor_votes(tile: Tile) -> Iterator[Columns]:
         }
 
 
-def rater_votes(tile: Tile, measures: tuple[str, ...], pooled: bool) -> Iterator[Columns]:
+def rater_votes(tile: Tile, measures: tuple[str, ...]) -> Iterator[Columns]:
     """Per asked user and movie, the similarity-weighted deviations of the raters listed under it, summed.
 
-    With ``pooled``, raters who carry the movie have voted elsewhere, as if they shared only carried movies with the
-    user. For those who share more, the difference is added.
+    On the movies that the roster lists as ``polled``, the raters who carry them have voted elsewhere, as if they shared
+    only carried movies with the user. For those who share more, the difference is added.
     """
     for slab in tile.slabs(only=~tile.left["asked"]):
         dot = np.append(slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right]), 0.0)
@@ -55,8 +55,8 @@ def rater_votes(tile: Tile, measures: tuple[str, ...], pooled: bool) -> Iterator
             sums[f"{measure}_pull"] = np.bincount(answer, weights * tile.right["dev"][rater], len(asked))
             sums[f"{measure}_weight"] = np.bincount(answer, np.abs(weights), len(asked))
         yield sums
-        if pooled:
-            yield _pool_corrections(tile, slab, asked, measures, dot, n_common)
+        if "polled" in tile.roster:
+            yield _pool_corrections(tile, slab, measures, dot[:-1], n_common[:-1])
 
 
 def _vote_weights(
@@ -71,24 +71,24 @@ def _vote_weights(
 
 
 def _pool_corrections(
-    tile: Tile, slab: Slab, asked: np.ndarray, measures: tuple[str, ...], dot: np.ndarray, n_common: np.ndarray
+    tile: Tile, slab: Slab, measures: tuple[str, ...], dot: np.ndarray, n_common: np.ndarray
 ) -> Columns:
+    polled = tile.roster["polled"].take(np.arange(slab.rows.start, slab.rows.stop)).combine_chunks()
+    asker, movie = polled.value_parent_indices().to_numpy(), polled.flatten().to_numpy()
     theirs = tile.right["carried"].take(slab.any_right).combine_chunks()
     cell, (key, weight) = theirs.value_parent_indices().to_numpy(), map(np.asarray, theirs.flatten().flatten())
-    keys, slots = np.unique(np.concatenate((tile.left["key"][asked], key)), return_inverse=True)
-    rows = np.concatenate((tile.row_of[asked] - slab.rows.start, slab.row[cell]))
-    questions, offers = np.split(rows * len(keys) + slots, [len(asked)])
+    keys, slots = np.unique(np.concatenate((movie, key)), return_inverse=True)
+    questions, offers = np.split(np.concatenate((asker, slab.row[cell])) * len(keys) + slots, [len(asker)])
     answer = np.searchsorted(questions, offers)
     is_vote = np.append(questions, -1)[answer] == offers
     answer, cell = answer[is_vote], cell[is_vote]
     devs = weight[is_vote] * tile.right["norm"][slab.any_right[cell]]
 
-    sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
-    users = slab.any_left, slab.any_right
+    users, sums = (slab.any_left, slab.any_right), {"user_id": slab.row_ids[asker], "item_id": movie}
     carried = tile.carried_overlap(*users)
     for measure in measures:
-        true = _vote_weights(tile, measure, *users, dot[:-1] + carried[0], n_common[:-1] + carried[1])[cell]
+        true = _vote_weights(tile, measure, *users, dot + carried[0], n_common + carried[1])[cell]
         pooled = _vote_weights(tile, measure, *users, *carried)[cell]
-        sums[f"{measure}_pull"] = np.bincount(answer, (true - pooled) * devs, len(asked))
-        sums[f"{measure}_weight"] = np.bincount(answer, np.abs(true) - np.abs(pooled), len(asked))
+        sums[f"{measure}_pull"] = np.bincount(answer, (true - pooled) * devs, len(asker))
+        sums[f"{measure}_weight"] = np.bincount(answer, np.abs(true) - np.abs(pooled), len(asker))
     return sums

@@ -152,7 +152,7 @@ def test_rater_votes(rng, measure):
     tile = tile_of(joined(rated | {"asked": rated["id"] < 0}, questions), rated | {"dev": 2 * rated["weight"]})
     sims = similarities(matrix)[measure]
     pull, weight = sims @ np.nan_to_num(2 * matrix), np.abs(sims) @ ~np.isnan(matrix)
-    found = {row[:2]: row[2:] for row in output(votes.rater_votes(tile, (measure,), pooled=False))}
+    found = {row[:2]: row[2:] for row in output(votes.rater_votes(tile, (measure,)))}
     assert found == {cell: pytest.approx((pull[cell], weight[cell])) for cell in zip(questions["id"], questions["key"])}
 
 
