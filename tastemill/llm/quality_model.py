@@ -159,10 +159,10 @@ class QualityModel:
     ) -> QualityModel:
         """Learn ``labels`` (``doc_id``, ``label`` of 0 or 1) from at most ``max_examples`` ids, drawn by their hash.
 
-        Each SQL expression in ``metadata`` is a category, with null as a value. Null labels, null ids and labels without
-        a document teach nothing and use up no example. Several labels of an id are averaged; of its several texts the
-        first in byte order counts. Without any example, all scores are 0.5. The model does not depend on how the tables
-        are split.
+        Each SQL expression in ``metadata`` is a category, with null as a value. Null labels, null ids and labels
+        without a document teach nothing and use up no example. Several labels of an id are averaged; of its several
+        texts the first in byte order counts. Without any example, all scores are 0.5. The model does not depend on how
+        the tables are split.
         """
         examples = _examples(docs, labels, metadata, max_examples, seed).repartition(N_SHARDS, "shard").persist()
         parameters = np.random.default_rng(seed).normal(0, 0.02, (N_FEATURES, 1 + RANK)).astype(np.float32)

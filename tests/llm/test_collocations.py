@@ -79,7 +79,9 @@ def test_paths_stop_where_edges_branch_and_where_a_piece_begins_or_ends(spark):
     assert paths_of(spark, "la " * 1_000) == [("la la la", 998, 1)]
 
 
-@pytest.mark.parametrize(("order", "min_count", "settings"), [(5, 1, {}), (5, 4, CUT_SMALL), (2, 3, CUT_SMALL), (8, 2, {})])
+@pytest.mark.parametrize(
+    ("order", "min_count", "settings"), [(5, 1, {}), (5, 4, CUT_SMALL), (2, 3, CUT_SMALL), (8, 2, {})]
+)
 def test_derived_counts_equal_plain_counts(spark, order, min_count, settings):
     rows = tangled_rows()
     expected = [

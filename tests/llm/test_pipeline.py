@@ -76,7 +76,7 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, odd_docs, no_docs, name):
 @pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup"])
 def test_rows_that_differ_only_in_a_fraction_are_told_apart_in_any_order(spark, name):
     def kept(scores: str) -> list[tuple]:
-        docs = spark.range(0, 1, 1, 1).selectExpr("id AS doc_id", "'one text' AS text", f"explode(array({scores})) score")
+        docs = spark.range(0, 1, 1, 1).selectExpr("id AS doc_id", "'same' AS text", f"explode(array({scores})) score")
         return rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs.selectExpr("*", "map(1, true) AS flags"), ""))
 
     assert kept("0.1D, 0.9D") == kept("0.9D, 0.1D")

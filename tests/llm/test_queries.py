@@ -71,7 +71,9 @@ def test_hexadecimal_fingerprints_and_their_components_equal_plain_python(spark,
     assert_same_rows(queries.near_copies(spark, odd_corpus_dir).drop("component_size"), expected)
 
 
-@pytest.mark.parametrize(("query", "n_folds", "fold"), [(queries.document_languages, 4, 2), (queries.quality_scores, 5, 0)])
+@pytest.mark.parametrize(
+    ("query", "n_folds", "fold"), [(queries.document_languages, 4, 2), (queries.quality_scores, 5, 0)]
+)
 def test_held_out_labels_change_no_prediction(spark, tmp_path, query, n_folds, fold):
     is_held_out = [zlib.crc32(str(doc_id).encode()) % n_folds == fold for doc_id in range(60)]
     results = []
