@@ -61,7 +61,8 @@ class Accounts:
         """
         ratings = materialize(lookup(self.ratings(), staying, "user_id", "semi"), "staying")
         standing = self.lists().join(staying, "user_id", "semi")
-        survivors, lost = split_by(materialize(neighbor_rows(standing), "standing"), staying.toDF("other_id"), "other_id")
+        entries = materialize(neighbor_rows(standing), "standing")
+        survivors, lost = split_by(entries, staying.toDF("other_id"), "other_id")
         bereft = materialize(lost.select("user_id").distinct(), "bereft")
         refilled = find_neighbors(Profiles.of(ratings), users=bereft)
         self._switch_to(ratings, standing.join(bereft, "user_id", "anti").unionByName(refilled))

@@ -1,4 +1,4 @@
-"""The nightly run: take delivered rating files in, bring everyone's recommendations up to date, and say what changed."""
+"""The nightly run: take delivered rating files in, update everyone's recommendations, and say what changed."""
 
 from __future__ import annotations
 
@@ -38,7 +38,8 @@ def take_in(lines: DataFrame, catalogue: Catalogue, store: Store) -> DataFrame:
     """
     parsed, before = parsed_once(parse_rating_lines(lines, F.col("sep"))), store.read(RECOMMENDATIONS)
     with store.change() as change:
-        change.append(SET_ASIDE, rejected(parsed).where(f"reason != '{NOT_DATA}'").select("raw_line", "reason").distinct())
+        damaged = rejected(parsed).where(f"reason != '{NOT_DATA}'")
+        change.append(SET_ASIDE, damaged.select("raw_line", "reason").distinct())
         arrived = upsert_current(change, accepted(parsed).select(*FIELDS))
         profiles = Profiles.of(change.read_unfolded(CURRENT))
         if store.version == 0:

@@ -100,9 +100,9 @@ class SegmentedSearch:
         members = lookup(self._index, tastes.select(*part, "key"), ["scope", "key"]).groupBy("id", *part).agg(length)
         longest = materialize(members.groupBy(*part).agg(F.max("length").alias("longest")), "longest")
         terms = F.expr("sum(greatest(weight * high, weight * low)) AS greatest_terms")
-        parts = materialize(lookup(self._queries, tastes, "key", "inner").groupBy("id", *part).agg(length, terms), "parts")
+        parts = lookup(self._queries, tastes, "key", "inner").groupBy("id", *part).agg(length, terms)
         bound = F.expr(f"sum(least(length * longest, greatest_terms)) + {NOISE} AS bound")
-        return lookup(parts, longest, part).groupBy("id", "scope").agg(bound)
+        return lookup(materialize(parts, "parts"), longest, part).groupBy("id", "scope").agg(bound)
 
     def _visit(self, visits: DataFrame, k: int, rule: Rule) -> DataFrame:
         """Each query's best among the members of the segments that ``visits`` names for it."""

@@ -42,11 +42,12 @@ def close_pairs(vectors: DataFrame, min_sim: float, min_common: int = 1) -> Data
 
 def rare_parts(vectors: DataFrame, min_reach: float, min_keys: int) -> DataFrame:
     """A table of the entries up to which their vector has ``min_reach`` and ``min_keys``, weighted by that reach."""
-    rarity = f"-int({CLASSES_PER_DOUBLING} * log2(count(*)))"
-    bands = vectors.groupBy("key").agg(F.expr(f"{rarity} * {BANDS_PER_CLASS} + pmod(hash(key), {BANDS_PER_CLASS}) band"))
+    rarity = f"-int({CLASSES_PER_DOUBLING} * log2(count(*))) * {BANDS_PER_CLASS}"
+    bands = vectors.groupBy("key").agg(F.expr(f"{rarity} + pmod(hash(key), {BANDS_PER_CLASS}) AS band"))
     banded = materialize(lookup(vectors, materialize(bands, "bands"), "key"), "banded")
     sums = banded.groupBy("id", "band").agg(F.expr("sum(weight * weight) AS squares"), F.expr("count(*) AS n_keys"))
     so_far = Window.partitionBy("id").orderBy("band")
-    reaches = sums.withColumns({"weight": F.sqrt(F.sum("squares").over(so_far)), "n_keys": F.sum("n_keys").over(so_far)})
+    squares, n_keys = (F.sum(name).over(so_far) for name in ("squares", "n_keys"))
+    reaches = sums.withColumns({"weight": F.sqrt(squares), "n_keys": n_keys})
     indexed = reaches.where((F.col("weight") >= min_reach) & (F.col("n_keys") >= min_keys)).drop("squares", "n_keys")
     return materialize(lookup(banded.drop("weight"), indexed, ["id", "band"], "inner").drop("band"), "rare_parts")

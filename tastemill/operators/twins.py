@@ -57,7 +57,7 @@ class Twins:
         return across.union(copied.selectExpr("class_id", "class_id", "n_items", "n_items", "1D"))
 
     def cosine_pairs(self, min_sim: float, min_common: int = 1) -> DataFrame:
-        """``class_id <= other_class_id`` with ``n_common, sim`` wherever both reach their least, for :meth:`by_taste`."""
+        """``class_id <= other_class_id`` with ``n_common, sim`` where both are high enough. Needs :meth:`by_taste`."""
         across = close_pairs(self._vectors(), min_sim, min_common).toDF("class_id", "other_class_id", "n_common", "sim")
         copied = self.representatives().where(f"class_size > 1 AND user_norm > 0 AND n_items >= {min_common}")
         return across.union(copied.selectExpr("class_id", "class_id", "n_items", "1D"))

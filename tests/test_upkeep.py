@@ -50,7 +50,8 @@ def test_dense_numbers_never_change_and_their_files_fit_the_declared_size(spark,
     def take_in(name: str, ratings: list[tuple]) -> tuple:
         table = f"{write_tables(tmp_path, ratings=ratings)}/ratings.parquet"
         report = run(spark, "compact-ids", "--ratings", table, "--dataset", name, "--store", tmp_path / "ids")
-        return report["users"], report["movies"], sorted(row.value for row in spark.read.text(report["files"]).collect())
+        lines = sorted(row.value for row in spark.read.text(report["files"]).collect())
+        return report["users"], report["movies"], lines
 
     train = [(2**40, -5, 4, NEW_YEAR), (-1, 70, 2), (8, 8, 0)]
     assert take_in("train", train) == (2, 2, ["1\t2\t2.0\t", "2\t1\t4.0\t1735689600"])
@@ -79,9 +80,8 @@ def test_a_repeated_nightly_run_changes_nothing(spark, tmp_path):
 
 def test_erased_users_are_left_in_no_file_but_those_named_for_purging(spark, tmp_path):
     def holders(folder) -> set[str]:
-        tables = {file: pq.read_table(file).to_pylist() for file in folder.rglob("*.parquet")}
-        held = (file for file, rows in tables.items() for row in rows if 2 in (row["user_id"], *row.get("neighbor_ids", ())))
-        return {str(file.parents[1]) for file in held}
+        rows = ((file, row) for file in folder.rglob("*.parquet") for row in pq.read_table(file).to_pylist())
+        return {str(file.parents[1]) for file, row in rows if 2 in (row["user_id"], *row.get("neighbor_ids", ()))}
 
     data_dir = write_tables(tmp_path, ratings=[(*row, NEW_YEAR - TICK * (row[0] == 2)) for row in TRAIN])
     options = ("--ratings", f"{data_dir}/ratings.parquet", "--cut-off", "2025-01-01")
@@ -97,11 +97,11 @@ def test_erased_users_are_left_in_no_file_but_those_named_for_purging(spark, tmp
 
 
 def test_releases_are_added_and_scored_by_separate_commands(spark, tmp_path):
-    requests = [(1, 1, 1, NEW_YEAR - TICK), (2, 1, 1, NEW_YEAR)]
+    requests, store = [(1, 1, 1, NEW_YEAR - TICK), (2, 1, 1, NEW_YEAR)], tmp_path / "store"
     for stars, start in ((2, ()), (4, ("--start", "2025-01-01"))):
         ratings = f"{write_tables(tmp_path, ratings=[(1, 1, stars)], score_requests=requests)}/ratings.parquet"
-        run(spark, "add-release", "--predictor", "baseline", "--ratings", ratings, *start, "--store", tmp_path / "store")
+        run(spark, "add-release", "--predictor", "baseline", "--ratings", ratings, *start, "--store", store)
     asked = tmp_path / "score_requests.parquet"
-    run(spark, "score-releases", "--requests", asked, "--store", tmp_path / "store", "--output", tmp_path / "out")
+    run(spark, "score-releases", "--requests", asked, "--store", store, "--output", tmp_path / "out")
     answers = read_published(spark, str(tmp_path / "out")).select("request_id", "model_release", "prediction")
     assert_same_rows(answers, [(1, 1, 2.0), (2, 2, 4.0)])
