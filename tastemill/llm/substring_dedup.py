@@ -8,12 +8,15 @@ in two documents, some offset below the period falls on a cover position in both
    by a 128-bit hash shows how far each match reaches, without ever pairing documents.
 3. The windows that a lower id has too are cut.
 
-Both groupings first settle what they can inside a batch, and send on only its lowest holder of a hash. A passage in
-a third of the corpus thus costs its reducer one document per batch. Texts without a shared anchor are not shuffled.
+Both groupings first settle what they can inside a batch, and send on only its lowest holder of a hash, in one row
+however often that holder repeats it. A passage in a third of the corpus thus costs its reducer one row per batch.
+Texts without a shared anchor are not shuffled.
 """
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -48,6 +51,11 @@ ONLY, LOWEST, LATER = 0, 1, 2
 _IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
 _RESULTS = "text BINARY, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, stop: INT>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_OCCURRENCES = "start INT, more_starts ARRAY<INT>, standing TINYINT"
+_ALL_STARTS = "explode(array_prepend(coalesce(more_starts, array()), start)) AS start"
+
+_switching = threading.Lock()
+_n_freeing: Counter[SparkSession] = Counter()
 
 
 @dataclass(frozen=True)
@@ -111,14 +119,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its table is written, rather than at some garbage collection."""
+    """Have Spark drop a step's shuffle files once its table is written, rather than at some garbage collection.
+
+    That is a setting of the whole session. One that its owner has made is left alone, and ours is taken back when the
+    last of any overlapping calls ends.
+    """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    with _switching:
+        if is_ours := _n_freeing[spark] > 0 or spark.conf.get(setting, None) is None:
+            _n_freeing[spark] += 1
+            spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        with _switching:
+            _n_freeing[spark] -= is_ours
+            if is_ours and not _n_freeing[spark]:
+                spark.conf.unset(setting)
 
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -129,10 +146,10 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
             starts = [anchoring.anchor_starts(words.count) for words in documents]
             yield _occurrences(rows.select(["doc_id"]), documents, starts, anchoring.anchor_words, ["hash"])
 
-    found = texts.mapInArrow(hash_anchors, "doc_id BIGINT, start INT, standing TINYINT, hash BIGINT")
+    found = texts.mapInArrow(hash_anchors, f"doc_id BIGINT, {_OCCURRENCES}, hash BIGINT")
     holders = Window.partitionBy("hash")
     is_shared = (F.col("standing") != ONLY) | (F.min("doc_id").over(holders) < F.max("doc_id").over(holders))
-    shared = found.withColumn("is_shared", is_shared).where("is_shared")
+    shared = found.withColumn("is_shared", is_shared).where("is_shared").selectExpr("doc_id", _ALL_STARTS)
     return shared.groupBy("doc_id").agg(F.collect_set("start").alias("anchor_starts"))
 
 
@@ -145,11 +162,11 @@ def _repeated_windows(suspects: DataFrame, anchoring: Anchoring) -> DataFrame:
             starts = [anchoring.windows_around(row, words.count) for row, words in zip(anchors, documents)]
             yield _occurrences(rows.select(["doc_id", "variant"]), documents, starts, anchoring.window, ["high", "low"])
 
-    schema = "doc_id BIGINT, variant BIGINT, start INT, standing TINYINT, high BIGINT, low BIGINT"
+    schema = f"doc_id BIGINT, variant BIGINT, {_OCCURRENCES}, high BIGINT, low BIGINT"
     found = suspects.select("text", "doc_id", "variant", "anchor_starts").mapInArrow(extend, schema)
     lowest_holder = F.min("doc_id").over(Window.partitionBy("high", "low"))
     is_repeat = (F.col("standing") == LATER) | (F.col("doc_id") > lowest_holder)
-    repeats = found.withColumn("is_repeat", is_repeat).where("is_repeat")
+    repeats = found.withColumn("is_repeat", is_repeat).where("is_repeat").selectExpr("doc_id", "variant", _ALL_STARTS)
     return repeats.groupBy("doc_id", "variant").agg(F.collect_set("start").alias("window_starts"))
 
 
@@ -178,28 +195,38 @@ def _distinct_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.
 def _occurrences(
     owners: pa.RecordBatch, documents: list[_Words], starts: list[np.ndarray], length: int, hash_columns: list[str]
 ) -> pa.RecordBatch:
-    """A row per run of words: its owner's columns, its ``start``, its ``standing`` in this batch and its hash.
+    """A row per owner and distinct run: the owner's columns, where it starts, its ``standing`` here, and its hash.
 
-    A later holder needs no answer from the shuffle. It gets its id for a hash, which keeps it away from a hot one.
+    A later holder needs no answer from the shuffle. All its runs share one row, with its id for a hash.
     """
-    rows = owners.take(np.repeat(np.arange(len(owners)), [len(row) for row in starts]))
+    owner = np.repeat(np.arange(len(owners)), [len(row) for row in starts])
     hashes = np.concatenate([words.hashes(row, length) for words, row in zip(documents, starts)])
-    hashes, ids = hashes[:, : len(hash_columns)], rows["doc_id"].to_numpy()
-    standing = _standings(hashes, ids)
+    hashes, ids = hashes[:, : len(hash_columns)], owners["doc_id"].to_numpy()[owner]
+    standing, run = _standings(hashes, ids)
     hashes = np.where((standing == LATER)[:, None], ids[:, None], hashes)
-    added = {"start": np.concatenate(starts).astype(np.int32), "standing": standing}
-    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added | dict(zip(hash_columns, hashes.T)))
+
+    row_of = owner * (len(owner) + 1) + np.where(standing == LATER, len(owner), run)
+    order = np.argsort(row_of, kind="stable")
+    opens_row, start = np.diff(row_of[order], prepend=-1) > 0, np.concatenate(starts).astype(np.int32)[order]
+    firsts, bounds = order[opens_row], np.append(np.cumsum(~opens_row)[opens_row], np.sum(~opens_row)).astype(np.int32)
+    more_starts = pa.ListArray.from_arrays(bounds, start[~opens_row], mask=pa.array(np.diff(bounds) == 0))
+    rows = owners.take(owner[firsts])
+    added = {"start": start[opens_row], "more_starts": more_starts, "standing": standing[firsts]}
+    added |= dict(zip(hash_columns, hashes[firsts].T))
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
-def _standings(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    standing = np.full(len(ids), ONLY, np.int8)
+def _standings(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per occurrence, its holder's standing and the place of the first occurrence with its hash."""
+    standing, run = np.full(len(ids), ONLY, np.int8), np.zeros(len(ids), np.int64)
     if len(ids):
         order = np.argsort(hashes[:, 0])
         is_new = np.append(True, np.diff(hashes[order], axis=0).any(axis=1))
         firsts, group, ids = np.flatnonzero(is_new), np.cumsum(is_new) - 1, ids[order]
         standing[order[ids < np.maximum.reduceat(ids, firsts)[group]]] = LOWEST
         standing[order[ids > np.minimum.reduceat(ids, firsts)[group]]] = LATER
-    return standing
+        run[order] = np.minimum.reduceat(order, firsts)[group]
+    return standing, run
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tastemill.llm import substring_dedup
 from tastemill.llm.bloom import BLOOM_BYTES
 from tastemill.llm.substring_dedup import DIFFERENCE_COVERS, Anchoring, remove_repeated_passages
 from tests.comparing import assert_same_rows, rows_of
@@ -88,3 +91,20 @@ def test_text_outside_a_passage_keeps_its_white_space(spark):
 
 def test_an_empty_table_has_no_passages(no_docs):
     assert remove_repeated_passages(no_docs).isEmpty()
+
+
+def test_texts_of_one_repeated_word_send_one_row_each():
+    words, starts = substring_dedup._Words(b"la " * 20_000), np.arange(19_951)
+    sent = substring_dedup._occurrences(pa.record_batch({"doc_id": [2, 1]}), [words] * 2, [starts] * 2, 50, ["hash"])
+    assert [(row["doc_id"], row["standing"]) for row in sent.to_pylist()] == [(2, 2), (1, 1)]
+    assert all([row["start"], *row["more_starts"]] == starts.tolist() for row in sent.to_pylist())
+
+
+def test_overlapping_calls_leave_the_sessions_settings_as_they_were(spark):
+    before, calls = spark.conf.getAll, [substring_dedup._freeing_shuffles(spark) for _ in range(2)]
+    for call in calls:
+        call.__enter__()
+    for call in calls:
+        assert spark.conf.getAll != before
+        call.__exit__(None, None, None)
+    assert spark.conf.getAll == before
