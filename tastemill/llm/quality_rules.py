@@ -134,17 +134,17 @@ def _n_repeats(values: Column) -> Column:
 
 
 def _n_top_pair(words: Column) -> Column:
-    """How often the commonest pair of adjacent words occurs: the longest streak among the pairs' sorted hashes."""
+    """How often the commonest pair of adjacent words occurs, if it makes up over a fifth of all pairs. Else no more.
 
-    def gaps(places: Column) -> Column:
-        return F.transform(places, lambda place, at: F.get(places, at + 1) - place)
+    Among the sorted hashes of the pairs, such a one lies at the end of one of the first four fifths.
+    """
 
-    def longest_streak(pairs: Column) -> Column:
-        ends = F.array_compact(F.transform(pairs, lambda pair, at: F.when(~pair.eqNullSafe(F.get(pairs, at + 1)), at)))
-        return F.coalesce(F.array_max(let(F.array_prepend(ends, -1), gaps)), F.lit(0))
+    def most_at_a_fifth(pairs: Column) -> Column:
+        candidates = (F.get(pairs, (F.size(pairs).cast("long") * fifth / 5).cast("int")) for fifth in range(1, 5))
+        return F.greatest(F.lit(0), *(F.size(pairs) - F.array_size(F.array_remove(pairs, pair)) for pair in candidates))
 
     hashes = F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.xxhash64(words[at], word))
-    return let(F.sort_array(hashes), longest_streak)
+    return let(F.sort_array(hashes), most_at_a_fifth)
 
 
 def _n_repeat_words(words: Column) -> Column:

@@ -89,3 +89,11 @@ def test_the_query_computes_no_unreported_measure_for_a_rejected_document(spark,
 def test_an_empty_table_keeps_the_given_order(no_docs):
     cascade = Cascade.fit(no_docs)
     assert cascade.rules == RULES and cascade.keep(no_docs).isEmpty() and cascade.report(no_docs).isEmpty()
+
+
+def test_keyword_stuffing_equals_counting_all_pairs(spark):
+    rng = random.Random(2)
+    texts = [rng.choices("aabc", k=rng.randint(0, 40)) for _ in range(1_000)]
+    tops = [max(Counter(zip(words, words[1:])).values(), default=0) for words in texts]
+    kept = Cascade(RULES[-1:]).keep(documents(spark, [(row, " ".join(words)) for row, words in enumerate(texts)]))
+    assert_same_rows(kept.select("doc_id"), [(row,) for row, words in enumerate(texts) if 5 * tops[row] <= len(words)])
