@@ -17,6 +17,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.ratings import STARS, Scale
 from tastemill.operators.joins import lookup, lookup_expanded
 from tastemill.operators.ranking import best_first, count_up, top_per_group
 from tastemill.operators.ratings import valid_ratings
@@ -94,9 +95,15 @@ class Refitting(Fitted):
         return cls(pkgutil.resolve_name(predictor), train)
 
 
+def scale_of(predictor: Predictor) -> Scale:
+    """The scale on which ``predictor`` takes and gives ratings: its attribute ``scale``, or else stars."""
+    scale = getattr(predictor, "scale", None)
+    return scale if isinstance(scale, Scale) else STARS
+
+
 def fit(predictor: Predictor, ratings: DataFrame) -> Fitted:
     """``predictor`` fitted on the valid ``ratings``, in its own fitted form if it has one."""
-    train = valid_ratings(ratings)
+    train = valid_ratings(ratings, scale_of(predictor))
     return predictor.fit(train) if hasattr(predictor, "fit") else Refitting(predictor, train)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import RANK_UNITS, absolute_error, mean_absolute_error, rank_key
+from tastemill.operators.any_predictor import scale_of
 from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.predictors import Predictor
 from tastemill.operators.ranking import best_first, count_up, number_rows, top_per_group
@@ -50,8 +51,8 @@ def score_held_out(predictor: Predictor, train: DataFrame, test: DataFrame) -> D
 
     Computing the result fails if a test row is left without exactly one predicted value.
     """
-    test = valid_ratings(test)
-    predicted = predictor(valid_ratings(train), test.select(*PAIR).distinct())
+    train, test = (valid_ratings(ratings, scale_of(predictor)) for ratings in (train, test))
+    predicted = predictor(train, test.select(*PAIR).distinct())
     answers = predicted.groupBy(*PAIR).agg(F.min("prediction").alias("lowest"), F.max("prediction").alias("highest"))
     complaint = "format_string('no single prediction for user %d and item %d', user_id, item_id)"
     checked = f"if(lowest = highest AND NOT isnan(highest), highest, raise_error({complaint})) AS prediction"

@@ -15,7 +15,8 @@ from tastemill.operators.profiles import USER_COLUMNS, Profiles
 from tastemill.operators.recommend import Catalogue, answer_requests
 
 
-def _tables_of(profiles: Profiles) -> dict[str, DataFrame]:
+def tables_of(profiles: Profiles) -> dict[str, DataFrame]:
+    """The arguments of :meth:`Profiles.from_tables`, as parts of a fitted model."""
     return {"users": profiles.users, "entries": profiles.entries.select(*USER_COLUMNS, "item_id", "rating")}
 
 
@@ -30,7 +31,7 @@ class AllRaters(Fitted):
         return predict_from_all_raters(self.profiles, pairs, self.measure)
 
     def parts(self) -> dict[str, Any]:
-        return {**_tables_of(self.profiles), "measure": self.measure}
+        return {**tables_of(self.profiles), "measure": self.measure}
 
     @classmethod
     def from_parts(cls, users: DataFrame, entries: DataFrame, measure: str) -> AllRaters:
@@ -54,7 +55,7 @@ class NearestNeighbors(Fitted):
 
     def parts(self) -> dict[str, Any]:
         model = self.model_for(None)
-        return {**_tables_of(model.profiles), "lists": model.lists, "k": model.k}
+        return {**tables_of(model.profiles), "lists": model.lists, "k": model.k}
 
     @classmethod
     def from_parts(cls, users: DataFrame, entries: DataFrame, lists: DataFrame, k: int) -> NearestNeighbors:

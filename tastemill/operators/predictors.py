@@ -2,7 +2,7 @@
 
 A predictor takes training ratings and a frame of ``user_id, item_id`` pairs. It returns the rows of
 that frame with one more column, ``prediction``. Null and unknown ids get a fallback, never null.
-It may have a fitted form as well (see ``any_predictor``), as all here but ``item_knn`` do.
+It may have a fitted form as well (see ``any_predictor``), as all here do.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import STARS, Scale
+from tastemill.functions.ratings import Scale
 from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.any_predictor import Predictor, fitted_by
 from tastemill.operators.baseline import BaselineModel, global_average, item_averages, user_averages
 from tastemill.operators.bins import Binning
 from tastemill.operators.factors import FactorModel
 from tastemill.operators.formulas import baseline_formula, factor_formula, means_formula
-from tastemill.operators.item_knn import predict_from_similar_movies
+from tastemill.operators.item_knn import SimilarMovies
 from tastemill.operators.joins import lookup
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.neighborhoods import AllRaters, NearestNeighbors
@@ -27,6 +27,7 @@ from tastemill.operators.neighbors import DEFAULT_K, WIDE_K
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.rules import COSINE, Rule
+from tastemill.operators.scales import OnScale
 
 
 def _overall_mean(train: DataFrame) -> Column:
@@ -80,9 +81,10 @@ def jaccard(train: DataFrame, pairs: DataFrame) -> DataFrame:
     return predict_from_all_raters(Profiles.of(train), pairs, "jaccard")
 
 
+@fitted_by(lambda train: SimilarMovies.of(Profiles.of(train)))
 def item_knn(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """The user's mean, shifted by their own deviations on the most similar movies."""
-    return predict_from_similar_movies(Profiles.of(train), pairs)
+    return SimilarMovies.of(Profiles.of(train)).predict(pairs)
 
 
 @fitted_by(factor_formula)
@@ -107,12 +109,7 @@ def knn(k: int = DEFAULT_K, rule: Rule = COSINE, binning: Binning | None = None)
 
 def on_scale(predictor: Predictor, scale: Scale) -> Predictor:
     """``predictor`` for ratings on another scale than stars: it learns from, and predicts, values on ``scale``."""
-
-    def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
-        in_stars = valid_ratings(train, scale).withColumn("rating", scale.convert("rating", STARS))
-        return predictor(in_stars, pairs).withColumn("prediction", STARS.convert("prediction", scale))
-
-    return predict
+    return OnScale(predictor, scale)
 
 
 # The predictors that the cost comparison times by default.

@@ -153,6 +153,18 @@ def weighted_scores(pairs: str, weights: str) -> str:
     )
 
 
+def item_knn_scores(pairs: str) -> str:
+    """The table ``pairs`` with the prediction from the user's deviations on the thirty most similar movies."""
+    return statement(
+        f"""SELECT p.*, coalesce({shifted("coalesce(dev, 0)")}, (SELECT avg(rating) FROM entries), 0) AS prediction
+            FROM {pairs} p LEFT JOIN users USING (user_id) LEFT JOIN votes USING (user_id, item_id)""",
+        votes=f"""SELECT q.user_id, q.item_id, sum(sim * dev) / sum(sim) AS dev
+                  FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) q
+                  JOIN ({similar_movies(30)}) s ON s.item_id = q.item_id
+                  JOIN entries e ON e.user_id = q.user_id AND e.item_id = other_item_id GROUP BY ALL""",
+    )
+
+
 def best_per_user(scored: str, n: int | str, key: str = "user_id") -> str:
     """The first ``n`` rows per key of a SELECT with predictions, with their ``rec_rank``."""
     place = f"row_number() OVER (PARTITION BY {key} ORDER BY round(prediction, 9) DESC, item_id)"

@@ -28,24 +28,13 @@ WEIGHTED_DEVIATIONS = _weighted(
 )
 
 
-def _item_knn_scores(pairs: str) -> str:
-    return sql.statement(
-        f"""SELECT p.*, coalesce({sql.shifted("coalesce(dev, 0)")}, (SELECT avg(rating) FROM entries), 0) AS prediction
-            FROM {pairs} p LEFT JOIN users USING (user_id) LEFT JOIN votes USING (user_id, item_id)""",
-        votes=f"""SELECT q.user_id, q.item_id, sum(sim * dev) / sum(sim) AS dev
-                  FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) q
-                  JOIN ({sql.similar_movies(30)}) s ON s.item_id = q.item_id
-                  JOIN entries e ON e.user_id = q.user_id AND e.item_id = other_item_id GROUP BY ALL""",
-    )
-
-
 def _candidate_scores(train: str, pairs: str, columns: str) -> str:
     """``columns`` of ``pairs`` with the prediction of each of four candidates, numbered by ``place``."""
     simple = sql.baseline_scores(train, pairs)
     candidates = {
         "baseline": simple,
         "custom": f"SELECT * REPLACE ((pred_user + pred_item) / 2 AS prediction) FROM ({simple})",
-        "item_knn": _item_knn_scores(pairs),
+        "item_knn": sql.item_knn_scores(pairs),
         "knn": sql.weighted_scores(pairs, sql.neighbors(300)),
     }
     selects = (
@@ -56,7 +45,7 @@ def _candidate_scores(train: str, pairs: str, columns: str) -> str:
 
 
 ITEM_KNN_PREDICTIONS = sql.statement(
-    f"SELECT {_REQUEST}, prediction FROM ({_item_knn_scores('score_requests')})", **sql.profiles()
+    f"SELECT {_REQUEST}, prediction FROM ({sql.item_knn_scores('score_requests')})", **sql.profiles()
 )
 
 WINNER_PREDICTIONS = sql.statement(

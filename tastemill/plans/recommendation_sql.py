@@ -16,18 +16,26 @@ def lists(scored: str, n: int) -> str:
     return f"SELECT {LIST_COLUMNS} FROM ({sql.best_per_user(scored, n)})"
 
 
+def answers(scored: str) -> str:
+    """Each request's list from a SELECT that scores ``candidates``: every request with every titled movie."""
+    best = sql.best_per_user("FROM scored", "coalesce(top_n, 3)", "request_id")
+    return sql.statement(
+        f"SELECT request_id, {LIST_COLUMNS} FROM ({best})",
+        **sql.profiles(),
+        candidates=f"SELECT * FROM (SELECT DISTINCT * FROM recommend_requests) CROSS JOIN ({sql.TITLED})",
+        scored=scored,
+    )
+
+
 _STEPS = {**sql.profiles(), "candidates": unseen()}
 _BY_KNN = sql.weighted_scores("candidates", sql.neighbors(10))
 _BY_BASELINE = sql.baseline_scores("ratings", "candidates")
 _RATERS = "SELECT item_id, count(*) AS n_raters FROM entries GROUP BY item_id"
 _BY_POPULARITY = f"SELECT *, coalesce(n_raters, 0) AS prediction FROM candidates LEFT JOIN ({_RATERS}) USING (item_id)"
 
-REQUESTED_LISTS = sql.statement(
-    f"SELECT request_id, {LIST_COLUMNS} FROM ({sql.best_per_user('FROM scored', 'coalesce(top_n, 3)', 'request_id')})",
-    **sql.profiles(),
-    candidates=f"SELECT * FROM (SELECT DISTINCT * FROM recommend_requests) CROSS JOIN ({sql.TITLED})",
-    scored=sql.weighted_scores("candidates", sql.neighbors(300)),
-)
+REQUESTED_LISTS = answers(sql.weighted_scores("candidates", sql.neighbors(300)))
+
+SIMILAR_MOVIE_LISTS = answers(sql.item_knn_scores("candidates"))
 
 KNN_LISTS = sql.statement(lists(_BY_KNN, 3), **_STEPS)
 
