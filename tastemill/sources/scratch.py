@@ -7,12 +7,15 @@ Only a local session may leave the setting out; it then works in its ``spark.sql
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.session import shuffle_partitions
@@ -98,8 +101,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 def materialize_bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
     """A scratch table that is joined and grouped on ``key`` without a shuffle. A task should hold few keys.
 
-    Only the catalog can record buckets. The returned frame remembers them, so its entry there is dropped at once.
+    Only the catalog can record buckets. A session that may not create tables, as an empty one shows, gets a warning
+    and a plain scratch table instead: the same rows, which such a join has to shuffle.
     """
+    try:
+        _bucketed(frame.limit(0), key, label)
+    except (PySparkException, Py4JJavaError) as refusal:
+        logging.getLogger(__name__).warning("cannot create a bucketed table, so %s will shuffle: %s", label, refusal)
+        return materialize(frame, label)
+    return _bucketed(frame, key, label)
+
+
+def _bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """The returned frame remembers its buckets, so its entry in the catalog is dropped at once."""
     spark, name = frame.sparkSession, f"tastemill_{uuid.uuid4().hex}"
     n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     frame.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark, label))
