@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +17,11 @@ from tastemill.llm import queries, queries_sql
 from tastemill.llm.mixing import mix
 from tastemill.llm.quality_rules import RULES, Cascade
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose, sha256
+from tests.llm.corpora import ODD_ROWS, documents, prose, sha256, words_in
+from tests.llm.test_mixing import assert_planned_right
+from tests.llm.test_quality_rules import by_brute_force as plain_measures
 from tests.llm.test_simhash import all_pairs_within, components, plain_fingerprint
+from tests.llm.test_substring_dedup import by_brute_force as plain_cuts
 
 STATEMENTS = {
     queries.exact_copies: queries_sql.GROUPS_OF_EQUAL_TEXTS,
@@ -50,6 +55,35 @@ def test_formatting_rules_and_mixing_are_spark_expressions_alone(spark, small_di
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian"))
 
 
+@pytest.fixture(params=["medium_dir", "odd_corpus_dir"])
+def corpus(request) -> tuple[str, list[tuple]]:
+    """A folder of tables, and the rows of its documents."""
+    data_dir = request.getfixturevalue(request.param)
+    return data_dir, rows_of(pq.read_table(f"{data_dir}/documents.parquet"))
+
+
+def test_measures_and_both_verdicts_equal_plain_python(spark, corpus):
+    (data_dir, rows), expected = corpus, []
+    for doc_id, text, *_ in rows:
+        n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines = measured = plain_measures(text)
+        n_top_pair = max(Counter(pairwise(words_in(text))).values(), default=0)
+        base_failed = n_words < 20 or 100 * n_repeat_words > 30 * n_words
+        is_junk = max(4 * n_symbols, word_chars / 25, 5 * n_top_pair) > n_words or 2 * n_dup_lines > n_lines
+        expected.append((doc_id, *measured[:-1], base_failed, not (base_failed or is_junk), n_lines))
+    assert_same_rows(queries.rule_verdicts(spark, data_dir), expected)
+
+
+def test_the_mix_has_the_targets_of_plain_resharing(spark, corpus):
+    data_dir, rows = corpus
+    assert_planned_right(queries.source_mix(spark, data_dir), rows)
+
+
+def test_digests_of_the_words_left_equal_plain_python(spark, corpus):
+    data_dir, rows = corpus
+    expected = [(doc_id, *counts, sha256(" ".join(kept))) for doc_id, kept, *counts, _ in plain_cuts(rows, 50)]
+    assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
+
+
 def test_token_counts_and_digests_equal_the_tokenizer_library(spark, odd_corpus_dir):
     tokenizer, counts, digests = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}"), [], []
     for doc_id, text, *_ in ODD_ROWS:
