@@ -1,7 +1,7 @@
 """Bloom filters that let most rows of a table pass a shuffle by.
 
-A key sets a few bits of one 64-bit word. Every task fills a pair of sparse filters, bits *seen* and bits seen
-*twice*, and ships only the words that it touched. The pairs are merged slice by slice on the executors.
+A key sets a few bits of one 64-bit word. Every task fills a pair of sparse filters per million rows, bits *seen*
+and bits seen *twice*, and ships only the words that it touched. The pairs are merged slice by slice on the executors.
 
 A filter grows with its keys, so it is equally sharp at every size. Up to ``spark.tastemill.bloomBytes`` it is
 broadcast. A larger one never leaves the executors: each block of rows asks the slices about its hashes, and gets back
@@ -150,12 +150,24 @@ def _touched_words(hashes: pa.Array, shape: Shape) -> tuple[np.ndarray, np.ndarr
     return slice_of, np.rec.fromarrays([offset, seen[last], twice[last]], dtype=_TOUCHED_WORD)
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """A task's hashes, about ``BLOCK_ROWS`` at a time, however small its batches are."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch.column(0))
+        if (n_rows := n_rows + len(batch)) >= BLOCK_ROWS:
+            yield pa.concat_arrays(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_arrays(waiting)
+
+
 def _merged_slices(hashes: DataFrame, shape: Shape, wanted: str) -> DataFrame:
     """``slice, words`` of the filter of bits ``"seen"``, or of those seen ``"twice"``."""
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            slice_of, touched = _touched_words(batch.column(0), shape)
+        for block in _blocks(batches):
+            slice_of, touched = _touched_words(block, shape)
             slices, starts = np.unique(slice_of, return_index=True)
             pieces = [piece.tobytes() for piece in np.split(touched, starts[1:])]
             yield pa.record_batch({"slice": slices, "touched": pieces})

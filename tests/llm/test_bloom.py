@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tastemill.llm import bloom as bloom_module
@@ -62,6 +64,24 @@ def test_rows_are_not_shuffled_to_a_filter_too_large_to_broadcast(spark, keys, c
     assert "hashpartitioning(owner" in exchange
 
 
+def test_a_session_that_may_not_create_tables_flags_the_same_rows(spark, keys, monkeypatch, caplog):
+    def refuse(*arguments, **options):
+        raise AnalysisException("a refusal that is made up for this test")
+
+    with configured(spark, NO_BROADCAST):
+        bloom = BloomFilter.of_repeated(keys, F.xxhash64("id"))
+        with_catalog = flagged_ids(bloom, keys)
+        monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+        assert flagged_ids(bloom, keys) == with_catalog >= set(range(200))
+    assert "cannot create a bucketed table" in caplog.text
+
+
+def test_small_batches_are_gathered_into_blocks(monkeypatch):
+    monkeypatch.setattr(bloom_module, "BLOCK_ROWS", 4)
+    batches = [pa.record_batch({"hash": pa.array(range(n_rows), pa.int64())}) for n_rows in (1, 0, 3, 2, 0)]
+    assert [block.to_pylist() for block in bloom_module._blocks(batches)] == [[0, 0, 1, 2], [0, 1]]
+
+
 def test_a_filter_of_more_words_than_32_bits_count_has_small_slices_and_uses_them_all():
     shape = Shape.for_keys(10**11)
     assert shape.slice_words <= bloom_module.MAX_SLICE_WORDS and 64 * shape.n_words >= 16 * 10**11
