@@ -10,20 +10,17 @@ in two documents, some offset below the period falls on a cover position in both
 
 Both groupings first settle what they can inside a batch, and send on only its lowest holder of a hash, in one row
 however often that holder repeats it. A passage in a third of the corpus thus costs its reducer one row per batch.
-Texts without a shared anchor are not shuffled.
+Identical texts are anchored once, under their lowest id. Unique texts without a shared anchor are not shuffled.
 """
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -54,9 +51,6 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _OCCURRENCES = "start INT, more_starts ARRAY<INT>, standing TINYINT"
 _ALL_STARTS = "explode(array_prepend(coalesce(more_starts, array()), start)) AS start"
 
-_switching = threading.Lock()
-_n_freeing: Counter[SparkSession] = Counter()
-
 
 @dataclass(frozen=True)
 class Anchoring:
@@ -97,13 +91,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("a window needs at least one word")
     anchoring, id_hash = Anchoring(window), F.xxhash64("doc_id")
     texts = docs.select(text_or_empty().cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-    with _freeing_shuffles(docs.sparkSession):
-        anchors = materialize(_shared_anchors(texts.where("doc_id IS NOT NULL"), anchoring), "anchors")
-        suspects, others = BloomFilter.of_all(anchors, id_hash).split(texts, id_hash)
-        # Rows of one id are told apart by their text.
-        suspects = lookup(suspects, anchors, "doc_id", skewed_like=texts).withColumn("variant", F.xxhash64("text"))
-        suspects = materialize(suspects, "suspects")
-        cuts = materialize(_repeated_windows(suspects.where("anchor_starts IS NOT NULL"), anchoring), "cuts")
+    copies, distinct = _split_off_copies(texts)
+    anchors = materialize(_shared_anchors(distinct.where("doc_id IS NOT NULL"), anchoring), "anchors")
+    suspects, others = BloomFilter.of_all(anchors, id_hash).split(distinct, id_hash)
+    # Rows of one id are told apart by their text.
+    suspects = lookup(suspects, anchors, "doc_id", skewed_like=texts).withColumn("variant", F.xxhash64("text"))
+    suspects = materialize(suspects, "suspects")
+    cuts = materialize(_repeated_windows(suspects.where("anchor_starts IS NOT NULL"), anchoring), "cuts")
 
     def cut_all(contents: pa.Array, start_lists: pa.Array) -> list[pa.Array]:
         starts = (row.values.to_numpy() for row in start_lists.fill_null([]))
@@ -114,28 +108,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     cleaned = map_rows(planned, [F.col("text"), F.col("window_starts")], cut_all, _RESULTS, ["doc_id"])
     text = F.col("text").cast("string")
     untouched = others.select("doc_id", text, F.size(words_of(text)), F.lit(0), F.array())
-    return cleaned.withColumn("text", text).union(untouched)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its table is written, rather than at some garbage collection.
-
-    That is a setting of the whole session. One that its owner has made is left alone, and ours is taken back when the
-    last of any overlapping calls ends.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with _switching:
-        if is_ours := _n_freeing[spark] > 0 or spark.conf.get(setting, None) is None:
-            _n_freeing[spark] += 1
-            spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        with _switching:
-            _n_freeing[spark] -= is_ours
-            if is_ours and not _n_freeing[spark]:
-                spark.conf.unset(setting)
+    return cleaned.withColumn("text", text).union(untouched).union(_cut_whole(copies, window))
+
+
+def _split_off_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose very text a lower id has too, and the others. That id holds all of a copy's anchors for it."""
+    text_hash, digest = F.xxhash64("text"), F.sha2("text", 256).alias("digest")
+    suspects, unique = BloomFilter.of_repeated(texts, text_hash).split(texts, text_hash)
+    suspects = materialize(suspects.select("*", digest), "repeated_texts")
+    holders = materialize(suspects.groupBy("digest").agg(F.min("doc_id").alias("lowest_id")), "lowest_holders")
+    is_copy = F.expr("(doc_id > lowest_id) IS TRUE")
+    marked = materialize(lookup(suspects, holders, "digest").drop("digest"), "marked_texts")
+    return marked.where(is_copy).select(*texts.columns), unique.union(marked.where(~is_copy).select(*texts.columns))
+
+
+def _cut_whole(copies: DataFrame, window: int) -> DataFrame:
+    """The results of rows whose windows are all repeats. A text that has one keeps only its leading white space."""
+    text, n_words = F.col("text").cast("string"), F.col("n_words")
+    has_window, whole = n_words >= window, F.struct(F.lit(0).alias("start"), n_words.alias("stop"))
+    return copies.withColumn("n_words", F.size(words_of(text))).select(
+        "doc_id",
+        F.when(has_window, F.regexp_extract(text, r"\A[\x20\x09-\x0D]*", 0)).otherwise(text),
+        n_words,
+        F.when(has_window, n_words).otherwise(0),
+        F.when(has_window, F.array(whole)).otherwise(F.array()),
+    )
 
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:

@@ -100,11 +100,16 @@ def test_texts_of_one_repeated_word_send_one_row_each():
     assert all([row["start"], *row["more_starts"]] == starts.tolist() for row in sent.to_pylist())
 
 
-def test_overlapping_calls_leave_the_sessions_settings_as_they_were(spark):
-    before, calls = spark.conf.getAll, [substring_dedup._freeing_shuffles(spark) for _ in range(2)]
-    for call in calls:
-        call.__enter__()
-    for call in calls:
-        assert spark.conf.getAll != before
-        call.__exit__(None, None, None)
-    assert spark.conf.getAll == before
+def test_identical_texts_are_anchored_once_and_cut_like_any_other(spark, monkeypatch):
+    anchored, find = [], substring_dedup._shared_anchors
+    monkeypatch.setattr(substring_dedup, "_shared_anchors", lambda *given: anchored.append(given[0]) or find(*given))
+    long, short = f"\n {prose(1, 50)} ", prose(2, 49)
+    rows = [
+        *((doc_id, long) for doc_id in (None, 5, *range(5, 40))),
+        *((doc_id, short) for doc_id in range(40, 50)),
+        (50, f"first{long}last"),
+    ]
+    cut = rows_of(remove_repeated_passages(documents(spark, rows)))
+    assert_same_rows(anchored[0].select("doc_id"), [(5,), (5,), (40,), (50,)])
+    assert (6, "\n ", 50, 50, [{"start": 0, "stop": 50}]) in cut and (41, short, 49, 0, []) in cut
+    assert_same_rows(outcome(documents(spark, rows)), by_brute_force(rows, 50))
