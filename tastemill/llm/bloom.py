@@ -70,12 +70,12 @@ class BloomFilter:
     @classmethod
     def of_all(cls, frame: DataFrame, key_hash: Column) -> BloomFilter:
         """The hashes that occur in ``frame``."""
-        return cls._of(frame.select(key_hash), "seen")
+        return cls._of(frame.select(key_hash.alias("key_hash")), "seen")
 
     @classmethod
     def of_repeated(cls, frame: DataFrame, key_hash: Column) -> BloomFilter:
         """The hashes that occur in two or more rows of ``frame``."""
-        return cls._of(frame.select(key_hash), "twice")
+        return cls._of(frame.select(key_hash.alias("key_hash")), "twice")
 
     @classmethod
     def _of(cls, hashes: DataFrame, wanted: str) -> BloomFilter:

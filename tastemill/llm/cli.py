@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tastemill.llm import bpe, chat, collocations, mixing, periodic_runs, queries, token_counts
 from tastemill.llm.exact_dedup import drop_copies
 from tastemill.llm.language import LanguageProfiles
-from tastemill.llm.minhash import MinMaxHash, find_near_duplicates
+from tastemill.llm.minhash import MinMaxHash, drop_near_duplicates, find_near_duplicates
 from tastemill.llm.quality_model import QualityModel
 from tastemill.llm.quality_rules import Cascade
 from tastemill.llm.simhash import drop_near_copies
@@ -41,6 +41,11 @@ def dedup_passages(rows: DataFrame, output: str, window: int) -> None:
     remove_repeated_passages(rows, window).write.parquet(output)
 
 
+def dedup_shingles(rows: DataFrame, output: str, percent: int) -> None:
+    """Keep one document of each group of texts that share most of their five-word shingles."""
+    drop_near_duplicates(rows, MinMaxHash(percent=percent)).write.parquet(output)
+
+
 def mark_near_duplicates(rows: DataFrame, output: str, percent: int) -> None:
     """Name each document's component of texts that share most of their five-word shingles."""
     find_near_duplicates(rows, MinMaxHash(percent=percent)).write.parquet(output)
@@ -124,6 +129,7 @@ JOBS = (
     dedup_exact,
     dedup_near,
     dedup_passages,
+    dedup_shingles,
     mark_near_duplicates,
     collapse_runs,
     mine_collocations,

@@ -130,6 +130,23 @@ def find_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     one id and unlike texts do not, further columns are ignored, and an empty table gives no rows. Two texts must fit
     a task's memory some thirty times over.
     """
+    return _marked(docs, hashing)
+
+
+def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> DataFrame:
+    """The rows that :func:`find_near_duplicates` keeps, unchanged and with all their columns.
+
+    Only rows whose id may be that of a dropped one get past a Bloom filter to the join. The rest are not shuffled.
+    """
+    dropped = _marked(docs, hashing, "digest").where("NOT kept").selectExpr("struct(doc_id, digest) AS identity")
+    dropped = materialize(dropped.distinct(), "dropped")
+    suspects, others = BloomFilter.of_all(dropped, F.xxhash64("identity.doc_id")).split(docs, F.xxhash64("doc_id"))
+    rows = suspects.select(F.struct("*").alias("row"), F.struct("doc_id", _digest()).alias("identity"))
+    return others.union(lookup(rows, dropped, "identity", "anti").select("row.*"))
+
+
+def _marked(docs: DataFrame, hashing: MinMaxHash, *carry: str) -> DataFrame:
+    """The result of :func:`find_near_duplicates`, and the columns of the signatures that are named in ``carry``."""
     rows = materialize(_signed(docs, hashing), "signatures")
     nodes = rows.where("n_shingles > 0").groupBy("digest").agg(
         F.min("row_no").alias("node"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets")
@@ -139,9 +156,10 @@ def find_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     labels = _Linker(_texts_of(docs, nodes.join(seats, "node", "semi")), hashing).components(seats)
 
     labelled = lookup(rows.drop("buckets"), _with_labels(nodes.select("digest", "node"), labels), "digest")
-    members = materialize(labelled.selectExpr("doc_id", "n_shingles", "coalesce(label, row_no) AS label"), "members")
+    members = labelled.selectExpr("doc_id", "n_shingles", "coalesce(label, row_no) AS label", *carry)
+    members = materialize(members, "members")
     named = lookup(members, members.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label")
-    return named.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    return named.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", *carry)
 
 
 def _digest() -> Column:

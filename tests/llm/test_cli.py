@@ -93,6 +93,8 @@ def test_a_bad_option_is_refused_before_any_work(options, capsys):
 
 def test_near_duplicates_are_marked_and_collocations_listed(result_of):
     marked = result_of("mark-near-duplicates", "--percent", "90")
+    left = result_of("dedup-shingles", "--percent", "90")
+    assert_same_rows(left.select("doc_id"), marked.where("kept").select("doc_id"))
     assert_same_rows(marked.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 1), (4, 4)])
     listed = result_of("mine-collocations", "--max-words", "2", "--min-count", "1", "--top", "1")
     assert_same_rows(listed.where("lang = 'el'").select("phrase", "score"), [("αβγ δε", 2_000)])
