@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.bloom import BloomFilter
-from tastemill.llm.columns import content_hash, lowest_id_first, single_spaced, text_or_empty
+from tastemill.llm.columns import content_hash, lowest_id_first, row_identity, single_spaced, text_or_empty
 from tastemill.operators.joins import lookup
 from tastemill.sources.scratch import materialize
 
@@ -41,12 +41,17 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that :func:`mark_copies` keeps, unchanged and with all their columns.
 
-    Among rows with equal ids and texts, a hash of the whole row decides, so reruns agree.
+    Among rows with equal ids and texts, a hash of the whole row decides, so reruns agree. The flagged rows are found
+    again by a cheap hash of their id and raw text, so only they are normalised and digested a second time.
     """
-    suspects, unique = _split(docs.select(F.struct("*").alias("row"), "doc_id", _digest()))
-    ranked = suspects.withColumn("precedence", lowest_id_first(content_hash(F.col("row"))))
+    identity = F.xxhash64(row_identity())
+    flagged, _ = _split(materialize(docs.select(identity.alias("identity"), _digest()), "digests"))
+    wanted = BloomFilter.of_all(materialize(flagged.select("identity"), "flagged"), F.col("identity"))
+    suspects, unique = wanted.split(docs, identity)
+    rows = suspects.select(F.struct("*").alias("row"), "doc_id", _digest())
+    ranked = rows.withColumn("precedence", lowest_id_first(content_hash(F.col("row"))))
     firsts = ranked.groupBy("text_sha256").agg(F.min_by("row", "precedence").alias("row"))
-    return unique.select("row.*").union(firsts.select("row.*"))
+    return unique.union(firsts.select("row.*"))
 
 
 def _digest() -> Column:
