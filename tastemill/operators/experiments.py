@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.dates import utc_date
 from tastemill.functions.ratings import clip, mean_absolute_error
 from tastemill.operators.all_raters import score_from_all_raters
+from tastemill.operators.any_predictor import scale_of
 from tastemill.operators.baseline import SIMPLE_PREDICTIONS, BaselineModel
 from tastemill.operators.bins import Binning
 from tastemill.operators.evaluation import overall_error, score_held_out, summarize_errors
@@ -172,7 +173,7 @@ def compare_costs(
     """Per ``predictor``: its ``mae``, and the mean and spread of the seconds that a fit and evaluation take.
 
     Every run starts from the input tables. The predictors take turns, so that warm-up and a busy
-    cluster weigh on all of them alike.
+    cluster weigh on all of them alike. Each error is measured on its predictor's own rating scale.
     """
     if runs < 1:
         raise ValueError(f"runs must be at least 1, not {runs}")
@@ -180,7 +181,7 @@ def compare_costs(
     for _ in range(runs):
         for name, predictor in predictors.items():
             started = time.perf_counter()
-            n_rows, mae = overall_error(predictor(train, valid_ratings(test))).collect()[0]
+            n_rows, mae = overall_error(predictor(train, valid_ratings(test, scale_of(predictor)))).collect()[0]
             measurements.append((name, n_rows, mae, time.perf_counter() - started))
     timings = train.sparkSession.createDataFrame(
         measurements, "predictor STRING, n_rows BIGINT, mae DOUBLE, seconds DOUBLE"

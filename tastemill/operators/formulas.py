@@ -1,31 +1,26 @@
 """Predictors that are one expression over a user's figures and a movie's figures.
 
 Such a model needs no join per pair. For lists, the figures are joined to the users and to the movies before they are
-packed into tiles, so a tile is unpacked, scored and trimmed in one task. With a bound, most tiles are never made:
-
-1. Every user scores a short head of the catalogue: the most appealing movies, and the lowest ids, which win ties.
-2. A list is final once the bound shows that no movie left can enter it. The other users go on, by falling appeal,
-   through ever wider tiers, and skip each tile there that cannot reach their list.
+packed into tiles, so a tile is unpacked, scored and trimmed in one task. With a bound, most tiles are never made; see
+``tiers``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import MAX_RATING, MIN_RATING, NOISE, rank_key
-from tastemill.operators import any_predictor
-from tastemill.operators.any_predictor import Fitted, asker, best_picks, in_tiles
+from tastemill.functions.ratings import MAX_RATING, MIN_RATING, NOISE
+from tastemill.operators.any_predictor import Fitted
 from tastemill.operators.baseline import BaselineModel
 from tastemill.operators.factors import FactorModel
-from tastemill.operators.joins import lookup, union_all
+from tastemill.operators.joins import lookup
 from tastemill.operators.profiles import Profiles
-from tastemill.operators.ranking import number_rows
 from tastemill.operators.ratings import PAIR
+from tastemill.operators.tiers import TieredSearch
 from tastemill.sources.scratch import materialize
 
 # The movies in each half of the head, and how many times wider than the last each further tier is.
@@ -59,24 +54,8 @@ class Formula(Fitted):
         users = materialize(self._with_defaults(lookup(askers, self.users, "user_id")), "asker_figures")
         offers = self._with_defaults(lookup(movies, self.items, "item_id"))
         offers = materialize(offers.selectExpr("*", f"double({self.appeal}) AS movie_appeal"), "movie_figures")
-        longest, picks = askers.agg(F.max("quota")).first()[0] or 1, []
-        waiting = users.selectExpr("*", "bigint(NULL) AS last_key", "bigint(NULL) AS last_id")
-        for tier, n_columns, rest in _tiers(offers):
-            tiles = in_tiles(waiting, tier, n_columns, *_summaries()).where(self._can_enter())
-            scored = tiles.selectExpr(*users.columns, "inline(movies)").select(*PAIR, self._prediction())
-            picks = [best_picks(union_all([scored, *picks]), longest if picks else min(longest, 2 * HEAD_MOVIES))]
-
-            max_appeal, lowest_id = rest.agg(*_summaries()).first()
-            if lowest_id is None:
-                break
-            ends = picks[0].select(asker(), "rec_rank", rank_key("prediction"), "item_id")
-            ends = ends.toDF("asker", "quota", "last_key", "last_id")
-            listed = waiting.select(*users.columns, asker()).join(ends, ["asker", "quota"], "left")
-            hopes = listed.withColumns({"max_appeal": F.lit(max_appeal), "lowest_id": F.lit(lowest_id)})
-            waiting = materialize(hopes.where(self._can_enter()).select(*waiting.columns), "waiting")
-            if waiting.isEmpty():
-                break
-        return picks[0]
+        search = TieredSearch(lambda pairs: pairs.select(*PAIR, self._prediction()), F.expr(self.bound))
+        return search.best_movies(users, offers)
 
     def _with_defaults(self, figures: DataFrame) -> DataFrame:
         known = (name for name in self.defaults if name in figures.columns)
@@ -85,32 +64,6 @@ class Formula(Fitted):
     def _prediction(self) -> Column:
         return F.expr(self.score).cast("double").alias("prediction")
 
-    def _can_enter(self) -> Column:
-        """Whether a movie up to ``max_appeal`` and from ``lowest_id`` on might displace the last one of a list."""
-        lead = rank_key(F.expr(self.bound).cast("double")) - F.col("last_key")
-        return F.coalesce((lead > 0) | ((lead == 0) & F.expr("lowest_id < last_id")), F.lit(True))
-
-
-def _summaries() -> list[Column]:
-    return [F.max("movie_appeal").alias("max_appeal"), F.min("item_id").alias("lowest_id")]
-
-
-def _tiers(offers: DataFrame) -> Iterator[tuple[DataFrame, int, DataFrame]]:
-    """Each tier of the catalogue with the ``column`` of its movies, its number of columns, and the movies after it."""
-    halves = (offers.orderBy(*order, "item_id").limit(HEAD_MOVIES) for order in ([F.desc("movie_appeal")], []))
-    head = materialize(union_all(halves).dropDuplicates(["item_id"]), "head")
-    rest = offers.join(head.select("item_id"), "item_id", "anti")
-    yield head.withColumn("column", F.lit(0)), 1, rest
-
-    ranked = number_rows(rest, [F.desc("movie_appeal"), "item_id"], "column")
-    ranked = ranked.withColumn("column", F.expr(f"column div {any_predictor.TILE_MOVIES}"))
-    n_left, width = math.ceil(ranked.count() / any_predictor.TILE_MOVIES), 1
-    while n_left:
-        width = min(width, n_left)
-        yield ranked.where(f"column < {width}"), width, ranked.where(f"column >= {width}")
-        ranked = ranked.where(f"column >= {width}").withColumn("column", F.col("column") - width)
-        n_left, width = n_left - width, width * WIDENING
-
 
 def baseline_formula(train: DataFrame) -> Formula:
     """The baseline predictor. Its score rises with the movie's mean deviation, so it is its own bound."""

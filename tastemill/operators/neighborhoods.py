@@ -12,6 +12,7 @@ from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.any_predictor import Fitted
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.profiles import USER_COLUMNS, Profiles
+from tastemill.operators.rater_lists import RaterLists
 from tastemill.operators.recommend import Catalogue, answer_requests
 
 
@@ -30,6 +31,9 @@ class AllRaters(Fitted):
     def predict(self, pairs: DataFrame) -> DataFrame:
         return predict_from_all_raters(self.profiles, pairs, self.measure)
 
+    def best_movies(self, askers: DataFrame, movies: DataFrame) -> DataFrame:
+        return RaterLists(self.profiles, self.measure, movies).best_movies(askers)
+
     def parts(self) -> dict[str, Any]:
         return {**tables_of(self.profiles), "measure": self.measure}
 

@@ -37,6 +37,10 @@ REQUESTED_LISTS = answers(sql.weighted_scores("candidates", sql.neighbors(300)))
 
 SIMILAR_MOVIE_LISTS = answers(sql.item_knn_scores("candidates"))
 
+COSINE_LISTS = answers(sql.weighted_scores("candidates", sql.all_raters("cosine")))
+
+JACCARD_LISTS = answers(sql.weighted_scores("candidates", sql.all_raters("jaccard")))
+
 KNN_LISTS = sql.statement(lists(_BY_KNN, 3), **_STEPS)
 
 _ARCHIVED = f"SELECT * EXCLUDE (dataset) FROM ({sql.FILE_RATINGS})"
