@@ -5,6 +5,9 @@
    through ever wider tiers, and skip each tile there that cannot reach their list.
 3. Some models can also name all movies that might make a user's list. A user changes over to that *shortlist* as soon
    as it costs less than the next tier, and so never pays much more than the cheaper of the two ways.
+
+Many movies may share the very highest appeal. They get tiles of their own, so that a list which only they can tie is
+judged by their ids alone.
 """
 
 from __future__ import annotations
@@ -49,20 +52,23 @@ class TieredSearch:
         """
         longest, picks = users.agg(F.max("quota")).first()[0] or 1, []
         waiting = users.selectExpr("*", "bigint(NULL) AS last_key", "bigint(NULL) AS last_id")
-        for tier, n_columns, rest in _tiers(offers):
+        is_peak = F.col("movie_appeal") == F.lit(offers.agg(F.max("movie_appeal")).first()[0])
+        for tier, n_columns, rest in _tiers(offers, is_peak):
             pairs = self._candidates(waiting, tier, n_columns, picks)
             scored = union_all([self.score(pairs).select(*PAIR, "prediction"), *picks])
             picks = [best_picks(scored, longest if picks or self.shortlist else min(longest, 2 * HEAD_MOVIES))]
 
-            max_appeal, lowest_id = rest.agg(*_summaries()).first()
-            if lowest_id is None:
+            outlooks = rest.groupBy(is_peak.alias("is_peak")).agg(*_summaries()).collect()
+            if not outlooks:
                 break
             ends = picks[0].select(asker(), "rec_rank", rank_key("prediction"), "item_id")
             ends = ends.toDF("asker", "quota", "last_key", "last_id")
             staying = waiting.where(~self._changes_over(n_columns)).select(*users.columns, asker())
-            listed = staying.join(ends, ["asker", "quota"], "left")
-            hopes = listed.withColumns({"max_appeal": F.lit(max_appeal), "lowest_id": F.lit(lowest_id)})
-            waiting = materialize(hopes.where(self._can_enter()).select(*waiting.columns), "waiting")
+            listed = staying.join(ends, ["asker", "quota"], "left").withColumn("list_is_open", F.lit(False))
+            for _, max_appeal, lowest_id in outlooks:
+                listed = listed.withColumns({"max_appeal": F.lit(max_appeal), "lowest_id": F.lit(lowest_id)})
+                listed = listed.withColumn("list_is_open", F.col("list_is_open") | self._can_enter())
+            waiting = materialize(listed.where("list_is_open").select(*waiting.columns), "waiting")
             if waiting.isEmpty():
                 break
         return picks[0]
@@ -91,7 +97,7 @@ def _summaries() -> list[Column]:
     return [F.max("movie_appeal").alias("max_appeal"), F.min("item_id").alias("lowest_id")]
 
 
-def _tiers(offers: DataFrame) -> Iterator[tuple[DataFrame, int, DataFrame]]:
+def _tiers(offers: DataFrame, is_peak: Column) -> Iterator[tuple[DataFrame, int, DataFrame]]:
     """Each tier of the catalogue with the ``column`` of its movies, its number of columns, and the movies after it."""
     halves = (offers.orderBy(*order, "item_id").limit(HEAD_MOVIES) for order in ([F.desc("movie_appeal")], []))
     head = materialize(union_all(halves).dropDuplicates(["item_id"]), "head")
@@ -99,8 +105,10 @@ def _tiers(offers: DataFrame) -> Iterator[tuple[DataFrame, int, DataFrame]]:
     yield head.withColumn("column", F.lit(0)), 1, rest
 
     ranked = number_rows(rest, [F.desc("movie_appeal"), "item_id"], "column")
+    gap = -ranked.where(is_peak).count() % any_predictor.TILE_MOVIES
+    ranked = ranked.withColumn("column", F.col("column") + F.when(is_peak, 0).otherwise(gap))
     ranked = ranked.withColumn("column", F.expr(f"column div {any_predictor.TILE_MOVIES}"))
-    n_left, width = math.ceil(ranked.count() / any_predictor.TILE_MOVIES), 1
+    n_left, width = math.ceil((ranked.count() + gap) / any_predictor.TILE_MOVIES), 1
     while n_left:
         width = min(width, n_left)
         yield ranked.where(f"column < {width}"), width, ranked.where(f"column >= {width}")
