@@ -34,19 +34,24 @@ class Ballot:
     def __init__(self, tile: Tile, factors: tuple[np.ndarray, np.ndarray], stances: np.ndarray, score: Callable):
         self._tile, (self._left, self._right), self._score = tile, factors, score
         self._chart_of = tile.first_partner * len(stances) + np.unique(stances, return_inverse=True)[1]
-        self._first_reader, self._chart = {}, lru_cache(CACHED_CHARTS)(self._sorted_list)
 
     def best(self, quotas: np.ndarray, with_unvoted: bool) -> Iterator[Columns]:
         """Per row, its best columns by ``score(row, col, pull, weight)``, among those voted on or among all."""
         tile, reach = self._tile, DEEPENING * quotas
+        # As an attribute, the cache would form a cycle and keep the tile in memory while the next ones pass.
+        first_reader, chart = {}, lru_cache(CACHED_CHARTS)(self._sorted_list)
         while (pending := reach > 0).any():
             charted = self._worth_charting(reach[tile.row_of])
-            for slab in tile.slabs(only=pending[tile.row_of] & ~charted):
+            n_lists = np.bincount(tile.row_of[charted], minlength=len(reach)) + with_unvoted
+            for slab in tile.slabs(pending[tile.row_of] & ~charted, np.clip(reach * n_lists, 0, len(tile.col_ids))):
                 if pending[slab.rows].any():
                     entries = slab.entries[charted[slab.entries]]
-                    charts = self._chart_of[entries]
-                    readers = [entries[charts == chart] for chart in np.unique(charts)]
-                    lists, unproven = self._count(slab, readers, reach[slab.rows], quotas[slab.rows], with_unvoted)
+                    names = self._chart_of[entries]
+                    readers = [entries[names == name] for name in np.unique(names)]
+                    charts = [chart(first_reader.setdefault(self._chart_of[each[0]], each[0])) for each in readers]
+                    lists, unproven = self._count(
+                        slab, readers, charts, reach[slab.rows], quotas[slab.rows], with_unvoted
+                    )
                     reach[slab.rows] *= DEEPENING * unproven
                     yield lists
 
@@ -69,11 +74,16 @@ class Ballot:
         return partners[order], rank_of
 
     def _count(
-        self, slab: Slab, readers: list[np.ndarray], reach: np.ndarray, quota: np.ndarray, with_unvoted: bool
+        self,
+        slab: Slab,
+        readers: list[np.ndarray],
+        charts: list[tuple[np.ndarray, np.ndarray]],
+        reach: np.ndarray,
+        quota: np.ndarray,
+        with_unvoted: bool,
     ) -> tuple[Columns, np.ndarray]:
         """The lists that are proven once each chart's ``readers`` have read it to ``reach``, and the other rows."""
         tile, first, n_cols = self._tile, slab.rows.start, len(self._tile.col_ids)
-        charts = [self._chart(self._first_reader.setdefault(self._chart_of[each[0]], each[0])) for each in readers]
         row_lists, clout = [tile.row_of[entries] - first for entries in readers], np.zeros(len(quota))
         depth = np.clip(reach, 0, n_cols * with_unvoted)
         slab.add_cells(np.repeat(np.arange(len(quota)), depth), ranges(0, depth))

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -17,8 +18,8 @@ from tastemill.functions.ratings import RANK_UNITS
 
 # A slab is a run of rows with about this many products, few enough for the processor's cache.
 SLAB_PRODUCTS = 1 << 16
-# Cells in the scratch table through which the products of a slab find their sums.
-SLAB_CELLS = 1 << 22
+# The most rows times columns of a slab, so that a cell's address and a term's number sort as one integer.
+SLAB_CELLS = 1 << 31
 
 Columns = dict[str, np.ndarray | pa.Array]
 
@@ -40,59 +41,98 @@ def _factorize(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places[encoded.indices.to_numpy()]
 
 
-def _flatten(table: pa.Table, prefix: str) -> dict[str, np.ndarray]:
+def _flatten(table: pa.Table, prefix: str) -> pa.Table:
     """One side's entries. A row whose entries all have the same key may state it just once."""
     names = [name for name in table.column_names if name.startswith(prefix)]
     entries = {name.removeprefix(prefix): pc.list_flatten(table[name]) for name in names}
     for name in {"key", "key_kind"}.intersection(table.column_names):
         entries[name] = table[name].take(pc.list_parent_indices(table[f"{prefix}id"]))
-    return {name: values if name == "carried" else values.to_numpy() for name, values in entries.items()}
+    return pa.table(entries)
 
 
-def _key_codes(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> list[np.ndarray]:
-    """For either side, small numbers that are equal where the keys are, and ordered like them."""
-    codes = _factorize(np.concatenate((left["key"], right["key"])))[1]
-    if "key_kind" in left:
-        codes = 2 * codes + np.concatenate((left["key_kind"], right["key_kind"]))
-    return np.split(codes, [len(left["key"])])
+def _in_order(entries: pa.Table, order: np.ndarray) -> dict[str, np.ndarray]:
+    columns = zip(entries.column_names, entries.columns)
+    return {name: (values if name == "carried" else values.to_numpy()).take(order) for name, values in columns}
 
 
-def _stable_order(codes: np.ndarray) -> np.ndarray:
+def stable_order(codes: np.ndarray) -> np.ndarray:
     """A stable argsort of small numbers, by way of NumPy's much faster plain sort."""
     return np.sort((codes << 32) | np.arange(len(codes))) & 0xFFFFFFFF
 
 
+class Block:
+    """The left side of one or more tiles: ``entries`` sorted by row and key, and the ``roster`` sorted by row.
+
+    ``key_codes`` are small numbers that are equal where the keys are, and ordered like them.
+    """
+
+    def __init__(self, entries: pa.Table, roster: pa.Table):
+        keys, places = _factorize(entries["key"].to_numpy())
+        self._keys, self._has_kinds = pd.Index(keys), "key_kind" in entries.column_names
+        self.n_codes, codes = len(keys) * (1 + self._has_kinds), self._codes(entries, places)
+
+        self.row_ids, row_of = _factorize(np.concatenate((entries["id"].to_numpy(), roster["id"].to_numpy())))
+        roster = roster.take(pc.index_in(self.row_ids, roster["id"]))
+        self.roster = dict(zip(roster.column_names, roster.columns))
+
+        # Summing in key order gives a cell the same value, to the last bit, in whichever tile it lies.
+        order = stable_order(codes)
+        order = order[stable_order(row_of[order])]
+        self.entries, self.row_of, self.key_codes = _in_order(entries, order), row_of[order], codes[order]
+        self.row_starts = np.searchsorted(self.row_of, np.arange(len(self.row_ids) + 1))
+
+    def _codes(self, entries: pa.Table, places: np.ndarray) -> np.ndarray:
+        return 2 * places + entries["key_kind"].to_numpy() if self._has_kinds else places
+
+    def wanted(self, right: pa.Table) -> pa.Table:
+        """The entries of the right matrix whose key the block holds, with its ``key_code`` in place of the key."""
+        codes = self._codes(right, self._keys.get_indexer(right["key"].to_numpy()))
+        figures = right.select([name for name in right.column_names if name not in ("key", "key_kind")])
+        return figures.append_column("key_code", pa.array(codes)).filter(codes >= 0)
+
+    @cached_property
+    def carried(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The keys that the roster carries, and its weights under rising codes of row and key, before an end mark."""
+        lists = self.roster["carried"].combine_chunks()
+        key, weights = map(np.asarray, lists.flatten().flatten())
+        keys, slots = _factorize(key)
+        codes = lists.value_parent_indices().to_numpy() * (len(keys) + 1) + slots
+        return pa.array(keys), np.append(codes, -1), np.append(weights, 0.0)
+
+    @cached_property
+    def listed(self) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
+        """The roster's neighbours, rising codes of row and neighbour before an end mark, and their ranks and sims."""
+        lengths = pc.list_value_length(self.roster["neighbor_ids"]).fill_null(0).to_numpy().astype(np.int64)
+        ids, codes = _factorize(pc.list_flatten(self.roster["neighbor_ids"]).to_numpy())
+        codes += np.repeat(np.arange(len(lengths)) * (len(ids) + 1), lengths)
+        order, sims = np.argsort(codes), pc.list_flatten(self.roster["sims"]).to_numpy()
+        return pd.Index(ids), np.append(codes[order], -2), ranges(1, lengths).astype(np.int32)[order], sims[order]
+
+
 class Tile:
-    """The entries that one task multiplies. ``left`` is sorted by row and key, ``right`` by key.
+    """The entries that a task multiplies at once. ``left`` is sorted by row and key, ``right`` by key.
 
     ``roster`` holds the caller's record for each row, in the order of ``row_ids``.
     """
 
     def __init__(self, table: pa.Table):
         self.scope, self.shard, self.n_shards = (table[name][0].as_py() for name in ("scope", "shard", "n_shards"))
-        left, right = _flatten(table, "left_"), _flatten(table, "right_")
-        left_keys, right_keys = _key_codes(left, right)
+        names = [name for name in table.column_names if name.startswith("roster_")]
+        roster = pa.table({name.removeprefix("roster_"): table[name] for name in names})
+        block = Block(_flatten(table, "left_"), roster.filter(pc.is_valid(roster["id"])))
+        self._pair_up(block, block.wanted(_flatten(table, "right_")))
 
-        order = _stable_order(right_keys)
-        self.right = {name: values.take(order) for name, values in right.items()}
-        self.col_ids, self.col_of = _factorize(self.right["id"])
-        self._right_keys = right_keys[order]
+    def _pair_up(self, block: Block, right: pa.Table) -> None:
+        self.block, self.left, self.roster = block, block.entries, block.roster
+        self.row_ids, self.row_of, self.row_starts = block.row_ids, block.row_of, block.row_starts
 
-        roster = table.select([name for name in table.column_names if name.startswith("roster_")])
-        roster = roster.filter(pc.is_valid(roster["roster_id"]))
-        self.row_ids, row_of = _factorize(np.concatenate((left["id"], roster["roster_id"].to_numpy())))
-        roster = roster.take(pc.index_in(self.row_ids, roster["roster_id"]))
-        self.roster = {name.removeprefix("roster_"): roster[name] for name in roster.column_names}
-
-        # Summing in key order gives a cell the same value, to the last bit, in whichever tile it lies.
-        order = _stable_order(left_keys)
-        order = order[_stable_order(row_of[order])]
-        self.left, self.row_of = {name: values[order] for name, values in left.items()}, row_of[order]
-        self.row_starts = np.searchsorted(self.row_of, np.arange(len(self.row_ids) + 1))
+        self.right = _in_order(right, stable_order(right["key_code"].to_numpy()))
+        self._right_keys = self.right.pop("key_code")
+        self.col_ids, self.col_of = _factorize(self.right["id"])
 
-        lengths = np.bincount(right_keys, minlength=left_keys.max(initial=0) + 1)
-        self.n_partners = lengths[left_keys[order]]
-        self.first_partner = (np.cumsum(lengths) - lengths)[left_keys[order]]
+        lengths = np.bincount(self._right_keys, minlength=block.n_codes)
+        self.n_partners = lengths[block.key_codes]
+        self.first_partner = (np.cumsum(lengths) - lengths)[block.key_codes]
 
     def add_columns(self, ids: np.ndarray) -> None:
         """Give columns without any entry a place among the tile's columns."""
@@ -112,41 +152,39 @@ class Tile:
         """Dot product and number of common keys in what the vectors of these pairs of entries carry along."""
         if "carried" not in self.right:
             return 0, 0
-        theirs, (keys, codes, weights) = self.right["carried"].take(right).combine_chunks(), self._carried_by_rows
+        theirs, (keys, codes, weights) = self.right["carried"].take(right).combine_chunks(), self.block.carried
         pair, (key, weight) = theirs.value_parent_indices().to_numpy(), map(np.asarray, theirs.flatten().flatten())
         wanted = self.row_of[left[pair]] * (len(keys) + 1) + pc.index_in(key, keys).fill_null(len(keys)).to_numpy()
         found = np.searchsorted(codes[:-1], wanted)
         shared = codes[found] == wanted
         return np.bincount(pair, shared * weight * weights[found], len(left)), np.bincount(pair, shared, len(left))
 
-    @cached_property
-    def _carried_by_rows(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The keys that the roster carries, and its weights under rising codes of row and key, before an end mark."""
-        lists = self.roster["carried"].combine_chunks()
-        key, weights = map(np.asarray, lists.flatten().flatten())
-        keys, slots = _factorize(key)
-        codes = lists.value_parent_indices().to_numpy() * (len(keys) + 1) + slots
-        return pa.array(keys), np.append(codes, -1), np.append(weights, 0.0)
-
     def partners(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each of the given left entries beside each right entry of the same key."""
         counts = self.n_partners[entries]
         return np.repeat(entries, counts), ranges(self.first_partner[entries], counts)
 
-    def slabs(self, only: np.ndarray | None = None) -> Iterator[Slab]:
-        """The product, a run of rows at a time. ``only`` marks the left entries that take part."""
-        n_cols = max(len(self.col_ids), 1)
-        max_rows = max(SLAB_CELLS // n_cols, 1)
-        scratch = np.zeros(max_rows * n_cols, np.int32)
+    def runs(self, only: np.ndarray | None = None, added: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+        """The first and the stop row of each slab."""
+        max_rows = max(SLAB_CELLS // max(len(self.col_ids), 1), 1)
         n_products = self.n_partners if only is None else self.n_partners * only
-        products_before = np.concatenate(([0], np.cumsum(n_products)))[self.row_starts]
+        load_before = np.concatenate(([0], np.cumsum(n_products)))[self.row_starts]
+        if added is not None:
+            load_before[1:] += np.cumsum(added)
         first = 0
         while first < len(self.row_ids):
-            stop = np.searchsorted(products_before, products_before[first] + SLAB_PRODUCTS, "right") - 1
+            stop = np.searchsorted(load_before, load_before[first] + SLAB_PRODUCTS, "right") - 1
             stop = min(max(stop, first + 1), first + max_rows)
-            yield Slab(self, first, stop, only, scratch)
+            yield first, stop
             first = stop
 
+    def slabs(self, only: np.ndarray | None = None, added: np.ndarray | None = None) -> Iterator[Slab]:
+        """The product, a run of rows at a time.
+
+        ``only`` marks the left entries that take part, and ``added`` bounds the cells that the caller adds per row.
+        """
+        return (Slab(self, first, stop, only) for first, stop in self.runs(only, added))
+
 
 class Slab:
     """The cells of the product in which a run of rows has at least one term.
@@ -155,22 +193,22 @@ class Slab:
     ``row`` and ``col`` give its place, and ``any_left`` and ``any_right`` the entries of one of its terms.
     """
 
-    def __init__(self, tile: Tile, first: int, stop: int, only: np.ndarray | None, scratch: np.ndarray):
+    def __init__(self, tile: Tile, first: int, stop: int, only: np.ndarray | None):
         self.rows, self.row_ids = slice(first, stop), tile.row_ids[first:stop]
         self.entries = np.arange(tile.row_starts[first], tile.row_starts[stop])
         self.left, self.right = tile.partners(self.entries if only is None else self.entries[only[self.entries]])
-        self._scratch, self._n_cols = scratch, max(len(tile.col_ids), 1)
+        self._n_cols = max(len(tile.col_ids), 1)
 
-        # Every term writes its number into its cell; the one that stays there speaks for the cell.
+        # Sorting brings a cell's terms together, at a cost that the tile's width doesn't raise. The first one speaks.
         addresses = (tile.row_of[self.left] - first) * self._n_cols + tile.col_of[self.right]
-        numbers = np.arange(len(addresses), dtype=np.int32)
-        scratch[addresses] = numbers
-        speakers = np.flatnonzero(scratch[addresses] == numbers)
-        self._addresses = addresses[speakers]
-        scratch[self._addresses] = numbers[: len(speakers)]
-        self.cell_of = scratch[addresses].astype(np.intp)
+        order = stable_order(addresses)
+        is_first = np.diff(addresses[order], prepend=-1) != 0
+        speakers, self.cell_of = order[np.flatnonzero(is_first)], np.empty_like(order)
+        self.cell_of[order] = np.cumsum(is_first) - 1
+        self._addresses, self._cells = addresses[speakers], np.arange(len(speakers))
         self.any_left, self.any_right = self.left[speakers], self.right[speakers]
-        self.row, self.col = tile.row_of[self.any_left] - first, tile.col_of[self.any_right]
+        self.row = tile.row_of[self.any_left] - first
+        self.col = self._addresses - self.row * self._n_cols
 
     def total(self, terms: np.ndarray | None = None) -> np.ndarray:
         """Per cell, the sum of its terms' values, or else their number."""
@@ -179,16 +217,18 @@ class Slab:
     def add_cells(self, row: np.ndarray, col: np.ndarray) -> None:
         """Add those of some distinct cells that are missing. They have no term, ``any_left`` or ``any_right``."""
         row, col = np.stack((row, col))[:, self.find(row, col) < 0]
-        addresses = row * self._n_cols + col
-        self._scratch[addresses] = np.arange(len(row)) + len(self.row)
-        self._addresses = np.concatenate((self._addresses, addresses))
+        addresses = np.concatenate((self._addresses, row * self._n_cols + col))
+        cells, order = np.append(self._cells, np.arange(len(row)) + len(self.row)), np.argsort(addresses, kind="stable")
+        self._addresses, self._cells = addresses[order], cells[order]
         self.row, self.col = np.concatenate((self.row, row)), np.concatenate((self.col, col))
 
     def find(self, row: np.ndarray, col: np.ndarray) -> np.ndarray:
         """The cell at each row and column, or -1 where there is none."""
         addresses = row * self._n_cols + col
-        cells = np.minimum(self._scratch[addresses], len(self._addresses))
-        return np.where(np.append(self._addresses, -1)[cells] == addresses, cells, -1)
+        if not len(self._cells):
+            return np.full(len(addresses), -1)
+        places = self._addresses[:-1].searchsorted(addresses)
+        return np.where(self._addresses[places] == addresses, self._cells[places], -1)
 
     def leading(self, row: np.ndarray, quota: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Where each row's first ``quota`` candidates stand once sorted by row, and how many they are."""

@@ -5,30 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tastemill.kernels.product import Columns, Slab, Tile, rank_key
 
 
 def neighbor_votes(tile: Tile) -> Iterator[Columns]:
     """Per asked user and movie, each rater who is in the user's neighbour list on the roster."""
-    lengths = pc.list_value_length(tile.roster["neighbor_ids"]).fill_null(0).to_numpy().astype(np.int64)
-    starts = np.concatenate(([0], np.cumsum(lengths)))
-    owner, sims = np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(tile.roster["sims"]).to_numpy()
-    col = pc.index_in(pc.list_flatten(tile.roster["neighbor_ids"]), pa.array(tile.col_ids)).fill_null(-1).to_numpy()
-    for slab in tile.slabs():
-        listed = np.arange(starts[slab.rows.start], starts[slab.rows.stop])
-        listed = listed[col[listed] >= 0]
-        listing_of_cell = np.full(len(slab.row) + 1, -1)
-        listing_of_cell[slab.find(owner[listed] - slab.rows.start, col[listed])] = listed
-        terms = np.flatnonzero(listing_of_cell[slab.cell_of] >= 0)
-        listing, question, opinion = listing_of_cell[slab.cell_of[terms]], slab.left[terms], slab.right[terms]
+    neighbors, codes, ranks, sims = tile.block.listed
+    slot_of = neighbors.get_indexer(tile.col_ids)[tile.col_of]
+    for first, stop in tile.runs():
+        question, opinion = tile.partners(np.arange(tile.row_starts[first], tile.row_starts[stop]))
+        wanted = tile.row_of[question] * (len(neighbors) + 1) + slot_of[opinion]
+        low, high = codes[:-1].searchsorted(np.multiply((first, stop), len(neighbors) + 1))
+        found = low + codes[low:high].searchsorted(wanted)
+        terms = np.flatnonzero(codes[found] == wanted)
+        listing, question, opinion = found[terms], question[terms], opinion[terms]
         yield {
             "user_id": tile.left["id"][question],
             "item_id": tile.left["key"][question],
             "other_id": tile.right["id"][opinion],
-            "neighbor_rank": listing - starts[owner[listing]] + 1,
+            "neighbor_rank": ranks[listing],
             "sim": sims[listing],
             "rating": tile.right["rating"][opinion],
             "dev": tile.right["dev"][opinion],

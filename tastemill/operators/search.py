@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import clip, jaccard_index
 from tastemill.kernels import matches
+from tastemill.kernels.sweep import Best, Fold
 from tastemill.operators.crowds import CrowdedIndex, crowded_keys, thin_copies
 from tastemill.operators.joins import fits_broadcast, lookup, materialize_if_large, union_all
 from tastemill.operators.rules import Rule
@@ -96,7 +97,7 @@ class Comparison:
         sliced = ("id", "key", "weight", "size", f"{scope} * {n_slices} + pmod(hash(key), {n_slices}) AS scope")
         queries = self.queries.where(f"size > {self.block_limit}")
         tiles = cut_into_tiles(
-            queries.selectExpr(*sliced), self.index.selectExpr(*sliced), n_scopes=self.n_scopes * n_slices
+            queries.selectExpr(*sliced), self.index.selectExpr(*sliced), n_scopes=self.n_scopes * n_slices, fold=Fold()
         )
         parts = tiles.apply(partial(matches.overlaps, ascending_only=ascending_only), OVERLAP_SCHEMA)
         pairs = parts.groupBy(F.expr(f"int(scope DIV {n_slices}) AS scope"), "id", "other_id", "size", "other_size")
@@ -130,7 +131,8 @@ def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     asked = rows.selectExpr("row AS id", "id AS owner", "explode(array(id, other_id)) AS key").distinct()
     asked = materialize_if_large(asked, "pairs")
     needed = lookup(vectors, asked.selectExpr("key AS id").distinct(), "id", "semi")
-    tiles = cut_into_tiles(asked, materialize_if_large(needed.selectExpr("key AS id", "id AS key", "weight"), "needed"))
+    needed = materialize_if_large(needed.selectExpr("key AS id", "id AS key", "weight"), "needed")
+    tiles = cut_into_tiles(asked, needed)
     parts = tiles.apply(matches.pair_overlaps, PAIR_OVERLAP_SCHEMA).where("n_common > 0 AND id != other_id")
     if tiles.max_shards == 1:
         return parts
@@ -189,8 +191,9 @@ class _Search:
         """Compare each query with every vector that the index lists under one of its keys."""
         unused = "size" if self.rule.measure == "cosine" else "weight"
         n_scopes, n_entries = self.comparison.n_scopes, self.comparison.extent.n_entries
+        fold = Best(self.k, exact=self.rule.measure == "jaccard")
         tiles = cut_into_tiles(
-            queries.drop(unused), index.drop(unused), roster=roster, at_most=n_entries, n_scopes=n_scopes
+            queries.drop(unused), index.drop(unused), roster=roster, at_most=n_entries, n_scopes=n_scopes, fold=fold
         )
         schema = LIST_SCHEMA + (", n_commons ARRAY<BIGINT>" if self.rule.min_common > 1 else "")
         lists = tiles.apply(partial(matches.nearest, k=self.k, **vars(self.rule)), schema)

@@ -6,6 +6,9 @@ each key that it holds, once. Where that is more than a task should hold, the bl
 hashed by column into *shards*. A block and a shard make a *tile*. A tile has every term of the cells
 in it, so its kernel can finish them and return only the best few per row.
 
+Where many blocks hold the same keys, those lists are many copies of the right matrix, all on disk at once. Then
+the product is *swept* instead: either matrix is shuffled once, and a task holds one block and reads shard after shard.
+
 Both matrices have the columns ``id`` and ``key``, and may have two more that entries must agree in:
 the flag ``key_kind`` tells unrelated keys of equal value apart, and each ``scope``, numbered from 0
 and of about equal size, is a product of its own. Further columns travel along. None may hold a null.
@@ -15,10 +18,11 @@ Right entries may have a list ``carried`` (see ``operators.crowds``), whose leng
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,12 +30,13 @@ from pyspark.sql.types import StructType
 from tastemill import kernels
 from tastemill.functions.ratings import rank_key
 from tastemill.kernels.product import Columns, Tile
+from tastemill.kernels.sweep import LEFT, ROSTER, Fold, pack_parcels, sweep
 from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.ranking import top_per_group
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES, core_count, shuffle_partitions
 from tastemill.sources.scratch import materialize
 
-# The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
+# The kernels travel with their tasks, so executors need NumPy, pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
 
 # To use idle cores, blocks are made smaller than they must be: down to this size, up to this number.
@@ -41,6 +46,13 @@ MAX_SMALL_BLOCKS = 64
 TASKS_PER_PARTITION = 4
 # The most partial lists of one row that are merged in a single step.
 MERGE_FAN_IN = 256
+# The most shards that pass one task of a sweep, and the most scopes, each of which adds a branch to its plan.
+SWEPT_SHARDS = 48
+SWEPT_SCOPES = 64
+# Shuffling and sorting a copy of an entry costs about as much as reading this many entries that are shuffled already.
+READS_PER_COPY = 16
+# The shuffles that either matrix goes through before the copies of its lists are made.
+PACKING_SHUFFLES = 3
 
 LIST_SCHEMA = "id BIGINT, other_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
@@ -70,6 +82,23 @@ class Tiles:
         return rows if self.max_shards == 1 else keep_best(rows, n, self.max_shards)
 
 
+@dataclass(frozen=True)
+class Sweeps(Tiles):
+    """Tiles that a task takes one after another and folds. ``max_shards`` counts the tasks that a row is part of."""
+
+    fold: Fold
+    schemas: list[pa.Schema]
+
+    def apply(self, kernel: Kernel, schema: str) -> DataFrame:
+        arrow_schema, fold, schemas = to_arrow_schema(StructType.fromDDL(schema)), self.fold, self.schemas
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in sweep(batches, schemas, kernel, fold):
+                yield pa.record_batch(columns).cast(arrow_schema)
+
+        return self.rows.mapInArrow(run, schema)
+
+
 def unpack_lists(lists: DataFrame) -> DataFrame:
     """Parallel lists, such as ``other_ids`` and ``scores``, as rows ``id, place, other_id, score``."""
     plurals = [name for name in lists.columns if name not in ("id", "other_ids")]
@@ -105,6 +134,7 @@ def cut_into_tiles(
     at_most: int | None = None,
     n_scopes: int = 1,
     shard_by: str = "xxhash64(id)",
+    fold: Fold | None = None,
 ) -> Tiles:
     """Lay out the product of ``left`` and ``right`` over their keys.
 
@@ -112,11 +142,17 @@ def cut_into_tiles(
     every shard of that row's block, even where the row has no term. If the records hold lists,
     ``roster_entries`` bounds their total length. A small ``at_most``, a known bound for the entries of
     either matrix, spares counting them. A column's shard is ``shard_by`` modulo the number of shards.
+    With a ``fold`` for the results of a row's shards, the product is swept where that moves less data.
     """
     spark = left.sparkSession
     one_shard = SHARD_ENTRIES.of(spark) * n_scopes
     is_bounded = at_most is not None and at_most <= one_shard and "carried" not in right.columns
-    n_left, n_right = (at_most, at_most) if is_bounded else _count_entries(left, right)
+    left, right = _standardized(left), _standardized(right)
+    may_sweep = fold is not None and fold.per_row <= SHARD_ENTRIES.of(spark) and n_scopes <= SWEPT_SCOPES
+    if may_sweep and n_scopes > 1 and not is_bounded:
+        left, right = materialize(left, "scopes"), materialize(right, "scopes")
+    census = [Row(n_left=at_most, n_right=at_most)] if is_bounded else _census(left, right, roster)
+    n_left, n_right = sum(scope.n_left for scope in census), sum(scope.n_right for scope in census)
     is_small = n_right <= one_shard and n_left <= 2 * one_shard
     n_blocks = max(
         min(core_count(spark), n_left // MIN_BLOCK_ENTRIES, MAX_SMALL_BLOCKS),
@@ -125,7 +161,13 @@ def cut_into_tiles(
     )
     per_scope = math.ceil(n_blocks / n_scopes)
 
-    left, right = _standardized(left), _standardized(right)
+    if may_sweep and not is_small:
+        grids = {scope.scope: _Grid.of(spark, scope, n_scopes, fold, roster_entries) for scope in census}
+        reading = sum(grids[scope.scope].n_blocks * scope.n_right for scope in census) / READS_PER_COPY
+        packing = PACKING_SHUFFLES * (n_left + n_right)
+        if reading <= packing or reading <= packing + _n_copies(left, right, per_scope):
+            return _swept(left, right, roster, grids, shard_by, fold)
+
     block = F.expr(f"scope * {per_scope} + pmod(hash(bigint(id)), {per_scope}) AS block")
     left = left.select("*", block)
     roster = left.select("id").limit(0) if roster is None else roster
@@ -141,9 +183,25 @@ def _load(right: DataFrame) -> str:
     return "1 + size(carried) AS n_right" if "carried" in right.columns else "1 AS n_right"
 
 
-def _count_entries(left: DataFrame, right: DataFrame) -> tuple[int, int]:
-    sides = union_all([left.selectExpr("1 AS n_left"), right.selectExpr(_load(right))])
-    return sides.selectExpr("coalesce(sum(n_left), 0)", "coalesce(sum(n_right), 0)").collect()[0]
+def _census(left: DataFrame, right: DataFrame, roster: DataFrame | None) -> list[Row]:
+    """Per ``scope``, its entries ``n_left`` and ``n_right``, and an estimate ``n_rows`` of the left matrix's rows."""
+    sides = [left.selectExpr("scope", "id", "1 AS n_left"), right.selectExpr("scope", _load(right))]
+    if roster is not None:
+        sides.append(_scoped(roster).select("scope", "id"))
+    figures = ("sum(n_left) AS n_left", "sum(n_right) AS n_right", "approx_count_distinct(id) AS n_rows")
+    return union_all(sides).groupBy("scope").agg(*map(F.expr, figures)).fillna(0).collect()
+
+
+def _keys(matrix: DataFrame) -> list[str]:
+    return [name for name in ("scope", "key_kind", "key") if name in matrix.columns]
+
+
+def _n_copies(left: DataFrame, right: DataFrame, n_blocks: int) -> float:
+    """A bound for the right entries that are shuffled if each of so many blocks gets the lists of its keys."""
+    keys = _keys(left)
+    sides = union_all([left.selectExpr(*keys, "1 AS n_left"), right.selectExpr(*keys, _load(right))])
+    copies = sides.groupBy(*keys).agg(F.expr(f"least(count(n_left), {n_blocks}) * double(sum(n_right)) AS n_copies"))
+    return copies.agg(F.sum("n_copies")).first()[0] or 0.0
 
 
 def _scoped(frame: DataFrame) -> DataFrame:
@@ -172,10 +230,69 @@ def _unsharded(left: DataFrame, right: DataFrame, roster: DataFrame, n_scopes: i
     return Tiles(rows.selectExpr("*", "0 AS shard", "1 AS n_shards").repartitionById(n_scopes * per_scope, "block"), 1)
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """How a scope is cut for a sweep. A *band* is the shards that pass one task."""
+
+    n_blocks: int
+    n_shards: int
+    n_bands: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, scope: Row, n_scopes: int, fold: Fold, roster_entries: int) -> Self:
+        """A block and a shard each get half of a task's entries. A value beside them counts as half an entry."""
+        half, n_cores = max(SHARD_ENTRIES.of(spark) // 2, 1), math.ceil(core_count(spark) / n_scopes)
+        n_values = roster_entries / n_scopes + scope.n_rows * fold.per_row + scope.n_left * fold.per_entry
+        wave = max(min(n_cores, scope.n_left // MIN_BLOCK_ENTRIES, READS_PER_COPY), 1)
+        n_blocks = math.ceil((scope.n_left + n_values / 2) / half / wave) * wave
+        n_blocks, n_shards = max(min(n_blocks, scope.n_rows), 1), scope.n_right // half + 1
+        return cls(n_blocks, n_shards, min(max(math.ceil(n_shards / SWEPT_SHARDS), n_cores // n_blocks), n_shards))
+
+
+def _swept(
+    left: DataFrame, right: DataFrame, roster: DataFrame | None, grids: dict[int, _Grid], shard_by: str, fold: Fold
+) -> Sweeps:
+    """The layout in which nothing is copied: the tasks of all blocks read the same shuffled shards."""
+    sides = [left, left.select("id", "scope").limit(0) if roster is None else _scoped(roster), right]
+    schemas = [to_arrow_schema(side.drop("scope").schema) for side in sides]
+    scopes = (
+        _cross(*(side.where(f"scope = {scope}").drop("scope") for side in sides), scope, grid, shard_by)
+        for scope, grid in grids.items()
+    )
+    return Sweeps(union_all(scopes), max(grid.n_bands for grid in grids.values()), fold, schemas)
+
+
+def _cross(left: DataFrame, roster: DataFrame, right: DataFrame, scope: int, grid: _Grid, shard_by: str) -> DataFrame:
+    """One partition per block and band, with each of their parcels once, as ``kernels.sweep`` takes them.
+
+    A Cartesian join pairs the partitions without another shuffle. Inside a pair, the band's first row meets all of the
+    block's, and its other rows meet only the block's one blank row. A shard's blank row keeps it from being left out.
+    """
+
+    def parcels(frame: DataFrame, part: str, n_parts: int) -> DataFrame:
+        numbered = frame.selectExpr("*", f"int(pmod({part}, {n_parts})) AS part")
+        return numbered.mapInArrow(pack_parcels, "part INT, parcel BINARY")
+
+    def dealt(n_parts: int, *frames: DataFrame) -> DataFrame:
+        blanks = left.sparkSession.range(0, n_parts, 1, 1).selectExpr("int(id) AS part")
+        return union_all([*frames, blanks]).repartitionById(n_parts, "part")
+
+    sides = (
+        parcels(frame, "xxhash64(bigint(id), 1)", grid.n_blocks).withColumn("side", F.lit(side))
+        for side, frame in ((LEFT, left), (ROSTER, roster))
+    )
+    blocks = dealt(grid.n_blocks, *sides).selectExpr("side", "parcel AS held")
+    bands = dealt(grid.n_shards, parcels(right, shard_by, grid.n_shards)).coalesce(grid.n_bands)
+    bands = bands.selectExpr("part AS shard", "parcel", f"monotonically_increasing_id() % {2**33} = 0 AS opens")
+    met = bands.hint("shuffle_replicate_nl").join(blocks, F.expr("opens OR held IS NULL"), "cross")
+    place = f"{scope} AS scope", "shard", f"{grid.n_shards} AS n_shards"
+    return met.selectExpr(*place, "opens", "side", "held", "if(held IS NULL, parcel, NULL) AS passing")
+
+
 def _sharded(left: DataFrame, right: DataFrame, roster: DataFrame, per_scope: int, shard_by: str) -> Tiles:
     """The general layout: a block gets the lists of its own keys, in as many shards as they need."""
     spark = left.sparkSession
-    keys = [name for name in ("scope", "key_kind", "key") if name in left.columns]
+    keys = _keys(left)
     blocks = materialize(_pack(left, [*keys, "block"], "left_"), "blocks")
     degrees = _degrees(blocks, right, keys)
     grid = _shard_counts(blocks, degrees, keys)
