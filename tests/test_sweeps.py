@@ -25,6 +25,7 @@ SMALL_TILES = {session.BLOCK_ENTRIES.key: 60, session.SHARD_ENTRIES.key: 250}
 SHARD_ENTRIES = {"binned": 40, "plain": 250, "wide": 1_000}
 QUERIES = {
     "blend_predictors": "plain",
+    "erase_inactive_accounts": "plain",
 }
 
 
