@@ -26,6 +26,7 @@ SHARD_ENTRIES = {"binned": 40, "plain": 250, "wide": 1_000}
 QUERIES = {
     "blend_predictors": "plain",
     "erase_inactive_accounts": "plain",
+    "error_summary": "plain",
 }
 
 
