@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import denoise, has_ids, or_zero, ratio
+from tastemill.kernels.sweep import Fold
 from tastemill.kernels.votes import neighbor_votes
 from tastemill.operators.bins import Binning
-from tastemill.operators.joins import large_groups, lookup, lookup_expanded, split_by, spread
+from tastemill.operators.joins import fits_broadcast, large_groups, lookup, lookup_expanded, split_by, spread
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.rules import COSINE, Rule
 from tastemill.operators.tiles import cut_into_tiles
+from tastemill.session import SHARD_ENTRIES
 
-# Votes come from asking each neighbour if lists are this short, or a movie has this many times as
-# many raters as a list has neighbours. Otherwise it is cheaper to intersect the two.
+# Votes come from asking each neighbour if lists are this short and the job is small, or a movie has this many times as
+# many raters as a list, or a short one, has neighbours. Otherwise it is cheaper to intersect the two.
 SHORT_LIST = 32
 RATERS_PER_NEIGHBOR = 16
 
@@ -56,15 +58,20 @@ class KnnModel:
         """
         asked = spread(pairs.select(*PAIR).where(has_ids()), *PAIR).distinct()
         opinions = self.profiles.entries.selectExpr("user_id AS other_id", "item_id", "rating", "dev")
-        if self.k <= SHORT_LIST:
+        if self.k <= SHORT_LIST and self._is_small(pairs):
             return self._ask_neighbors(asked, opinions)
-        if self.profiles.extent.largest_key <= RATERS_PER_NEIGHBOR * self.k:
+        most_raters = RATERS_PER_NEIGHBOR * max(self.k, SHORT_LIST)
+        if self.profiles.extent.largest_key <= most_raters:
             return self._match_raters(asked, opinions)
-        popular = large_groups(opinions, "item_id", RATERS_PER_NEIGHBOR * self.k)
+        popular = large_groups(opinions, "item_id", most_raters)
         asked_popular, asked_niche = split_by(asked, popular, "item_id")
         on_popular, on_niche = split_by(opinions, popular, "item_id")
         return self._match_raters(asked_niche, on_niche).unionByName(self._ask_neighbors(asked_popular, on_popular))
 
+    def _is_small(self, pairs: DataFrame) -> bool:
+        """Whether the pairs are few, or the ratings fit one shard."""
+        return fits_broadcast(pairs) or self.profiles.extent.n_entries <= SHARD_ENTRIES.of(pairs.sparkSession)
+
     def _ask_neighbors(self, asked: DataFrame, opinions: DataFrame) -> DataFrame:
         """Look up every neighbour's opinion: ``k`` rows per pair, however many raters the movie has."""
         voters = neighbor_rows(lookup(asked, self.lists, "user_id", "inner"))
@@ -83,6 +90,7 @@ class KnnModel:
             roster_entries=min(n_asked, self.profiles.n_users) * self.k,
             at_most=max(n_asked, self.profiles.extent.n_entries),
             shard_by="xxhash64(key)",
+            fold=Fold(),
         )
         return tiles.apply(neighbor_votes, VOTE_SCHEMA)
 

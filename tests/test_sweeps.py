@@ -27,6 +27,7 @@ QUERIES = {
     "blend_predictors": "plain",
     "erase_inactive_accounts": "plain",
     "error_summary": "plain",
+    "explain_predictions": "plain",
 }
 
 
