@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.picks import best_movies, best_viewers
+from tastemill.kernels.sweep import Best
 from tastemill.operators.joins import lookup, lookup_expanded, materialize_if_large, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.neighbors import neighbor_lists, neighbor_rows
@@ -133,7 +134,8 @@ def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:
         ]
     )
     at_most = max(model.profiles.extent.n_entries, model.profiles.n_users * (model.k + 1))
-    tiles = cut_into_tiles(opinions.selectExpr("item_id AS id", "user_id AS key", "dev"), listeners, at_most=at_most)
+    voices = opinions.selectExpr("item_id AS id", "user_id AS key", "dev")
+    tiles = cut_into_tiles(voices, listeners, at_most=at_most)
     best = tiles.best_rows(partial(best_viewers, n=n), n)
     return best.selectExpr("id AS item_id", "place AS audience_rank", "other_id AS user_id", "score AS prediction")
 
@@ -183,8 +185,8 @@ def _pick(
         if apart:
             opinions, n_opinions = opinions.union(histories(seen, True)), n_opinions + seen.extent.n_entries
 
-    n_weights = (seen or model.profiles).n_users * (model.k + 1)
-    tiles = cut_into_tiles(weights, opinions, roster=roster, at_most=max(n_weights, n_opinions), shard_by="id")
+    at_most = max((seen or model.profiles).n_users * (model.k + 1), n_opinions)
+    tiles = cut_into_tiles(weights, opinions, roster=roster, at_most=at_most, shard_by="id", fold=Best(max_quota))
     best = tiles.best_rows(partial(best_movies, catalogue_size=catalogue.size, by_rating=by_rating), max_quota)
     return materialize(
         best.selectExpr("id AS user_id", "place AS rec_rank", "other_id AS position", "score AS prediction"), "picks"

@@ -28,6 +28,7 @@ QUERIES = {
     "erase_inactive_accounts": "plain",
     "error_summary": "plain",
     "explain_predictions": "plain",
+    "explain_recommendations": "plain",
 }
 
 
