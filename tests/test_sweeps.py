@@ -29,6 +29,7 @@ QUERIES = {
     "error_summary": "plain",
     "explain_predictions": "plain",
     "explain_recommendations": "plain",
+    "knn_coverage_sweep": "wide",
 }
 
 
@@ -83,3 +84,10 @@ def test_folded_lists_are_the_best_of_all_shards_with_ties_to_the_lower_id(n, ex
     shards = ([best(places)] for places in np.split(np.arange(40), 8))
     [folded] = sweep.Best(n, exact)(SimpleNamespace(row_ids=np.array([3, 7])), shards)
     assert rows_of(pa.table(folded)) == rows_of(pa.table(best(np.arange(40))))
+
+
+def test_compressed_parcels_are_smaller_and_hold_the_same_lists():
+    batch = pa.record_batch({"neighbor_ids": [list(range(row, row + 900)) for row in range(8)], "part": [0] * 8})
+    [plain], [tight] = (sweep.pack_parcels([batch], compression) for compression in (None, "zstd"))
+    assert tight.nbytes < plain.nbytes / 2
+    assert pa.ipc.open_stream(tight["parcel"][0].as_py()).read_next_batch() == batch.drop_columns("part")
