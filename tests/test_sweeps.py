@@ -30,6 +30,7 @@ QUERIES = {
     "explain_predictions": "plain",
     "explain_recommendations": "plain",
     "knn_coverage_sweep": "wide",
+    "knn_jaccard_neighbors": "plain",
 }
 
 
