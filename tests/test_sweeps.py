@@ -31,6 +31,7 @@ QUERIES = {
     "explain_recommendations": "plain",
     "knn_coverage_sweep": "wide",
     "knn_jaccard_neighbors": "plain",
+    "knn_neighbors": "plain",
 }
 
 
