@@ -32,6 +32,7 @@ QUERIES = {
     "knn_coverage_sweep": "wide",
     "knn_jaccard_neighbors": "plain",
     "knn_neighbors": "plain",
+    "knn_report": "wide",
 }
 
 
