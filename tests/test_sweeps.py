@@ -33,6 +33,7 @@ QUERIES = {
     "knn_jaccard_neighbors": "plain",
     "knn_neighbors": "plain",
     "knn_report": "wide",
+    "weighted_dev": "wide",
 }
 
 
