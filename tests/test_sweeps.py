@@ -34,6 +34,7 @@ QUERIES = {
     "knn_neighbors": "plain",
     "knn_report": "wide",
     "weighted_dev": "wide",
+    "ranking_quality": "wide",
 }
 
 
