@@ -35,6 +35,7 @@ QUERIES = {
     "knn_report": "wide",
     "weighted_dev": "wide",
     "ranking_quality": "wide",
+    "recommend_all_users": "plain",
 }
 
 
