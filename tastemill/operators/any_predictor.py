@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import STARS, Scale
-from tastemill.operators.joins import lookup, lookup_expanded
+from tastemill.operators.joins import lookup, lookup_shuffled
 from tastemill.operators.ranking import best_first, count_up, top_per_group
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.recommend import LIST_COLUMNS, titled, wishes_of
@@ -55,9 +55,9 @@ class Fitted(ABC):
         wishes = wishes_of(requests, catalogue.count())
         askers = materialize(wishes.groupBy("user_id").agg(F.max("quota").alias("quota")), "askers")
         picks = self.best_movies(askers, catalogue.select("item_id"))
-        picks = picks.select(asker(), "rec_rank", "item_id", "prediction")
+        picks = lookup(picks.select(asker(), "rec_rank", "item_id", "prediction"), catalogue, "item_id")
         slots = count_up(wishes, "quota", "slot").select("*", asker(), F.expr("int(slot + 1) AS rec_rank"))
-        answers = lookup_expanded(slots, lookup(picks, catalogue, "item_id"), ["asker", "rec_rank"])
+        answers = lookup_shuffled(materialize(slots, "slots"), picks, ["asker", "rec_rank"])
         return answers.select("request_id", *LIST_COLUMNS)
 
     def best_movies(self, askers: DataFrame, movies: DataFrame) -> DataFrame:

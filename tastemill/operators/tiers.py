@@ -62,7 +62,8 @@ class TieredSearch:
             if not outlooks:
                 break
             ends = picks[0].select(asker(), "rec_rank", rank_key("prediction"), "item_id")
-            ends = ends.toDF("asker", "quota", "last_key", "last_id")
+            # Most users list the same movies, so millions of picks can make a file small enough to be broadcast.
+            ends = ends.toDF("asker", "quota", "last_key", "last_id").hint("merge")
             staying = waiting.where(~self._changes_over(n_columns)).select(*users.columns, asker())
             listed = staying.join(ends, ["asker", "quota"], "left").withColumn("list_is_open", F.lit(False))
             for _, max_appeal, lowest_id in outlooks:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tastemill.operators import predictors, tiers
+from tastemill.operators.any_predictor import answer_with
 from tastemill.operators.ranking import top_per_group
 from tastemill.plans import evaluation, prediction, similarity, statistics
-from tastemill.sources.scratch import materialize_bucketed
+from tastemill.sources.scratch import materialize, materialize_bucketed
 from tests.comparing import assert_same_rows
 from tests.settings import configured
 
@@ -48,3 +50,30 @@ def test_a_bucketed_scratch_table_is_grouped_in_place_and_leaves_the_catalog_alo
     counts = parts.groupBy("part").count()
     assert "Exchange" not in plan_of(counts) and spark.catalog.listTables() == before
     assert_same_rows(counts, [(0, 5), (1, 4)])
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """Records the plan of each scratch table that a module writes, by the table's label."""
+
+    def watch(module) -> dict[str, str]:
+        plans = {}
+
+        def recorded(frame, label):
+            frame.explain()
+            plans[label] = capsys.readouterr().out
+            return materialize(frame, label)
+
+        monkeypatch.setattr(module, "materialize", recorded)
+        return plans
+
+    return watch
+
+
+def test_the_picks_and_slots_of_all_askers_are_never_broadcast(spark, ratings_of, written_plans, capsys):
+    plans, ratings = written_plans(tiers), ratings_of([(user, user % 3, 1 + user % 5) for user in range(9)])
+    requests = materialize(spark.range(9).selectExpr("id AS request_id", "id AS user_id", "2 AS top_n"), "requests")
+    movies = materialize(spark.range(400).selectExpr("id AS item_id", "string(id) AS title"), "movies")
+    answer_with(predictors.baseline, ratings, requests, movies).explain()
+    for plan in (capsys.readouterr().out, plans["waiting"]):
+        assert "SortMergeJoin [asker" in plan and "BroadcastHashJoin [asker" not in plan
