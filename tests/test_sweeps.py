@@ -36,6 +36,7 @@ QUERIES = {
     "weighted_dev": "wide",
     "ranking_quality": "wide",
     "recommend_all_users": "plain",
+    "recommend_next_watch": "plain",
 }
 
 
