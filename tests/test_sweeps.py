@@ -37,6 +37,7 @@ QUERIES = {
     "ranking_quality": "wide",
     "recommend_all_users": "plain",
     "recommend_next_watch": "plain",
+    "recommendation_exposure": "plain",
 }
 
 
