@@ -38,6 +38,7 @@ QUERIES = {
     "recommend_all_users": "plain",
     "recommend_next_watch": "plain",
     "recommendation_exposure": "plain",
+    "recommendation_hit_rate": "plain",
 }
 
 
