@@ -39,6 +39,7 @@ QUERIES = {
     "recommend_next_watch": "plain",
     "recommendation_exposure": "plain",
     "recommendation_hit_rate": "plain",
+    "refresh_knn_neighbors": "plain",
 }
 
 
