@@ -40,6 +40,7 @@ QUERIES = {
     "recommendation_exposure": "plain",
     "recommendation_hit_rate": "plain",
     "refresh_knn_neighbors": "plain",
+    "mae_by_user_activity": "wide",
 }
 
 
