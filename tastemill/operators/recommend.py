@@ -135,7 +135,7 @@ def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:
     )
     at_most = max(model.profiles.extent.n_entries, model.profiles.n_users * (model.k + 1))
     voices = opinions.selectExpr("item_id AS id", "user_id AS key", "dev")
-    tiles = cut_into_tiles(voices, listeners, at_most=at_most)
+    tiles = cut_into_tiles(voices, listeners, at_most=at_most, fold=Best(n))
     best = tiles.best_rows(partial(best_viewers, n=n), n)
     return best.selectExpr("id AS item_id", "place AS audience_rank", "other_id AS user_id", "score AS prediction")
 

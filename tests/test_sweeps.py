@@ -41,6 +41,7 @@ QUERIES = {
     "recommendation_hit_rate": "plain",
     "refresh_knn_neighbors": "plain",
     "mae_by_user_activity": "wide",
+    "movie_audience": "plain",
 }
 
 
