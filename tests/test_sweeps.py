@@ -42,6 +42,7 @@ QUERIES = {
     "refresh_knn_neighbors": "plain",
     "mae_by_user_activity": "wide",
     "movie_audience": "plain",
+    "neighbor_hubs": "plain",
 }
 
 
