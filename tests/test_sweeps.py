@@ -43,6 +43,7 @@ QUERIES = {
     "mae_by_user_activity": "wide",
     "movie_audience": "plain",
     "neighbor_hubs": "plain",
+    "neighbor_rule_comparison": "wide",
 }
 
 
