@@ -44,6 +44,7 @@ QUERIES = {
     "movie_audience": "plain",
     "neighbor_hubs": "plain",
     "neighbor_rule_comparison": "wide",
+    "personalized_report": "wide",
 }
 
 
