@@ -45,6 +45,7 @@ QUERIES = {
     "neighbor_hubs": "plain",
     "neighbor_rule_comparison": "wide",
     "personalized_report": "wide",
+    "pred_cosine": "plain",
 }
 
 
