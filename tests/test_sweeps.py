@@ -46,6 +46,7 @@ QUERIES = {
     "neighbor_rule_comparison": "wide",
     "personalized_report": "wide",
     "pred_cosine": "plain",
+    "pred_item_knn": "plain",
 }
 
 
