@@ -47,6 +47,7 @@ QUERIES = {
     "personalized_report": "wide",
     "pred_cosine": "plain",
     "pred_item_knn": "plain",
+    "nightly_recommendations": "plain",
 }
 
 
