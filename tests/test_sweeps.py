@@ -48,6 +48,7 @@ QUERIES = {
     "pred_cosine": "plain",
     "pred_item_knn": "plain",
     "nightly_recommendations": "plain",
+    "knn_in_taste_bins": "binned",
 }
 
 
