@@ -9,6 +9,8 @@ from tastemill.operators.any_predictor import answer_with
 from tastemill.operators.ranking import top_per_group
 from tastemill.plans import evaluation, prediction, similarity, statistics
 from tastemill.sources.scratch import materialize, materialize_bucketed
+from tastemill.sources.store import Store
+from tastemill.streaming import learning
 from tests.comparing import assert_same_rows
 from tests.settings import configured
 
@@ -77,3 +79,9 @@ def test_the_picks_and_slots_of_all_askers_are_never_broadcast(spark, ratings_of
     answer_with(predictors.baseline, ratings, requests, movies).explain()
     for plan in (capsys.readouterr().out, plans["waiting"]):
         assert "SortMergeJoin [asker" in plan and "BroadcastHashJoin [asker" not in plan
+
+
+def test_a_stored_factor_model_starts_without_shuffling_partial_sums(spark, ratings_of, written_plans, tmp_path):
+    plans, ratings = written_plans(learning), ratings_of([(user, user % 3, 1 + user % 5) for user in range(9)])
+    learning.seed_factor_store(ratings, Store(spark, str(tmp_path / "model")))
+    assert "partial_sum" not in plans["evidence"]
