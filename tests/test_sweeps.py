@@ -49,6 +49,7 @@ QUERIES = {
     "pred_item_knn": "plain",
     "nightly_recommendations": "plain",
     "knn_in_taste_bins": "binned",
+    "recommend_jaccard": "plain",
 }
 
 
