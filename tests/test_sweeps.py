@@ -50,6 +50,7 @@ QUERIES = {
     "nightly_recommendations": "plain",
     "knn_in_taste_bins": "binned",
     "recommend_jaccard": "plain",
+    "approximate_knn_report": "binned",
 }
 
 
