@@ -51,6 +51,7 @@ QUERIES = {
     "knn_in_taste_bins": "binned",
     "recommend_jaccard": "plain",
     "approximate_knn_report": "binned",
+    "knn_approx": "binned",
 }
 
 
