@@ -52,6 +52,7 @@ QUERIES = {
     "recommend_jaccard": "plain",
     "approximate_knn_report": "binned",
     "knn_approx": "binned",
+    "pred_knn_approx": "binned",
 }
 
 
