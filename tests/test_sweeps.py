@@ -53,6 +53,7 @@ QUERIES = {
     "approximate_knn_report": "binned",
     "knn_approx": "binned",
     "pred_knn_approx": "binned",
+    "exact_knn_report": "wide",
 }
 
 
