@@ -54,6 +54,7 @@ QUERIES = {
     "knn_approx": "binned",
     "pred_knn_approx": "binned",
     "exact_knn_report": "wide",
+    "holdout_report": "plain",
 }
 
 
