@@ -55,6 +55,7 @@ QUERIES = {
     "pred_knn_approx": "binned",
     "exact_knn_report": "wide",
     "holdout_report": "plain",
+    "recommend_new_users": "wide",
 }
 
 
