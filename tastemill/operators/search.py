@@ -115,7 +115,8 @@ def overlap_similarity(measure: str) -> Column:
 
 def overlaps(comparison: Comparison) -> DataFrame:
     """``n_common``, ``dot`` and both sizes for every two vectors ``id < other_id`` that share a key."""
-    tiles = cut_into_tiles(comparison.short_queries(), comparison.index, at_most=comparison.extent.n_entries)
+    n_entries = comparison.extent.n_entries
+    tiles = cut_into_tiles(comparison.short_queries(), comparison.index, at_most=n_entries, fold=Fold())
     pairs = tiles.apply(partial(matches.overlaps, ascending_only=True), OVERLAP_SCHEMA)
     if comparison.has_long_queries:
         pairs = pairs.unionByName(comparison.long_overlaps(ascending_only=True))

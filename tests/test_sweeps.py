@@ -56,6 +56,7 @@ QUERIES = {
     "exact_knn_report": "wide",
     "holdout_report": "plain",
     "recommend_new_users": "wide",
+    "quarantine_rating_rings": "binned",
 }
 
 
