@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import apply_deviation, denoise, deviation, exact_mean, ratio
-from tastemill.operators.joins import lookup, quoted
+from tastemill.operators.joins import fits_broadcast, lookup, quoted
 from tastemill.operators.ratings import valid_ratings
 from tastemill.sources.scratch import materialize
 
@@ -108,7 +108,11 @@ class BaselineModel:
 
         means = users.groupBy("user_id").agg(F.expr(f"collect_list(struct({name}, user_avg)) AS means"))
         rated = lookup(ratings, means, "user_id").selectExpr("*", "inline(means)").where(learns_from)
-        items = item_deviations(rated.withColumn("dev", deviation("rating", "user_avg")), [name])
+        deviations = rated.select(name, "item_id", "rating", deviation("rating", "user_avg").alias("dev"))
+        if not fits_broadcast(ratings):
+            # Left as they are split, the rows would make every task keep sums for all movies in all models.
+            deviations = deviations.hint("rebalance", "item_id")
+        items = item_deviations(deviations, [name])
         return cls(users, materialize(items, "item_means"), (name,))
 
     def materialized(self) -> BaselineModel:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tastemill.operators import predictors, tiers
+from tastemill.operators import baseline, predictors, tiers
 from tastemill.operators.any_predictor import answer_with
 from tastemill.operators.ranking import top_per_group
 from tastemill.plans import evaluation, prediction, similarity, statistics
@@ -85,3 +85,9 @@ def test_a_stored_factor_model_starts_without_shuffling_partial_sums(spark, rati
     plans, ratings = written_plans(learning), ratings_of([(user, user % 3, 1 + user % 5) for user in range(9)])
     learning.seed_factor_store(ratings, Store(spark, str(tmp_path / "model")))
     assert "partial_sum" not in plans["evidence"]
+
+
+def test_a_backtest_gathers_the_ratings_of_a_movie_before_it_sums_them(spark, awkward_dir, written_plans, as_if_huge):
+    plans = written_plans(baseline)
+    evaluation.quarterly_backtest(spark, awkward_dir)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plans["item_means"].partition("partial_avg")[2]
