@@ -57,6 +57,7 @@ QUERIES = {
     "holdout_report": "plain",
     "recommend_new_users": "wide",
     "quarantine_rating_rings": "binned",
+    "pair_similarity": "plain",
 }
 
 
