@@ -58,6 +58,7 @@ QUERIES = {
     "recommend_new_users": "wide",
     "quarantine_rating_rings": "binned",
     "pair_similarity": "plain",
+    "stream_recommend_sheets": "plain",
 }
 
 
