@@ -8,10 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup, union_all
+from tastemill.kernels.totals import scaled
+from tastemill.operators.joins import union_all
 from tastemill.operators.linear import gram_matrix, weighted_sum
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ranking import number_rows
+from tastemill.operators.totals import SparseRows, by_user_and_by_movie
 from tastemill.sources.scratch import Passes, materialize
 
 AXES = [f"axis_{number}" for number in range(6)]
@@ -44,18 +46,19 @@ def taste_embedding(profiles: Profiles, seed: int = 0) -> DataFrame:
     A random projection of the users is passed to the movies and back a few times (subspace iteration).
     """
     entries = profiles.entries.where("unit_dev != 0").select("user_id", "item_id", "unit_dev")
+    by_user, by_movie = by_user_and_by_movie(entries, "unit_dev", profiles.extent)
 
-    def gather(rows: DataFrame, key: str) -> DataFrame:
-        sums = (F.expr(f"sum(unit_dev * {axis}) AS {axis}") for axis in AXES)
-        return materialize(rows.groupBy(key).agg(*sums), "embedding")
+    def gather(rows: SparseRows, vectors: DataFrame, key: str) -> DataFrame:
+        return materialize(rows.totals(vectors, scaled, len(AXES)).toDF(key, *AXES), "embedding")
 
     signs = (f"sign(xxhash64({seed}, '{axis}', item_id)) AS {axis}" for axis in AXES)
-    users = gather(entries.selectExpr("*", *signs), "user_id")
+    sums = (F.expr(f"sum(unit_dev * {axis}) AS {axis}") for axis in AXES)
+    users = materialize(entries.selectExpr("*", *signs).groupBy("user_id").agg(*sums), "embedding")
     passes = Passes(entries.sparkSession)
     for _ in range(POWER_ITERATIONS):
         with passes.next():
-            items = gather(lookup(entries, _whitened(users), "user_id"), "item_id")
-            users = gather(lookup(entries, items, "item_id"), "user_id")
+            items = gather(by_movie, _whitened(users), "item_id")
+            users = gather(by_user, items, "user_id")
     return _whitened(users, centred=True)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tastemill.operators import baseline, predictors, tiers
+from tastemill.operators import baseline, predictors, segments, tiers
 from tastemill.operators.any_predictor import answer_with
+from tastemill.operators.profiles import Profiles
 from tastemill.operators.ranking import top_per_group
 from tastemill.plans import evaluation, prediction, similarity, statistics
 from tastemill.sources.scratch import materialize, materialize_bucketed
@@ -91,3 +92,10 @@ def test_a_backtest_gathers_the_ratings_of_a_movie_before_it_sums_them(spark, aw
     plans = written_plans(baseline)
     evaluation.quarterly_backtest(spark, awkward_dir)
     assert "REBALANCE_PARTITIONS_BY_COL" in plans["item_means"].partition("partial_avg")[2]
+
+
+def test_a_taste_embedding_is_refined_without_shuffling_partial_sums(ratings_of, written_plans):
+    plans = written_plans(segments)
+    ratings = ratings_of([(user, movie, 1 + user * movie % 5) for user in range(9) for movie in range(4)])
+    segments.taste_embedding(Profiles.of(ratings))
+    assert "partial_sum" not in plans["embedding"]
