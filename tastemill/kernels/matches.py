@@ -27,13 +27,13 @@ def _similarity(tile: Tile, slab: Slab, measure: str) -> np.ndarray:
 
 
 def overlaps(tile: Tile, ascending_only: bool) -> Iterator[Columns]:
-    """Dot product and number of common keys of the vectors that share a key."""
+    """Dot product and number of common keys of the vectors that share a key. A row may name its ``owner``."""
     if ascending_only:
         tile.keep_upper_triangle()
     for slab in tile.slabs():
         yield {
             "scope": np.full(len(slab.row), tile.scope, np.int32),
-            "id": slab.row_ids[slab.row],
+            "id": tile.left.get("owner", tile.left["id"])[slab.any_left],
             "other_id": tile.col_ids[slab.col],
             "size": tile.left["size"][slab.any_left],
             "other_size": tile.right["size"][slab.any_right],

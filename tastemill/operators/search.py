@@ -6,7 +6,6 @@ Vectors come as one row per entry: ``id``, ``key``, ``weight`` (of unit length p
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -91,16 +90,13 @@ class Comparison:
         return terms.first()[0] or 0.0
 
     def long_overlaps(self, ascending_only: bool = False) -> DataFrame:
-        """The overlaps of queries too long for a block, summed over slices of the keys."""
-        n_slices = math.ceil(self.extent.longest_vector / self.block_limit)
-        scope = "scope" if "scope" in self.index.columns else "0"
-        sliced = ("id", "key", "weight", "size", f"{scope} * {n_slices} + pmod(hash(key), {n_slices}) AS scope")
-        queries = self.queries.where(f"size > {self.block_limit}")
-        tiles = cut_into_tiles(
-            queries.selectExpr(*sliced), self.index.selectExpr(*sliced), n_scopes=self.n_scopes * n_slices, fold=Fold()
-        )
-        parts = tiles.apply(partial(matches.overlaps, ascending_only=ascending_only), OVERLAP_SCHEMA)
-        pairs = parts.groupBy(F.expr(f"int(scope DIV {n_slices}) AS scope"), "id", "other_id", "size", "other_size")
+        """The overlaps of queries too long for a block. Each is cut into rows that fit, and their sums are added."""
+        piece = F.expr(f"xxhash64(id, pmod(hash(key), ceil(size / {self.block_limit})))")
+        queries = self.queries.where(f"size > {self.block_limit}").withColumns({"owner": F.col("id"), "id": piece})
+        tiles = cut_into_tiles(materialize(queries, "long_queries"), self.index, n_scopes=self.n_scopes, fold=Fold())
+        parts = tiles.apply(partial(matches.overlaps, ascending_only=False), OVERLAP_SCHEMA)
+        parts = parts.where("id < other_id") if ascending_only else parts
+        pairs = parts.groupBy("scope", "id", "other_id", "size", "other_size")
         return pairs.agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(dot) AS dot"))
 
 

@@ -163,6 +163,7 @@ def cut_into_tiles(
     per_scope = math.ceil(n_blocks / n_scopes)
 
     if may_sweep and not is_small:
+        census = [scope for scope in census if scope.n_rows] or census[:1]
         grids = {scope.scope: _Grid.of(spark, scope, n_scopes, fold, roster_entries) for scope in census}
         reading = sum(grids[scope.scope].n_blocks * scope.n_right for scope in census) / READS_PER_COPY
         packing = PACKING_SHUFFLES * (n_left + n_right)
