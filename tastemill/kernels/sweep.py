@@ -193,7 +193,35 @@ def sweep(
     kernel: Callable[[Tile], Iterator[Columns]],
     fold: Fold,
 ) -> Iterator[Columns]:
-    """The folded results of ``kernel`` for one block and some shards.
+    """The folded results of ``kernel`` for one block and some shards."""
+    held, rows = _received(batches, schemas)
+    block = Block(held.pop(LEFT), held.pop(ROSTER))
+    return fold(block, map(kernel, _passing(block, rows, schemas[RIGHT])))
+
+
+def sweep_twice(
+    batches: Iterator[pa.RecordBatch],
+    schemas: Sequence[pa.Schema],
+    first: Callable[[Block, Iterator[Tile]], pa.Table],
+    second: Callable[[Block, Iterator[Tile]], Iterator[Columns]],
+) -> Iterator[Columns]:
+    """The results for two blocks of the same rows, which the shards pass in one ``lap`` each.
+
+    What ``first`` makes of one block's tiles is the roster of the other, whose entries arrive in place of a roster.
+    """
+    held, rows = _received(batches, schemas)
+    laps = (parcels for _, parcels in groupby(rows, itemgetter("lap")))
+    block = Block(held.pop(LEFT), schemas[LEFT].empty_table().select(["id"]))
+    block = Block(held.pop(ROSTER), first(block, _passing(block, next(laps), schemas[RIGHT])))
+    yield from second(block, _passing(block, next(laps), schemas[RIGHT]))
+    if next(laps, None) is not None:
+        raise RuntimeError("the laps of a sweep arrived out of order")
+
+
+def _received(
+    batches: Iterator[pa.RecordBatch], schemas: Sequence[pa.Schema]
+) -> tuple[dict[int, pa.Table], Iterator[dict]]:
+    """The sides of a block, and the rows that bring the shards.
 
     The first rows, marked ``opens``, bring the block: each a ``held`` parcel of some ``side``. Any row may bring a
     ``passing`` parcel, and those of one shard follow each other.
@@ -207,7 +235,11 @@ def sweep(
             opening.append(row)
         if not row["opens"]:
             break
-    block = Block(*(_joined(held.pop(side), schemas[side]) for side in (LEFT, ROSTER)))
+    return {side: _joined(parcels, schemas[side]) for side, parcels in held.items()}, chain(opening, rows)
+
+
+def _passing(block: Block, rows: Iterator[dict], schema: pa.Schema) -> Iterator[Tile]:
+    """The block's tile with each shard in ``rows``."""
 
     def wanted(parcels: Iterator[dict], is_repeat: bool) -> Iterator[pa.Table]:
         for row in parcels:
@@ -216,10 +248,7 @@ def sweep(
             if row["passing"] is not None:
                 yield block.wanted(_opened(row["passing"]))
 
-    def results() -> Iterator[Iterator[Columns]]:
-        passed, schema = set(), block.wanted(schemas[RIGHT].empty_table()).schema
-        for place, parcels in groupby(chain(opening, rows), itemgetter("scope", "shard", "n_shards")):
-            yield kernel(_PassingTile(block, _joined(wanted(parcels, place in passed), schema), *place))
-            passed.add(place)
-
-    return fold(block, results())
+    passed, schema = set(), block.wanted(schema.empty_table()).schema
+    for place, parcels in groupby(rows, itemgetter("scope", "shard", "n_shards")):
+        yield _PassingTile(block, _joined(wanted(parcels, place in passed), schema), *place)
+        passed.add(place)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
-from tastemill.kernels.product import Columns, Slab, Tile, rank_key
+from tastemill.kernels.product import SLAB_PRODUCTS, Block, Columns, Slab, Tile, rank_key
+from tastemill.kernels.sweep import Fold
 
 
-def neighbor_votes(tile: Tile) -> Iterator[Columns]:
-    """Per asked user and movie, each rater who is in the user's neighbour list on the roster."""
-    neighbors, codes, ranks, sims = tile.block.listed
+def _listed_raters(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per vote, the left entry that asks, the right one that answers, and the voter's place in ``Block.listed``."""
+    neighbors, codes, _, _ = tile.block.listed
     slot_of = neighbors.get_indexer(tile.col_ids)[tile.col_of]
     for first, stop in tile.runs():
         question, opinion = tile.partners(np.arange(tile.row_starts[first], tile.row_starts[stop]))
@@ -19,7 +21,13 @@ def neighbor_votes(tile: Tile) -> Iterator[Columns]:
         low, high = codes[:-1].searchsorted(np.multiply((first, stop), len(neighbors) + 1))
         found = low + codes[low:high].searchsorted(wanted)
         terms = np.flatnonzero(codes[found] == wanted)
-        listing, question, opinion = found[terms], question[terms], opinion[terms]
+        yield question[terms], opinion[terms], found[terms]
+
+
+def neighbor_votes(tile: Tile) -> Iterator[Columns]:
+    """Per asked user and movie, each rater who is in the user's neighbour list on the roster."""
+    _, _, ranks, sims = tile.block.listed
+    for question, opinion, listing in _listed_raters(tile):
         yield {
             "user_id": tile.left["id"][question],
             "item_id": tile.left["key"][question],
@@ -31,6 +39,43 @@ def neighbor_votes(tile: Tile) -> Iterator[Columns]:
         }
 
 
+def neighbor_roster(
+    block: Block, tiles: Iterator[Tile], nearest: Callable[[Tile], Iterator[Columns]], fold: Fold
+) -> pa.Table:
+    """The neighbour lists of a block's users, from all of its tiles."""
+    schema = pa.schema({"id": pa.int64(), "neighbor_ids": pa.list_(pa.int64()), "sims": pa.list_(pa.float64())})
+    found = ([lists["id"], lists["other_ids"], lists["scores"]] for lists in fold(block, map(nearest, tiles)))
+    return pa.Table.from_batches([pa.record_batch(lists, schema=schema) for lists in found], schema)
+
+
+def vote_tallies(block: Block, tiles: Iterator[Tile], sizes: Sequence[int]) -> Iterator[Columns]:
+    """The sums of :func:`neighbor_votes` per asked user and movie, and ``dev_<size>`` for each of the rising sizes."""
+    (_, _, ranks, sims), n_asked = block.listed, len(block.row_of)
+    tier_of = np.searchsorted(sizes, np.arange(ranks.max(initial=0) + 1))
+    counts, nearest = np.zeros(n_asked, np.int64), np.full(n_asked, len(tier_of), ranks.dtype)
+    pulls, weights = np.zeros((2, n_asked, len(sizes) + 1))
+    for tile in tiles:
+        for question, opinion, listing in _listed_raters(tile):
+            rank, sim = ranks[listing], sims[listing]
+            cells = question * (len(sizes) + 1) + tier_of[rank]
+            np.add.at(pulls.reshape(-1), cells, sim * tile.right["dev"][opinion])
+            np.add.at(weights.reshape(-1), cells, np.abs(sim))
+            np.add.at(counts, question, 1)
+            np.minimum.at(nearest, question, rank)
+    for voted in np.array_split(np.flatnonzero(counts), n_asked // SLAB_PRODUCTS + 1):
+        pull, weight = pulls[voted].cumsum(axis=1).T, weights[voted].cumsum(axis=1).T
+        devs = np.divide(pull, weight, out=np.zeros_like(pull), where=weight > 0)
+        yield {
+            "user_id": block.entries["id"][voted],
+            "item_id": block.entries["key"][voted],
+            "n_neighbors": counts[voted],
+            "nearest_voter": nearest[voted],
+            "total_weight": weight[-1],
+            "pull": pull[-1],
+            **{f"dev_{size}": dev for size, dev in zip(sizes, devs)},
+        }
+
+
 def rater_votes(tile: Tile, measures: tuple[str, ...]) -> Iterator[Columns]:
     """Per asked user and movie, the similarity-weighted deviations of the raters listed under it, summed.
 

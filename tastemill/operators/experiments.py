@@ -79,7 +79,7 @@ def compare_rules(profiles: Profiles, test: DataFrame, sizes: Sequence[int] = (D
     cosine, jaccard = concurrently(test.sparkSession, *fits)
     models = {
         "cosine": cosine,
-        "positive_cosine": replace(cosine, lists=positive_prefixes(cosine.lists)),
+        "positive_cosine": replace(cosine, neighbors=positive_prefixes(cosine.lists)),
         "jaccard": jaccard,
     }
     return union_all(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from tastemill.kernels.votes import neighbor_votes
 from tastemill.operators.bins import Binning
 from tastemill.operators.joins import fits_broadcast, large_groups, lookup, lookup_expanded, split_by, spread
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows
+from tastemill.operators.polling import PendingSearch
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.rules import COSINE, Rule
 from tastemill.operators.tiles import cut_into_tiles
-from tastemill.session import SHARD_ENTRIES
+from tastemill.session import SHARD_ENTRIES, concurrently
+from tastemill.sources.scratch import materialize
 
 # Votes come from asking each neighbour if lists are this short and the job is small, or a movie has this many times as
 # many raters as a list, or a short one, has neighbours. Otherwise it is cheaper to intersect the two.
@@ -32,10 +35,14 @@ VOTE_SCHEMA = (
 
 @dataclass(frozen=True)
 class KnnModel:
-    """Profiles with the lists of each user's ``k`` nearest neighbours."""
+    """Profiles with the lists of each user's ``k`` nearest neighbours, or with the search for them.
+
+    A search for very many long lists stays pending until :attr:`lists` is read. Scoring doesn't read it, but searches
+    for the users of each batch. To score many batches, make a model of the lists themselves.
+    """
 
     profiles: Profiles
-    lists: DataFrame
+    neighbors: DataFrame | PendingSearch
     k: int
 
     @classmethod
@@ -49,14 +56,26 @@ class KnnModel:
         binning: Binning | None = None,
     ) -> KnnModel:
         """Find the neighbours of all users. A model that will serve only some takes them as ``users``."""
+        search = PendingSearch(profiles, k, rule, users)
+        if binning is None and k > SHORT_LIST and search.is_worth_deferring:
+            return cls(profiles, search, k)
         return cls(profiles, find_neighbors(profiles, k, rule, users=users, binning=binning), k)
 
+    @cached_property
+    def lists(self) -> DataFrame:
+        """The table of all neighbour lists."""
+        return self.neighbors.lists() if self._is_pending else self.neighbors
+
+    @property
+    def _is_pending(self) -> bool:
+        return isinstance(self.neighbors, PendingSearch)
+
     def votes(self, pairs: DataFrame) -> DataFrame:
         """One row per distinct pair and each neighbour of its user who rated its movie.
 
         The rows have ``other_id``, ``neighbor_rank``, ``sim`` and the neighbour's ``rating`` and ``dev``.
         """
-        asked = spread(pairs.select(*PAIR).where(has_ids()), *PAIR).distinct()
+        asked = _distinct(pairs)
         opinions = self.profiles.entries.selectExpr("user_id AS other_id", "item_id", "rating", "dev")
         if self.k <= SHORT_LIST and self._is_small(pairs):
             return self._ask_neighbors(asked, opinions)
@@ -94,11 +113,26 @@ class KnnModel:
         )
         return tiles.apply(neighbor_votes, VOTE_SCHEMA)
 
+    def _tallies(self, pairs: DataFrame, sums: Mapping[str, str], sizes: Sequence[int] = ()) -> DataFrame:
+        """Per distinct pair with a vote, some aggregates of :meth:`votes`, named as in ``PendingSearch.tallies``."""
+
+        def summed(votes: DataFrame) -> DataFrame:
+            return votes.groupBy(*PAIR).agg(*(F.expr(total).alias(name) for name, total in sums.items()))
+
+        if not self._is_pending:
+            return summed(self.votes(pairs))
+        asked = materialize(_distinct(pairs), "asked")
+        tallies, votes = concurrently(
+            pairs.sparkSession,
+            lambda: materialize(self.neighbors.tallies(asked, sizes).select(*PAIR, *sums), "tallies"),
+            lambda: self.neighbors.prolific_votes(asked),
+        )
+        return tallies if votes is None else tallies.unionByName(materialize(summed(votes), "tallies"))
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``n_neighbors`` who voted, ``total_weight``, ``weighted_dev`` and ``prediction``."""
-        sums = self.votes(pairs).groupBy(*PAIR).agg(
-            F.expr("count(*) AS n_neighbors"), F.expr("sum(abs(sim)) AS total_weight"), F.expr("sum(sim * dev) AS pull")
-        )
+        totals = {"n_neighbors": "count(*)", "total_weight": "sum(abs(sim))", "pull": "sum(sim * dev)"}
+        sums = self._tallies(pairs, totals)
         voted = lookup(self.profiles.with_user_avg(pairs), sums, PAIR, skewed_like=pairs)
         return voted.withColumn("weighted_dev", denoise(ratio("pull", "total_weight"))).select(
             *pairs.columns,
@@ -122,11 +156,10 @@ class KnnModel:
 
         def weighted_dev(size: int) -> str:
             near = f"FILTER (WHERE neighbor_rank <= {size})"
-            return f"sum(sim * dev) {near} / sum(abs(sim)) {near} AS dev_{size}"
+            return f"sum(sim * dev) {near} / sum(abs(sim)) {near}"
 
-        sums = self.votes(pairs).groupBy(*PAIR).agg(
-            F.expr("min(neighbor_rank) AS nearest_voter"), *(F.expr(weighted_dev(size)) for size in sizes)
-        )
+        devs = {f"dev_{size}": weighted_dev(size) for size in sizes}
+        sums = self._tallies(pairs, {"nearest_voter": "min(neighbor_rank)", **devs}, sizes)
         voted = lookup(self.profiles.with_user_avg(pairs), sums, PAIR, skewed_like=pairs)
         predictions = (self.profiles.prediction(or_zero(f"dev_{size}")).alias(f"prediction_{size}") for size in sizes)
         return voted.select(*pairs.columns, "nearest_voter", *predictions)
@@ -141,3 +174,7 @@ class KnnModel:
             "sim * dev / sum(abs(sim)) OVER (PARTITION BY user_id, item_id) AS contribution",
         )
         return lookup(pairs, shares, PAIR, "inner")
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    return spread(pairs.select(*PAIR).where(has_ids()), *PAIR).distinct()

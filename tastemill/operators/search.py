@@ -155,11 +155,19 @@ def nearest(comparison: Comparison, k: int, rule: Rule, detour: Detour = lambda
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    queries, index = (_entries_that_count(side, rule) for side in (comparison.queries, comparison.index))
+    queries, index = (entries_that_count(side, rule) for side in (comparison.queries, comparison.index))
     return materialize(_Search(replace(comparison, queries=queries, index=index), k, rule, detour).run(), "nearest")
 
 
-def _entries_that_count(vectors: DataFrame, rule: Rule) -> DataFrame:
+def nearest_to_long_queries(comparison: Comparison, k: int, rule: Rule) -> DataFrame:
+    """The rows of :func:`nearest` for just the queries that are too long for a block."""
+    queries, index = (entries_that_count(side, rule) for side in (comparison.queries, comparison.index))
+    search = _Search(replace(comparison, queries=queries, index=index), k, rule, lambda _: None)
+    return materialize(search.rank_long_queries(), "nearest")
+
+
+def entries_that_count(vectors: DataFrame, rule: Rule) -> DataFrame:
+    """The entries that can bear on a similarity under ``rule``, with the weight that they have there."""
     if rule.measure == "jaccard":
         return vectors.withColumn("weight", F.lit(1.0))
     return vectors.where("weight != 0") if rule.min_common == 1 else vectors
@@ -182,7 +190,7 @@ class _Search:
             index = thin_copies(index, self.k)
             crowded = crowded_keys(index) if self.k + FIRST_DEPTH < self.comparison.extent.largest_key else None
         lists = self._scan(queries, index) if crowded is None else self._deepen(queries, index, crowded)
-        return lists.unionByName(self._rank_long_queries()) if self.comparison.has_long_queries else lists
+        return lists.unionByName(self.rank_long_queries()) if self.comparison.has_long_queries else lists
 
     def _scan(self, queries: DataFrame, index: DataFrame, roster: DataFrame | None = None) -> DataFrame:
         """Compare each query with every vector that the index lists under one of its keys."""
@@ -215,7 +223,7 @@ class _Search:
         lists = self.detour(replace(self.comparison, queries=queries, index=index))
         return union_all([*finished, self._scan(queries, index) if lists is None else lists])
 
-    def _rank_long_queries(self) -> DataFrame:
+    def rank_long_queries(self) -> DataFrame:
         scored = self.comparison.long_overlaps().withColumn("score", overlap_similarity(self.rule.measure))
         sim = self.rule.compared("score")
         admitted = scored.where(sim > 0 if self.rule.positive_only else sim != 0)

@@ -17,7 +17,7 @@ Right entries may have a list ``carried`` (see ``operators.crowds``), whose leng
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -30,8 +30,8 @@ from pyspark.sql.types import StructType
 
 from tastemill import kernels
 from tastemill.functions.ratings import rank_key
-from tastemill.kernels.product import Columns, Tile
-from tastemill.kernels.sweep import LEFT, ROSTER, Fold, pack_parcels, sweep
+from tastemill.kernels.product import Block, Columns, Tile
+from tastemill.kernels.sweep import LEFT, ROSTER, Fold, pack_parcels, sweep, sweep_twice
 from tastemill.operators.joins import lookup, union_all
 from tastemill.operators.ranking import top_per_group
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES, core_count, shuffle_partitions
@@ -180,6 +180,33 @@ def cut_into_tiles(
     return _sharded(left, right, roster, per_scope, shard_by)
 
 
+def chain_products(
+    lefts: tuple[DataFrame, DataFrame],
+    right: DataFrame,
+    first: Callable[[Block, Iterator[Tile]], pa.Table],
+    second: Callable[[Block, Iterator[Tile]], Iterator[Columns]],
+    schema: str,
+    *,
+    census: Row,
+    n_values: int,
+) -> DataFrame:
+    """Two products with the same rows and right matrix, where the results of the ``first`` are the other's roster.
+
+    A task holds a block of both left matrices and reads all shards twice, so that roster is never written or shuffled.
+    ``census`` has ``n_rows``, ``n_left`` and ``n_right``, and ``n_values`` bounds what all tasks hold besides.
+    """
+    sides = [_standardized(side).drop("scope") for side in (*lefts, right)]
+    schemas = [to_arrow_schema(side.schema) for side in sides]
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    grid = replace(_Grid.of(right.sparkSession, census, 1, Fold(), n_values), n_bands=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in sweep_twice(batches, schemas, first, second):
+            yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
+
+    return _cross(*sides, 0, grid, "xxhash64(id)", n_laps=2).mapInArrow(run, schema)
+
+
 def _load(right: DataFrame) -> str:
     """What a row of the right matrix counts as in ``n_right``."""
     return "1 + size(carried) AS n_right" if "carried" in right.columns else "1 AS n_right"
@@ -264,11 +291,14 @@ def _swept(
     return Sweeps(union_all(scopes), max(grid.n_bands for grid in grids.values()), fold, schemas)
 
 
-def _cross(left: DataFrame, roster: DataFrame, right: DataFrame, scope: int, grid: _Grid, shard_by: str) -> DataFrame:
+def _cross(
+    left: DataFrame, roster: DataFrame, right: DataFrame, scope: int, grid: _Grid, shard_by: str, n_laps: int = 1
+) -> DataFrame:
     """One partition per block and band, with each of their parcels once, as ``kernels.sweep`` takes them.
 
     A Cartesian join pairs the partitions without another shuffle. Inside a pair, the band's first row meets all of the
     block's, and its other rows meet only the block's one blank row. A shard's blank row keeps it from being left out.
+    A single band can pass in several laps, which all read the same shuffle.
     """
 
     def parcels(frame: DataFrame, part: str, n_parts: int, compression: str | None = None) -> DataFrame:
@@ -286,10 +316,12 @@ def _cross(left: DataFrame, roster: DataFrame, right: DataFrame, scope: int, gri
     )
     blocks = dealt(grid.n_blocks, *sides).selectExpr("side", "parcel AS held")
     bands = dealt(grid.n_shards, parcels(right, shard_by, grid.n_shards)).coalesce(grid.n_bands)
-    bands = bands.selectExpr("part AS shard", "parcel", f"monotonically_increasing_id() % {2**33} = 0 AS opens")
+    laps = [bands.withColumn("lap", F.lit(lap)) for lap in range(n_laps)]
+    bands = laps[0] if n_laps == 1 else union_all(laps).coalesce(1)
+    bands = bands.selectExpr("lap", "part AS shard", "parcel", f"monotonically_increasing_id() % {2**33} = 0 AS opens")
     met = bands.hint("shuffle_replicate_nl").join(blocks, F.expr("opens OR held IS NULL"), "cross")
     place = f"{scope} AS scope", "shard", f"{grid.n_shards} AS n_shards"
-    return met.selectExpr(*place, "opens", "side", "held", "if(held IS NULL, parcel, NULL) AS passing")
+    return met.selectExpr(*place, "lap", "opens", "side", "held", "if(held IS NULL, parcel, NULL) AS passing")
 
 
 def _sharded(left: DataFrame, right: DataFrame, roster: DataFrame, per_scope: int, shard_by: str) -> Tiles:

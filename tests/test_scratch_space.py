@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tastemill import session
+from tastemill.operators.knn import KnnModel
+from tastemill.operators.profiles import Profiles
+from tastemill.operators.rules import JACCARD, Rule
 from tastemill.plans.catalog import named_queries
 from tastemill.sources import scratch
+from tastemill.sources.tables import read_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.settings import configured
 from tests.test_queries_match_sql import STATEMENTS
 
+SMALL_SHARDS = {session.SHARD_ENTRIES.key: 3_000}
+
 
 @pytest.fixture
 def written(monkeypatch) -> dict[str, list[str]]:
@@ -43,3 +49,27 @@ def test_a_long_history_is_compared_without_a_copy_of_all_vectors(spark, small_d
     assert_exact(spark, "knn_neighbors", small_dir, {session.BLOCK_ENTRIES.key: 60, session.SHARD_ENTRIES.key: 1_000})
     [vectors] = tables_with(spark, written, "id", "key", "weight")
     assert vectors.selectExpr("min(size)").first()[0] > 60
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weighted_dev",
+    ],
+)
+def test_long_lists_vote_without_being_written(spark, small_dir, written, name):
+    assert_exact(spark, name, small_dir, SMALL_SHARDS)
+    assert sum(lists.count() for lists in tables_with(spark, written, "other_ids")) <= 1
+
+
+@pytest.mark.parametrize(
+    "rule, served", [(JACCARD, "user_id % 3 > 0"), (Rule(min_common=3), "true"), (Rule(), "false")]
+)
+def test_a_pending_search_scores_like_stored_lists_with_prolific_and_unserved_users(spark, small_dir, rule, served):
+    ratings, requests = read_tables(spark, small_dir, "ratings", "score_requests")
+    profiles, users = Profiles.of(ratings), requests.where(served)
+    expected = KnnModel.fit(profiles, 33, rule, users=users).score(requests).toArrow()
+    with configured(spark, {session.BLOCK_ENTRIES.key: 60, session.SHARD_ENTRIES.key: 2_000}):
+        model = KnnModel.fit(profiles, 33, rule, users=users)
+        assert not isinstance(model.neighbors, DataFrame)
+        assert_same_rows(model.score(requests), expected)
