@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -21,7 +20,7 @@ from tastemill.operators.evaluation import overall_error, score_held_out, summar
 from tastemill.operators.joins import spread, union_all
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.linear import gram_matrix, weighted_sum
-from tastemill.operators.neighbors import DEFAULT_K, WIDE_K, positive_prefixes
+from tastemill.operators.neighbors import DEFAULT_K, WIDE_K
 from tastemill.operators.predictors import COMPARED, Predictor
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR, valid_ratings
@@ -77,14 +76,9 @@ def compare_rules(profiles: Profiles, test: DataFrame, sizes: Sequence[int] = (D
     """:func:`sweep_sizes` for each ``neighbor_rule``: any non-zero cosine, positive cosine, and Jaccard."""
     fits = (partial(KnnModel.fit, profiles, max(sizes), rule) for rule in (COSINE, JACCARD))
     cosine, jaccard = concurrently(test.sparkSession, *fits)
-    models = {
-        "cosine": cosine,
-        "positive_cosine": replace(cosine, neighbors=positive_prefixes(cosine.lists)),
-        "jaccard": jaccard,
-    }
-    return union_all(
-        sweep_sizes(model, test, sizes).selectExpr(f"'{rule}' AS neighbor_rule", "*") for rule, model in models.items()
-    )
+    models = {"cosine": cosine, "positive_cosine": cosine.positive_only(), "jaccard": jaccard}
+    sweeps = concurrently(test.sparkSession, *(partial(sweep_sizes, model, test, sizes) for model in models.values()))
+    return union_all(sweep.selectExpr(f"'{rule}' AS neighbor_rule", "*") for rule, sweep in zip(models, sweeps))
 
 
 def sweep_replication(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tastemill.kernels.sweep import Fold
 from tastemill.kernels.votes import neighbor_votes
 from tastemill.operators.bins import Binning
 from tastemill.operators.joins import fits_broadcast, large_groups, lookup, lookup_expanded, split_by, spread
-from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows
+from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows, positive_prefixes
 from tastemill.operators.polling import PendingSearch
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
@@ -72,6 +72,13 @@ class KnnModel:
             return self.neighbors.lists(self.profiles.users.where(f"user_id = {user_id}").limit(1))
         return self.lists.where(f"user_id = {user_id}")
 
+    def positive_only(self) -> KnnModel:
+        """The model without the neighbours of negative similarity."""
+        if self._is_pending:
+            rule = replace(self.neighbors.rule, positive_only=True)
+            return replace(self, neighbors=replace(self.neighbors, rule=rule))
+        return replace(self, neighbors=positive_prefixes(self.lists))
+
     @property
     def _is_pending(self) -> bool:
         return isinstance(self.neighbors, PendingSearch)
