@@ -75,3 +75,11 @@ def test_a_pending_search_scores_like_stored_lists_with_prolific_and_unserved_us
         model = KnnModel.fit(profiles, 33, rule, users=users)
         assert not isinstance(model.neighbors, DataFrame)
         assert_same_rows(model.score(requests), expected)
+
+
+@pytest.mark.parametrize("block_entries", [100, 500_000])
+def test_similar_movies_are_listed_per_pair_only_for_prolific_users(spark, small_dir, written, block_entries):
+    settings = {session.BLOCK_ENTRIES.key: block_entries, session.SHARD_ENTRIES.key: 1_500}
+    assert_exact(spark, "pred_item_knn", small_dir, {**settings, "spark.sql.autoBroadcastJoinThreshold": -1})
+    listed = tables_with(spark, written, "user_id", "item_id", "other_item_id")
+    assert sum(rows.select("user_id").distinct().count() for rows in listed) < 10
