@@ -11,12 +11,12 @@ from tastemill.kernels.product import Columns, Slab, Tile, rank_key
 
 def _dot(tile: Tile, slab: Slab) -> np.ndarray:
     listed = slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right])
-    return listed + tile.carried_overlap(slab.any_left, slab.any_right)[0]
+    return listed + tile.carried_overlap(slab.any_left, slab.any_right)[0] if "carried" in tile.right else listed
 
 
 def _n_common(tile: Tile, slab: Slab) -> np.ndarray:
     listed = slab.total(tile.right["counts"][slab.right] if "counts" in tile.right else None)
-    return listed + tile.carried_overlap(slab.any_left, slab.any_right)[1]
+    return listed + tile.carried_overlap(slab.any_left, slab.any_right)[1] if "carried" in tile.right else listed
 
 
 def _similarity(tile: Tile, slab: Slab, measure: str) -> np.ndarray:
@@ -43,21 +43,30 @@ def overlaps(tile: Tile, ascending_only: bool) -> Iterator[Columns]:
 
 
 def nearest(tile: Tile, k: int, measure: str, positive_only: bool, min_common: int) -> Iterator[Columns]:
-    """Per left vector, the ``k`` most similar other vectors on the right."""
+    """Per left vector, the ``k`` most similar other vectors on the right.
+
+    Where the block has ``floors``, only those that reach them are listed, and in any order.
+    """
+    floors = tile.block.floors
     for slab in tile.slabs():
-        sims = _similarity(tile, slab, measure)
+        figures = {"scores": _similarity(tile, slab, measure)}
         # Jaccard similarities are quotients of counts, free of rounding noise, and compare exactly.
-        keys = rank_key(sims) if measure == "cosine" else np.searchsorted(np.unique(sims), sims, "right")
-        admitted = (keys > 0 if positive_only else keys != 0) & (slab.row_ids[slab.row] != tile.col_ids[slab.col])
-        figures = {"scores": sims}
+        keys = rank_key(figures["scores"]) if measure == "cosine" else figures["scores"]
+        admitted = keys > 0 if positive_only else keys != 0
+        if floors is not None:
+            admitted &= keys >= floors[slab.rows][slab.row]
         if min_common > 1:
             figures["n_commons"] = _n_common(tile, slab)
             admitted &= figures["n_commons"] >= min_common
-        row, col, lengths = slab.best(slab.row[admitted], slab.col[admitted], keys[admitted], k)
-        cells = slab.find(row, col)
-        yield slab.lists(
-            lengths, other_ids=tile.col_ids[col], **{name: values[cells] for name, values in figures.items()}
-        )
+        cells = np.flatnonzero(admitted)
+        cells = cells[slab.row_ids[slab.row[cells]] != tile.col_ids[slab.col[cells]]]
+        lengths = np.bincount(slab.row[cells], minlength=len(slab.row_ids))
+        if floors is None or lengths.max() > k:
+            keys = keys[cells] if measure == "cosine" else np.searchsorted(np.unique(keys[cells]), keys[cells])
+            row, col, lengths = slab.best(slab.row[cells], slab.col[cells], keys, k)
+            cells = slab.find(row, col)
+        listed = {name: values[cells] for name, values in figures.items()}
+        yield slab.lists(lengths, other_ids=tile.col_ids[slab.col[cells]], **listed)
 
 
 def pair_overlaps(tile: Tile) -> Iterator[Columns]:

@@ -63,9 +63,12 @@ def stable_order(codes: np.ndarray) -> np.ndarray:
 class Block:
     """The left side of one or more tiles: ``entries`` sorted by row and key, and the ``roster`` sorted by row.
 
-    ``key_codes`` are small numbers that are equal where the keys are, and ordered like them.
+    ``key_codes`` are small numbers that are equal where the keys are, and ordered like them. A fold that ranks the
+    rows' results itself shows in ``floors`` what a score must reach, as it compares them, to be of any use to it.
     """
 
+    floors: np.ndarray | None = None
+
     def __init__(self, entries: pa.Table, roster: pa.Table):
         keys, places = _factorize(entries["key"].to_numpy())
         self._keys, self._has_kinds = pd.Index(keys), "key_kind" in entries.column_names
@@ -201,15 +204,23 @@ class Slab:
 
         # Sorting brings a cell's terms together, at a cost that the tile's width doesn't raise. The first one speaks.
         addresses = (tile.row_of[self.left] - first) * self._n_cols + tile.col_of[self.right]
-        order = stable_order(addresses)
-        is_first = np.diff(addresses[order], prepend=-1) != 0
-        speakers, self.cell_of = order[np.flatnonzero(is_first)], np.empty_like(order)
+        codes = np.sort((addresses << 32) | np.arange(len(addresses)))
+        order, addresses = codes & 0xFFFFFFFF, codes >> 32
+        is_first = np.diff(addresses, prepend=-1) != 0
+        firsts, self.cell_of = np.flatnonzero(is_first), np.empty_like(order)
         self.cell_of[order] = np.cumsum(is_first) - 1
-        self._addresses, self._cells = addresses[speakers], np.arange(len(speakers))
-        self.any_left, self.any_right = self.left[speakers], self.right[speakers]
-        self.row = tile.row_of[self.any_left] - first
+        self._speakers, self._addresses, self._cells = order[firsts], addresses[firsts], np.arange(len(firsts))
+        self.row = self._addresses // self._n_cols
         self.col = self._addresses - self.row * self._n_cols
 
+    @cached_property
+    def any_left(self) -> np.ndarray:
+        return self.left[self._speakers]
+
+    @cached_property
+    def any_right(self) -> np.ndarray:
+        return self.right[self._speakers]
+
     def total(self, terms: np.ndarray | None = None) -> np.ndarray:
         """Per cell, the sum of its terms' values, or else their number."""
         return np.bincount(self.cell_of, terms, len(self.row))

@@ -116,6 +116,7 @@ class Best(Fold):
 
     def __call__(self, block: Block, results: Iterator[Iterator[Columns]]) -> Iterator[Columns]:
         leaders = _Leaders(block.row_ids, self.per_row, np.asarray if self.exact else rank_key)
+        block.floors = leaders.floors
         for lists in chain.from_iterable(results):
             if len(lists["id"]):
                 leaders.add(lists)
@@ -127,15 +128,15 @@ class _Leaders:
 
     def __init__(self, row_ids: np.ndarray, n: int, compared: Callable[[np.ndarray], np.ndarray]):
         self._row_ids, self._n, self._compared, self._figures = row_ids, n, compared, {}
-        self._counts, self._floors = np.zeros(len(row_ids), np.int64), np.full(len(row_ids), -np.inf)
+        self._counts, self.floors = np.zeros(len(row_ids), np.int64), np.full(len(row_ids), -np.inf)
 
     def add(self, lists: Columns) -> None:
         rows, owner = self._row_ids.searchsorted(lists["id"]), lists["scores"].value_parent_indices().to_numpy()
         flat = {name: values.flatten().to_numpy() for name, values in lists.items() if name != "id"}
-        admitted = np.flatnonzero(self._compared(flat["scores"]) >= self._floors[rows][owner])
+        admitted = np.flatnonzero(self._compared(flat["scores"]) >= self.floors[rows][owner])
         added, width = np.bincount(owner[admitted], minlength=len(rows)), 2 * self._n
         if len(full := rows[self._counts[rows] + added > width]):
-            self._trim(full)
+            self._thin(full)
         places = ranges(rows * width + self._counts[rows], added)
         for name, values in flat.items():
             if name not in self._figures:
@@ -145,7 +146,8 @@ class _Leaders:
 
     def lists(self) -> Iterator[Columns]:
         for rows in self._runs(np.flatnonzero(self._counts)):
-            self._trim(rows)
+            self._thin(rows[self._counts[rows] > self._n])
+            self._sort(rows)
             places = ranges(rows * 2 * self._n, self._counts[rows])
             offsets = np.concatenate(([0], np.cumsum(self._counts[rows]))).astype(np.int32)
             lists = {name: pa.ListArray.from_arrays(offsets, held.take(places)) for name, held in self._figures.items()}
@@ -155,20 +157,28 @@ class _Leaders:
         step = SLAB_PRODUCTS // max(self._n, 1) + 1
         return (rows[first : first + step] for first in range(0, len(rows), step))
 
-    def _trim(self, all_rows: np.ndarray) -> None:
-        """Put these rows in order, and cut them to their best ``n``."""
+    def _thin(self, all_rows: np.ndarray) -> None:
+        """Cut rows of more than ``n`` to their best ``n``, in any order, which spares sorting them."""
+        n, limits = self._n, np.iinfo(self._figures["other_ids"].dtype)
         for rows in self._runs(all_rows):
-            counts = self._counts[rows]
-            slots = np.argsort(self._figures["other_ids"][rows, : counts.max()])
-            places = rows[:, None] * 2 * self._n + slots
-            keys = np.where(slots < counts[:, None], self._compared(self._figures["scores"].take(places)), -np.inf)
-            order = _falling_order(keys)[:, : self._n]
-            places = np.take_along_axis(places, order, 1)
+            ids, is_filled = self._figures["other_ids"][rows], np.arange(2 * n) < self._counts[rows, None]
+            keys = np.where(is_filled, self._compared(self._figures["scores"][rows]), -np.inf)
+            floors = np.partition(keys, n)[:, [n]]
+            above, tied = keys > floors, keys == floors
+            queue = np.where(above, limits.min, np.where(tied, ids, limits.max))
+            kept = np.flatnonzero(above | tied & (ids <= np.partition(queue, n - 1)[:, [n - 1]]))
             for held in self._figures.values():
-                held[rows, : order.shape[1]] = held.take(places)
-            self._counts[rows] = np.minimum(counts, self._n)
-            if order.shape[1] == self._n:
-                self._floors[rows] = keys[np.arange(len(rows)), order[:, -1]]
+                held[rows, :n] = held[rows].take(kept).reshape(len(rows), n)
+            self._counts[rows], self.floors[rows] = n, floors[:, 0]
+
+    def _sort(self, rows: np.ndarray) -> None:
+        counts = self._counts[rows]
+        slots = np.argsort(self._figures["other_ids"][rows, : counts.max()])
+        places = rows[:, None] * 2 * self._n + slots
+        keys = np.where(slots < counts[:, None], self._compared(self._figures["scores"].take(places)), -np.inf)
+        places = np.take_along_axis(places, _falling_order(keys), 1)
+        for held in self._figures.values():
+            held[rows, : places.shape[1]] = held.take(places)
 
 
 def _falling_order(keys: np.ndarray) -> np.ndarray:

@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 
 from tastemill import session
-from tastemill.kernels import sweep
+from tastemill.kernels import matches, sweep
+from tastemill.kernels.product import Block
 from tastemill.operators import tiles
 from tastemill.plans.catalog import named_queries
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -120,3 +121,20 @@ def test_compressed_parcels_are_smaller_and_hold_the_same_lists():
     [plain], [tight] = (sweep.pack_parcels([batch], compression) for compression in (None, "zstd"))
     assert tight.nbytes < plain.nbytes / 2
     assert pa.ipc.open_stream(tight["parcel"][0].as_py()).read_next_batch() == batch.drop_columns("part")
+
+
+@pytest.mark.parametrize("measure", ["cosine", "jaccard"])
+def test_later_shards_list_only_what_can_still_enter_a_list(measure):
+    ids, n_listed = np.random.default_rng(0).permutation(1_000) + 1, []
+    left = pa.table({"id": [0], "key": [5], "weight": [1.0], "size": [1]})
+    right = pa.table({"id": ids, "key": [5] * 1_000, "weight": 1 / (ids // 4 + 1), "size": ids // 4 + 1})
+    block = Block(left, left.select(["id"]))
+
+    def listed(shard: int) -> Iterator[dict]:
+        tile = sweep._PassingTile(block, block.wanted(right.slice(10 * shard, 10)), 0, shard, 100)
+        for lists in matches.nearest(tile, 5, measure, positive_only=False, min_common=1):
+            n_listed.append(len(lists["other_ids"].flatten()))
+            yield lists
+
+    [folded] = sweep.Best(5, exact=measure == "jaccard")(block, map(listed, range(100)))
+    assert folded["other_ids"].to_pylist() == [[1, 2, 3, 4, 5]] and sum(n_listed) < 100
