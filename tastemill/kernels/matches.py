@@ -84,3 +84,16 @@ def pair_overlaps(tile: Tile) -> Iterator[Columns]:
             "n_common": np.bincount(pair, slab.total(own)[slab.cell_of], len(slab.entries)),
             "dot": np.bincount(pair, weights * slab.total(weights * own)[slab.cell_of], len(slab.entries)),
         }
+
+
+def prospects(tile: Tile) -> Iterator[Columns]:
+    """Per vector and segment of users that share a key, the cost and the promise of a visit (``operators.probes``)."""
+    for slab in tile.slabs():
+        weights = tile.left["weight"][slab.left]
+        agreeing = np.where(weights > 0, tile.right["liking"][slab.right], tile.right["disliking"][slab.right])
+        yield {
+            "id": slab.row_ids[slab.row],
+            "scope": tile.col_ids[slab.col],
+            "n_products": slab.total(tile.right["n_raters"][slab.right]),
+            "promise": slab.total(weights * weights * agreeing),
+        }

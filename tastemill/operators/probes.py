@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import NOISE, rank_key
+from tastemill.kernels import matches
+from tastemill.kernels.sweep import Fold
 from tastemill.operators.joins import lookup
 from tastemill.operators.rules import COSINE, Rule
 from tastemill.operators.search import Comparison, nearest
-from tastemill.operators.tiles import keep_best, pack_lists, unpack_lists
+from tastemill.operators.tiles import cut_into_tiles, keep_best, pack_lists, unpack_lists
 from tastemill.sources.scratch import materialize
 
 # The users whose exact lists show how far a search has to probe, and the standard errors by which it plays safe.
@@ -74,11 +76,7 @@ class SegmentedSearch:
         The promise is the sum of the squares of all positive terms there. Close neighbours agree in many terms at once,
         so the worth is the square of the segment's share of the promise, over its share of the cost.
         """
-        sums = lookup(self._queries, self._tastes, "key", "inner").groupBy("id", "scope").agg(
-            F.expr("sum(n_raters) AS n_products"),
-            F.expr("sum(weight * weight * if(weight > 0, liking, disliking)) AS promise"),
-        )
-        user = Window.partitionBy("id")
+        sums, user = self._costs_and_promises(), Window.partitionBy("id")
         promise, cost = (F.try_divide(name, F.sum(name).over(user)) for name in ("promise", "n_products"))
         valued = sums.withColumn("worth", F.round(F.coalesce(promise * promise / cost, F.lit(0.0)), 9))
         is_best = F.row_number().over(user.orderBy(F.desc("worth"), "scope")) == 1
@@ -104,6 +102,22 @@ class SegmentedSearch:
         bound = F.expr(f"sum(least(length * longest, greatest_terms)) + {NOISE} AS bound")
         return lookup(materialize(parts, "parts"), longest, part).groupBy("id", "scope").agg(bound)
 
+    def _costs_and_promises(self) -> DataFrame:
+        """The sums behind :meth:`prospects`. A join shuffles a row per rating and segment, so only long queries do."""
+        comparison = replace(self._comparison, queries=self._queries)
+        tastes = self._tastes.selectExpr("scope AS id", "key", "n_raters", "liking", "disliking")
+        queries, at_most = comparison.short_queries().select("id", "key", "weight"), comparison.extent.n_entries
+        tiles = cut_into_tiles(queries, tastes, at_most=at_most, shard_by="id", fold=Fold())
+        sums = tiles.apply(matches.prospects, "id BIGINT, scope INT, n_products BIGINT, promise DOUBLE")
+        if not comparison.has_long_queries:
+            return sums
+        long_queries = self._queries.where(f"size > {comparison.block_limit}")
+        joined = lookup(long_queries, self._tastes, "key", "inner").groupBy("id", "scope").agg(
+            F.expr("sum(n_raters) AS n_products"),
+            F.expr("sum(weight * weight * if(weight > 0, liking, disliking)) AS promise"),
+        )
+        return sums.unionByName(joined)
+
     def _visit(self, visits: DataFrame, k: int, rule: Rule) -> DataFrame:
         """Each query's best among the members of the segments that ``visits`` names for it."""
         queries = lookup(self._queries, materialize(visits.select("id", "scope"), "visits"), "id", "inner")

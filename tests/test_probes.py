@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tastemill import session
+from tastemill.operators import probes
 from tastemill.operators.neighbors import find_neighbors, neighbor_rows
 from tastemill.operators.probes import SegmentedSearch
 from tastemill.operators.profiles import Profiles
@@ -67,3 +69,12 @@ def test_users_of_many_popular_movies_skip_the_segments_of_other_genres(spark, t
         lists = find_neighbors(Profiles.of(read_table(spark, data_dir, "ratings")), 5)
     assert_same_rows(neighbor_rows(lists), Dense(data_dir).neighbors(5))
     assert len(shares) == 2 and sum(shares) < 0.95
+
+
+def test_prospects_need_no_join_of_ratings_and_segments_and_equal_those_of_long_queries(spark, small_dir):
+    profiles = Profiles.of(read_table(spark, small_dir, "ratings"))
+    search = SegmentedSearch(profiles.comparison(), profiles.users.selectExpr("user_id", "pmod(user_id, 9) AS bin_id"))
+    with configured(spark, {session.BLOCK_ENTRIES.key: 1}):
+        joined = search.prospects()
+    with configured(spark, {session.SHARD_ENTRIES.key: 600}), mock.patch.object(probes, "lookup", None):
+        assert_same_rows(search.prospects(), joined, tolerance=2e-9)
