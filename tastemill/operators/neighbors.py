@@ -21,7 +21,7 @@ from tastemill.operators.rules import COSINE, Rule
 from tastemill.operators.search import Comparison, nearest
 from tastemill.operators.segments import taste_segments
 from tastemill.operators.tiles import keep_best, pack_lists
-from tastemill.session import SCAN_PRODUCTS
+from tastemill.session import SCAN_PRODUCTS, SHARD_ENTRIES
 from tastemill.sources.scratch import materialize
 
 DEFAULT_K = 10
@@ -74,8 +74,14 @@ def _past_segments(profiles: Profiles, k: int, rule: Rule, unsettled: Comparison
 
 def _inside_bins(comparison: Comparison, memberships: DataFrame, n_bins: int, bins_per_user: int) -> Comparison:
     scopes = materialize_if_large(memberships.selectExpr("user_id AS id", "bin_id AS scope"), "bins")
-    queries, index = (lookup(side, scopes, "id", "inner") for side in (comparison.queries, comparison.index))
     extent = replace(comparison.extent, n_entries=comparison.extent.n_entries * bins_per_user)
+
+    def binned(vectors: DataFrame) -> DataFrame:
+        members = lookup(vectors, scopes, "id", "inner")
+        return materialize(members, "binned") if extent.n_entries > SHARD_ENTRIES.of(scopes.sparkSession) else members
+
+    index = binned(comparison.index)
+    queries = index if comparison.queries.sameSemantics(comparison.index) else binned(comparison.queries)
     return Comparison(queries, index, extent, n_bins)
 
 

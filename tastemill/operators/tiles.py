@@ -143,15 +143,14 @@ def cut_into_tiles(
     every shard of that row's block, even where the row has no term. If the records hold lists,
     ``roster_entries`` bounds their total length. A small ``at_most``, a known bound for the entries of
     either matrix, spares counting them. A column's shard is ``shard_by`` modulo the number of shards.
-    With a ``fold`` for the results of a row's shards, the product is swept where that moves less data.
+    With a ``fold`` for the results of a row's shards, the product is swept where that moves less data. A sweep reads
+    the matrices once per scope, so matrices with scopes should be written tables.
     """
     spark = left.sparkSession
     one_shard = SHARD_ENTRIES.of(spark) * n_scopes
     is_bounded = at_most is not None and at_most <= one_shard and "carried" not in right.columns
     left, right = _standardized(left), _standardized(right)
     may_sweep = fold is not None and fold.per_row <= SHARD_ENTRIES.of(spark) and n_scopes <= SWEPT_SCOPES
-    if may_sweep and n_scopes > 1 and not is_bounded:
-        left, right = materialize(left, "scopes"), materialize(right, "scopes")
     census = [Row(n_left=at_most, n_right=at_most)] if is_bounded else _census(left, right, roster)
     n_left, n_right = sum(scope.n_left for scope in census), sum(scope.n_right for scope in census)
     is_small = n_right <= one_shard and n_left <= 2 * one_shard

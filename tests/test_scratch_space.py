@@ -83,3 +83,11 @@ def test_similar_movies_are_listed_per_pair_only_for_prolific_users(spark, small
     assert_exact(spark, "pred_item_knn", small_dir, {**settings, "spark.sql.autoBroadcastJoinThreshold": -1})
     listed = tables_with(spark, written, "user_id", "item_id", "other_item_id")
     assert sum(rows.select("user_id").distinct().count() for rows in listed) < 10
+
+
+def test_a_search_of_all_users_inside_bins_writes_their_vectors_once(spark, small_dir, written):
+    query = named_queries()["knn_approx"]
+    expected = query(spark, small_dir).toArrow()
+    with configured(spark, {session.SHARD_ENTRIES.key: 600}):
+        assert_same_rows(query(spark, small_dir), expected)
+    assert len(tables_with(spark, written, "id", "key", "weight")) == 1
