@@ -138,3 +138,13 @@ def test_later_shards_list_only_what_can_still_enter_a_list(measure):
 
     [folded] = sweep.Best(5, exact=measure == "jaccard")(block, map(listed, range(100)))
     assert folded["other_ids"].to_pylist() == [[1, 2, 3, 4, 5]] and sum(n_listed) < 100
+
+
+def test_scopes_that_nearly_fill_a_shard_each_are_not_held_whole(spark):
+    def load(tile) -> Iterator[dict]:
+        yield {"n_entries": np.array([len(tile.row_of) + len(tile.col_of)])}
+
+    matrix = spark.range(3_600).selectExpr("id DIV 20 AS id", "id % 5 AS key", "int(id DIV 5 % 4) AS scope")
+    with configured(spark, {session.SHARD_ENTRIES.key: 1_000}):
+        loads = tiles.cut_into_tiles(matrix, matrix, n_scopes=4, fold=sweep.Fold()).apply(load, "n_entries BIGINT")
+        assert max(rows_of(loads)) <= (1_250,)
