@@ -32,7 +32,7 @@ def pack_parcels(batches: Iterator[pa.RecordBatch], compression: str | None = No
         for part, stop, count in zip(present, np.cumsum(counts), counts):
             for first in range(stop - count, stop, step):
                 numbers.append(part)
-                parcels.append(_as_bytes(table[first : min(first + step, stop)], compression))
+                parcels.append(as_bytes(table[first : min(first + step, stop)], compression))
         yield pa.record_batch({"part": pa.array(numbers, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 
 
@@ -48,17 +48,24 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _as_bytes(table: pa.Table, compression: str | None) -> bytes:
+def as_bytes(table: pa.Table, compression: str | None) -> bytes:
+    """A table as a parcel."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _opened(parcel: bytes) -> pa.Table:
+def opened(parcel: bytes) -> pa.Table:
+    """The table in a parcel."""
     return pa.ipc.open_stream(parcel).read_all()
 
 
+def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows of parcels, copied out one at a time."""
+    return (row for batch in batches for place in range(len(batch)) for row in batch.slice(place, 1).to_pylist())
+
+
 def _joined(tables: Iterable[pa.Table], schema: pa.Schema) -> pa.Table:
     return pa.concat_tables(list(tables) or [schema.empty_table()])
 
@@ -236,11 +243,10 @@ def _received(
     The first rows, marked ``opens``, bring the block: each a ``held`` parcel of some ``side``. Any row may bring a
     ``passing`` parcel, and those of one shard follow each other.
     """
-    rows = (row for batch in batches for place in range(len(batch)) for row in batch.slice(place, 1).to_pylist())
-    held, opening = {LEFT: [], ROSTER: []}, []
+    rows, held, opening = rows_in(batches), {LEFT: [], ROSTER: []}, []
     for row in rows:
         if row["held"] is not None:
-            held[row["side"]].append(_opened(row["held"]))
+            held[row["side"]].append(opened(row["held"]))
         else:
             opening.append(row)
         if not row["opens"]:
@@ -256,7 +262,7 @@ def _passing(block: Block, rows: Iterator[dict], schema: pa.Schema) -> Iterator[
             if is_repeat or row["held"] is not None:
                 raise RuntimeError("the parcels of a block and its shards arrived out of order")
             if row["passing"] is not None:
-                yield block.wanted(_opened(row["passing"]))
+                yield block.wanted(opened(row["passing"]))
 
     passed, schema = set(), block.wanted(schema.empty_table()).schema
     for place, parcels in groupby(rows, itemgetter("scope", "shard", "n_shards")):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.linear import solve
 from tastemill.operators.profiles import Profiles
 from tastemill.sources.scratch import materialize
@@ -26,12 +26,11 @@ def fit_biases(profiles: Profiles, penalty: float = PENALTY) -> DataFrame:
     )
     totals = sides.groupBy(*node).agg(F.count("*").alias("n_ratings"), F.sum(F.col("rating") - mean).alias("surplus"))
     nodes = materialize(totals.withColumn("constant", F.expr(f"surplus / (n_ratings + {penalty}D)")), "nodes")
-    links = lookup(sides, nodes.select(*node, "n_ratings"), node).selectExpr(
-        "is_user AS to_is_user",
-        "entity_id AS to_entity_id",
-        "NOT is_user AS is_user",
-        "other_id AS entity_id",
-        f"-1 / (n_ratings + {penalty}D) AS weight",
+    raters = nodes.where("NOT is_user").selectExpr("entity_id AS item_id", "n_ratings AS n_raters")
+    to_user = f"true, user_id, false, item_id, -1 / (n_items + {penalty}D)"
+    to_movie = f"false, item_id, true, user_id, -1 / (n_raters + {penalty}D)"
+    links = lookup(profiles.entries, materialize_if_large(raters, "raters"), "item_id").selectExpr(
+        f"stack(2, {to_user}, {to_movie}) AS (to_is_user, to_entity_id, is_user, entity_id, weight)"
     )
     fitted = nodes.join(solve(nodes, links, node), node).withColumn("adjusted_avg", mean + F.col("value"))
     return fitted.selectExpr("if(is_user, 'user', 'item') AS kind", "entity_id", "n_ratings", "adjusted_avg")

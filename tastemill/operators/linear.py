@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import repeated_lookup, union_all
+from tastemill.operators.links import LinkTiles
+from tastemill.session import SHARD_ENTRIES
 from tastemill.sources.scratch import Passes, materialize
 
 # Multiplications by the matrix whose results are combined at once.
@@ -36,7 +39,8 @@ def solve(constants: DataFrame, links: DataFrame, key: Sequence[str], tolerance:
     """The ``value`` of each node, where a value is the node's ``constant`` plus what its links bring in.
 
     A link carries ``weight`` times the value of the node named by the ``key`` columns to the node named
-    by the same columns prefixed ``to_``. Following links repeatedly must shrink any vector.
+    by the same columns prefixed ``to_``. Every node needs one row in ``constants``, and following links repeatedly
+    must shrink any vector.
 
     Each cycle passes the residual along the links several times, and then takes the combination of
     these steps that leaves the least residual (restarted GMRES). Only their Gram matrix is collected.
@@ -47,10 +51,10 @@ def solve(constants: DataFrame, links: DataFrame, key: Sequence[str], tolerance:
     steps = [f"step_{number}" for number in range(STEPS_PER_CYCLE + 1)]
     reliefs = [f"{step} - {following}" for step, following in pairwise(steps)]
     goal, stalled, cycles = None, False, Passes(spark)
-    with repeated_lookup(materialize(links, "links"), key) as along_links:
+    with _stepping(state, links, key) as with_steps:
         for _ in range(MAX_CYCLES):
             with cycles.next():
-                state = _with_steps(state, along_links, key, steps)
+                state = with_steps(state, steps)
             gram = gram_matrix(state, [steps[0], *reliefs])
             goal = tolerance**2 * gram[0, 0] if goal is None else goal
             mix = np.linalg.lstsq(gram[1:, 1:], gram[1:, 0], rcond=1e-14)[0]
@@ -66,6 +70,18 @@ def solve(constants: DataFrame, links: DataFrame, key: Sequence[str], tolerance:
     raise ArithmeticError(f"no convergence within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
+@contextmanager
+def _stepping(
+    nodes: DataFrame, links: DataFrame, key: Sequence[str]
+) -> Iterator[Callable[[DataFrame, Sequence[str]], DataFrame]]:
+    """A way to take the steps of a cycle: by joins if the links fit one shard, else in tiles."""
+    if (n_links := links.count()) > SHARD_ENTRIES.of(links.sparkSession):
+        yield LinkTiles(nodes, links, key, n_links).with_steps
+    else:
+        with repeated_lookup(materialize(links, "links"), key) as along_links:
+            yield lambda state, steps: _with_steps(state, along_links, key, steps)
+
+
 def _squared_residual(gram: np.ndarray, mix: np.ndarray) -> float:
     combination = np.concatenate(([1.0], -mix))
     return combination @ gram @ combination
