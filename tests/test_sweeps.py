@@ -148,3 +148,10 @@ def test_scopes_that_nearly_fill_a_shard_each_are_not_held_whole(spark):
     with configured(spark, {session.SHARD_ENTRIES.key: 1_000}):
         loads = tiles.cut_into_tiles(matrix, matrix, n_scopes=4, fold=sweep.Fold()).apply(load, "n_entries BIGINT")
         assert max(rows_of(loads)) <= (1_250,)
+
+
+def test_shards_reach_a_task_compressed(spark):
+    right = spark.range(0, 20_000, 1, 1).selectExpr("id DIV 20 AS id", "id % 50 AS key", "id % 5 / 4 AS weight")
+    with configured(spark, {session.SHARD_ENTRIES.key: 10_000}):
+        rows = tiles.cut_into_tiles(right.where("id = 0"), right, fold=sweep.Fold()).rows
+    assert rows.selectExpr("sum(length(passing))").first()[0] < 8 * 20_000
