@@ -58,6 +58,7 @@ def test_a_long_history_is_compared_without_a_copy_of_all_vectors(spark, small_d
         "knn_report",
         "neighbor_rule_comparison",
         "ranking_quality",
+        "mae_by_user_activity",
     ],
 )
 def test_long_lists_vote_without_being_written(spark, small_dir, written, name):
