@@ -46,7 +46,7 @@ def find_neighbors(
     """
     comparison = profiles.comparison(users)
     if binning is None:
-        return nearest(comparison, k, rule, partial(_past_segments, profiles, k, rule)).toDF(*LIST_COLUMNS)
+        return as_user_lists(nearest(comparison, k, rule, partial(_past_segments, profiles, k, rule)))
     memberships = binning.memberships(profiles.users)
     return neighbor_lists(_inside_bins(comparison, memberships, binning.n_bins, binning.bins_per_user), k, rule)
 
@@ -87,7 +87,12 @@ def _inside_bins(comparison: Comparison, memberships: DataFrame, n_bins: int, bi
 
 def neighbor_lists(comparison: Comparison, k: int = DEFAULT_K, rule: Rule = COSINE) -> DataFrame:
     """Neighbour lists for one set of user vectors, drawn from another."""
-    return nearest(comparison, k, rule).toDF(*LIST_COLUMNS)
+    return as_user_lists(nearest(comparison, k, rule))
+
+
+def as_user_lists(found: DataFrame) -> DataFrame:
+    """The result of a search among users, in the ``LIST_COLUMNS``."""
+    return found.select("id", "other_ids", "scores").toDF(*LIST_COLUMNS)
 
 
 def neighbor_rows(lists: DataFrame) -> DataFrame:

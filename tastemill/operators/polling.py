@@ -16,7 +16,7 @@ from tastemill.kernels import matches
 from tastemill.kernels.sweep import Best
 from tastemill.kernels.votes import neighbor_roster, vote_tallies
 from tastemill.operators.joins import lookup
-from tastemill.operators.neighbors import LIST_COLUMNS, find_neighbors, neighbor_rows
+from tastemill.operators.neighbors import as_user_lists, find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.rules import Rule
@@ -73,7 +73,7 @@ class PendingSearch:
         prolific = materialize(self._of(asked).where(f"n_items > {BLOCK_ENTRIES.of(asked.sparkSession)}"), "askers")
         if prolific.isEmpty():
             return None
-        lists = nearest_to_long_queries(self.profiles.comparison(prolific), self.k, self.rule).toDF(*LIST_COLUMNS)
+        lists = as_user_lists(nearest_to_long_queries(self.profiles.comparison(prolific), self.k, self.rule))
         opinions = self.profiles.entries.selectExpr("user_id AS other_id", "item_id", "dev")
         offered = lookup(opinions, materialize(neighbor_rows(lists), "voters"), "other_id", "inner")
         return offered.join(lookup(asked, prolific.select("user_id"), "user_id", "semi"), PAIR, "semi")
