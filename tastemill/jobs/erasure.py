@@ -8,6 +8,7 @@ by :meth:`Accounts.to_purge`, and an erasure is complete only once their owner h
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tastemill.operators.neighbors import find_neighbors, neighbor_rows
 from tastemill.operators.profiles import Profiles
 from tastemill.operators.ratings import PAIR, latest_ratings, valid_ratings
 from tastemill.sources.files import OwnFolder
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.store import Store
 from tastemill.sources.tables import RATING_SCHEMA
 
@@ -52,20 +53,19 @@ class Accounts:
 
     def fill(self, ratings: DataFrame) -> None:
         """Store the current ratings of a log, and everyone's neighbours."""
-        self._switch_to(latest_ratings(spread(ratings, *PAIR)), find_neighbors(Profiles.of(ratings)))
+        self._switch_to(latest_ratings(spread(ratings, *PAIR)), find_neighbors)
 
     def erase_all_but(self, staying: DataFrame) -> DataFrame:
         """Erase every user who isn't in ``staying``. Returns the neighbour rows afterwards, with their ``old_rank``.
 
         The others' similarities don't change, so only the lists that held an erased user are searched again.
         """
-        ratings = materialize(lookup(self.ratings(), staying, "user_id", "semi"), "staying")
         standing = self.lists().join(staying, "user_id", "semi")
         entries = materialize(neighbor_rows(standing), "standing")
         survivors, lost = split_by(entries, staying.toDF("other_id"), "other_id")
         bereft = materialize(lost.select("user_id").distinct(), "bereft")
-        refilled = find_neighbors(Profiles.of(ratings), users=bereft)
-        self._switch_to(ratings, standing.join(bereft, "user_id", "anti").unionByName(refilled))
+        ratings, intact = lookup(self.ratings(), staying, "user_id", "semi"), standing.join(bereft, "user_id", "anti")
+        self._switch_to(ratings, lambda profiles: intact.unionByName(find_neighbors(profiles, users=bereft)))
         before = survivors.selectExpr("user_id", "other_id", "neighbor_rank AS old_rank")
         return neighbor_rows(self.lists()).join(before, ["user_id", "other_id"], "left")
 
@@ -76,11 +76,14 @@ class Accounts:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self._store.spark.read.schema(schema).parquet(f"{self._store.properties['generation']}/{name}")
 
-    def _switch_to(self, ratings: DataFrame, lists: DataFrame) -> None:
+    def _switch_to(self, ratings: DataFrame, lists_of: Callable[[Profiles], DataFrame]) -> None:
+        """The search reads the ratings as stored, and its own copies of them go as soon as the lists are written."""
         with self._store.change() as change:
             generation = OwnFolder(change.spark, change.new_folder("generations"))
             ratings.write.parquet(f"{generation.path}/ratings")
-            lists.write.parquet(f"{generation.path}/lists")
+            stored = change.spark.read.schema(ratings.schema).parquet(f"{generation.path}/ratings")
+            with scratch_scope(change.spark):
+                lists_of(Profiles.of(stored)).write.parquet(f"{generation.path}/lists")
             change.properties["generation"] = generation.path
         if self._own is not None:
             self._own.remove()
