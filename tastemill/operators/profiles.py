@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import ColumnOrName, apply_deviation, deviation, exact_mean, ratio
+from tastemill.functions.ratings import MAX_RATING, ColumnOrName, apply_deviation, deviation, exact_mean, ratio
 from tastemill.operators.joins import fits_broadcast, large_groups, lookup, materialize_if_large, split_by
 from tastemill.operators.ratings import PAIR, latest_ratings, valid_ratings
 from tastemill.operators.search import Comparison, Extent
@@ -39,6 +39,11 @@ class Profiles:
         users = stored.where("is_first").select(*USER_COLUMNS)
         return cls.from_tables(materialize_if_large(users, "users"), stored.drop("is_first"))
 
+    @classmethod
+    def of_viewings(cls, ratings: DataFrame) -> Profiles:
+        """For methods that ask only who rated what. Any valid row of a pair will do, so no dates are shuffled."""
+        return cls.of(valid_ratings(ratings).select(*PAIR, F.lit(MAX_RATING).alias("rating")), recency=())
+
     @classmethod
     def from_tables(cls, users: DataFrame, ratings: DataFrame) -> Profiles:
         """From the form in which profiles are stored: current ratings beside their user's columns."""

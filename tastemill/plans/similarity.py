@@ -82,7 +82,7 @@ def knn_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_jaccard_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten nearest neighbours by overlap of rated movies."""
-    return neighbor_rows(find_neighbors(_profiles(spark, data_dir), rule=JACCARD))
+    return neighbor_rows(find_neighbors(Profiles.of_viewings(read_table(spark, data_dir, "ratings")), rule=JACCARD))
 
 
 def user_bins(spark: SparkSession, data_dir: str, binning: Binning = Binning()) -> DataFrame:

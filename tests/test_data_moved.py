@@ -55,3 +55,9 @@ def assert_exact(spark, name: str, data_dir: str) -> None:
 def test_an_erasure_leaves_one_copy_of_the_ratings_on_disk(spark, awkward_dir, writes):
     assert_exact(spark, "erase_inactive_accounts", awkward_dir)
     assert [path.name for path in writes.holding("rating") if path.exists()] == ["ratings"]
+
+
+def test_neighbours_by_overlap_shuffle_no_dates(spark, awkward_dir, writes):
+    assert_exact(spark, "knn_jaccard_neighbors", awkward_dir)
+    [plan] = writes.plans("profiles")
+    assert "rated_at" not in plan
