@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
 from tests.comparing import assert_same_rows, run_sql
 from tests.settings import configured
@@ -61,3 +62,13 @@ def test_neighbours_by_overlap_shuffle_no_dates(spark, awkward_dir, writes):
     assert_exact(spark, "knn_jaccard_neighbors", awkward_dir)
     [plan] = writes.plans("profiles")
     assert "rated_at" not in plan
+
+
+@pytest.mark.parametrize("n_chosen", [5, 2_995])
+def test_the_vectors_of_few_or_of_nearly_all_users_are_chosen_without_a_shuffle(spark, ratings_of, n_chosen):
+    ratings = ratings_of([(user, movie, 1 + movie) for user in [None, *range(3_000)] for movie in range(2)])
+    profiles = Profiles.of(ratings)
+    with configured(spark, {BROADCAST_LIMIT: 4_000}):
+        vectors = profiles.vectors(ratings.where(f"user_id IS NULL OR user_id < {n_chosen}"))
+        assert "hashpartitioning" not in plan_of(vectors)
+    assert_same_rows(vectors, profiles.vectors().where(f"id < {n_chosen}"))
