@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextvars import Context, copy_context
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -38,6 +39,7 @@ class Profiles:
     users: DataFrame
     entries: DataFrame
     overall_mean: float | None = None
+    _origin: Context = field(default_factory=copy_context, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, ratings: DataFrame, recency: Sequence[str] = ("rated_at",)) -> Profiles:
@@ -68,15 +70,20 @@ class Profiles:
         return cls.of(logged.unionByName(entered, allowMissingColumns=True), ["on_sheet", *sheet_order, "rated_at"])
 
     @cached_property
-    def _summary(self) -> Row:
-        """The figures that later steps are planned by, from one pass over the entries."""
+    def _items(self) -> DataFrame:
+        """Sums per movie, from one pass over the entries. They last as long as the scratch scope of the profiles."""
         items = self.entries.groupBy("item_id").agg(
             F.expr("count(*) AS n_raters"),
             F.expr("sum(rating) AS stars"),
             F.expr("max(n_items) AS longest"),
             F.expr("sum(1 / n_items) AS user_shares"),
         )
-        totals = items.selectExpr(
+        return items if fits_broadcast(self.entries) else self._origin.copy().run(materialize, items, "items")
+
+    @cached_property
+    def _summary(self) -> Row:
+        """The figures that later steps are planned by."""
+        totals = self._items.selectExpr(
             "sum(n_raters) AS n_entries",
             "max(longest) AS longest",
             "max(n_raters) AS most_raters",
@@ -120,7 +127,7 @@ class Profiles:
 
     def rater_counts(self) -> DataFrame:
         """``n_raters`` per rated movie."""
-        return self.entries.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
+        return self._items.select("item_id", "n_raters")
 
     def with_user_avg(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``user_avg``, which is null for an unknown user."""

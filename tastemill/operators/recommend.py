@@ -50,9 +50,10 @@ class Catalogue:
         numbered = number_rows(movies.where("title IS NOT NULL"), order, "position")
         return cls(numbered.select("position", "item_id", "title"), numbered.count())
 
-    def positions_of(self, entries: DataFrame) -> DataFrame:
+    def positions_of(self, profiles: Profiles) -> DataFrame:
         """The entries whose movie is on offer, with its ``position``."""
-        return lookup(entries, self.movies.select("item_id", "position"), "item_id", "inner")
+        positions = self.movies.select("item_id", "position")
+        return lookup(profiles.entries, positions, "item_id", "inner", counts=profiles.rater_counts())
 
     def describe(self, picks: DataFrame) -> DataFrame:
         """``picks`` with ``item_id`` and ``title`` in place of ``position``."""
@@ -172,7 +173,7 @@ def _pick(
     """
 
     def histories(profiles: Profiles, key_kind: bool) -> DataFrame:
-        entries = catalogue.positions_of(profiles.entries)
+        entries = catalogue.positions_of(profiles)
         return entries.selectExpr("position AS id", f"{key_kind} AS key_kind", "user_id AS key", "dev")
 
     roster = targets.selectExpr("user_id AS id", "bigint(quota) AS quota", "user_avg")

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tastemill import session
+from tastemill.operators import joins
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
+from tastemill.sources.scratch import scratch_scope
 from tests.comparing import assert_same_rows, run_sql
 from tests.settings import configured
 from tests.test_queries_match_sql import STATEMENTS
@@ -72,3 +75,30 @@ def test_the_vectors_of_few_or_of_nearly_all_users_are_chosen_without_a_shuffle(
         vectors = profiles.vectors(ratings.where(f"user_id IS NULL OR user_id < {n_chosen}"))
         assert "hashpartitioning" not in plan_of(vectors)
     assert_same_rows(vectors, profiles.vectors().where(f"id < {n_chosen}"))
+
+
+@pytest.fixture
+def scanned(spark, monkeypatch, no_broadcasts):
+    """The keys and the columns of each frame whose rows are counted to find hot keys, of which there are many."""
+    frames, salt_counts = [], joins.salt_counts
+
+    def recorded(frame, keys, *counts):
+        if all(known is None for known in counts):
+            frames.append((list(keys), frame.columns))
+        return salt_counts(frame, keys, *counts)
+
+    monkeypatch.setattr(joins, "salt_counts", recorded)
+    with configured(spark, {session.HOT_KEY_ROWS.key: 10}):
+        yield frames
+
+
+def test_lists_for_all_users_count_the_raters_of_a_movie_once(spark, awkward_dir, scanned):
+    assert_exact(spark, "recommend_all_users", awkward_dir)
+    assert not [columns for keys, columns in scanned if keys == ["item_id"]]
+
+
+def test_rater_counts_outlive_the_scope_that_first_asks_for_them(spark, ratings_of, no_broadcasts):
+    profiles = Profiles.of(ratings_of([(1, 1, 3), (2, 1, 4), (2, 2, 5)]))
+    with scratch_scope(spark):
+        assert profiles.n_users == 2
+    assert_same_rows(profiles.rater_counts(), [(1, 2), (2, 1)])
