@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill import session
-from tastemill.operators import joins
+from tastemill.operators import joins, recommend
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
 from tastemill.sources.scratch import scratch_scope
+from tastemill.sources.tables import read_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.settings import configured
 from tests.test_queries_match_sql import STATEMENTS
@@ -102,3 +103,11 @@ def test_rater_counts_outlive_the_scope_that_first_asks_for_them(spark, ratings_
     with scratch_scope(spark):
         assert profiles.n_users == 2
     assert_same_rows(profiles.rater_counts(), [(1, 2), (2, 1)])
+
+
+def test_next_watches_neither_join_the_neighbour_lists_nor_shuffle_dates(spark, awkward_dir, writes):
+    found = named_queries()["recommend_next_watch"](spark, awkward_dir)
+    [profiles], [picks] = writes.plans("profiles"), writes.plans("picks")
+    assert "rated_at" not in profiles and "LeftSemi" not in picks
+    ratings, movies = read_tables(spark, awkward_dir, "ratings", "movies")
+    assert_same_rows(found, recommend.next_watches(Profiles.of(ratings), movies))
