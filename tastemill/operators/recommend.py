@@ -55,9 +55,10 @@ class Catalogue:
         positions = self.movies.select("item_id", "position")
         return lookup(profiles.entries, positions, "item_id", "inner", counts=profiles.rater_counts())
 
-    def describe(self, picks: DataFrame) -> DataFrame:
-        """``picks`` with ``item_id`` and ``title`` in place of ``position``."""
-        return lookup_expanded(picks, self.movies, "position").drop("position")
+    def describe(self, picks: DataFrame, is_written: bool = False) -> DataFrame:
+        """``picks`` with ``item_id`` and ``title`` in place of ``position``. A written table is joined as it is."""
+        join = partial(lookup, how="inner") if is_written else lookup_expanded
+        return join(picks, self.movies, "position").drop("position")
 
 
 def recommend(
@@ -78,7 +79,7 @@ def recommend(
             model, known.join(wishes, "user_id", "semi"), catalogue, n, seen=profiles if exclude_rated else None
         )
         picks = union_all([picks, _picks_for_strangers(wishes, profiles)])
-    return catalogue.describe(picks).select(*LIST_COLUMNS)
+    return catalogue.describe(picks, is_written=users is None).select(*LIST_COLUMNS)
 
 
 def neighbors_of_guests(guests: Profiles, community: Profiles, k: int) -> DataFrame:
@@ -89,7 +90,7 @@ def neighbors_of_guests(guests: Profiles, community: Profiles, k: int) -> DataFr
 def recommend_to_guests(guests: Profiles, model: KnnModel, catalogue: Catalogue, n: int = DEFAULT_TOP_N) -> DataFrame:
     """``n`` unseen movies for each guest, from a model of the guests' lists and of their neighbours' profiles."""
     picks = _pick(model, guests.users.withColumn("quota", F.lit(n)), catalogue, n, seen=guests)
-    return catalogue.describe(picks).select(*LIST_COLUMNS)
+    return catalogue.describe(picks, is_written=True).select(*LIST_COLUMNS)
 
 
 def wishes_of(requests: DataFrame, catalogue_size: int) -> DataFrame:
@@ -123,7 +124,8 @@ def next_watches(profiles: Profiles, movies: DataFrame, n: int = 10, k: int = 50
     )
     viewers = profiles.users.withColumn("quota", F.lit(n))
     picks = _pick(model, viewers, catalogue, n, seen=profiles, by_rating=False, all_lists=True)
-    return catalogue.describe(picks).selectExpr("user_id", "rec_rank", "item_id", "prediction AS score")
+    described = catalogue.describe(picks, is_written=True)
+    return described.selectExpr("user_id", "rec_rank", "item_id", "prediction AS score")
 
 
 def audiences(model: KnnModel, movies: DataFrame, n: int = 10) -> DataFrame:

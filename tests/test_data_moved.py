@@ -111,3 +111,8 @@ def test_next_watches_neither_join_the_neighbour_lists_nor_shuffle_dates(spark,
     assert "rated_at" not in profiles and "LeftSemi" not in picks
     ratings, movies = read_tables(spark, awkward_dir, "ratings", "movies")
     assert_same_rows(found, recommend.next_watches(Profiles.of(ratings), movies))
+
+
+def test_exposure_writes_the_picks_once(spark, awkward_dir, writes, no_broadcasts):
+    assert_exact(spark, "recommendation_exposure", awkward_dir)
+    assert len(writes.holding("rec_rank")) == 1
