@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill import session
-from tastemill.operators import joins, recommend
+from tastemill.operators import charts, joins, recommend
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
 from tastemill.sources.scratch import scratch_scope
@@ -116,3 +116,14 @@ def test_next_watches_neither_join_the_neighbour_lists_nor_shuffle_dates(spark,
 def test_exposure_writes_the_picks_once(spark, awkward_dir, writes, no_broadcasts):
     assert_exact(spark, "recommendation_exposure", awkward_dir)
     assert len(writes.holding("rec_rank")) == 1
+
+
+def test_only_readers_who_saw_the_head_of_a_chart_read_on(spark, ratings_of, writes, no_broadcasts):
+    # Users below 3 saw the 30 most popular movies. Each other user saw 100 that nobody else did.
+    fans = [(user, movie, 4) for user in range(3) for movie in range(30)]
+    loners = [(user, 100 * user + step, 4) for user in range(3, 20) for step in range(100)]
+    movies = spark.range(2_000).selectExpr("id AS item_id", "'Film' AS title")
+    lists = charts.recommend_by_popularity(Profiles.of(ratings_of(fans + loners)), movies, 2)
+    expected = [(user, place + 1, place + 300 * (user < 3)) for user in range(20) for place in range(2)]
+    assert_same_rows(lists.drop("score"), expected)
+    assert sum(spark.read.parquet(str(path)).count() for path in writes.holding("depth", "position")) < 200
