@@ -10,7 +10,7 @@ from tastemill.jobs.saved_models import ENTRIES, USER_SCHEMA
 from tastemill.operators.joins import lookup, materialize_if_large
 from tastemill.operators.neighbors import DEFAULT_K, find_neighbors, neighbor_rows, update_neighbors
 from tastemill.operators.profiles import Profiles
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.store import Change, Snapshot, Store, Table, newest
 
 # A user's entries count if the change that wrote them also wrote the user's newest row.
@@ -37,7 +37,7 @@ def refresh_neighbors(ratings: DataFrame, store: Store, k: int = DEFAULT_K) -> D
     with store.change() as change:
         change.properties["k"] = k
         arrived = upsert_current(change, ratings)
-        profiles = _updated_profiles(change, arrived)
+        profiles = _updated_profiles(change, arrived) if store.version else _stored_profiles(change, arrived)
         if "k" in store.properties:
             lists = update_neighbors(before, profiles, arrived, k)
         else:
@@ -48,12 +48,19 @@ def refresh_neighbors(ratings: DataFrame, store: Store, k: int = DEFAULT_K) -> D
     return _side_by_side(before, stored_neighbors(store))
 
 
+def _stored_profiles(change: Change, histories: DataFrame) -> Profiles:
+    """Store and return the profiles of some users' whole histories. In a new store there are no others."""
+    profiles = Profiles.of(histories)
+    change.append(USERS, profiles.users)
+    change.append(ENTRIES, profiles.entries)
+    return profiles
+
+
 def _updated_profiles(change: Change, arrived: DataFrame) -> Profiles:
     """Store new profiles for the users who rated, and return them together with everyone else's stored ones."""
     histories = lookup(change.read_unfolded(CURRENT), arrived.select("user_id").distinct(), "user_id", "semi")
-    rebuilt = Profiles.of(materialize_if_large(histories, "histories"))
-    change.append(USERS, rebuilt.users)
-    change.append(ENTRIES, rebuilt.entries)
+    with scratch_scope(change.spark):
+        _stored_profiles(change, materialize_if_large(histories, "histories"))
     users, in_force = materialize(change.read_versioned(USERS), "users"), ["user_id", "version"]
     entries = lookup(change.read_versioned(ENTRIES), users.select(*in_force), in_force, "semi")
     return Profiles.from_tables(users.drop("version"), materialize(entries.drop("version"), "entries"))

@@ -127,3 +127,10 @@ def test_only_readers_who_saw_the_head_of_a_chart_read_on(spark, ratings_of, wri
     expected = [(user, place + 1, place + 300 * (user < 3)) for user in range(20) for place in range(2)]
     assert_same_rows(lists.drop("score"), expected)
     assert sum(spark.read.parquet(str(path)).count() for path in writes.holding("depth", "position")) < 200
+
+
+def test_a_refresh_keeps_one_scratch_copy_of_the_ratings(spark, awkward_dir, writes, no_broadcasts):
+    assert_exact(spark, "refresh_knn_neighbors", awkward_dir)
+    labels = [path.name.partition("-")[0] for path in writes.holding("rating") if path.exists()]
+    assert [label for label in labels if not label.isdigit()] == ["profiles", "entries"]
+    assert len(writes.plans("histories")) == 1
