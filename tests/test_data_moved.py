@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill import session
 from tastemill.operators import charts, joins, recommend
+from tastemill.operators.baseline import BaselineModel
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
 from tastemill.sources.scratch import scratch_scope
@@ -134,3 +135,9 @@ def test_a_refresh_keeps_one_scratch_copy_of_the_ratings(spark, awkward_dir, wri
     labels = [path.name.partition("-")[0] for path in writes.holding("rating") if path.exists()]
     assert [label for label in labels if not label.isdigit()] == ["profiles", "entries"]
     assert len(writes.plans("histories")) == 1
+
+
+def test_a_baseline_finds_its_busy_users_in_the_table_of_means(ratings_of, scanned):
+    model = BaselineModel.fit(ratings_of([(7, movie, 2 + 2 * (movie % 2)) for movie in range(40)]))
+    assert not scanned and "salt" in plan_of(model.items)
+    assert_same_rows(model.items.select("item_id", "avg_dev"), [(movie, movie % 2 - 0.5) for movie in range(40)])
