@@ -17,11 +17,10 @@ DAMPING = 0.85
 
 def _ties(rows: DataFrame) -> DataFrame:
     """Per ``user_id`` and ``other_id`` of whom one lists the other: who ``follows`` and who is ``followed``."""
-    both_ways = rows.selectExpr(
-        "stack(2, user_id, other_id, true, other_id, user_id, false) AS (user_id, other_id, own)"
-    )
-    return both_ways.groupBy("user_id", "other_id").agg(
-        F.expr("any(own) AS follows"), F.expr("any(NOT own) AS followed")
+    ends = F.expr("least(user_id, other_id) AS low"), F.expr("greatest(user_id, other_id) AS high")
+    pairs = rows.groupBy(*ends).agg(F.expr("any(user_id < other_id) AS up"), F.expr("any(user_id > other_id) AS down"))
+    return pairs.selectExpr(
+        "stack(2, low, high, up, down, high, low, down, up) AS (user_id, other_id, follows, followed)"
     )
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill import session
-from tastemill.operators import charts, joins, recommend
+from tastemill.operators import charts, graph, joins, recommend
 from tastemill.operators.baseline import BaselineModel
+from tastemill.operators.knn import KnnModel
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
 from tastemill.sources.scratch import scratch_scope
@@ -141,3 +142,10 @@ def test_a_baseline_finds_its_busy_users_in_the_table_of_means(ratings_of, scann
     model = BaselineModel.fit(ratings_of([(7, movie, 2 + 2 * (movie % 2)) for movie in range(40)]))
     assert not scanned and "salt" in plan_of(model.items)
     assert_same_rows(model.items.select("item_id", "avg_dev"), [(movie, movie % 2 - 0.5) for movie in range(40)])
+
+
+def test_hubs_shuffle_a_tie_once_for_both_of_its_users(spark, awkward_dir):
+    hubs = graph.hubs(KnnModel.fit(Profiles.of(*read_tables(spark, awkward_dir, "ratings"))))
+    after_shuffle, _, before_shuffle = plan_of(hubs).rpartition("Exchange")
+    assert "stack(" in after_shuffle and "stack(" not in before_shuffle
+    assert_same_rows(hubs, run_sql(STATEMENTS[named_queries()["neighbor_hubs"]], awkward_dir))
