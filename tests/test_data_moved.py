@@ -149,3 +149,9 @@ def test_hubs_shuffle_a_tie_once_for_both_of_its_users(spark, awkward_dir):
     after_shuffle, _, before_shuffle = plan_of(hubs).rpartition("Exchange")
     assert "stack(" in after_shuffle and "stack(" not in before_shuffle
     assert_same_rows(hubs, run_sql(STATEMENTS[named_queries()["neighbor_hubs"]], awkward_dir))
+
+
+def test_the_votes_for_a_long_history_are_not_joined_just_to_count_them(spark, small_dir, scanned, writes):
+    with configured(spark, {session.BLOCK_ENTRIES.key: 30}):
+        assert_exact(spark, "personalized_report", small_dir)
+    assert writes.plans("sims") and not [columns for keys, columns in scanned if keys == ["user_id", "other_id"]]
