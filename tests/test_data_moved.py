@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill import session
 from tastemill.operators import charts, graph, joins, recommend
+from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.baseline import BaselineModel
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.profiles import Profiles
@@ -155,3 +156,13 @@ def test_the_votes_for_a_long_history_are_not_joined_just_to_count_them(spark, s
     with configured(spark, {session.BLOCK_ENTRIES.key: 30}):
         assert_exact(spark, "personalized_report", small_dir)
     assert writes.plans("sims") and not [columns for keys, columns in scanned if keys == ["user_id", "other_id"]]
+
+
+def test_a_few_questions_of_a_long_history_do_not_shuffle_all_ratings_by_movie(spark, ratings_of):
+    guest = [(-1, movie, 1 + movie % 5) for movie in range(300)]
+    ratings = ratings_of(guest + [(user, user + step, 2 + step) for user in range(3_000) for step in range(3)])
+    profiles, pairs = Profiles.of(ratings), ratings.where("user_id >= 0 OR item_id < 5").select("user_id", "item_id")
+    with configured(spark, {BROADCAST_LIMIT: 4_000, session.BLOCK_ENTRIES.key: 200}):
+        predicted = predict_from_all_raters(profiles, pairs, "cosine")
+        assert "hashpartitioning(item_id" not in plan_of(predicted)
+    assert_same_rows(predicted, predict_from_all_raters(profiles, pairs, "cosine"))
