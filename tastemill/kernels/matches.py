@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 
+from tastemill.functions.ratings import RANK_UNITS
 from tastemill.kernels.product import Columns, Slab, Tile, rank_key
 
+# The sums that a slab's cells are hashed into, a power of two, and the odd step that scatters rows over them.
+SIEVE_SLOTS = 1 << 16
+SIEVE_STEP = 40_503
+# Sifting pays once a row has this many terms, over all shards, for each place in its list.
+TERMS_PER_PLACE = 64
+
 
 def _dot(tile: Tile, slab: Slab) -> np.ndarray:
     listed = slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right])
@@ -42,13 +50,31 @@ def overlaps(tile: Tile, ascending_only: bool) -> Iterator[Columns]:
         }
 
 
+def _contenders(tile: Tile, measure: str, needed: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The terms of all cells that may reach the similarity ``needed`` in their row, found without sorting any.
+
+    A slot sums the most that each term of its cells can add. None counts below 0, so it bounds each of those cells.
+    """
+    if measure == "cosine":
+        gains = np.maximum(tile.left["weight"].take(left) * tile.right["weight"].take(right), 0.0)
+    else:
+        gains = 1 / np.maximum(tile.left["size"].take(left), tile.right["size"].take(right))
+    rows = tile.row_of.take(left)
+    slots = (rows * SIEVE_STEP + tile.col_of.take(right)) & (SIEVE_SLOTS - 1)
+    return np.flatnonzero(np.bincount(slots, gains).take(slots) >= needed.take(rows))
+
+
 def nearest(tile: Tile, k: int, measure: str, positive_only: bool, min_common: int) -> Iterator[Columns]:
     """Per left vector, the ``k`` most similar other vectors on the right.
 
     Where the block has ``floors``, only those that reach them are listed, and in any order.
     """
-    floors = tile.block.floors
-    for slab in tile.slabs():
+    floors, sieve = tile.block.floors, None
+    is_choosy = tile.n_partners.sum() * tile.n_shards > TERMS_PER_PLACE * k * len(tile.row_ids)
+    if is_choosy and floors is not None and "carried" not in tile.right and (floors > 0).any():
+        needed = (floors / RANK_UNITS if measure == "cosine" else floors) - 1 / RANK_UNITS
+        sieve = partial(_contenders, tile, measure, needed)
+    for slab in tile.slabs(sieve=sieve):
         figures = {"scores": _similarity(tile, slab, measure)}
         # Jaccard similarities are quotients of counts, free of rounding noise, and compare exactly.
         keys = rank_key(figures["scores"]) if measure == "cosine" else figures["scores"]

@@ -6,7 +6,7 @@ in columns prefixed ``left_`` and ``right_``, and the records of the roster in c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -20,8 +20,12 @@ from tastemill.functions.ratings import RANK_UNITS
 SLAB_PRODUCTS = 1 << 16
 # The most rows times columns of a slab, so that a cell's address and a term's number sort as one integer.
 SLAB_CELLS = 1 << 31
+# Below this many partners per entry, as in one of many shards, a running sum pairs them faster than a repeat.
+SHORT_RUN = 4
 
 Columns = dict[str, np.ndarray | pa.Array]
+# Of the terms with these left and right entries, the places of those to keep: all of a cell's, or none.
+Sieve = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def rank_key(scores: np.ndarray) -> np.ndarray:
@@ -165,7 +169,11 @@ class Tile:
     def partners(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each of the given left entries beside each right entry of the same key."""
         counts = self.n_partners[entries]
-        return np.repeat(entries, counts), ranges(self.first_partner[entries], counts)
+        if (n_terms := counts.sum()) >= SHORT_RUN * len(entries):
+            return np.repeat(entries, counts), ranges(self.first_partner[entries], counts)
+        stops = np.cumsum(counts)
+        run = np.cumsum(np.bincount(stops)[:n_terms])
+        return entries.take(run), np.arange(n_terms) + (self.first_partner[entries] - stops + counts).take(run)
 
     def runs(self, only: np.ndarray | None = None, added: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
         """The first and the stop row of each slab."""
@@ -181,12 +189,14 @@ class Tile:
             yield first, stop
             first = stop
 
-    def slabs(self, only: np.ndarray | None = None, added: np.ndarray | None = None) -> Iterator[Slab]:
+    def slabs(
+        self, only: np.ndarray | None = None, added: np.ndarray | None = None, sieve: Sieve | None = None
+    ) -> Iterator[Slab]:
         """The product, a run of rows at a time.
 
         ``only`` marks the left entries that take part, and ``added`` bounds the cells that the caller adds per row.
         """
-        return (Slab(self, first, stop, only) for first, stop in self.runs(only, added))
+        return (Slab(self, first, stop, only, sieve) for first, stop in self.runs(only, added))
 
 
 class Slab:
@@ -196,10 +206,13 @@ class Slab:
     ``row`` and ``col`` give its place, and ``any_left`` and ``any_right`` the entries of one of its terms.
     """
 
-    def __init__(self, tile: Tile, first: int, stop: int, only: np.ndarray | None):
+    def __init__(self, tile: Tile, first: int, stop: int, only: np.ndarray | None, sieve: Sieve | None = None):
         self.rows, self.row_ids = slice(first, stop), tile.row_ids[first:stop]
         self.entries = np.arange(tile.row_starts[first], tile.row_starts[stop])
         self.left, self.right = tile.partners(self.entries if only is None else self.entries[only[self.entries]])
+        if sieve is not None:
+            kept = sieve(self.left, self.right)
+            self.left, self.right = self.left[kept], self.right[kept]
         self._n_cols = max(len(tile.col_ids), 1)
 
         # Sorting brings a cell's terms together, at a cost that the tile's width doesn't raise. The first one speaks.

@@ -150,6 +150,7 @@ class _Leaders:
                 self._figures[name] = np.zeros((len(self._row_ids), width), values.dtype)
             self._figures[name].put(places, values[admitted])
         self._counts[rows] += added
+        self._thin(rows[(self._counts[rows] >= self._n) & np.isinf(self.floors[rows])])
 
     def lists(self) -> Iterator[Columns]:
         for rows in self._runs(np.flatnonzero(self._counts)):
@@ -165,7 +166,7 @@ class _Leaders:
         return (rows[first : first + step] for first in range(0, len(rows), step))
 
     def _thin(self, all_rows: np.ndarray) -> None:
-        """Cut rows of more than ``n`` to their best ``n``, in any order, which spares sorting them."""
+        """Cut rows of at least ``n`` to their best ``n``, in any order, which spares sorting them."""
         n, limits = self._n, np.iinfo(self._figures["other_ids"].dtype)
         for rows in self._runs(all_rows):
             ids, is_filled = self._figures["other_ids"][rows], np.arange(2 * n) < self._counts[rows, None]
