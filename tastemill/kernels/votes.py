@@ -101,18 +101,18 @@ def own_votes(tile: Tile) -> Iterator[Columns]:
 
 
 def rater_votes(tile: Tile, measures: tuple[str, ...]) -> Iterator[Columns]:
-    """Per asked user and movie, the similarity-weighted deviations of the raters listed under it, summed.
+    """Per asked user and movie with a vote, the similarity-weighted deviations of the raters listed under it, summed.
 
     On the movies that the roster lists as ``polled``, the raters who carry them have voted elsewhere, as if they shared
     only carried movies with the user. For those who share more, the difference is added.
     """
-    for slab in tile.slabs(only=~tile.left["asked"]):
+    n_lookups = np.diff(np.append(0, np.cumsum(tile.n_partners * tile.left["asked"]))[tile.row_starts])
+    for slab in tile.slabs(only=~tile.left["asked"], added=n_lookups):
         dot = np.append(slab.total(tile.left["weight"][slab.left] * tile.right["weight"][slab.right]), 0.0)
         n_common = np.append(slab.total(), 0)
-        asked = slab.entries[tile.left["asked"][slab.entries]]
-        question, rater = tile.partners(asked)
-        cells = slab.find(tile.row_of[question] - slab.rows.start, tile.col_of[rater])
-        answer = np.repeat(np.arange(len(asked)), tile.n_partners[asked])
+        is_asked = tile.left["asked"][slab.entries]
+        question, rater, cells = _voters(tile, slab, asked := slab.entries[is_asked])
+        answer = np.cumsum(is_asked)[question - tile.row_starts[slab.rows.start]] - 1
         sums = {"user_id": tile.left["id"][asked], "item_id": tile.left["key"][asked]}
         overlap = list(map(np.add, (dot[cells], n_common[cells]), tile.carried_overlap(question, rater)))
         for measure in measures:
@@ -124,6 +124,19 @@ def rater_votes(tile: Tile, measures: tuple[str, ...]) -> Iterator[Columns]:
             yield _pool_corrections(tile, slab, measures, dot[:-1], n_common[:-1])
 
 
+def _voters(tile: Tile, slab: Slab, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per rater who may share a movie with the asker: the question, the rating, and the two users' cell or -1."""
+    question, rater = tile.partners(asked)
+    if "carried" in tile.right:
+        return question, rater, slab.find(tile.row_of[question] - slab.rows.start, tile.col_of[rater])
+    is_peer = np.zeros(len(tile.col_ids), bool)
+    is_peer[slab.col] = True
+    peers = np.flatnonzero(is_peer.take(tile.col_of.take(rater)))
+    cells = slab.find(tile.row_of[question[peers]] - slab.rows.start, tile.col_of[rater[peers]])
+    votes = peers[cells >= 0]
+    return question[votes], rater[votes], cells[cells >= 0]
+
+
 def _vote_weights(
     tile: Tile, measure: str, left: np.ndarray, right: np.ndarray, dot: np.ndarray, n_common: np.ndarray
 ) -> np.ndarray:
