@@ -19,7 +19,7 @@ from tastemill.kernels.sweep import Best, Fold, Sums
 from tastemill.operators.crowds import CrowdedIndex, crowded_keys, thin_copies
 from tastemill.operators.joins import fits_broadcast, lookup, materialize_if_large, union_all
 from tastemill.operators.rules import Rule
-from tastemill.operators.tiles import LIST_SCHEMA, cut_into_tiles, keep_best, pack_lists, unpack_lists
+from tastemill.operators.tiles import LIST_SCHEMA, MERGE_FAN_IN, cut_into_tiles, keep_best, pack_lists, unpack_lists
 from tastemill.session import BLOCK_ENTRIES, CROWD_SIZE, SHARD_ENTRIES
 from tastemill.sources.scratch import materialize
 
@@ -202,7 +202,12 @@ class _Search:
         )
         schema = LIST_SCHEMA + (", n_commons ARRAY<BIGINT>" if self.rule.min_common > 1 else "")
         lists = tiles.apply(partial(matches.nearest, k=self.k, **vars(self.rule)), schema)
-        return lists if tiles.max_shards == n_scopes == 1 else self._merge(unpack_lists(lists), tiles.max_shards)
+        if tiles.max_shards == n_scopes == 1:
+            return lists
+        if tiles.max_shards * n_scopes <= MERGE_FAN_IN:
+            # A query's few lists travel packed, and this one shuffle serves every step of the merge.
+            lists = lists.repartition("id")
+        return self._merge(unpack_lists(lists), tiles.max_shards)
 
     def _deepen(self, queries: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
         """Read the crowded lists only as deep as each query needs for a list that is provably final.

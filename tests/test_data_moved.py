@@ -11,6 +11,7 @@ from tastemill import session
 from tastemill.operators import charts, graph, joins, recommend
 from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.baseline import BaselineModel
+from tastemill.operators.bins import Binning
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
@@ -166,3 +167,11 @@ def test_a_few_questions_of_a_long_history_do_not_shuffle_all_ratings_by_movie(s
         predicted = predict_from_all_raters(profiles, pairs, "cosine")
         assert "hashpartitioning(item_id" not in plan_of(predicted)
     assert_same_rows(predicted, predict_from_all_raters(profiles, pairs, "cosine"))
+
+
+def test_the_lists_of_a_users_bins_are_merged_in_one_shuffle(spark, awkward_dir, writes):
+    profiles = Profiles.of(*read_tables(spark, awkward_dir, "ratings"))
+    merged = KnnModel.fit(profiles, binning=Binning(n_bins=2, replication=2)).lists
+    [plan] = writes.plans("nearest")
+    assert plan.partition("InArrow")[0].count("Exchange") == 1
+    assert_same_rows(merged, KnnModel.fit(profiles).lists)
