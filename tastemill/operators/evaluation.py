@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import RANK_UNITS, absolute_error, mean_absolute_error, rank_key
 from tastemill.operators.any_predictor import scale_of
-from tastemill.operators.joins import lookup, union_all
+from tastemill.operators.joins import lookup, split_by, union_all
 from tastemill.operators.predictors import Predictor
 from tastemill.operators.ranking import best_first, count_up, number_rows, top_per_group
 from tastemill.operators.ratings import PAIR, valid_ratings
+from tastemill.session import GROUP_ROWS
 from tastemill.sources.scratch import materialize
 
 PERCENTILES = (25, 50, 75, 90, 95, 99)
@@ -28,12 +29,19 @@ def hold_out_latest(current: DataFrame, one_in: int = 5) -> tuple[DataFrame, Dat
     """Training and test ratings: the last of every ``one_in`` of each user's ratings, rounded down, are the test.
 
     ``current`` has one row per pair. A user's ratings are ordered by ``rated_at``, nulls first, and then by movie.
+    One shuffle orders and counts every history that fits a task. Longer ones are sorted across tasks.
     """
-    current = materialize(current, "current")
-    numbered = number_rows(current, [F.desc_nulls_last("rated_at"), F.desc("item_id")], "age", by=["user_id"])
-    quotas = current.groupBy("user_id").agg(F.expr(f"count(*) div {one_in} AS n_test"))
-    split = materialize(lookup(numbered, quotas, "user_id", skewed_like=current), "split")
-    return split.where("age >= n_test").select(*current.columns), split.where("age < n_test").select(*current.columns)
+    current, order = materialize(current, "current"), [F.desc_nulls_last("rated_at"), F.desc("item_id")]
+    lengths = current.groupBy("user_id").agg(F.expr("count(*) AS n_rated"))
+    prolific = materialize(lengths.where(f"n_rated > {GROUP_ROWS.of(current.sparkSession)}"), "prolific")
+    long_histories, others = split_by(current, prolific.select("user_id"), "user_id")
+    user = Window.partitionBy("user_id")
+    age = F.row_number().over(user.orderBy(*order)) - 1
+    aged = others.withColumns({"age": age, "n_rated": F.count("*").over(user)})
+    if not prolific.isEmpty():
+        aged = aged.unionByName(lookup(number_rows(long_histories, order, "age", by=["user_id"]), prolific, "user_id"))
+    split = materialize(aged.select(*current.columns, F.expr(f"age < n_rated div {one_in} AS is_test")), "split")
+    return split.where("NOT is_test").drop("is_test"), split.where("is_test").drop("is_test")
 
 
 def overall_error(scored: DataFrame, *by: str, prediction: str = "prediction") -> DataFrame:

@@ -12,6 +12,7 @@ from tastemill.operators import charts, graph, joins, recommend
 from tastemill.operators.all_raters import predict_from_all_raters
 from tastemill.operators.baseline import BaselineModel
 from tastemill.operators.bins import Binning
+from tastemill.operators.evaluation import hold_out_latest
 from tastemill.operators.knn import KnnModel
 from tastemill.operators.profiles import Profiles
 from tastemill.plans.catalog import named_queries
@@ -175,3 +176,14 @@ def test_the_lists_of_a_users_bins_are_merged_in_one_shuffle(spark, awkward_dir,
     [plan] = writes.plans("nearest")
     assert plan.partition("InArrow")[0].count("Exchange") == 1
     assert_same_rows(merged, KnnModel.fit(profiles).lists)
+
+
+def test_a_holdout_sorts_only_long_histories_across_tasks(spark, ratings_of, writes):
+    lengths = {7: 52, 1: 4, 2: 5, 3: 11, 4: 20}
+    ratings = ratings_of([(user, movie, 3, None) for user, length in lengths.items() for movie in range(length)])
+    with configured(spark, {session.GROUP_ROWS.key: 20}):
+        train, test = hold_out_latest(ratings)
+    held_out = [(user, length - 1 - age) for user, length in lengths.items() for age in range(length // 5)]
+    assert_same_rows(test.select("user_id", "item_id"), held_out)
+    assert_same_rows(train.union(test), ratings)
+    assert [spark.read.parquet(str(path)).count() for path in writes.holding("stamp")] == [52]
