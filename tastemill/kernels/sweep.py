@@ -111,6 +111,28 @@ class Sums(Fold):
         return sums.rename_columns(names).select(table.column_names).to_batches(SLAB_PRODUCTS)
 
 
+class EntrySums(Fold):
+    """:class:`Sums` for tiles that each give one result per entry of the block, in order. They are added in place."""
+
+    per_entry = 2
+
+    def __init__(self, *keys: str):
+        self._keys = keys
+
+    def __call__(self, block: Block, results: Iterator[Iterator[Columns]]) -> Iterator[Columns]:
+        totals, n_entries = {}, len(block.row_of)
+        for slabs in results:
+            stop = 0
+            for columns in slabs:
+                first, stop = stop, stop + len(columns[self._keys[0]])
+                for name, values in columns.items():
+                    if name not in totals:
+                        totals[name] = np.zeros(n_entries, values.dtype if name in self._keys else float)
+                    totals[name][first:stop] = values if name in self._keys else totals[name][first:stop] + values
+        for first in range(0, n_entries if totals else 0, SLAB_PRODUCTS):
+            yield {name: values[first : first + SLAB_PRODUCTS] for name, values in totals.items()}
+
+
 @dataclass(frozen=True)
 class Best(Fold):
     """Keeps the ``per_row`` best of lists that are no longer than that. Ties go to the lower id.

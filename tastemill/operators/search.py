@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import clip, jaccard_index
 from tastemill.kernels import matches
-from tastemill.kernels.sweep import Best, Fold, Sums
+from tastemill.kernels.sweep import Best, EntrySums, Fold
 from tastemill.operators.crowds import CrowdedIndex, crowded_keys, thin_copies
 from tastemill.operators.joins import fits_broadcast, lookup, materialize_if_large, union_all
 from tastemill.operators.rules import Rule
@@ -129,7 +129,7 @@ def pair_overlaps(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     asked = materialize_if_large(asked, "pairs")
     needed = lookup(vectors, asked.selectExpr("key AS id").distinct(), "id", "semi")
     needed = materialize_if_large(needed.selectExpr("key AS id", "id AS key", "weight"), "needed")
-    tiles = cut_into_tiles(asked, needed, fold=Sums("id", "other_id", per_entry=2))
+    tiles = cut_into_tiles(asked, needed, fold=EntrySums("id", "other_id"))
     parts = tiles.apply(matches.pair_overlaps, PAIR_OVERLAP_SCHEMA).where("n_common > 0 AND id != other_id")
     if tiles.max_shards == 1:
         return parts
