@@ -127,7 +127,10 @@ class Tile:
         names = [name for name in table.column_names if name.startswith("roster_")]
         roster = pa.table({name.removeprefix("roster_"): table[name] for name in names})
         block = Block(_flatten(table, "left_"), roster.filter(pc.is_valid(roster["id"])))
-        self._pair_up(block, block.wanted(_flatten(table, "right_")))
+        # A small block wants few of a shard's entries, so the others get their codes only a run at a time.
+        right = _flatten(table, "right_")
+        runs = (right.slice(first, SLAB_PRODUCTS) for first in range(0, max(len(right), 1), SLAB_PRODUCTS))
+        self._pair_up(block, pa.concat_tables(map(block.wanted, runs)))
 
     def _pair_up(self, block: Block, right: pa.Table) -> None:
         self.block, self.left, self.roster = block, block.entries, block.roster
@@ -140,6 +143,8 @@ class Tile:
         lengths = np.bincount(self._right_keys, minlength=block.n_codes)
         self.n_partners = lengths[block.key_codes]
         self.first_partner = (np.cumsum(lengths) - lengths)[block.key_codes]
+        # Arrow would keep the pages that it has freed, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
 
     def add_columns(self, ids: np.ndarray) -> None:
         """Give columns without any entry a place among the tile's columns."""
